@@ -1,5 +1,6 @@
 """Calendar arithmetic for job parameters."""
 
+from calendar import monthrange
 from datetime import date, timedelta
 
 ONE_DAY = timedelta(days=1)
@@ -22,4 +23,4 @@ def month_of(day: date) -> date:
 
 def month_end(day: date) -> date:
     """Return the last day of the day's month."""
-    return month_of(month_of(day) + timedelta(days=31)) - ONE_DAY
+    return day.replace(day=monthrange(day.year, day.month)[1])

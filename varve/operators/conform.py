@@ -24,10 +24,8 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """Return typed columns without rows, in a form that the optimizer knows to be empty."""
-    nulls = ", ".join(
-        f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in schema.items()
-    )
-    return spark.sql(f"SELECT {nulls} WHERE false")
+    nulls = ", ".join(f"CAST(NULL AS {data_type})" for data_type in schema.values())
+    return spark.sql(f"SELECT * FROM VALUES ({nulls}) AS nulls({', '.join(schema)}) WHERE false")
 
 
 def parse_text(rows: DataFrame, schema: Schema, required: Sequence[str] = ()) -> DataFrame:

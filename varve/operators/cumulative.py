@@ -54,10 +54,26 @@ class CumulativeDimension:
         return so_far.groupBy(*self.key).agg(*map(F.expr, columns))
 
     def snapshots(self, entries: DataFrame, last: int) -> DataFrame:
-        """Build the snapshots of all periods through ``last`` with a single shuffle.
+        """Build the snapshots of all periods through ``last`` with a single shuffle."""
+        return self._carry(entries, last, "sequence(active_in, holds_until)")
 
-        The window sees only active periods. Each of them is then repeated over the idle periods
-        that follow it, so the much larger result is never shuffled.
+    def turning_points(self, entries: DataFrame, last: int) -> DataFrame:
+        """Build only the snapshot rows of active periods and of both ends of each idle stretch.
+
+        Nothing changes in between, so these give the same type-2 history as all snapshots.
+        """
+        periods = "array(active_in, least(active_in + 1, holds_until), holds_until)"
+        return self._carry(entries, last, f"array_distinct({periods})")
+
+    def unnest(self, snapshot: DataFrame) -> DataFrame:
+        """Expand the histories to one flat row per item, with its ``position`` from 1."""
+        items = snapshot.selectExpr(*self.key, f"posexplode({self.history}) AS (offset, item)")
+        return items.selectExpr(*self.key, "offset + 1 AS position", "item.*")
+
+    def _carry(self, entries: DataFrame, last: int, periods: str) -> DataFrame:
+        """Add up the active periods, then repeat each over ``periods`` until the next.
+
+        The window runs before the repetition, so the much larger result is never shuffled.
         """
         in_order = f"PARTITION BY {', '.join(self.key)} ORDER BY {self.period}"
         so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
@@ -68,9 +84,7 @@ class CumulativeDimension:
             f"{self.period} AS active_in",
             f"lead({self.period}, 1, {last + 1}) OVER ({in_order}) - 1 AS holds_until",
         )
-        return states.selectExpr(
-            "*", f"explode(sequence(active_in, holds_until)) AS {self.period}"
-        ).selectExpr(
+        return states.selectExpr("*", f"explode({periods}) AS {self.period}").selectExpr(
             *self.key,
             *self.attributes,
             self.history,
@@ -78,11 +92,6 @@ class CumulativeDimension:
             self.period,
         )
 
-    def unnest(self, snapshot: DataFrame) -> DataFrame:
-        """Expand the histories to one flat row per item, with its ``position`` from 1."""
-        items = snapshot.selectExpr(*self.key, f"posexplode({self.history}) AS (offset, item)")
-        return items.selectExpr(*self.key, "offset + 1 AS position", "item.*")
-
 
 def collect_items(
     facts: DataFrame,

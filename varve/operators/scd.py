@@ -27,7 +27,7 @@ class Type2History:
 
     def change_streaks(self, snapshots: DataFrame) -> DataFrame:
         """Add the previous state, a ``change_indicator`` and a ``streak_identifier`` from 0."""
-        over = self._over(self.period)
+        over = self._in_order
         return (
             snapshots.selectExpr(
                 "*",
@@ -42,16 +42,28 @@ class Type2History:
         )
 
     def backfill(self, snapshots: DataFrame, as_of: int) -> DataFrame:
-        """Build the generation for ``as_of`` from all snapshots up to it."""
-        streaks = self.change_streaks(snapshots.where(f"{self.period} <= {as_of}"))
-        columns = [
-            *(f"max_by({name}, {self.period}) AS {name}" for name in self._values),
-            f"min({self.period}) AS {self.start}",
-            f"max({self.period}) AS {self.end}",
-            f"{as_of} AS {self.period}",
-        ]
-        intervals = streaks.groupBy(*self.key, "streak_identifier").agg(*map(F.expr, columns))
-        return intervals.drop("streak_identifier")
+        """Build the generation for ``as_of`` from the snapshots up to it, with a single sort.
+
+        A missing period does not end a run, so only the first and last of each run are needed.
+        """
+        state, over = f"struct({', '.join(self.tracked)})", self._in_order
+        edges = (
+            snapshots.where(f"{self.period} <= {as_of}")
+            .selectExpr(
+                "*",
+                f"NOT {state} <=> lag({state}) {over} AS opens",
+                f"NOT {state} <=> lead({state}) {over} AS closes",
+            )
+            .where("opens OR closes")
+        )
+        intervals = edges.selectExpr(
+            *self.key,
+            *self._values,
+            f"if(opens, {self.period}, lag({self.period}) {over}) AS {self.start}",
+            f"{self.period} AS {self.end}",
+            "closes",
+        )
+        return intervals.where("closes").selectExpr("* EXCEPT (closes)", f"{as_of} AS {self.period}")
 
     def merge(self, history: DataFrame, snapshot: DataFrame, period: int) -> DataFrame:
         """Build the generation for ``period`` from the one before and that period's snapshot.
@@ -77,14 +89,7 @@ class Type2History:
         The intervals are expanded to their periods first. The join is then on equality, and a
         key with many rows never meets all of its intervals.
         """
-        by_period = history.selectExpr(
-            *self.key,
-            *self._values,
-            self.start,
-            self.end,
-            f"explode(sequence({self.start}, {self.end})) AS {at}",
-        )
-        return rows.join(by_period, [*self.key, at], "left")
+        return rows.join(self._by_period(history, at), [*self.key, at], "left")
 
     def difference(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """List the intervals to ``delete`` and to ``insert`` to get from one history to another."""
@@ -97,19 +102,35 @@ class Type2History:
             .selectExpr("if(balance < 0, 'delete', 'insert') AS change", *columns)
         )
 
-    def overlaps(self, history: DataFrame) -> DataFrame:
-        """Find intervals that end before they start, or start before the previous one ends."""
-        over = f"OVER (PARTITION BY {', '.join(self.key)}, {self.period} ORDER BY {self.start})"
-        return history.selectExpr(
-            *self.key, self.start, self.end, f"lag({self.end}) {over} AS previous_end"
-        ).where(f"{self.end} < {self.start} OR {self.start} <= previous_end")
+    def reconcile(self, history: DataFrame, snapshots: DataFrame) -> DataFrame:
+        """Count per period how many snapshot rows the history confirms, and how it fails the rest."""
+        state, cell = f"struct({', '.join(self.tracked)})", [*self.key, self.period]
+        claims = (
+            self._by_period(history, self.period)
+            .groupBy(*cell)
+            .agg(F.expr("count(*) AS intervals"), F.expr(f"min({state}) AS claimed"))
+        )
+        counts = [
+            "count(actual) AS snapshot_rows",
+            "count_if(intervals = 1 AND claimed = actual) AS confirmed",
+            "count_if(intervals = 1 AND NOT claimed <=> actual) AS contradicted",
+            "count_if(intervals IS NULL) AS uncovered",
+            "count_if(intervals > 1) AS overlapping",
+        ]
+        pairs = snapshots.selectExpr(*cell, f"{state} AS actual").join(claims, cell, "full")
+        return pairs.groupBy(self.period).agg(*map(F.expr, counts))
+
+    def _by_period(self, history: DataFrame, name: str) -> DataFrame:
+        periods = f"explode(sequence({self.start}, {self.end})) AS {name}"
+        return history.selectExpr(*self.key, *self._values, self.start, self.end, periods)
 
     @property
     def _values(self) -> tuple[str, ...]:
         return (*self.labels, *self.tracked)
 
-    def _over(self, order: str) -> str:
-        return f"OVER (PARTITION BY {', '.join(self.key)} ORDER BY {order})"
+    @property
+    def _in_order(self) -> str:
+        return f"OVER (PARTITION BY {', '.join(self.key)} ORDER BY {self.period})"
 
     def _same_state(self, left: str, right: str) -> str:
         return " AND ".join(f"{left}{name} <=> {right}{name}" for name in self.tracked)

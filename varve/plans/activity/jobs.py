@@ -53,11 +53,7 @@ class DateListLoad:
     def backfill(self, first: date, last: date) -> None:
         """Store the snapshots of a range of days in one job."""
         snapshots = self.shape.snapshots(self.lists_of(through(self.hits, last)), first, last)
-        self.table.replace(
-            snapshots.hint("rebalance", "date"),
-            days_between(first, last),
-            backfilled_through=str(last),
-        )
+        self.table.replace(snapshots, days_between(first, last), backfilled_through=str(last))
 
     def repair(self, late_hits: DataFrame, day: date) -> DataFrame:
         """Merge late hits into a stored snapshot, and return it with each key's ``added_dates``."""
@@ -99,12 +95,6 @@ def devices_load(hits: DataFrame, devices: DataFrame, warehouse: Warehouse) -> D
     return DateListLoad(table, model.DEVICE_LISTS, hits, lists_of)
 
 
-def latest_device_bitmaps(warehouse: Warehouse) -> DataFrame:
-    """Encode the latest stored device snapshot."""
-    table = warehouse.table(model.USER_DEVICES_CUMULATED)
-    return model.device_bitmaps(table.read(table.partitions()[-1:]))
-
-
 def load_browser_maps(device_lists: DataFrame, warehouse: Warehouse, day: date) -> None:
     """Store each user's map from browser to active days, given the device lists as of a day."""
     maps = model.browser_maps(device_lists).selectExpr("*", f"{date_sql(day)} AS date")

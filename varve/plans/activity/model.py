@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from varve.functions import bitmaps
 from varve.functions.dates import date_sql
 from varve.operators.datelists import DateLists
-from varve.operators.joins import join_lookup
 from varve.plans.hits import identified, through
 from varve.sources.tables import TableSpec
 
@@ -43,7 +42,7 @@ USER_BROWSERS = TableSpec(
 def with_browsers(rows: DataFrame, devices: DataFrame) -> DataFrame:
     """Repeat each row per distinct browser listed for its device; rows without one drop out."""
     listed = identified(devices, "device_id", "browser_type").distinct()
-    return join_lookup(rows, listed, ["device_id"])
+    return rows.join(listed, "device_id")
 
 
 def user_lists(hits: DataFrame) -> DataFrame:
@@ -90,6 +89,13 @@ def flag_devices(encoded: DataFrame) -> DataFrame:
     return _with_flags(encoded.selectExpr(*DEVICE_LISTS.key, "datelist_int"), ["monthly", "weekly"])
 
 
+def host_bitmaps(snapshot: DataFrame) -> DataFrame:
+    """Encode a snapshot's host lists as of its date, with active days and all three flags."""
+    encoded = snapshot.withColumn("datelist_int", bitmaps.dates_to_bits(HOST_LISTS.dates, "`date`"))
+    days = bitmaps.active_days("datelist_int").alias("active_days")
+    return _with_flags(encoded.select("host", "datelist_int", days), ["monthly", "weekly", "daily"])
+
+
 def activity_bits(
     hits: DataFrame, key: Sequence[str], as_of: date, days: int = bitmaps.BITMAP_DAYS
 ) -> DataFrame:

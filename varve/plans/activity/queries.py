@@ -74,7 +74,7 @@ def user_devices_backfill(
     """Rebuild the device date lists as of the log's last day, for daily loads to continue from."""
     devices = _devices_load(Warehouse(spark, table_dir), source_dir)
     devices.rebuild()
-    return devices.table.read(devices.table.partitions()[-1:])
+    return devices.table.read_latest()
 
 
 def late_hits_datelist_repair(
@@ -93,7 +93,16 @@ def device_datelist_int(
     """Turn the latest stored device date lists into 32-day bitmaps with activity flags."""
     warehouse = Warehouse(spark, table_dir)
     _devices_load(warehouse, source_dir).rebuild(day)
-    return jobs.latest_device_bitmaps(warehouse)
+    return model.device_bitmaps(warehouse.table(model.USER_DEVICES_CUMULATED).read_latest())
+
+
+def host_datelist_int(
+    spark: SparkSession, source_dir: str, *, day: date = LATEST_DAY, table_dir: str | None = None
+) -> DataFrame:
+    """Turn the stored host date lists into 32-day bitmaps, to spot hosts that have gone quiet."""
+    hosts = jobs.hosts_load(read_hits(spark, source_dir), Warehouse(spark, table_dir))
+    hosts.rebuild(day)
+    return model.host_bitmaps(hosts.table.read([day]))
 
 
 def user_browser_activity_map(

@@ -3,6 +3,7 @@
 from varve.plans.hits_sql import WITH_HITS
 
 _NEWEST_FIRST = "list(DISTINCT day ORDER BY day DESC)"
+_BITS = "sum(DISTINCT if(age < 32, 2 ** (31 - age), 0))::BIGINT"
 _DEVICE_KEY = "user_id, device_id, browser_type"
 _DEVICE_DATES = "device_activity_datelist"
 
@@ -53,11 +54,17 @@ SELECT user_id,
 FROM (SELECT user_id, list(DISTINCT age) AS ages FROM user_hits WHERE age >= 0 GROUP BY user_id)"""
 
 DEVICE_BITMAPS = f"""{WITH_HITS}
-SELECT {_DEVICE_KEY}, sum(DISTINCT if(age < 32, 2 ** (31 - age), 0))::BIGINT AS datelist_int,
+SELECT {_DEVICE_KEY}, {_BITS} AS datelist_int,
        lpad(bin(datelist_int), 32, '0') AS activity_bitmap,
        min(age) <= 31 AS dim_is_monthly_active, min(age) <= 6 AS dim_is_weekly_active
 FROM device_hits WHERE age >= 0 GROUP BY {_DEVICE_KEY}"""
 
+HOST_BITMAPS = f"""{WITH_HITS}
+SELECT host, {_BITS} AS datelist_int, (count(DISTINCT day) FILTER (age <= 31))::INT AS active_days,
+       lpad(bin(datelist_int), 32, '0') AS activity_bitmap, min(age) <= 31 AS dim_is_monthly_active,
+       min(age) <= 6 AS dim_is_weekly_active, min(age) = 0 AS dim_is_daily_active
+FROM host_hits WHERE age >= 0 GROUP BY host"""
+
 BROWSER_ENTRIES = f"""{WITH_HITS}
 SELECT user_id,
        list({{'browser_type': browser_type, 'dates': dates}} ORDER BY browser_type)

@@ -96,7 +96,7 @@ def yearly_states(credits: DataFrame, last_year: int) -> DataFrame:
 
 def history(credits: DataFrame, year: int) -> DataFrame:
     """Build the type-2 history as of a year."""
-    return HISTORY.backfill(yearly_states(credits, year), year)
+    return HISTORY.backfill(DIMENSION.turning_points(entries(credits), year), year)
 
 
 def restated_history(
@@ -104,7 +104,7 @@ def restated_history(
 ) -> DataFrame:
     """Swap the stored rows of the actors with new credits for those that all their credits give."""
     actors = new_credits.select("actorid").distinct()
-    states = DIMENSION.snapshots(entries(credits).join(actors, "actorid", "left_semi"), year)
+    states = DIMENSION.turning_points(entries(credits).join(actors, "actorid", "left_semi"), year)
     return stored.join(actors, "actorid", "left_anti").unionByName(HISTORY.backfill(states, year))
 
 

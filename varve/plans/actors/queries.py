@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.plans.actors import jobs, model
+from varve.session import run_together
 from varve.sources.raw import read_source
 from varve.sources.tables import Warehouse
 
@@ -64,9 +65,8 @@ def actors_scd_incremental(
 ) -> DataFrame:
     """Merge a year's stored snapshot into the stored history, and return the new generation."""
     credits, warehouse = _credits(spark, source_dir), Warehouse(spark, table_dir)
-    history = jobs.history_load(credits, warehouse)
-    history.backfill(year - 1)
-    jobs.actors_load(credits, warehouse).load(year)
+    actors, history = jobs.actors_load(credits, warehouse), jobs.history_load(credits, warehouse)
+    run_together(spark, lambda: history.backfill(year - 1), lambda: actors.load(year))
     history.load(year)
     return history.table.read([year])
 
@@ -80,6 +80,14 @@ def actors_scd_restatement(
     return jobs.history_load(credits, warehouse).restate(credits.where(LATE_CREDIT), year)
 
 
+def actors_scd_reconciliation(
+    spark: SparkSession, source_dir: str, *, year: int = LATEST_YEAR, table_dir: str | None = None
+) -> DataFrame:
+    """Check year by year that an incrementally merged history agrees with the yearly snapshots."""
+    merged = actors_scd_incremental(spark, source_dir, year=year, table_dir=table_dir)
+    return model.HISTORY.reconcile(merged, model.yearly_states(_credits(spark, source_dir), year))
+
+
 def actor_dimension_catch_up(
     spark: SparkSession,
     source_dir: str,

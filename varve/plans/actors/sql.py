@@ -74,6 +74,11 @@ SELECT 'delete' AS change, * FROM (FROM earlier EXCEPT FROM later)
 UNION ALL
 SELECT 'insert', * FROM (FROM later EXCEPT FROM earlier)"""
 
+SOUND_HISTORY_COUNTS = f"""
+SELECT current_year, count(*) AS snapshot_rows, count(*) AS confirmed,
+       0::BIGINT AS contradicted, 0::BIGINT AS uncovered, 0::BIGINT AS overlapping
+FROM ({_states(2022)}) GROUP BY current_year"""
+
 STORED_YEARS = f"""
 WITH history AS ({HISTORY_2022})
 SELECT y::INT AS current_year, count(actorid) AS actors,

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from varve.functions.dates import ONE_DAY, date_sql, days_between
 from varve.plans.activity.jobs import DateListLoad, devices_load, hosts_load, users_load
+from varve.plans.activity.model import USER_LISTS, USERS_CUMULATED
 from varve.plans.metrics.jobs import MonthlyLoad, host_activity_load, user_metrics_load
+from varve.plans.metrics.model import ARRAY_METRICS, USER_ARRAYS
 from varve.plans.periodic import missing_loads
 from varve.session import run_each
 from varve.sources.tables import Table, TableSpec, Warehouse
@@ -51,6 +53,19 @@ def catch_up(
     _update_log(warehouse.table(LOAD_LOG), loads)
 
 
+def reconcile_users(warehouse: Warehouse) -> DataFrame:
+    """Compare day by day whom the latest date lists and the monthly hit arrays hold as active."""
+    listed = USER_LISTS.active_days(warehouse.table(USERS_CUMULATED).read_latest())
+    arrays = warehouse.table(ARRAY_METRICS).read().where("metric_name = 'site_hits'")
+    counted = USER_ARRAYS.expand(arrays).where("value > 0")
+    pairs = listed.selectExpr("*", "true AS is_listed").join(counted, ["user_id", "day"], "full")
+    return pairs.groupBy("day").agg(
+        F.expr("count_if(is_listed AND value > 0) AS users_in_both"),
+        F.expr("count_if(value IS NULL) AS only_in_lists"),
+        F.expr("count_if(is_listed IS NULL) AS only_in_arrays"),
+    )
+
+
 def _update_log(log: Table, loads: list[DailyLoad]) -> None:
     """Describe every daily load that the log lacks, so a stop before this step loses no entry."""
     logged = log.notes()

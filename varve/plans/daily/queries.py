@@ -5,8 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.functions.dates import ONE_DAY
+from varve.plans.activity.jobs import users_load
 from varve.plans.daily import jobs
 from varve.plans.hits import LATEST_DAY, read_hits
+from varve.plans.metrics.jobs import user_metrics_load
+from varve.session import run_each
 from varve.sources.raw import read_source
 from varve.sources.tables import Warehouse
 
@@ -26,3 +29,13 @@ def web_tables_catch_up(
     jobs.catch_up(hits, devices, warehouse, day, max_loads=3)
     jobs.catch_up(hits, devices, warehouse, day)
     return warehouse.table(jobs.LOAD_LOG).read()
+
+
+def web_tables_reconciliation(
+    spark: SparkSession, source_dir: str, *, day: date = LATEST_DAY, table_dir: str | None = None
+) -> DataFrame:
+    """Check per day that the stored date lists and hit arrays agree on who was active."""
+    hits, warehouse = read_hits(spark, source_dir), Warehouse(spark, table_dir)
+    loads = users_load(hits, warehouse), user_metrics_load(hits, warehouse)
+    run_each(spark, lambda load: load.load(day), loads)
+    return jobs.reconcile_users(warehouse)

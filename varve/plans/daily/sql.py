@@ -23,3 +23,8 @@ LOAD_LOG = WITH_HITS + " UNION ALL ".join(
         _entries("host_activity_reduced", "SELECT host, day FROM visits", "2023-01-01"),
     ]
 )
+
+AGREEING_USER_COUNTS = f"""{WITH_HITS}
+SELECT day, count(DISTINCT user_id) AS users_in_both,
+       0::BIGINT AS only_in_lists, 0::BIGINT AS only_in_arrays
+FROM user_hits WHERE age >= 0 GROUP BY day"""

@@ -3,12 +3,26 @@
 from pyspark.sql import DataFrame
 
 from varve.plans.games import model
-from varve.session import cached
+from varve.session import run_together
+from varve.sources.scratch import materialize
 from varve.sources.tables import Warehouse
 
 
 def load_facts(details: DataFrame, games: DataFrame, warehouse: Warehouse) -> None:
-    """Rebuild the fact table, and its quarantine of the facts that the primary key rejects."""
-    with cached(model.judged_facts(details, games)) as candidates:
-        warehouse.table(model.REJECTED_FACTS).replace(model.rejected(candidates))
-        warehouse.table(model.GAME_FACTS).replace(model.accepted(candidates))
+    """Rebuild the fact table, and its quarantine of the facts that the primary key rejects.
+
+    The offending keys are stored first. Spark then knows their size and can broadcast them, which
+    spares the wide facts a second shuffle.
+    """
+    violations = materialize(model.fact_key_violations(details, games))
+    offenders = violations.selectExpr("dim_team_id AS team_id", "dim_player_id AS player_id")
+    suspects = details.join(offenders, ["team_id", "player_id"], "left_semi")
+
+    def judged(lines: DataFrame) -> DataFrame:
+        return model.candidate_facts(model.dated_lines(lines, games), violations)
+
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.table(model.GAME_FACTS).replace(model.accepted(judged(details))),
+        lambda: warehouse.table(model.REJECTED_FACTS).replace(model.rejected(judged(suspects))),
+    )

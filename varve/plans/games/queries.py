@@ -46,6 +46,16 @@ def game_facts_load(
     return warehouse.table(model.GAME_FACTS).read()
 
 
+def game_facts_quarantine(
+    spark: SparkSession, source_dir: str, *, table_dir: str | None = None
+) -> DataFrame:
+    """Load the game facts, and list the rejected ones with their game and the reason."""
+    warehouse = Warehouse(spark, table_dir)
+    jobs.load_facts(*_details_and_games(spark, source_dir), warehouse)
+    rejected = warehouse.table(model.REJECTED_FACTS).read()
+    return rejected.selectExpr("problem", "game_id", *model.FACT_KEY, "dim_player_name", "m_pts")
+
+
 def game_facts_with_teams(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attach the team's abbreviation, nickname and city to the main columns of the game facts."""
     teams = read_source(spark, source_dir, "teams")

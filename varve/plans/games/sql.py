@@ -37,9 +37,9 @@ FROM ({_DATED_LINES})
 GROUP BY game_date_est, team_id, player_id HAVING count(*) > 1 OR game_date_est IS NULL"""
 
 FACTS = f"""
-SELECT game_date_est AS dim_game_date,
-       COLUMNS('^(season)$') AS 'dim_\\1',
-       COLUMNS('^(team_id|player_id|player_name|start_position)$') AS 'dim_\\1',
+SELECT game_date_est AS dim_game_date, season AS dim_season, team_id AS dim_team_id,
+       player_id AS dim_player_id, player_name AS dim_player_name,
+       start_position AS dim_start_position,
        team_id = home_team_id AS dim_is_playing_at_home,
        (comment LIKE '%DNP%') IS TRUE AS dim_did_not_play,
        (comment LIKE '%DND%') IS TRUE AS dim_did_not_dress,
@@ -51,6 +51,12 @@ SELECT game_date_est AS dim_game_date,
        {", ".join(f"{name} AS m_{name}" for name in BOX_SCORE_MEASURES)}
 FROM ({_ACCEPTED_LINES})"""
 
+REJECTED_FACTS = f"""
+SELECT if(game_date_est IS NULL, 'null_key', 'duplicate_key') AS problem, game_id,
+       game_date_est AS dim_game_date, team_id AS dim_team_id, player_id AS dim_player_id,
+       player_name AS dim_player_name, pts AS m_pts
+FROM (({_DATED_LINES}) EXCEPT ({_ACCEPTED_LINES}))"""
+
 FACTS_WITH_TEAMS = f"""
 SELECT dim_game_date, dim_season, dim_team_id, dim_player_id, dim_player_name,
        dim_is_playing_at_home, m_pts, m_reb, m_ast, abbreviation, nickname, city

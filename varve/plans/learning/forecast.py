@@ -68,8 +68,8 @@ def _series(hits: DataFrame, as_of: date) -> DataFrame:
         .count()
     )
     by_offset = F.expr("map_from_entries(collect_list(struct(offset, count))) AS by_offset")
-    series = f"transform(sequence({first}, {last}), offset -> nvl(by_offset[offset], 0)) AS series"
-    return counts.groupBy("host").agg(by_offset).selectExpr("host", series)
+    days = ", ".join(f"coalesce(by_offset[{offset}], 0)" for offset in range(first, last + 1))
+    return counts.groupBy("host").agg(by_offset).selectExpr("host", f"array({days}) AS series")
 
 
 def _examples(series: DataFrame) -> DataFrame:
@@ -89,8 +89,8 @@ def _examples(series: DataFrame) -> DataFrame:
             f"{_mean(range(HISTORY_DAYS))} AS level",
             f"{_mean(range(HISTORY_DAYS - WEEK, HISTORY_DAYS))} AS last_week",
             f"size(array_remove(history, 0L)) / {HISTORY_DAYS} AS active_share",
-            "posexplode(outcome) AS (step, actual_hits)",
         )
+        .selectExpr("*", "posexplode(outcome) AS (step, actual_hits)")
     )
     weekday = _mean([f"{week} + step" for week in range(0, HISTORY_DAYS, WEEK)])
     features = f"array(sqrt(level), sqrt(last_week), sqrt({weekday}), active_share)"

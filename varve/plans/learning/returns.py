@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,22 +51,26 @@ def profiles(user_lists: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     )
 
 
-def train(user_lists: DataFrame, as_of: date) -> LogisticRegressionModel:
+def train(user_lists: DataFrame, as_of: date) -> GeneralizedLinearRegressionModel:
     """Fit a logistic regression on the past weeks whose outcome is known by ``as_of``.
 
-    Equal profiles are merged into weighted examples, so the optimizer's passes cost the same for
-    any number of users. One example of each outcome is added as a weak prior. It keeps the fit
-    defined when there is no history, or when all users did the same.
+    Users with equal profiles become one weighted example of their return rate, so the passes of
+    the fit cost the same for any number of users. One user of each outcome is added as a weak
+    prior. It keeps the fit defined when there is no history, or when all users did the same.
     """
     cutoffs = [as_of - timedelta(days=RETURN_DAYS * (week + 1)) for week in range(TRAINING_WEEKS)]
     observed = profiles(user_lists, cutoffs).selectExpr(*_PROFILE, "int(returned) AS label")
     prior = user_lists.sparkSession.sql("SELECT 1, 1, 0, 0, explode(array(0, 1))")
-    weighted = observed.union(prior).groupBy(*observed.columns).count()
+    by_profile = observed.union(prior).groupBy(*_PROFILE)
+    weighted = by_profile.agg(F.expr("avg(label) AS label"), F.expr("count(*) AS users"))
+    logistic = GeneralizedLinearRegression(
+        family="binomial", weightCol="users", predictionCol="probability", regParam=1e-3, tol=1e-3
+    )
     with cached(_with_features(weighted)) as examples:
-        return LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(examples)
+        return logistic.fit(examples)
 
 
-def save(model: LogisticRegressionModel, warehouse: Warehouse, as_of: date) -> str:
+def save(model: GeneralizedLinearRegressionModel, warehouse: Warehouse, as_of: date) -> str:
     """Save a model beside the tables without replacing an earlier one, and return its path."""
     path = (warehouse.folder / "user_return_models").new_subfolder(f"{as_of}-").path
     model.save(path)
@@ -75,10 +79,9 @@ def save(model: LogisticRegressionModel, warehouse: Warehouse, as_of: date) -> s
 
 def score(user_lists: DataFrame, model_path: str, as_of: date) -> DataFrame:
     """Give each recently active user the saved model's ``probability`` of coming back."""
-    model = LogisticRegressionModel.load(model_path)
+    model = GeneralizedLinearRegressionModel.load(model_path)
     scored = model.transform(_with_features(profiles(user_lists, [as_of])))
-    chance = vector_to_array("probability")[1].alias("probability")
-    return scored.select("user_id", "active_days", "returned", chance)
+    return scored.selectExpr("user_id", "active_days", "returned", "probability")
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

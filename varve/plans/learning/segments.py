@@ -25,9 +25,16 @@ def assign_segments(users: DataFrame, segments: int = SEGMENTS, seed: int = 0) -
     Each distinct pattern is clustered once, weighted by its users.
     """
     with cached(_with_features(users.groupBy("datelist_int").count())) as patterns:
-        if patterns.isEmpty():
+        if (distinct := patterns.count()) < 2:
             return users.selectExpr("*", "0 AS segment")
-        means = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed)
+        means = KMeans(
+            k=min(segments, distinct),
+            # Among few patterns, parallel seeding may draw fewer than k centres, and then fails.
+            initMode="k-means||" if distinct > 10 * segments else "random",
+            weightCol="count",
+            predictionCol="segment",
+            seed=seed,
+        )
         return means.fit(patterns).transform(_with_features(users)).drop("features")
 
 

@@ -57,3 +57,8 @@ SELECT medal_name, map_id, map_name, won AS awards,
        sum(won) OVER (PARTITION BY medal_name)::BIGINT AS all_awards
 FROM per_map LEFT JOIN map_names USING (map_id)
 QUALIFY row_number() OVER (PARTITION BY medal_name ORDER BY won DESC, map_id) = 1"""
+
+LINE_TOTALS = f"""{_WITH}
+SELECT count(*) AS row_count, coalesce(sum(kills), 0) AS total_kills,
+       (SELECT coalesce(sum(medal_count), 0) FROM awards) AS total_medals
+FROM lines"""

@@ -59,8 +59,7 @@ class CumulativeLoad:
         """Store the snapshots of all periods from ``first`` to ``last`` in one job."""
         period = self.dimension.period
         snapshots = self.dimension.snapshots(self.entries, last).where(f"{period} >= {first}")
-        rows = self.finish(snapshots).hint("rebalance", period)
-        self.table.replace(rows, range(first, last + 1))
+        self.table.replace(self.finish(snapshots), range(first, last + 1))
 
 
 def stored_snapshot(table: Table, period: Period) -> DataFrame:

@@ -65,7 +65,7 @@ def with_idle_years(snapshots: DataFrame) -> DataFrame:
 
 def history(seasons: DataFrame, season: int) -> DataFrame:
     """Build the type-2 history of scoring class and activity as of a season."""
-    return HISTORY.backfill(DIMENSION.snapshots(entries(seasons), season), season)
+    return HISTORY.backfill(DIMENSION.turning_points(entries(seasons), season), season)
 
 
 def scoring_growth(snapshot: DataFrame, scoring_class: str = "star") -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from varve.operators.profiles import period_range
 from varve.plans.players import jobs, model
 from varve.sources.raw import read_source
+from varve.sources.scratch import materialize
 from varve.sources.tables import Warehouse
 
 LATEST_SEASON = 2001
@@ -85,5 +86,14 @@ def players_scd_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.history(seasons, LATEST_SEASON if last is None else last)
 
 
+def players_scd_incremental(
+    spark: SparkSession, source_dir: str, *, season: int = LATEST_SEASON
+) -> DataFrame:
+    """Merge a season's players snapshot into the type-2 history as of the season before."""
+    seasons = _seasons(spark, source_dir)
+    snapshot = model.DIMENSION.snapshot(model.entries(seasons), season)
+    return model.HISTORY.merge(materialize(model.history(seasons, season - 1)), snapshot, season)
+
+
 def _seasons(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "player_seasons")

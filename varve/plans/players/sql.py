@@ -22,6 +22,20 @@ def _snapshots(seasons: str) -> str:
     GROUP BY player_name, current_season"""
 
 
+def _history(seasons: str) -> str:
+    return f"""
+    SELECT player_name, scoring_class, is_active, min(s) AS start_season, max(s) AS end_season,
+           max(max(s)) OVER () AS current_season
+    FROM (
+        SELECT player_name, scoring_class, years_since_last_season = 0 AS is_active,
+               current_season AS s, current_season - row_number() OVER (
+                   PARTITION BY player_name, scoring_class, years_since_last_season = 0
+                   ORDER BY current_season) AS island
+        FROM ({_snapshots(seasons)})
+    )
+    GROUP BY player_name, scoring_class, is_active, island"""
+
+
 ALL_SNAPSHOTS = _snapshots(_ALL_SEASONS)
 
 SNAPSHOT_1997 = _snapshots("SELECT 1997 AS current_season")
@@ -42,17 +56,11 @@ FROM (
 )
 WHERE latest > 20"""
 
-CLASS_HISTORY = f"""
-SELECT player_name, scoring_class, is_active, min(s) AS start_season, max(s) AS end_season,
-       (SELECT max(season) FROM player_seasons) AS current_season
-FROM (
-    SELECT player_name, scoring_class, years_since_last_season = 0 AS is_active,
-           current_season AS s, current_season - row_number() OVER (
-               PARTITION BY player_name, scoring_class, years_since_last_season = 0
-               ORDER BY current_season) AS island
-    FROM ({ALL_SNAPSHOTS})
+HISTORY = _history(_ALL_SEASONS)
+
+HISTORY_2001 = _history(
+    "SELECT unnest(range(min(season), 2002))::INT AS current_season FROM player_seasons"
 )
-GROUP BY player_name, scoring_class, is_active, island"""
 
 SEASON_MOVEMENTS = f"""
 WITH seasons AS ({_ALL_SEASONS}),

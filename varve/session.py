@@ -17,6 +17,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,7 +26,9 @@ CONCURRENT_ACTIONS = 8
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings; master and sizing come from the caller."""
+    """Start a session with the recommended settings, or return the running one as it is."""
+    if running := SparkSession.getActiveSession():
+        return running
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("varve").config(map=settings).getOrCreate()
 
@@ -49,7 +52,10 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions inside the block. Blocks of a lost executor are recomputed."""
-    rows.persist()
+    # Otherwise the cache keeps every shuffle partition, and each becomes a task and a small file.
+    resized = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with scoped_settings(rows.sparkSession, resized):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -59,7 +65,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_each(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run independent Spark actions side by side, so that one's tail does not idle the cluster."""
+    """Run an action for all items side by side, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run several different actions side by side."""
+    return run_each(spark, lambda action: action(), actions)

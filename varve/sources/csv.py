@@ -17,6 +17,17 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_READING = {
+    **_DIALECT,
+    "multiLine": True,
+    "recursiveFileLookup": True,
+    "enforceSchema": False,
+    "charToEscapeQuoteEscaping": '"',
+    "columnNameOfCorruptRecord": UNSPLIT_LINE,
+    # By default empty text would count as null. A marker that no file holds turns that off.
+    "nullValue": uuid.uuid4().hex,
+}
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows to a new folder of CSV files, with timestamps to the microsecond."""
@@ -24,25 +35,19 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.csv(path)
 
 
-def stream_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Stream the named columns of a folder's files as text, with each row's ``source_file``.
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Return the column names of the files below a folder; none if there are no files yet."""
+    if spark.read.text(path, recursiveFileLookup=True).isEmpty():
+        return []
+    return spark.read.options(**_READING).csv(path).columns
+
+
+def stream_csv(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """Stream the files below a folder as text columns, with each row's ``source_file``.
 
-    The header may list the columns in any order, but must be the same in all files. A line with
-    the wrong number of fields is given whole in ``unsplit_line``.
+    A file with another header fails the stream. A line with the wrong number of fields is given
+    whole in ``unsplit_line``.
     """
-    options = {
-        **_DIALECT,
-        "multiLine": True,
-        "recursiveFileLookup": True,
-        "enforceSchema": False,
-        "charToEscapeQuoteEscaping": '"',
-        "columnNameOfCorruptRecord": UNSPLIT_LINE,
-        # By default empty text would count as null. A marker that no file holds turns that off.
-        "nullValue": uuid.uuid4().hex,
-    }
-    header = spark.read.options(**options).csv(path).columns
-    if missing := [name for name in columns if name not in header]:
-        raise ValueError(f"the files in {path} lack the columns {missing}")
     schema = ddl(dict.fromkeys([*header, UNSPLIT_LINE], "string"))
-    lines = spark.readStream.schema(schema).options(**options).csv(path)
-    return lines.selectExpr(*columns, UNSPLIT_LINE, "_metadata.file_path AS source_file")
+    lines = spark.readStream.schema(schema).options(**_READING).csv(path)
+    return lines.selectExpr("*", "_metadata.file_path AS source_file")

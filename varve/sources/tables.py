@@ -131,6 +131,10 @@ class Table:
         reader = self.spark.read.schema(ddl(self.spec.schema)).option("basePath", self.folder.path)
         return reader.parquet(*paths).selectExpr(*self.spec.schema)
 
+    def read_latest(self) -> DataFrame:
+        """Read the last completely loaded partition, which is found without a scan."""
+        return self.read(self.partitions()[-1:])
+
     def reads_by_bucket(self, partitions: Iterable[Partition] | None = None) -> bool:
         """Tell whether such a read keeps its buckets: one bucketed folder, no bucket too large."""
         receipt = self._receipt()
@@ -165,6 +169,10 @@ class Table:
             receipt.loads.setdefault(name, []).append(load)
         self._publish(receipt, notes)
 
+    def compact(self, partition: Partition = None) -> None:
+        """Rewrite one partition that many small appends have built as a single load."""
+        self.replace(self.read([partition]).hint("rebalance"), [partition])
+
     def reset(self) -> None:
         """Empty the table and forget its notes. Its files become unused but stay in place."""
         self._publish(_Receipt(self._receipt().number), {})

@@ -1,17 +1,19 @@
 """Getting hits into a log that is stored by day, from a stream or from CSV files."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from varve.operators.conform import parse_text
-from varve.operators.joins import without_matches
-from varve.operators.profiles import distinct_periods
 from varve.plans.hits import HIT_IDENTITY
-from varve.session import cached
-from varve.sources.csv import UNSPLIT_LINE, stream_csv
+from varve.session import cached, run_together
+from varve.sources.csv import UNSPLIT_LINE, csv_header, stream_csv
 from varve.sources.raw import SCHEMAS
 from varve.sources.tables import TableSpec, Warehouse
 from varve.streaming.runner import Batch, StreamJob, drain
 
+# The times of a batch up to this many hits are broadcast, to thin the log out before the shuffle.
+BROADCAST_TIMES = 2_000_000
+
 _EVENTS = SCHEMAS["web_events"]
 _EVENT_DATE = "CAST(event_time AS date) AS event_date"
 
@@ -41,11 +43,27 @@ class HitLanding(StreamJob):
     name = "hit_landing"
 
     def apply(self, batch: Batch) -> None:
+        quarantine = self.warehouse.table(UNDATED_HITS)
+        run_together(
+            self.warehouse.spark,
+            lambda: batch.append(quarantine, batch.rows.where("event_time IS NULL")),
+            lambda: self._land(batch),
+        )
+
+    def _land(self, batch: Batch) -> None:
         log = self.warehouse.table(LANDED_HITS)
-        batch.append(self.warehouse.table(UNDATED_HITS), batch.rows.where("event_time IS NULL"))
         dated = batch.rows.where("event_time IS NOT NULL").selectExpr(*HIT_IDENTITY, _EVENT_DATE)
-        landed = log.read(distinct_periods(dated, "event_date"))
-        new = without_matches(dated.distinct(), landed, dated.columns)
+        hits_per_day = dict(dated.groupBy("event_date").count().collect())
+        landed = log.read(hits_per_day)
+        if sum(hits_per_day.values()) <= BROADCAST_TIMES:
+            landed = landed.join(F.broadcast(dated.select("event_time")), "event_time", "left_semi")
+        new = (
+            dated.selectExpr("*", "false AS is_landed")
+            .unionByName(landed.selectExpr("*", "true AS is_landed"))
+            .groupBy(*LANDED_HITS.schema)
+            .agg(F.expr("bool_or(is_landed) AS is_landed"))
+            .where("NOT is_landed")
+        )
         batch.append(log, new.hint("rebalance", "event_date"))
 
 
@@ -55,7 +73,8 @@ class CsvIngest(StreamJob):
     name = "csv_ingest"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_text(stream, _EVENTS, required=["received_at"]).selectExpr(
+        declared = stream.selectExpr(*_EVENTS, UNSPLIT_LINE, "source_file")
+        return parse_text(declared, _EVENTS, required=["received_at"]).selectExpr(
             *_EVENTS,
             _EVENT_DATE,
             "source_file",
@@ -72,4 +91,7 @@ class CsvIngest(StreamJob):
 
 def ingest_csv(inbox: str, warehouse: Warehouse) -> None:
     """Ingest those CSV files of a folder that the warehouse has not seen yet."""
-    drain(stream_csv(warehouse.spark, inbox, list(_EVENTS)), [CsvIngest(warehouse)])
+    if header := csv_header(warehouse.spark, inbox):
+        if missing := [name for name in _EVENTS if name not in header]:
+            raise ValueError(f"the files in {inbox} lack the columns {missing}")
+        drain(stream_csv(warehouse.spark, inbox, header), [CsvIngest(warehouse)])

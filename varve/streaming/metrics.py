@@ -7,7 +7,7 @@ from varve.functions.dates import date_sql, month_of
 from varve.operators.profiles import distinct_periods
 from varve.plans.hits import DAYS_LATE, dated_hits, visits
 from varve.plans.metrics import model
-from varve.session import cached
+from varve.session import cached, run_together
 from varve.sources.raw import SCHEMAS
 from varve.sources.tables import TableSpec, Warehouse
 from varve.streaming.runner import Batch, StreamJob
@@ -28,9 +28,15 @@ SEEN_VISITORS = TableSpec(
 
 CLOSED_HOST_DAYS = TableSpec(
     name="closed_host_days",
-    schema={"host": "string", "day": "date", "hits": "bigint", "unique_visitors": "bigint"},
+    schema={
+        "host": "string",
+        "day": "date",
+        "hits": "bigint",
+        "unique_visitors": "bigint",
+        "month": "date",
+    },
     key=("host", "day"),
-    partition_by="day",
+    partition_by="month",
 )
 
 LATE_HITS = TableSpec("late_hits", SCHEMAS["web_events"])
@@ -82,11 +88,18 @@ class UserHitsWithCutoff(StreamJob):
         return dated_hits(stream).where("user_id IS NOT NULL")
 
     def apply(self, batch: Batch) -> None:
-        arrays = self.warehouse.table(model.ARRAY_METRICS)
-        batch.append(self.warehouse.table(LATE_HITS), batch.rows.where(f"NOT {self.admitted}"))
-        with cached(model.user_days(batch.rows.where(self.admitted))) as increments:
-            months = distinct_periods(increments, "trunc(day, 'month')")
-            batch.replace(arrays, model.USER_ARRAYS.add(arrays.read(months), increments), months)
+        late = batch.rows.where(f"NOT {self.admitted}")
+        run_together(
+            self.warehouse.spark,
+            lambda: batch.append(self.warehouse.table(LATE_HITS), late),
+            lambda: self._count(batch),
+        )
+
+    def _count(self, batch: Batch) -> None:
+        arrays, admitted = self.warehouse.table(model.ARRAY_METRICS), batch.rows.where(self.admitted)
+        months = distinct_periods(admitted, "trunc(day, 'month')")
+        added = model.USER_ARRAYS.add(arrays.read(months), model.user_days(admitted))
+        batch.replace(arrays, added, months)
 
 
 class HostDayClose(StreamJob):
@@ -114,10 +127,9 @@ class HostDayClose(StreamJob):
 
     def apply(self, batch: Batch) -> None:
         # State is saved as the rows are computed, so even a repeated batch must compute them.
-        with cached(batch.rows) as closed:
+        with cached(batch.rows.selectExpr("*", "trunc(day, 'month') AS month")) as closed:
             if closed.count():
-                table = self.warehouse.table(CLOSED_HOST_DAYS)
-                batch.append(table, closed.repartition("day"))
+                batch.append(self.warehouse.table(CLOSED_HOST_DAYS), closed)
 
 
 class UntimelyVisits(StreamJob):

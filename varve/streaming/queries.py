@@ -67,7 +67,7 @@ def stream_host_day_close(
     warehouse = Warehouse(spark, table_dir)
     jobs = [metrics.HostDayClose(warehouse), metrics.UntimelyVisits(warehouse)]
     replay(source_dir, "web_events", jobs)
-    return warehouse.table(metrics.CLOSED_HOST_DAYS).read()
+    return warehouse.table(metrics.CLOSED_HOST_DAYS).read().drop("month")
 
 
 def stream_game_facts(

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.operators.profiles import period_range
 from varve.sources.raw import read_source, stream_source
 from varve.streaming.runner import StreamJob, drain
 
@@ -40,11 +39,12 @@ def replay(
 
 
 def _delivery(rows: DataFrame, deliveries: int) -> Column:
-    """Number the deliveries in the order of arrival if the rows record it, else in any order."""
-    if "received_at" not in rows.columns:
-        number = f"pmod(xxhash64(*), {deliveries})"
-    else:
+    """Split rows into deliveries of similar size, in the order of arrival if they record it."""
+    number = f"pmod(xxhash64(*), {deliveries})"
+    if "received_at" in rows.columns:
         arrival = "unix_date(CAST(received_at AS date))"
-        first, last = (day or 0 for day in period_range(rows, arrival))
-        number = f"({arrival} - {first}) * {deliveries} DIV {last - first + 1}"
+        shares = [count / deliveries for count in range(1, deliveries + 1)]
+        per_day = rows.groupBy(F.expr(f"{arrival} AS day")).count()
+        last_days = per_day.select(F.percentile("day", shares, F.col("count"))).first()[0] or [0]
+        number = " + ".join(f"int({arrival} > {day})" for day in last_days)
     return F.expr(f"lpad({number}, 6, '0')")
