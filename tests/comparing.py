@@ -2,9 +2,12 @@
 
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from varve.sources.raw import SCHEMAS
@@ -50,3 +53,15 @@ def assert_matches_sql(actual: DataFrame, source_dir: str, sql: str) -> None:
     columns, rows = run_sql(source_dir, sql)
     assert actual.columns == columns
     assert_rows(actual, rows)
+
+
+def matching_sql(*pairs):
+    """Parametrize a test with pairs of a query and the SQL that states its result."""
+    return pytest.mark.parametrize("query, sql", pairs, ids=[query.__name__ for query, _ in pairs])
+
+
+def plan(rows: DataFrame) -> str:
+    """Return the physical plan: after an action the one that ran, before it the initial one."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
