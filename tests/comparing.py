@@ -34,7 +34,7 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
     found, wanted = bag(actual), bag(expected)
     extra, missing = list(found - wanted), list(wanted - found)
     assert not extra and not missing, (
-        f"{len(extra)} unexpected, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        f"{len(extra)} unexpected, like {extra[:3]}; {len(missing)} missing, like {missing[:3]}"
     )
 
 

@@ -1,4 +1,5 @@
 import random
+from unittest.mock import Mock
 
 from varve.operators import components
 
@@ -30,11 +31,10 @@ def test_chains_hubs_and_loners_are_grouped_exactly_in_few_passes(frame, monkeyp
         *((chance.randrange(2400, 2900), f"random-{chance.randrange(400)}") for _ in range(500)),
         *((member, None) for member in (-1, 5, 9000)),
     }
-    writes = []
-    materialize = components.materialize
-    monkeypatch.setattr(components, "materialize", lambda rows: writes.append(1) or materialize(rows))
+    writes = Mock(wraps=components.materialize)
+    monkeypatch.setattr(components, "materialize", writes)
 
     groups = components.linked_groups(frame("member int, link string", pairs), "member", "link")
 
     assert sorted(groups.collect()) == sorted(groups_by_hand(pairs).items())
-    assert len(writes) <= 10
+    assert writes.call_count <= 10

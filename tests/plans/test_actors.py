@@ -5,8 +5,6 @@ from tests.comparing import assert_matches_sql, assert_rows, matching_sql, plan
 from varve.plans.actors import jobs, model, queries
 from varve.plans.actors import sql as expected
 from varve.plans.periodic import MissingPeriod
-from varve.session import scoped_settings
-from varve.sources.tables import Warehouse
 
 
 @pytest.fixture
@@ -30,6 +28,7 @@ def credits(source):
     (queries.actors_scd_backfill, expected.HISTORY_2021),
     (queries.actors_scd_incremental, expected.HISTORY_2022),
     (queries.actors_scd_restatement, expected.RESTATED_ROWS),
+    (queries.actors_cumulative_restatement, expected.LATEST_SNAPSHOT),
     (queries.actors_scd_reconciliation, expected.SOUND_HISTORY_COUNTS),
     (queries.actor_dimension_catch_up, expected.STORED_YEARS),
     (queries.actor_class_before_release, expected.CLASS_BEFORE_RELEASE),
@@ -101,13 +100,14 @@ def test_the_history_never_gathers_films(credits):
     assert "collect_list" not in plan(model.history(credits, 1972))
 
 
-def test_a_bucketed_snapshot_is_advanced_without_shuffling_it(spark, credits, tmp_path):
-    actors = jobs.actors_load(credits, Warehouse(spark, str(tmp_path), buckets=8))
-    actors.load(1971)
-    with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        text = plan(model.DIMENSION.advance(actors.table.read([1971]), actors.entries, 1972))
-    above_scan, _, scan = text.partition("FileScan")
-    assert "Bucketed: true" in scan and "Exchange" not in above_scan
-    actors.load(1972)
-    snapshot = model.DIMENSION.snapshot(actors.entries, 1972)
-    assert_rows(actors.table.read([1972]), snapshot.select(*model.ACTORS.schema))
+def test_restating_snapshots_rewrites_only_the_years_from_the_late_credit_on(credits, warehouse):
+    late = credits.where("actorid = 'b'")
+    jobs.actors_load(credits.exceptAll(late), warehouse).backfill(1970, 1972)
+    actors = jobs.actors_load(credits, warehouse)
+    first_year = actors.table.read([1970]).inputFiles()
+
+    actors.restate(model.entries(late))
+
+    assert actors.table.read([1970]).inputFiles() == first_year
+    rebuilt = model.DIMENSION.snapshots(actors.entries, 1972)
+    assert_rows(actors.table.read(), rebuilt.select(*model.ACTORS.schema))

@@ -19,7 +19,8 @@ def test_query_matches_sql(spark, sample_dir, query, sql):
 
 
 def test_a_run_that_dies_in_one_table_is_completed_and_logged_once(hit_log, source, warehouse):
-    hits, devices = hit_log(hit(1, jan(31)), hit(1, jan(32)), hit(2, jan(32))), source("devices", [])
+    hits = hit_log(hit(1, jan(31)), hit(1, jan(32)), hit(2, jan(32)))
+    devices = source("devices", [])
     jobs.catch_up(hits, devices, warehouse, jan(31))
     with stop_before_publishing(HOSTS_CUMULATED), pytest.raises(Stopped):
         jobs.catch_up(hits, devices, warehouse, jan(32))

@@ -35,7 +35,7 @@ def test_a_local_session_gets_a_temporary_folder():
 
 def test_materialized_rows_are_read_from_the_shared_folder(spark):
     stored = materialize(spark.range(3))
-    root = Folder(spark, shared_root(spark)).path.removeprefix("file:")
+    root = Folder.at(spark, shared_root(spark)).path.removeprefix("file:")
     assert stored.inputFiles() and all(root in path for path in stored.inputFiles())
     assert_rows(stored, spark.range(3))
 
@@ -55,7 +55,8 @@ def test_side_by_side_actions_keep_their_order_and_their_errors(spark):
 
 
 def test_the_order_that_makes_long_runs_is_measured_smallest(spark):
-    rows = spark.range(20_000).selectExpr("pmod(hash(id), 2) AS coin", "pmod(xxhash64(id), 99) kind")
+    columns = ["pmod(hash(id), 2) AS coin", "pmod(xxhash64(id), 99) AS kind"]
+    rows = spark.range(20_000).selectExpr(*columns)
     layouts = [["coin"], ["kind", "coin"]]
     report = compare_sort_layouts(rows, layouts, ["sum(kind) AS total"]).collect()
     total = rows.selectExpr("sum(kind)").first()[0]

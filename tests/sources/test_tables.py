@@ -59,10 +59,15 @@ def test_replacing_the_table_drops_the_partitions_that_get_no_rows(table, things
 
 
 def test_upsert_overwrites_by_key_and_append_adds(table, things):
-    table.upsert(things((2, 10, "blue"), (3, 10, "blue")), [10], step="upsert", first=True)
-    table.append(things((4, 10, None)), step="append")
+    table.upsert(things((2, 10, "blue"), (3, 10, "blue")), [10])
+    table.append(things((4, 10, None)))
     expected = [(1, 10, "red"), (2, 10, "blue"), (3, 10, "blue"), (4, 10, None)]
     assert_rows(table.read([10]), expected)
+
+
+def test_each_note_keeps_its_latest_value(table, things):
+    table.replace(things(), [10], {"step": "replace", "first": True})
+    table.append(things(), {"step": "append"})
     assert table.notes() == {"step": "append", "first": True}
 
 
@@ -86,7 +91,7 @@ def test_compacting_keeps_the_rows_in_fewer_files(table, things):
 def test_a_bad_load_is_rejected_and_changes_nothing(table, things, rows, complaint):
     files = set(table.read().inputFiles())
     with pytest.raises(LoadRejected, match=complaint):
-        table.replace(things(*rows), [10], done=True)
+        table.replace(things(*rows), [10], {"done": True})
     assert set(table.read().inputFiles()) == files
     assert table.notes() == {}
 
@@ -104,7 +109,7 @@ def test_a_second_writer_cannot_overwrite_a_load_published_meanwhile(spark, tabl
         table.replace(things((1, 12, "red")), [12])
         return staged.where("false")
 
-    rival = Table(spark, table.folder, replace(SPEC, audits={"slow": publish_meanwhile}), None)
+    rival = Table(spark, table.folder, replace(SPEC, audits={"slow": publish_meanwhile}))
     with pytest.raises(FileExistsError):
         rival.replace(things((1, 11, "red")), [11])
     assert table.partitions() == [9, 10, 12]
@@ -141,7 +146,7 @@ def test_date_and_null_partitions_in_a_folder_with_an_awkward_name(spark, tmp_pa
 def test_buckets_spare_the_shuffle_until_one_outgrows_a_task(spark, tmp_path, monkeypatch):
     folder = str(tmp_path / "our team's tables")
     rows = spark.range(2000).selectExpr("id", "10 AS year", "'red' AS colour")
-    Warehouse(spark, folder, buckets=4).table(SPEC).replace(rows)
+    Warehouse(spark, folder).table(replace(SPEC, buckets=4)).replace(rows)
     table = Warehouse(spark, folder).table(SPEC)
     largest = max(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
 
@@ -149,3 +154,8 @@ def test_buckets_spare_the_shuffle_until_one_outgrows_a_task(spark, tmp_path, mo
         monkeypatch.setattr(buckets, "MAX_BUCKET_BYTES", limit)
         assert ("Exchange" in plan(table.read([10]).groupBy("id").count())) == shuffles
         assert_rows(table.read([10]), rows)
+
+
+def test_the_number_of_buckets_doubles_with_the_size():
+    sizes = [2**30 - 1, 2**30, 2**31 - 1, 2**31, 2**60]
+    assert [buckets.buckets_for(size) for size in sizes] == [None, 32, 32, 64, buckets.MAX_BUCKETS]

@@ -16,7 +16,7 @@ from varve.streaming.runner import drain
 
 @pytest.fixture
 def deliver(spark, source, tmp_path):
-    """Add a file to the inbox and run jobs over it, optionally dying once before a table's write."""
+    """Add a file to the inbox and run jobs over it, if asked dying once in a table's load."""
     inbox = str(tmp_path / "inbox")
 
     def run(jobs, name, rows, dying_at=None):
@@ -72,7 +72,7 @@ def test_a_day_closes_once_and_a_clock_far_ahead_closes_none(deliver, warehouse)
     deliver(jobs, "web_events", within_grace, dying_at=metrics.CLOSED_HOST_DAYS)
     deliver(jobs, "web_events", [hit(3, jan(1), days_late=3)])
 
-    assert_rows(closed.read(), [("a.example", jan(1), 3, 2)])
+    assert_rows(closed.read(), [("a.example", jan(1), 3, 2, jan(1))])
     assert_rows(warehouse.table(metrics.UNTIMELY_VISITS).read().select("user_id"), [(9,), (3,)])
 
 

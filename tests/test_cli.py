@@ -31,7 +31,7 @@ def test_a_named_query_is_written_out(result_of, tiny_dir):
 def test_loaded_tables_can_be_asked_in_sql(result_of, tiny_dir, tmp_path):
     folders = ["--sources", tiny_dir, "--tables", str(tmp_path / "tables")]
     for year in ("2021", "2022"):
-        main(["load-actors", *folders, "--to", year, "--buckets", "4"])
+        main(["load-actors", *folders, "--to", year])
     statement = """SELECT * FROM actors_history_scd
                    WHERE current_year = 2022 AND actorid IN (SELECT actorid FROM actor_films)"""
     assert_matches_sql(result_of("sql", statement, *folders), tiny_dir, HISTORY_2022)

@@ -81,7 +81,7 @@ TABLES = (
 
 def register_sources(spark: SparkSession, source_dir: str) -> None:
     """Make each source that the folder holds a temporary view of its name."""
-    present = Folder(spark, source_dir).names()
+    present = Folder.at(spark, source_dir).names()
     for name in SCHEMAS:
         if f"{name}.parquet" in present:
             read_source(spark, source_dir, name).createOrReplaceTempView(name)

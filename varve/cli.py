@@ -13,6 +13,8 @@ from varve.plans.actors import jobs as actors
 from varve.plans.daily import jobs as daily
 from varve.plans.games.jobs import load_facts
 from varve.plans.hits import dated_hits
+from varve.plans.matches import jobs as matches
+from varve.plans.matches.model import MATCH_TABLES, Matches
 from varve.plans.players import jobs as players
 from varve.session import build_session
 from varve.sources.raw import read_source, stream_source
@@ -49,6 +51,15 @@ def load_games(arguments: Arguments) -> None:
     load_facts(details, games, _warehouse(arguments))
 
 
+def load_matches(arguments: Arguments) -> None:
+    """Store the match tables in buckets, with their joined rows and the winners of the rankings."""
+    warehouse = _warehouse(arguments)
+    raw = Matches(*(_source(arguments, spec.name) for spec in MATCH_TABLES))
+    matches.store_in_buckets(raw, warehouse)
+    matches.load_lines_with_awards(warehouse)
+    matches.load_winners(_source(arguments, "medals"), _source(arguments, "maps"), warehouse)
+
+
 def load_web(arguments: Arguments) -> None:
     """Bring the five daily web tables up to a day."""
     devices = _source(arguments, "devices")
@@ -89,7 +100,7 @@ def sql(arguments: Arguments) -> None:
     if arguments.sources:
         catalog.register_sources(build_session(), arguments.sources)
     if arguments.tables:
-        catalog.register_tables(Warehouse(build_session(), arguments.tables))
+        catalog.register_tables(_warehouse(arguments))
     _deliver(build_session().sql(arguments.statement), arguments)
 
 
@@ -98,7 +109,7 @@ def _source(arguments: Arguments, name: str) -> DataFrame:
 
 
 def _warehouse(arguments: Arguments) -> Warehouse:
-    return Warehouse(build_session(), arguments.tables, arguments.buckets)
+    return Warehouse(build_session(), arguments.tables)
 
 
 def _hits(arguments: Arguments) -> DataFrame:
@@ -120,7 +131,6 @@ def _parser() -> argparse.ArgumentParser:
     )
     sources.add_argument("--sources", required=True, help="folder of the raw Parquet sources")
     tables.add_argument("--tables", required=True, help="folder of the modelled tables")
-    tables.add_argument("--buckets", type=int, help="store snapshots in this many buckets")
     log.add_argument("--log", choices=HIT_LOGS, help="read hits from this table, not the source")
     inbox.add_argument("--inbox", required=True, help="folder in which new files arrive")
     output.add_argument("--output", help="new Parquet folder for the result; else show its start")
@@ -137,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     add(load_actors, sources, tables).add_argument("--to", required=True, type=int, metavar="YEAR")
     add(load_players, sources, tables)
     add(load_games, sources, tables)
+    add(load_matches, sources, tables)
     web = add(load_web, sources, tables, log)
     web.add_argument("--to", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     add(next_device_day, sources, tables, log)

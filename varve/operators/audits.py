@@ -1,11 +1,24 @@
 """Checks that stand in for database constraints. Each returns what it finds wrong."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Audit = Callable[[DataFrame], DataFrame]
+
+
+def first_findings(rows: DataFrame, audits: Mapping[str, Audit], shown: int = 5) -> list[str]:
+    """Run named audits over all rows in one job, and describe a few of their findings."""
+    findings = (
+        audit(rows).select(F.concat_ws(" ", F.lit(name), F.expr("to_json(struct(*))")))
+        for name, audit in audits.items()
+    )
+    texts = reduce(DataFrame.union, findings).toDF("text")
+    return [row.text for row in texts.sort("text").take(shown)]
+
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """List the keys that a primary key would reject, with the ``problem`` and ``row_count``."""

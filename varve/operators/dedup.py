@@ -29,7 +29,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """List repeated keys with their number of rows (``copies``) and distinct rows (``versions``)."""
+    """List repeated keys, counting their rows (``copies``) and distinct rows (``versions``)."""
     versions = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
     return (
         versions.groupBy(*key)

@@ -24,10 +24,10 @@ def join_lookup(
 def join_small_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Broadcast a lookup that is measured to be small, whatever the session's threshold is."""
+    """Broadcast a lookup if and only if it is measured to be small, whatever Spark estimates."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return join_lookup(rows, lookup, on, how)
+    return rows.join(lookup.hint("rebalance").hint("merge"), list(on), how)
 
 
 def with_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -44,8 +44,9 @@ def fits_broadcast(
     lookup: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES
 ) -> bool:
     """Measure the decoded rows, since a small compressed file can hide a large table."""
-    sizes = lookup.selectExpr("octet_length(to_json(struct(*))) AS bytes").limit(max_rows + 1)
-    row_count, byte_count = sizes.selectExpr("count(*)", "coalesce(sum(bytes), 0)").first()
+    sizes = lookup.selectExpr("octet_length(to_json(struct(*))) AS bytes")
+    enough_to_tell = sizes.coalesce(1).limit(max_rows + 1)
+    row_count, byte_count = enough_to_tell.selectExpr("count(*)", "nvl(sum(bytes), 0)").first()
     return row_count <= max_rows and byte_count <= max_bytes
 
 

@@ -63,7 +63,7 @@ class Type2History:
             f"{self.period} AS {self.end}",
             "closes",
         )
-        return intervals.where("closes").selectExpr("* EXCEPT (closes)", f"{as_of} AS {self.period}")
+        return intervals.where("closes").drop("closes").withColumn(self.period, F.lit(as_of))
 
     def merge(self, history: DataFrame, snapshot: DataFrame, period: int) -> DataFrame:
         """Build the generation for ``period`` from the one before and that period's snapshot.
@@ -79,8 +79,9 @@ class Type2History:
         holds = f"({has_old} AND {has_new} AND {self._same_state('old.', 'new.')})"
         ended = self._interval("old", f"old.{self.start}", f"old.{self.end}")
         current = self._interval("new", f"if({holds}, old.{self.start}, {period})", f"{period}")
-        both = f"array(if({has_old} AND NOT {holds}, {ended}, NULL), if({has_new}, {current}, NULL))"
-        touched = pairs.selectExpr(*self.key, f"inline({both})").where(f"{self.end} IS NOT NULL")
+        both = f"if({has_old} AND NOT {holds}, {ended}, NULL), if({has_new}, {current}, NULL)"
+        candidates = pairs.selectExpr(*self.key, f"inline(array({both}))")
+        touched = candidates.where(f"{self.end} IS NOT NULL")
         return closed.unionByName(touched).withColumn(self.period, F.lit(period))
 
     def state_at(self, rows: DataFrame, history: DataFrame, at: str) -> DataFrame:
@@ -103,7 +104,7 @@ class Type2History:
         )
 
     def reconcile(self, history: DataFrame, snapshots: DataFrame) -> DataFrame:
-        """Count per period how many snapshot rows the history confirms, and how it fails the rest."""
+        """Count per period the snapshot rows that the history confirms, and its faults by kind."""
         state, cell = f"struct({', '.join(self.tracked)})", [*self.key, self.period]
         claims = (
             self._by_period(history, self.period)

@@ -10,7 +10,7 @@ PRECISION = 14
 
 
 def daily_sketches(events: DataFrame, key: Sequence[str], counted: str) -> DataFrame:
-    """Give each key and day its number of ``events``, a ``sketch`` of a column and its ``month``."""
+    """Give each key and day its count of ``events``, a ``sketch`` of a column and its month."""
     return events.groupBy(*key, "day").agg(
         F.expr("count(*) AS events"),
         F.expr(f"hll_sketch_agg({counted}, {PRECISION}) AS sketch"),

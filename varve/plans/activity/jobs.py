@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +12,7 @@ from varve.operators.datelists import DateLists
 from varve.operators.profiles import period_range
 from varve.plans.activity import model
 from varve.plans.hits import on_day, through
-from varve.plans.periodic import previous_snapshot, stored_snapshot
+from varve.plans.periodic import BACKFILLED_THROUGH, previous_snapshot, stored_snapshot
 from varve.sources.tables import Table, Warehouse
 
 
@@ -35,7 +34,10 @@ class DateListLoad:
         if (previous := previous_snapshot(self.table, day)) is None:
             self.rebuild(day)
         else:
-            self._store(self.shape.prepend(previous, self.lists_of(on_day(self.hits, day))), day)
+            day_before = [day - ONE_DAY]
+            newer = self.table.align(self.lists_of(on_day(self.hits, day)), day_before)
+            lists = self.shape.prepend(previous, newer)
+            self.table.replace(_dated(lists, day), [day], joined_with=day_before)
 
     def load_next(self) -> date | None:
         """Load the day after the last complete one and return it; an empty table stays empty."""
@@ -48,17 +50,19 @@ class DateListLoad:
         """Build one snapshot from the whole log, by default that of the log's last day."""
         day = day or period_range(self.hits, "day")[1]
         if day is not None:
-            self._store(self.lists_of(through(self.hits, day)), day, backfilled_through=str(day))
+            lists = self.lists_of(through(self.hits, day))
+            self.table.replace(_dated(lists, day), [day], {BACKFILLED_THROUGH: str(day)})
 
     def backfill(self, first: date, last: date) -> None:
         """Store the snapshots of a range of days in one job."""
         snapshots = self.shape.snapshots(self.lists_of(through(self.hits, last)), first, last)
-        self.table.replace(snapshots, days_between(first, last), backfilled_through=str(last))
+        self.table.replace(snapshots, days_between(first, last), {BACKFILLED_THROUGH: str(last)})
 
     def repair(self, late_hits: DataFrame, day: date) -> DataFrame:
         """Merge late hits into a stored snapshot, and return it with each key's ``added_dates``."""
         before = stored_snapshot(self.table, day)
-        self._store(self.shape.merge(before, self.lists_of(through(late_hits, day))), day)
+        late = self.table.align(self.lists_of(through(late_hits, day)), [day])
+        self.table.replace(_dated(self.shape.merge(before, late), day), [day], joined_with=[day])
         key, dates = list(self.shape.key), self.shape.dates
         sizes = before.selectExpr(*key, f"size({dates}) AS size_before")
         return (
@@ -72,9 +76,6 @@ class DateListLoad:
         snapshots = self.table.read(days)
         return snapshots.selectExpr("date AS load_day", f"size({self.shape.dates}) AS total")
 
-    def _store(self, lists: DataFrame, day: date, **notes: Any) -> None:
-        self.table.replace(lists.selectExpr("*", f"{date_sql(day)} AS date"), [day], **notes)
-
 
 def users_load(hits: DataFrame, warehouse: Warehouse) -> DateListLoad:
     """Set up the loading of each user's active days."""
@@ -97,5 +98,9 @@ def devices_load(hits: DataFrame, devices: DataFrame, warehouse: Warehouse) -> D
 
 def load_browser_maps(device_lists: DataFrame, warehouse: Warehouse, day: date) -> None:
     """Store each user's map from browser to active days, given the device lists as of a day."""
-    maps = model.browser_maps(device_lists).selectExpr("*", f"{date_sql(day)} AS date")
+    maps = _dated(model.browser_maps(device_lists), day)
     warehouse.table(model.USER_BROWSERS).replace(maps, [day])
+
+
+def _dated(snapshot: DataFrame, day: date) -> DataFrame:
+    return snapshot.selectExpr("*", f"{date_sql(day)} AS date")

@@ -21,7 +21,7 @@ def user_activity_flags(
 def users_cumulated_daily_load(
     spark: SparkSession, source_dir: str, *, day: date = LATEST_DAY, table_dir: str | None = None
 ) -> DataFrame:
-    """Store the users' date lists of the day before, load a day on top, and return the new lists."""
+    """Store the users' date lists of the day before, load a day on top, and return its lists."""
     users = jobs.users_load(read_hits(spark, source_dir), Warehouse(spark, table_dir))
     return _load_on_day_before(users, day)
 
@@ -29,7 +29,7 @@ def users_cumulated_daily_load(
 def hosts_cumulated_daily_load(
     spark: SparkSession, source_dir: str, *, day: date = LATEST_DAY, table_dir: str | None = None
 ) -> DataFrame:
-    """Store the hosts' date lists of the day before, load a day on top, and return the new lists."""
+    """Store the hosts' date lists of the day before, load a day on top, and return its lists."""
     hosts = jobs.hosts_load(read_hits(spark, source_dir), Warehouse(spark, table_dir))
     return _load_on_day_before(hosts, day)
 
@@ -37,7 +37,7 @@ def hosts_cumulated_daily_load(
 def user_devices_daily_load(
     spark: SparkSession, source_dir: str, *, day: date = LATEST_DAY, table_dir: str | None = None
 ) -> DataFrame:
-    """Store the device date lists of the day before, load a day on top, and return the new lists."""
+    """Store the device date lists of the day before, load a day on top, and return its lists."""
     return _load_on_day_before(_devices_load(Warehouse(spark, table_dir), source_dir), day)
 
 

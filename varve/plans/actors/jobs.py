@@ -52,8 +52,10 @@ class HistoryLoad:
         before = stored_snapshot(self.table, year)
         self.table.replace(model.restated_history(before, self.credits, late_credits, year), [year])
         actors = late_credits.select("actorid").distinct()
-        versions = before, self.table.read([year])
-        return model.HISTORY.difference(*(rows.join(actors, "actorid", "semi") for rows in versions))
+        after = self.table.read([year])
+        return model.HISTORY.difference(
+            before.join(actors, "actorid", "left_semi"), after.join(actors, "actorid", "left_semi")
+        )
 
 
 def history_load(credits: DataFrame, warehouse: Warehouse) -> HistoryLoad:

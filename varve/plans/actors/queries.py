@@ -9,8 +9,8 @@ from varve.sources.tables import Warehouse
 
 LATEST_YEAR = 2022
 
-# Credits of little-known films are the ones that reach the catalogue late.
-LATE_CREDIT = "coalesce(votes, 0) < 50"
+# Credits carry no arrival time, so a SQL condition says which to treat as late.
+LITTLE_KNOWN_FILM = "votes IS NULL OR votes < 50"
 
 
 def actor_year_films(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,12 +72,33 @@ def actors_scd_incremental(
 
 
 def actors_scd_restatement(
-    spark: SparkSession, source_dir: str, *, year: int = LATEST_YEAR, table_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    year: int = LATEST_YEAR,
+    late: str = LITTLE_KNOWN_FILM,
+    table_dir: str | None = None,
 ) -> DataFrame:
     """Correct a history that was stored without the late credits, and return the changed rows."""
     credits, warehouse = _credits(spark, source_dir), Warehouse(spark, table_dir)
-    jobs.history_load(credits.where(f"NOT ({LATE_CREDIT})"), warehouse).backfill(year)
-    return jobs.history_load(credits, warehouse).restate(credits.where(LATE_CREDIT), year)
+    jobs.history_load(credits.where(f"({late}) IS NOT TRUE"), warehouse).backfill(year)
+    return jobs.history_load(credits, warehouse).restate(credits.where(late), year)
+
+
+def actors_cumulative_restatement(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    year: int = LATEST_YEAR,
+    late: str = LITTLE_KNOWN_FILM,
+    table_dir: str | None = None,
+) -> DataFrame:
+    """Correct a snapshot that was stored without the late credits, for later loads to build on."""
+    credits, warehouse = _credits(spark, source_dir), Warehouse(spark, table_dir)
+    jobs.actors_load(credits.where(f"({late}) IS NOT TRUE"), warehouse).load(year)
+    actors = jobs.actors_load(credits, warehouse)
+    actors.restate(model.entries(credits.where(late)))
+    return actors.table.read([year])
 
 
 def actors_scd_reconciliation(

@@ -11,7 +11,7 @@ from varve.plans.activity.jobs import DateListLoad, devices_load, hosts_load, us
 from varve.plans.activity.model import USER_LISTS, USERS_CUMULATED
 from varve.plans.metrics.jobs import MonthlyLoad, host_activity_load, user_metrics_load
 from varve.plans.metrics.model import ARRAY_METRICS, USER_ARRAYS
-from varve.plans.periodic import missing_loads
+from varve.plans.periodic import BACKFILLED_THROUGH, missing_loads
 from varve.session import run_each
 from varve.sources.tables import Table, TableSpec, Warehouse
 
@@ -76,13 +76,13 @@ def _update_log(log: Table, loads: list[DailyLoad]) -> None:
             entries.append(_log_entries(load, days))
             now_logged[name] = str(days[-1])
     if entries:
-        log.append(reduce(DataFrame.union, entries), **now_logged)
+        log.append(reduce(DataFrame.union, entries), now_logged)
 
 
 def _unlogged_days(load: DailyLoad, logged_through: str | None) -> list[date]:
     if (latest := load.latest()) is None:
         return []
-    covered = max(load.table.notes()["backfilled_through"], logged_through or "")
+    covered = max(load.table.notes()[BACKFILLED_THROUGH], logged_through or "")
     return days_between(date.fromisoformat(covered) + ONE_DAY, latest)
 
 

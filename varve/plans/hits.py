@@ -15,7 +15,7 @@ LATEST_DAY = date(2023, 1, 31)
 HIT_IDENTITY = ("user_id", "device_id", "host", "event_time", "url")
 
 # Whole days from a hit's own day to the day on which the collector received it.
-DAYS_LATE = "datediff(CAST(received_at AS date), day)"
+DAYS_LATE = "coalesce(datediff(CAST(received_at AS date), day), 0)"
 IS_LATE = f"{DAYS_LATE} > 0"
 
 

@@ -41,7 +41,12 @@ LINES_WITH_AWARDS = TableSpec(
 
 WINNERS = TableSpec(
     name="match_winners",
-    schema={"question": "string", "winner_id": "string", "winner_name": "string", "value": "double"},
+    schema={
+        "question": "string",
+        "winner_id": "string",
+        "winner_name": "string",
+        "value": "double",
+    },
 )
 
 

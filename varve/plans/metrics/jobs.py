@@ -13,6 +13,7 @@ from varve.operators.profiles import distinct_periods, period_range
 from varve.operators.reduced import MonthlyArrays
 from varve.plans.hits import on_day, through, visits
 from varve.plans.metrics import model
+from varve.plans.periodic import BACKFILLED_THROUGH, LOADED_THROUGH
 from varve.sources.tables import Table, Warehouse
 
 
@@ -32,8 +33,8 @@ class MonthlyLoad:
 
     def latest(self) -> date | None:
         """Find the last loaded day, which is published together with the rows."""
-        noted = self.table.notes().get("loaded_through")
-        return noted and date.fromisoformat(noted)
+        noted = self.table.notes().get(LOADED_THROUGH)
+        return date.fromisoformat(noted) if noted else None
 
     def load(self, day: date) -> None:
         """Upsert one day, derived from its stored month and that day's hits."""
@@ -43,20 +44,24 @@ class MonthlyLoad:
         month, last = month_of(day), max(latest, day)
         stored = self.table.read([month]).where(self.scope)
         rows = self.shape.load_day(stored, self.days_of(on_day(self.hits, day)), day, last)
-        self._replace(rows, [month], loaded_through=str(last))
+        notes = {LOADED_THROUGH: str(last)}
+        self.table.replace(self._with_others(rows, [month]), [month], notes, joined_with=[month])
 
     def backfill(self, last: date | None = None) -> None:
         """Build all months through a day in one job, by default through the last counted hit."""
         last = last or period_range(self.hits, "day")[1]
         if last is not None:
             rows = self.shape.build(self.days_of(self.hits), last)
-            self._replace(rows, None, loaded_through=str(last), backfilled_through=str(last))
+            notes = {LOADED_THROUGH: str(last), BACKFILLED_THROUGH: str(last)}
+            self.table.replace(self._with_others(rows), notes=notes)
 
-    def reload_month(self, month: date) -> None:
-        """Swap all of a month's rows for those that the hits give now, even if there are none."""
+    def reload_month(self, day: date) -> None:
+        """Swap the rows of a day's month for those that the hits give now, even for none."""
+        month = month_of(day)
         if (latest := self.latest()) is not None:
             bounds = f"day BETWEEN {date_sql(month)} AND {date_sql(month_end(month))}"
-            self._replace(self.shape.build(self.days_of(self.hits.where(bounds)), latest), [month])
+            rows = self.shape.build(self.days_of(self.hits.where(bounds)), latest)
+            self.table.replace(self._with_others(rows, [month]), [month])
 
     def repair(self, late_hits: DataFrame) -> None:
         """Count the loaded slots that have late hits afresh; they must be in the log by now.
@@ -73,7 +78,7 @@ class MonthlyLoad:
         self.table.upsert(self.shape.correct(self.table.read(months), touched, latest), months)
 
     def totals(self, days: list[date]) -> DataFrame:
-        """Give one row per ``load_day`` and key seen in its month by then, with its hit ``total``."""
+        """Give each ``load_day`` one row per key seen in its month so far, with its hit total."""
         hits = next(iter(self.shape.arrays))
         so_far = f"slice({hits}, 1, dayofmonth(load_day))"
         return (
@@ -85,9 +90,8 @@ class MonthlyLoad:
             .where("total > 0")
         )
 
-    def _replace(self, rows: DataFrame, months: list[date] | None, **notes: str) -> None:
-        others = self.table.read(months).where(f"NOT ({self.scope})")
-        self.table.replace(others.unionByName(rows), months, **notes)
+    def _with_others(self, rows: DataFrame, months: list[date] | None = None) -> DataFrame:
+        return self.table.read(months).where(f"NOT ({self.scope})").unionByName(rows)
 
 
 def user_metrics_load(

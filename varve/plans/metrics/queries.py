@@ -49,7 +49,7 @@ def array_metrics_month_reload(
     """Store users' hit arrays, reload one day's month without redeliveries, and return them all."""
     hits, warehouse = read_hits(spark, source_dir), Warehouse(spark, table_dir)
     jobs.user_metrics_load(hits, warehouse).backfill()
-    jobs.user_metrics_load(distinct_hits(hits), warehouse).reload_month(month_of(day))
+    jobs.user_metrics_load(distinct_hits(hits), warehouse).reload_month(day)
     return warehouse.table(model.ARRAY_METRICS).read()
 
 

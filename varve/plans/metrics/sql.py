@@ -22,7 +22,8 @@ def _host_columns(through: str = "last_day(month)") -> str:
 
 
 def _days_of_month(through: str) -> str:
-    return f"unnest(generate_series(month, least(last_day(month), {through}), INTERVAL 1 DAY))::DATE"
+    last = f"least(last_day(month), {through})"
+    return f"unnest(generate_series(month, {last}, INTERVAL 1 DAY))::DATE"
 
 
 _LAST_USER_DAY = "(SELECT max(day) FROM user_hits)"

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 
 from varve.functions.dates import ONE_DAY
 from varve.operators.cumulative import CumulativeDimension
+from varve.operators.profiles import period_range
 from varve.sources.tables import Table
 
 Period = int | date
 
+# Table notes: the last day that a table covers, and the last that a backfill gave it.
+LOADED_THROUGH = "loaded_through"
+BACKFILLED_THROUGH = "backfilled_through"
+
 
 class MissingPeriod(LookupError):
     """A job needs a period that is not completely loaded."""
@@ -53,7 +58,7 @@ class CumulativeLoad:
             snapshot = self.dimension.advance(previous, self.entries, period)
         else:
             snapshot = self.dimension.snapshot(self.entries, period)
-        self.table.replace(self.finish(snapshot), [period])
+        self.table.replace(self.finish(snapshot), [period], joined_with=[period - 1])
 
     def backfill(self, first: int, last: int) -> None:
         """Store the snapshots of all periods from ``first`` to ``last`` in one job."""
@@ -61,6 +66,21 @@ class CumulativeLoad:
         snapshots = self.dimension.snapshots(self.entries, last).where(f"{period} >= {first}")
         self.table.replace(self.finish(snapshots), range(first, last + 1))
 
+    def restate(self, late_entries: DataFrame) -> None:
+        """Rebuild the stored rows of the entities with late entries, which the source holds by now.
+
+        Snapshots from before the earliest late entry are not rewritten.
+        """
+        key, period = list(self.dimension.key), self.dimension.period
+        earliest, _ = period_range(late_entries, period)
+        if earliest is None or not (stale := [p for p in self.table.partitions() if p >= earliest]):
+            return
+        entities = late_entries.select(*key).distinct()
+        fresh = self.dimension.snapshots(self.entries.join(entities, key, "left_semi"), stale[-1])
+        rebuilt = self.finish(fresh.where(F.col(period).isin(stale)))
+        others = self.table.read(stale).join(entities, key, "left_anti")
+        self.table.replace(others.unionByName(rebuilt.select(*others.columns)), stale)
+
 
 def stored_snapshot(table: Table, period: Period) -> DataFrame:
     """Read one period, which must be completely loaded."""
@@ -106,5 +126,5 @@ def period_counts(table: Table, *counts: str) -> DataFrame:
     return periods.join(figures, column, "left").fillna(0)
 
 
-def _step(period: Period):
+def _step(period: Period) -> timedelta | int:
     return ONE_DAY if isinstance(period, date) else 1

@@ -16,7 +16,7 @@ def players_load(seasons: DataFrame, warehouse: Warehouse) -> CumulativeLoad:
 
 
 def backfill(seasons: DataFrame, warehouse: Warehouse, at_least_through: int | None = None) -> None:
-    """Store the snapshots of all the source's seasons in one job, and of idle later ones if asked."""
+    """Store the snapshots of all the source's seasons in one job, and of later ones if asked."""
     first, last = period_range(seasons, "season")
     if first is not None:
         through = last if at_least_through is None else max(last, at_least_through)

@@ -34,7 +34,8 @@ LINKS = (
 def source_periods(read: Sources) -> DataFrame:
     """Give each source's range of periods as text, to whole seconds, with its row counts."""
     ends = [
-        f"substring_index(string({end}), '.', 1) AS {end}" for end in ("first_period", "last_period")
+        f"substring_index(string({end}), '.', 1) AS {end}"
+        for end in ("first_period", "last_period")
     ]
     bounds = (
         period_bounds(read(source), column).selectExpr(

@@ -14,22 +14,35 @@ from pyspark.sql import functions as F
 from varve.operators.conform import Schema, ddl
 from varve.sources.folders import Folder, data_files
 
+# Below this size a shuffle is cheaper than the many small files of a bucketed table.
+WORTH_BUCKETING_BYTES = 2**30
+TARGET_BUCKET_BYTES = 64 * 2**20
+MAX_BUCKETS = 2**16
+
 # One task reads a whole bucket, and Spark cannot split it. Larger ones are better shuffled.
 MAX_BUCKET_BYTES = 2**30
 
 
+def buckets_for(size: int) -> int | None:
+    """Choose a number of buckets for so many bytes: a power of two, so that it seldom changes."""
+    if size < WORTH_BUCKETING_BYTES:
+        return None
+    return min(2 ** (size // TARGET_BUCKET_BYTES).bit_length(), MAX_BUCKETS)
+
+
+def spread_over_buckets(rows: DataFrame, columns: Sequence[str], buckets: int) -> DataFrame:
+    """Bring each bucket's rows together for writing. A large bucket is shared among tasks."""
+    numbered = rows.selectExpr("*", f"pmod(hash({', '.join(columns)}), {buckets}) AS _bucket")
+    return numbered.hint("rebalance", "_bucket").drop("_bucket")
+
+
 def write_buckets(
-    rows: DataFrame, path: str, columns: Sequence[str], buckets: int, partition_by: Sequence[str]
+    rows: DataFrame, path: str, columns: Sequence[str], buckets: int, partition_by: str | None
 ) -> None:
-    """Write sorted buckets to a new folder. A large bucket is shared among several tasks."""
-    spread = (
-        rows.selectExpr("*", f"pmod(hash({', '.join(columns)}), {buckets}) AS _bucket")
-        .hint("rebalance", "_bucket")
-        .drop("_bucket")
-    )
-    writer = spread.write.partitionBy(*partition_by) if partition_by else spread.write
+    """Write sorted buckets to a new folder: from each task, a file per bucket that it holds."""
+    writer = rows.write.bucketBy(buckets, *columns).sortBy(*columns)
     with _catalog_name(rows.sparkSession) as name:
-        writer.bucketBy(buckets, *columns).sortBy(*columns).saveAsTable(name, "parquet", path=path)
+        writer.saveAsTable(name, "parquet", partitionBy=partition_by, path=path)
 
 
 def read_buckets(

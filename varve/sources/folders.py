@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
-import copy
 import uuid
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+@dataclass(frozen=True)
 class Folder:
-    """A folder that may not exist yet. ``folder / name`` is one of its subfolders."""
+    """A folder that may not exist yet. ``folder / name`` is one of its entries."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        given = self._to_path(str(path))
-        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path: str = self._files.makeQualified(given).toString()
+    path: str
+    _files: Any = field(repr=False)
+    _to_path: Any = field(repr=False)
+
+    @staticmethod
+    def at(spark: SparkSession, path: str) -> Folder:
+        """Open a path or URI."""
+        to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = to_path(str(path))
+        files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        return Folder(files.makeQualified(given).toString(), files, to_path)
 
     def __truediv__(self, name: str) -> Folder:
-        child = copy.copy(self)
-        child.path = f"{self.path}/{name}"
-        return child
+        return Folder(f"{self.path}/{name}", self._files, self._to_path)
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
 
     def exists(self) -> bool:
         """Tell whether the folder is there."""
@@ -69,15 +79,12 @@ class Folder:
 
     def new_subfolder(self, prefix: str) -> OwnFolder:
         """Name a subfolder that no other run can have used."""
-        return OwnFolder(self / f"{prefix}{uuid.uuid4().hex[:16]}")
+        return OwnFolder(f"{self.path}/{prefix}{uuid.uuid4().hex[:16]}", self._files, self._to_path)
 
 
 class OwnFolder(Folder):
     """A uniquely named folder of this run. It is the only kind that the library can remove."""
 
-    def __init__(self, folder: Folder):
-        vars(self).update(vars(folder))
-
     def remove(self) -> None:
         """Remove the folder now."""
         self._files.delete(self._to_path(self.path), True)

@@ -24,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a fresh folder in the shared space. It is removed when the application ends."""
-    folder = Folder(spark, shared_root(spark)).new_subfolder("varve-")
+    folder = Folder.at(spark, shared_root(spark)).new_subfolder("varve-")
     folder.create()
     folder.remove_at_exit()
     return folder

@@ -12,28 +12,32 @@ partition that it replaces. A table takes one writer at a time.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field
 from datetime import date
-from functools import partial, reduce
-from typing import Any
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.operators.audits import key_violations
+from varve.operators.audits import Audit, first_findings, key_violations
 from varve.operators.conform import Schema, conform, ddl, no_rows
 from varve.operators.dedup import upsert
-from varve.sources.buckets import buckets_fit_tasks, read_buckets, write_buckets
+from varve.sources.buckets import (
+    buckets_fit_tasks,
+    buckets_for,
+    read_buckets,
+    spread_over_buckets,
+    write_buckets,
+)
 from varve.sources.folders import Folder, OwnFolder
+from varve.sources.receipts import Notes, Receipt, Receipts
 from varve.sources.scratch import scratch_folder
 
-Audit = Callable[[DataFrame], DataFrame]
 Partition = int | date | None
+"""A value of the partition column. An unpartitioned table has the null partition only."""
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-FINDINGS_SHOWN = 5
 
 
 class LoadRejected(ValueError):
@@ -44,9 +48,9 @@ class LoadRejected(ValueError):
 class TableSpec:
     """The declaration of a table.
 
-    ``key`` is its primary key and ``partition_by`` an integer or date column. ``bucket_by`` takes
-    effect if the table or its warehouse names a number of ``buckets``. Each of the named ``audits``
-    returns what it finds wrong in a load.
+    ``key`` is its primary key and ``partition_by`` an integer or date column. It is bucketed on
+    ``bucket_by`` always if it names a number of ``buckets``, and otherwise once it is large. Each
+    of the named ``audits`` returns what it finds wrong in a load.
     """
 
     name: str
@@ -58,78 +62,45 @@ class TableSpec:
     audits: Mapping[str, Audit] = field(default_factory=dict)
 
 
-@dataclass
-class _Receipt:
-    """The loads that make up each partition. An unpartitioned table has only the null one."""
-
-    number: int = 0
-    loads: dict[str, list[str]] = field(default_factory=dict)
-    buckets: dict[str, int] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-    def parts(self, partitions: Iterable[Partition] | None) -> list[tuple[str, str]]:
-        names = self.loads if partitions is None else _partition_names(partitions)
-        return [(load, name) for name in names for load in self.loads.get(name, [])]
-
-    def loads_in_use(self) -> set[str]:
-        return {load for loads in self.loads.values() for load in loads}
-
-
 class Warehouse:
-    """A folder of tables. Without a path it is a scratch folder that ends with the application.
+    """A folder of tables. Without a path it is a scratch folder that ends with the application."""
 
-    With ``buckets``, snapshot tables are bucketed by their entity. A periodic load then shuffles
-    only the new period's rows, not the previous snapshot.
-    """
-
-    def __init__(self, spark: SparkSession, path: str | None = None, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.folder = scratch_folder(spark) if path is None else Folder(spark, path)
-        self._buckets = buckets
+        self.folder = scratch_folder(spark) if path is None else Folder.at(spark, path)
         self._tables: dict[TableSpec, Table] = {}
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table. One that was never loaded is typed and empty."""
-        opened = Table(self.spark, self.folder / spec.name, spec, spec.buckets or self._buckets)
-        return self._tables.setdefault(spec, opened)
+        return self._tables.setdefault(spec, Table(self.spark, self.folder / spec.name, spec))
 
 
 class Table:
     """A stored table. Writes take ``notes``: JSON values that are published with the rows."""
 
-    def __init__(self, spark: SparkSession, folder: Folder, spec: TableSpec, buckets: int | None):
+    def __init__(self, spark: SparkSession, folder: Folder, spec: TableSpec):
         self.spark = spark
         self.folder = folder
         self.spec = spec
-        self._buckets = buckets if spec.bucket_by else None
-        self._receipts = folder / "_receipts"
-        self._seen_receipt: int | None = None
+        self._receipts = Receipts(folder / "_receipts")
         self._own_loads: dict[str, OwnFolder] = {}
 
     def partitions(self) -> list[Partition]:
         """List the completely loaded partitions in order, null first. Some may have no rows."""
-        values = map(self._partition_value, self._receipt().loads)
+        values = map(self._partition_value, self._receipts.latest().loads)
         return sorted(values, key=lambda value: (value is not None, value))
 
     def latest(self) -> Partition:
         """Return the last completely loaded partition, or None if there is none."""
         return next(reversed(self.partitions()), None)
 
-    def notes(self) -> dict[str, Any]:
+    def notes(self) -> Notes:
         """Return the latest value of every note."""
-        return self._receipt().notes
+        return self._receipts.latest().notes
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Read the given partitions, or all, as they are now; later loads will not show."""
-        receipt = self._receipt()
-        parts = receipt.parts(partitions)
-        if not parts:
-            return no_rows(self.spark, self.spec.schema)
-        if buckets := self._usable_buckets(receipt, parts):
-            return self._read_bucketed(*parts[0], buckets)
-        paths = [self._part_folder(*part).path for part in parts]
-        reader = self.spark.read.schema(ddl(self.spec.schema)).option("basePath", self.folder.path)
-        return reader.parquet(*paths).selectExpr(*self.spec.schema)
+        return self._read(self._current(partitions))
 
     def read_latest(self) -> DataFrame:
         """Read the last completely loaded partition, which is found without a scan."""
@@ -137,37 +108,51 @@ class Table:
 
     def reads_by_bucket(self, partitions: Iterable[Partition] | None = None) -> bool:
         """Tell whether such a read keeps its buckets: one bucketed folder, no bucket too large."""
-        receipt = self._receipt()
-        return self._usable_buckets(receipt, receipt.parts(partitions)) is not None
+        return self._usable_buckets(self._current(partitions)) is not None
+
+    def align(self, rows: DataFrame, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """Partition rows like the buckets of such a read, if it has any, ahead of a join with it.
+
+        Rows that were just grouped by the join key need this. Spark would keep their partitions,
+        if they are more, and shuffle the stored rows instead.
+        """
+        buckets = self._usable_buckets(self._current(partitions))
+        return rows.repartition(buckets, *self.spec.bucket_by) if buckets else rows
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[Partition] | None = None, **notes: Any
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition] | None = None,
+        notes: Notes | None = None,
+        joined_with: Iterable[Partition] = (),
     ) -> None:
-        """Make the rows the whole content of the given partitions, or of the whole table."""
-        receipt = self._receipt()
-        load, written = self._stage(rows, receipt)
-        if partitions is None:
-            receipt.loads = {name: [load] for name in written}
-        else:
-            names = _partition_names(partitions)
-            if strays := sorted(set(written) - set(names)):
-                raise LoadRejected(f"{self.spec.name}: rows outside the load's partitions: {strays}")
-            receipt.loads |= {name: [load] if name in written else [] for name in names}
-        self._publish(receipt, notes)
-
-    def upsert(self, rows: DataFrame, partitions: Iterable[Partition], **notes: Any) -> None:
+        """Make the rows the whole content of the given partitions, or of the whole table.
+
+        ``joined_with`` names the stored partitions that the rows come from, by a join on the
+        table's ``bucket_by``. Once those are large, the rows are written in buckets. From then on
+        neither such a join nor its write and key audit shuffles the stored rows.
+        """
+        receipt = self._receipts.latest()
+        staged = self._stage(rows, receipt.only(_partition_names(joined_with)))
+        loads = staged.loads
+        if partitions is not None:
+            cleared = {name: [] for name in _partition_names(partitions)}
+            if strays := sorted(loads.keys() - cleared.keys()):
+                raise LoadRejected(f"{self.spec.name}: rows outside the load, in {strays}")
+            loads = receipt.loads | cleared | loads
+        self._publish(receipt.followed_by(loads, staged.buckets, notes))
+
+    def upsert(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Insert rows into the given partitions; on an equal key the incoming row wins."""
-        partitions = list(partitions)
         incoming = conform(rows, self.spec.schema)
-        self.replace(upsert(self.read(partitions), incoming, self.spec.key), partitions, **notes)
+        self.replace(upsert(self.read(partitions), incoming, self.spec.key), partitions)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows without rewriting any. The audits see only the added rows."""
-        receipt = self._receipt()
-        load, written = self._stage(rows, receipt)
-        for name in written:
-            receipt.loads.setdefault(name, []).append(load)
-        self._publish(receipt, notes)
+        receipt = self._receipts.latest()
+        staged = self._stage(rows, receipt.only([]))
+        grown = {name: receipt.loads.get(name, []) + new for name, new in staged.loads.items()}
+        self._publish(receipt.followed_by(receipt.loads | grown, staged.buckets, notes))
 
     def compact(self, partition: Partition = None) -> None:
         """Rewrite one partition that many small appends have built as a single load."""
@@ -175,90 +160,88 @@ class Table:
 
     def reset(self) -> None:
         """Empty the table and forget its notes. Its files become unused but stay in place."""
-        self._publish(_Receipt(self._receipt().number), {})
+        self._publish(Receipt(self._receipts.latest().number + 1))
 
     def unused_loads(self) -> list[str]:
         """List the folders of superseded, rejected and unfinished loads, for a retention policy."""
-        in_use = self._receipt().loads_in_use()
+        in_use = self._receipts.latest().loads_in_use()
         loads = (name for name in self.folder.names() if name.startswith("load="))
         return [(self.folder / load).path for load in loads if load not in in_use]
 
     def remove_own_unused_loads(self) -> None:
         """Remove the unused loads that this very object wrote; all others are left alone."""
-        for load in set(self._own_loads) - self._receipt().loads_in_use():
+        for load in self._own_loads.keys() - self._receipts.latest().loads_in_use():
             self._own_loads.pop(load).remove()
 
-    def _stage(self, rows: DataFrame, receipt: _Receipt) -> tuple[str, list[str]]:
-        """Write and audit a load. Return its name and the partitions for which it has rows."""
-        spec = self.spec
-        folder = self.folder.new_subfolder(f"load={receipt.number + 1:06d}-")
-        load = folder.path.rpartition("/")[2]
-        self._own_loads[load] = folder
+    def _stage(self, rows: DataFrame, origin: Receipt) -> Receipt:
+        """Write and audit a load that derives from ``origin``, and describe that load alone."""
+        spec, column = self.spec, self.spec.partition_by
+        folder = self.folder.new_subfolder(f"load={origin.number + 1:06d}-")
+        self._own_loads[folder.name] = folder
         rows = conform(rows, spec.schema)
-        if self._buckets:
-            partition_by = [spec.partition_by] if spec.partition_by else []
-            write_buckets(rows, folder.path, spec.bucket_by, self._buckets, partition_by)
-            receipt.buckets[load] = self._buckets
+        buckets = self._buckets_after(origin)
+        if buckets is None:
+            rows.write.parquet(folder.path, partitionBy=column)
         else:
-            rows.write.parquet(folder.path, partitionBy=spec.partition_by)
-        self._audit(folder)
-        if not spec.partition_by:
-            return load, [NULL_PARTITION]
-        return load, [name.partition("=")[2] for name in folder.names() if "=" in name]
+            if buckets != self._usable_buckets(origin):
+                rows = spread_over_buckets(rows, spec.bucket_by, buckets)
+            write_buckets(rows, folder.path, spec.bucket_by, buckets, column)
+
+        written = [NULL_PARTITION]
+        if column:
+            written = [name.partition("=")[2] for name in folder.names() if "=" in name]
+        staged = Receipt(
+            loads={name: [folder.name] for name in written},
+            buckets={folder.name: buckets} if buckets else {},
+        )
+        self._audit(staged)
+        return staged
 
-    def _audit(self, folder: Folder) -> None:
+    def _audit(self, staged: Receipt) -> None:
         audits = dict(self.spec.audits)
         if self.spec.key:
             audits["primary key"] = partial(key_violations, key=self.spec.key)
-        if not audits:
-            return
-        staged = self.spark.read.schema(ddl(self.spec.schema)).parquet(folder.path)
-        findings = (
-            audit(staged).select(F.concat_ws(" ", F.lit(name), F.expr("to_json(struct(*))")))
-            for name, audit in audits.items()
-        )
-        shown = reduce(DataFrame.union, findings).toDF("text").sort("text").take(FINDINGS_SHOWN)
-        if shown:
-            raise LoadRejected(f"{self.spec.name}: " + "; ".join(row.text for row in shown))
-
-    def _publish(self, receipt: _Receipt, notes: Mapping[str, Any]) -> None:
-        in_use = receipt.loads_in_use()
-        buckets = {load: count for load, count in receipt.buckets.items() if load in in_use}
-        following = _Receipt(receipt.number + 1, receipt.loads, buckets, {**receipt.notes, **notes})
-        text = json.dumps(asdict(following), indent=1, sort_keys=True)
-        self._receipts.write_new_text(_receipt_name(following.number), text)
-
-    def _receipt(self) -> _Receipt:
-        """Read the latest receipt. They are listed once; later ones are found by their numbers."""
-        number = self._seen_receipt
-        if number is None:
-            names = (name.removesuffix(".json") for name in self._receipts.names())
-            number = max(map(int, filter(str.isdigit, names)), default=0)
-        while (self._receipts / _receipt_name(number + 1)).exists():
-            number += 1
-        self._seen_receipt = number
-        if number == 0:
-            return _Receipt()
-        return _Receipt(**json.loads(self._receipts.read_text(_receipt_name(number))))
-
-    def _usable_buckets(self, receipt: _Receipt, parts: list[tuple[str, str]]) -> int | None:
-        if len(parts) != 1 or (load := parts[0][0]) not in receipt.buckets:
-            return None
-        fits = buckets_fit_tasks(self.spark, self._part_folder(*parts[0]))
-        return receipt.buckets[load] if fits else None
-
-    def _read_bucketed(self, load: str, name: str, buckets: int) -> DataFrame:
-        spec = self.spec
-        folder = self._part_folder(load, name)
-        rows = read_buckets(self.spark, folder, spec.schema, spec.bucket_by, buckets)
-        if not spec.partition_by:
+        if audits and (findings := first_findings(self._read(staged), audits)):
+            raise LoadRejected(f"{self.spec.name}: {'; '.join(findings)}")
+
+    def _publish(self, receipt: Receipt) -> None:
+        self._receipts.publish(receipt)
+
+    def _current(self, partitions: Iterable[Partition] | None) -> Receipt:
+        receipt = self._receipts.latest()
+        return receipt if partitions is None else receipt.only(_partition_names(partitions))
+
+    def _read(self, receipt: Receipt) -> DataFrame:
+        spec, folders = self.spec, self._folders(receipt)
+        if not folders:
+            return no_rows(self.spark, spec.schema)
+        if buckets := self._usable_buckets(receipt):
+            rows = read_buckets(self.spark, folders[0], spec.schema, spec.bucket_by, buckets)
+            if spec.partition_by:
+                value = self._partition_value(folders[0].name.partition("=")[2])
+                rows = conform(rows.withColumn(spec.partition_by, F.lit(value)), spec.schema)
             return rows
-        value = F.lit(self._partition_value(name)).cast(spec.schema[spec.partition_by])
-        return rows.withColumn(spec.partition_by, value)
+        reader = self.spark.read.schema(ddl(spec.schema)).option("basePath", self.folder.path)
+        return reader.parquet(*(folder.path for folder in folders)).selectExpr(*spec.schema)
 
-    def _part_folder(self, load: str, name: str) -> Folder:
+    def _buckets_after(self, origin: Receipt) -> int | None:
+        if self.spec.buckets or not self.spec.bucket_by:
+            return self.spec.buckets
+        return buckets_for(sum(folder.size() for folder in self._folders(origin)))
+
+    def _usable_buckets(self, receipt: Receipt) -> int | None:
+        folders = self._folders(receipt)
+        if len(folders) == 1 and receipt.buckets and buckets_fit_tasks(self.spark, folders[0]):
+            return next(iter(receipt.buckets.values()))
+        return None
+
+    def _folders(self, receipt: Receipt) -> list[Folder]:
         column = self.spec.partition_by
-        return self.folder / (f"{load}/{column}={name}" if column else load)
+        return [
+            self.folder / (f"{load}/{column}={name}" if column else load)
+            for name, loads in receipt.loads.items()
+            for load in loads
+        ]
 
     def _partition_value(self, name: str) -> Partition:
         if name == NULL_PARTITION:
@@ -267,9 +250,5 @@ class Table:
         return date.fromisoformat(name) if is_date else int(name)
 
 
-def _partition_names(partitions: Iterable[Partition]) -> list[str]:
-    return sorted({NULL_PARTITION if value is None else str(value) for value in partitions})
-
-
-def _receipt_name(number: int) -> str:
-    return f"{number:06d}.json"
+def _partition_names(partitions: Iterable[Partition]) -> set[str]:
+    return {NULL_PARTITION if value is None else str(value) for value in partitions}

@@ -45,8 +45,9 @@ class UserDates(StreamJob):
 
     def apply(self, batch: Batch) -> None:
         table = self.warehouse.table(CURRENT_USER_DATES)
-        merged = model.USER_LISTS.merge(table.read(), model.user_lists(batch.rows))
-        batch.replace(table, merged.selectExpr("*", "dates_active[0] AS last_active"))
+        merged = model.USER_LISTS.merge(table.read(), table.align(model.user_lists(batch.rows)))
+        current = merged.selectExpr("*", "dates_active[0] AS last_active")
+        batch.replace(table, current, joined_with=table.partitions())
 
 
 class DeviceBitmaps(StreamJob):
@@ -78,4 +79,5 @@ class DeviceBitmaps(StreamJob):
         merged = stored.join(model.with_browsers(bits, self.devices), key, "full").withColumn(
             "datelist_int", F.expr("coalesce(held, 0) | coalesce(datelist_int, 0)")
         )
-        batch.replace(table, model.flag_devices(merged), as_of=str(self.as_of))
+        current, notes = model.flag_devices(merged), {"as_of": str(self.as_of)}
+        batch.replace(table, current, notes=notes, joined_with=table.partitions())

@@ -96,7 +96,8 @@ class UserHitsWithCutoff(StreamJob):
         )
 
     def _count(self, batch: Batch) -> None:
-        arrays, admitted = self.warehouse.table(model.ARRAY_METRICS), batch.rows.where(self.admitted)
+        arrays = self.warehouse.table(model.ARRAY_METRICS)
+        admitted = batch.rows.where(self.admitted)
         months = distinct_periods(admitted, "trunc(day, 'month')")
         added = model.USER_ARRAYS.add(arrays.read(months), model.user_days(admitted))
         batch.replace(arrays, added, months)
@@ -107,7 +108,8 @@ class HostDayClose(StreamJob):
 
     Spark holds state only for the days that are still open. Visits that come after the grace, or
     from a clock that runs far ahead, are kept out: one hit from the future would otherwise close
-    every day before it. :class:`UntimelyVisits` stores them.
+    every day before it. :class:`UntimelyVisits` stores them. The watermark then drops nothing, as
+    long as batches follow the order of the days on which their hits were received.
     """
 
     name = "host_day_close"

@@ -3,11 +3,11 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from varve.sources.receipts import Notes
 from varve.sources.tables import Partition, Table, Warehouse
 
 
@@ -26,19 +26,20 @@ class Batch:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, once."""
         if self._is_new_to(table):
-            table.append(rows, **{self._note: self.number})
+            table.append(rows, {self._note: self.number})
 
     def replace(
         self,
         table: Table,
         rows: DataFrame,
         partitions: Iterable[Partition] | None = None,
-        **notes: Any,
+        notes: Notes | None = None,
+        joined_with: Iterable[Partition] = (),
     ) -> None:
         """Replace partitions of a table, once. What this run replaced earlier is cleared away."""
         if self._is_new_to(table):
             table.remove_own_unused_loads()
-            table.replace(rows, partitions, **notes, **{self._note: self.number})
+            table.replace(rows, partitions, {**(notes or {}), self._note: self.number}, joined_with)
 
     @property
     def _note(self) -> str:
