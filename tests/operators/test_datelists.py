@@ -1,7 +1,10 @@
+from datetime import date
+
 import pytest
 
 from tests.building import jan
 from tests.comparing import assert_rows
+from varve.functions.dates import days_between
 from varve.operators.datelists import DateLists
 from varve.operators.engagement import cohort_retention, growth_accounting, rolling_active_counts
 
@@ -22,6 +25,12 @@ def test_lists_hold_distinct_days_newest_first(frame):
     assert_rows(SHAPE.collect(events), listed(a=[3, 1, -5]))
 
 
+def test_no_day_is_lost_in_a_long_list_that_starts_before_1970(frame):
+    days = days_between(date(1969, 9, 1), date(1970, 5, 1))
+    events = frame("id string, day date", [("a", day) for day in days])
+    assert_rows(SHAPE.collect(events), [("a", days[::-1])])
+
+
 def test_prepending_extends_carries_and_adds(lists):
     result = SHAPE.prepend(lists(active=[2, 1], idle=[1]), lists(active=[3], new=[3]))
     assert_rows(result, listed(active=[3, 2, 1], idle=[1], new=[3]))

@@ -156,6 +156,17 @@ def test_buckets_spare_the_shuffle_until_one_outgrows_a_task(spark, tmp_path, mo
         assert_rows(table.read([10]), rows)
 
 
+@pytest.mark.parametrize("key, by_bucket", [("id", True), ("if(id % 3 = 0, 0, id)", False)])
+def test_a_bucket_with_a_hot_key_is_not_left_to_one_task(
+    spark, warehouse, monkeypatch, key, by_bucket
+):
+    monkeypatch.setattr(buckets, "TARGET_BUCKET_BYTES", 1)
+    spec = TableSpec("skewed", {"k": "bigint", "v": "string"}, bucket_by=("k",), buckets=16)
+    table = warehouse.table(spec)
+    table.replace(spark.range(30_000).selectExpr(f"{key} AS k", "md5(string(id)) AS v"))
+    assert table.reads_by_bucket() == by_bucket
+
+
 def test_the_number_of_buckets_doubles_with_the_size():
     sizes = [2**30 - 1, 2**30, 2**31 - 1, 2**31, 2**60]
     assert [buckets.buckets_for(size) for size in sizes] == [None, 32, 32, 64, buckets.MAX_BUCKETS]

@@ -32,6 +32,15 @@ def test_any_text_survives_and_files_are_ingested_once(source, warehouse, tmp_pa
     assert_rows(stored.read().drop("event_date"), first.union(second))
 
 
+def test_inboxes_may_differ_in_column_order_and_extra_columns(source, warehouse, tmp_path):
+    events = source("web_events", [hit(1, jan(1), device=2)])
+    layouts = {"old": events.columns, "new": ["'x' AS campaign", *sorted(events.columns)]}
+    for name, columns in layouts.items():
+        write_csv(events.selectExpr(*columns), str(tmp_path / name))
+        ingest_csv(str(tmp_path / name), warehouse)
+    assert_rows(warehouse.table(INGESTED_EVENTS).read().drop("event_date"), events.union(events))
+
+
 def test_lines_that_do_not_fit_are_quarantined_with_text_and_reason(warehouse, tmp_path):
     # Corrupted lines, made up for the test.
     reasons = {

@@ -11,7 +11,7 @@ from varve.plans.games.model import GAME_FACTS, REJECTED_FACTS
 from varve.plans.metrics.model import ARRAY_METRICS, HOST_ACTIVITY
 from varve.sources.raw import stream_source
 from varve.streaming import activity, actors, games, landing, metrics
-from varve.streaming.runner import drain
+from varve.streaming.runner import Batch, drain
 
 
 @pytest.fixture
@@ -45,6 +45,13 @@ def test_a_redelivery_lands_once_however_late(deliver, warehouse, monkeypatch, b
     assert warehouse.table(landing.UNDATED_HITS).read().count() == 1
 
 
+def test_lost_progress_is_noticed_instead_of_skipping_batches(source, warehouse):
+    table, rows = warehouse.table(metrics.LATE_HITS), source("web_events", [hit(1, jan(1))])
+    Batch("stream", 5, rows).append(table, rows)
+    with pytest.raises(RuntimeError, match="progress was lost"):
+        Batch("stream", 0, rows).append(table, rows)
+
+
 def test_visitors_and_hits_count_once_across_batches_and_failures(deliver, warehouse):
     jobs = [metrics.HostActivity(warehouse)]
     deliver(jobs, "web_events", [hit(1, jan(1))] * 2, dying_at=metrics.SEEN_VISITORS)

@@ -22,10 +22,18 @@ class DateLists:
     def collect(self, events: DataFrame) -> DataFrame:
         """Build the lists from events with a non-null key and ``day``.
 
-        Each task reduces a key's events to a set of days before the shuffle.
+        Events are first reduced to one bit per day, in words of 64 days. Unlike a set of dates,
+        such a word is aggregated in place, so the events need no sorting.
         """
-        newest_first = F.expr(f"sort_array(collect_set(day), false) AS {self.dates}")
-        return events.groupBy(*self.key).agg(newest_first)
+        words = (
+            events.selectExpr(*self.key, "unix_date(day) AS number")
+            .groupBy(*self.key, F.expr("number - pmod(number, 64) AS base"))
+            .agg(F.expr("bit_or(shiftleft(1L, pmod(number, 64))) AS word"))
+        )
+        set_bits = "filter(sequence(0, 63), bit -> getbit(word, bit) = 1)"
+        days = f"transform({set_bits}, bit -> date_from_unix_date(base + bit))"
+        newest_first = f"sort_array(flatten(collect_list({days})), false) AS {self.dates}"
+        return words.groupBy(*self.key).agg(F.expr(newest_first))
 
     def prepend(self, lists: DataFrame, newer: DataFrame) -> DataFrame:
         """Put days that are newer than all listed ones in front; idle keys are carried along."""

@@ -18,11 +18,11 @@ def load_facts(details: DataFrame, games: DataFrame, warehouse: Warehouse) -> No
     offenders = violations.selectExpr("dim_team_id AS team_id", "dim_player_id AS player_id")
     suspects = details.join(offenders, ["team_id", "player_id"], "left_semi")
 
-    def judged(lines: DataFrame) -> DataFrame:
+    def checked(lines: DataFrame) -> DataFrame:
         return model.candidate_facts(model.dated_lines(lines, games), violations)
 
     run_together(
         warehouse.spark,
-        lambda: warehouse.table(model.GAME_FACTS).replace(model.accepted(judged(details))),
-        lambda: warehouse.table(model.REJECTED_FACTS).replace(model.rejected(judged(suspects))),
+        lambda: warehouse.table(model.GAME_FACTS).replace(model.accepted(checked(details))),
+        lambda: warehouse.table(model.REJECTED_FACTS).replace(model.rejected(checked(suspects))),
     )

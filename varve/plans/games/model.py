@@ -45,7 +45,11 @@ REJECTED_FACTS = TableSpec(
     partition_by="dim_season",
 )
 
-_FACT_KEY_SOURCES = dict(zip(FACT_KEY, ("game_date_est", "team_id", "player_id")))
+_FACT_KEY_OF_LINE = (
+    "game_date_est AS dim_game_date",
+    "team_id AS dim_team_id",
+    "player_id AS dim_player_id",
+)
 
 
 def dated_lines(details: DataFrame, games: DataFrame) -> DataFrame:
@@ -57,15 +61,15 @@ def dated_lines(details: DataFrame, games: DataFrame) -> DataFrame:
     return join_lookup(keep_first(details, LINE_KEY), keep_first(games, ["game_id"]), ["game_id"])
 
 
-def fact_keys(lines: DataFrame) -> DataFrame:
-    """Give the fact key of each dated line."""
-    return lines.selectExpr(*(f"{source} AS {name}" for name, source in _FACT_KEY_SOURCES.items()))
+def violated_keys(lines: DataFrame) -> DataFrame:
+    """List the null and repeated fact keys of dated lines; copies of a line repeat no key."""
+    return _key_violations(lines.select("game_date_est", *LINE_KEY).distinct())
 
 
 def fact_key_violations(details: DataFrame, games: DataFrame) -> DataFrame:
-    """List the null and repeated fact keys, reading only the key columns of the sources."""
-    lines = dated_lines(details.select(*LINE_KEY), games.select("game_id", "game_date_est"))
-    return key_violations(fact_keys(lines), FACT_KEY)
+    """List the null and repeated fact keys of the raw sources, reading only their key columns."""
+    dates = games.select("game_id", "game_date_est")
+    return _key_violations(dated_lines(details.select(*LINE_KEY), dates))
 
 
 def candidate_facts(lines: DataFrame, violations: DataFrame) -> DataFrame:
@@ -77,17 +81,17 @@ def candidate_facts(lines: DataFrame, violations: DataFrame) -> DataFrame:
     derived["m_minutes"] = clock_minutes("`min`")
     facts = lines.withColumns(derived).selectExpr(
         "game_id",
-        *(f"{source} AS {name}" for name, source in _FACT_KEY_SOURCES.items()),
+        *_FACT_KEY_OF_LINE,
         *(f"{name} AS dim_{name}" for name in ("season", "player_name", "start_position")),
         "team_id = home_team_id AS dim_is_playing_at_home",
         *derived,
         *(f"{measure} AS m_{measure}" for measure in BOX_SCORE_MEASURES),
     )
-    judged = join_lookup(facts, violations.drop("row_count"), FACT_KEY, "left")
-    return judged.withColumn("problem", F.expr("if(dim_game_date IS NULL, 'null_key', problem)"))
+    checked = join_lookup(facts, violations.drop("row_count"), FACT_KEY, "left")
+    return checked.withColumn("problem", F.expr("if(dim_game_date IS NULL, 'null_key', problem)"))
 
 
-def judged_facts(details: DataFrame, games: DataFrame) -> DataFrame:
+def checked_facts(details: DataFrame, games: DataFrame) -> DataFrame:
     """Give all candidate facts of the raw sources."""
     return candidate_facts(dated_lines(details, games), fact_key_violations(details, games))
 
@@ -144,3 +148,7 @@ def team_seasons(facts: DataFrame, teams: DataFrame) -> DataFrame:
     nicknames = teams.groupBy("team_id").agg(F.expr("min(nickname) AS nickname"))
     named = join_small_lookup(by_season.agg(*map(F.expr, figures)), nicknames, ["team_id"])
     return named.selectExpr("team_id", "season", "nickname", "* EXCEPT (team_id, season, nickname)")
+
+
+def _key_violations(distinct_lines: DataFrame) -> DataFrame:
+    return key_violations(distinct_lines.selectExpr(*_FACT_KEY_OF_LINE), FACT_KEY)

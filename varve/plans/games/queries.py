@@ -95,4 +95,4 @@ def _details_and_games(spark: SparkSession, source_dir: str) -> tuple[DataFrame,
 
 
 def _facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model.accepted(model.judged_facts(*_details_and_games(spark, source_dir)))
+    return model.accepted(model.checked_facts(*_details_and_games(spark, source_dir)))

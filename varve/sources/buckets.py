@@ -19,8 +19,10 @@ WORTH_BUCKETING_BYTES = 2**30
 TARGET_BUCKET_BYTES = 64 * 2**20
 MAX_BUCKETS = 2**16
 
-# One task reads a whole bucket, and Spark cannot split it. Larger ones are better shuffled.
+# One task reads a whole bucket, and Spark cannot split it. A shuffle is better if a bucket exceeds
+# this size, or exceeds the target size and this many times the mean.
 MAX_BUCKET_BYTES = 2**30
+MAX_BUCKET_SKEW = 4
 
 
 def buckets_for(size: int) -> int | None:
@@ -58,13 +60,14 @@ def read_buckets(
         return spark.table(name)
 
 
-def buckets_fit_tasks(spark: SparkSession, folder: Folder) -> bool:
+def buckets_fit_tasks(spark: SparkSession, folder: Folder, buckets: int) -> bool:
     """Tell whether every bucket of a folder is small enough to be read by a single task."""
-    if folder.size() <= MAX_BUCKET_BYTES:
+    if folder.size() <= min(TARGET_BUCKET_BYTES, MAX_BUCKET_BYTES):
         return True
     bucket = F.regexp_extract("path", r"_([0-9]+)\.[^/]*$", 1)
     sizes = data_files(spark, folder.path).groupBy(bucket).agg(F.expr("sum(length) AS bytes"))
-    return sizes.where(f"bytes > {MAX_BUCKET_BYTES}").isEmpty()
+    largest, mean = sizes.selectExpr("max(bytes)", f"sum(bytes) / {buckets}").first()
+    return largest <= min(max(TARGET_BUCKET_BYTES, MAX_BUCKET_SKEW * mean), MAX_BUCKET_BYTES)
 
 
 @contextmanager

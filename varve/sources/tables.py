@@ -231,9 +231,10 @@ class Table:
 
     def _usable_buckets(self, receipt: Receipt) -> int | None:
         folders = self._folders(receipt)
-        if len(folders) == 1 and receipt.buckets and buckets_fit_tasks(self.spark, folders[0]):
-            return next(iter(receipt.buckets.values()))
-        return None
+        if len(folders) != 1 or not receipt.buckets:
+            return None
+        [buckets] = receipt.buckets.values()
+        return buckets if buckets_fit_tasks(self.spark, folders[0], buckets) else None
 
     def _folders(self, receipt: Receipt) -> list[Folder]:
         column = self.spec.partition_by

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from varve.operators.audits import key_violations
 from varve.operators.dedup import keep_first
 from varve.operators.joins import with_matches, without_matches
 from varve.operators.profiles import distinct_periods
@@ -21,7 +20,7 @@ RECEIVED_LINES = TableSpec(
 
 
 class GameFacts(StreamJob):
-    """Judge afresh every fact key that a batch touches, from all lines received for it.
+    """Decide afresh on every fact key that a batch touches, from all lines received for it.
 
     A correction can thus replace a fact, and a second game on the same key withdraws it to the
     quarantine. Only the seasons concerned are rewritten.
@@ -41,18 +40,17 @@ class GameFacts(StreamJob):
             nearby = received.read(distinct_periods(arrived, "game_year"))
             rivals = with_matches(nearby, arrived, ["game_date_est", "team_id", "player_id"])
             lines = keep_first(rivals, model.LINE_KEY)
-            violations = key_violations(model.fact_keys(lines), model.FACT_KEY)
-            with cached(model.candidate_facts(lines, violations)) as candidates:
+            with cached(model.candidate_facts(lines, model.violated_keys(rivals))) as candidates:
                 self._store(batch, candidates)
 
     def _store(self, batch: Batch, candidates: DataFrame) -> None:
         seasons = distinct_periods(candidates, "dim_season")
         verdicts = {model.GAME_FACTS: model.accepted, model.REJECTED_FACTS: model.rejected}
 
-        def swap_judged_keys(spec: TableSpec) -> None:
+        def swap_checked_keys(spec: TableSpec) -> None:
             table = self.warehouse.table(spec)
             untouched = without_matches(table.read(seasons), candidates, model.FACT_KEY)
-            judged = verdicts[spec](candidates).selectExpr(*spec.schema)
-            batch.replace(table, untouched.unionByName(judged), seasons)
+            checked = verdicts[spec](candidates).selectExpr(*spec.schema)
+            batch.replace(table, untouched.unionByName(checked), seasons)
 
-        run_each(self.warehouse.spark, swap_judged_keys, verdicts)
+        run_each(self.warehouse.spark, swap_checked_keys, verdicts)

@@ -1,5 +1,7 @@
 """Getting hits into a log that is stored by day, from a stream or from CSV files."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from varve.operators.conform import parse_text
 from varve.plans.hits import HIT_IDENTITY
 from varve.session import cached, run_together
 from varve.sources.csv import UNSPLIT_LINE, csv_header, stream_csv
+from varve.sources.folders import Folder
 from varve.sources.raw import SCHEMAS
 from varve.sources.tables import TableSpec, Warehouse
 from varve.streaming.runner import Batch, StreamJob, drain
@@ -70,7 +73,9 @@ class HitLanding(StreamJob):
 class CsvIngest(StreamJob):
     """Type hits that come as text, store those that fit, and quarantine the rest with a reason."""
 
-    name = "csv_ingest"
+    def __init__(self, warehouse: Warehouse, inbox: Folder):
+        super().__init__(warehouse)
+        self.name = f"csv_ingest_{sha256(inbox.path.encode()).hexdigest()[:16]}"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         declared = stream.selectExpr(*_EVENTS, UNSPLIT_LINE, "source_file")
@@ -90,8 +95,13 @@ class CsvIngest(StreamJob):
 
 
 def ingest_csv(inbox: str, warehouse: Warehouse) -> None:
-    """Ingest those CSV files of a folder that the warehouse has not seen yet."""
-    if header := csv_header(warehouse.spark, inbox):
+    """Ingest those CSV files of a folder that the warehouse has not seen yet.
+
+    Columns are matched by name, but the files of one inbox must share their header. Each inbox has
+    its own saved progress, so a new layout only needs a new folder.
+    """
+    spark = warehouse.spark
+    if header := csv_header(spark, inbox):
         if missing := [name for name in _EVENTS if name not in header]:
             raise ValueError(f"the files in {inbox} lack the columns {missing}")
-        drain(stream_csv(warehouse.spark, inbox, header), [CsvIngest(warehouse)])
+        drain(stream_csv(spark, inbox, header), [CsvIngest(warehouse, Folder.at(spark, inbox))])

@@ -46,7 +46,13 @@ class Batch:
         return f"{self.stream}_batch"
 
     def _is_new_to(self, table: Table) -> bool:
-        return table.notes().get(self._note, -1) < self.number
+        applied = table.notes().get(self._note, -1)
+        if applied > self.number:
+            raise RuntimeError(
+                f"{table.spec.name} holds batch {applied} of {self.stream}, which is only at "
+                f"{self.number}; its saved progress was lost"
+            )
+        return applied < self.number
 
 
 class StreamJob(ABC):
