@@ -50,7 +50,8 @@ def test_corrections_overwrite_their_slots_and_return_only_their_rows(frame):
 
 def test_increments_add_to_the_slots(frame):
     stored = frame(MONTHLY, [("a", jan(1), [1] * 31), ("b", jan(1), [2] * 31)])
-    added = SHAPE.add(stored, frame(DAILY, [("a", jan(31), 5), ("c", jan(1), 3)]))
+    increments = SHAPE.build(frame(DAILY, [("a", jan(31), 5), ("c", jan(1), 3)]))
+    added = SHAPE.combine(stored.union(increments))
     expected = [("a", [1] * 30 + [6]), ("b", [2] * 31), ("c", [3] + [0] * 30)]
     assert_rows(added.drop("month"), expected)
 

@@ -9,6 +9,7 @@ from tests.stopping import stop_before_publishing
 from varve.plans.actors.model import ACTORS_HISTORY
 from varve.plans.games.model import GAME_FACTS, REJECTED_FACTS
 from varve.plans.metrics.model import ARRAY_METRICS, HOST_ACTIVITY
+from varve.sources import tables
 from varve.sources.raw import stream_source
 from varve.streaming import activity, actors, games, landing, metrics
 from varve.streaming.runner import Batch, drain
@@ -90,7 +91,24 @@ def test_bitmaps_age_when_the_stream_resumes_on_a_later_day(deliver, source, war
         deliver([job], "web_events", [hit(1, jan(day), device=5)])
     table = warehouse.table(activity.CURRENT_DEVICE_BITMAPS)
     assert table.read().first().activity_bitmap == "1101" + "0" * 28
-    assert len(table.unused_loads()) == 1
+
+
+def test_a_stream_clears_away_what_it_replaced_before_its_last_batch(deliver, warehouse):
+    for day in (1, 2, 3):
+        deliver([activity.UserDates(warehouse)], "web_events", [hit(1, jan(day))])
+    assert len(warehouse.table(activity.CURRENT_USER_DATES).unused_loads()) == 1
+
+
+def test_a_large_table_stays_current_without_a_rewrite_per_batch(deliver, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "CHEAP_REWRITE_BYTES", 0)
+    monkeypatch.setattr(tables, "MAX_INCREMENTS", 2)
+    table, days, loads = warehouse.table(activity.CURRENT_USER_DATES), set(), []
+    for day in map(jan, (5, 1, 5, 9)):
+        deliver([activity.UserDates(warehouse)], "web_events", [hit(1, day)])
+        days.add(day)
+        assert_rows(table.read(), [("1", sorted(days, reverse=True), max(days))])
+        loads.append(len({path.rpartition("/")[0] for path in table.read().inputFiles()}))
+    assert loads == [1, 2, 3, 1]
 
 
 def test_a_fact_is_corrected_and_then_withdrawn_across_seasons(deliver, source, warehouse):

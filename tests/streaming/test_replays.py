@@ -3,6 +3,7 @@ from varve.plans.activity.sql import DEVICE_BITMAPS
 from varve.plans.actors.sql import HISTORY_2022
 from varve.plans.games.sql import FACTS
 from varve.plans.metrics.sql import HOST_ARRAYS_OF_WHOLE_MONTHS, USER_ARRAYS_WITHIN_GRACE
+from varve.sources import tables
 from varve.streaming import queries
 from varve.streaming import sql as expected
 
@@ -20,3 +21,12 @@ from varve.streaming import sql as expected
 def test_a_replay_matches_sql_also_when_run_again(spark, sample_dir, tmp_path, query, sql):
     for _ in range(2):
         assert_matches_sql(query(spark, sample_dir, table_dir=str(tmp_path)), sample_dir, sql)
+
+
+@matching_sql(
+    (queries.stream_device_bitmaps, DEVICE_BITMAPS),
+    (queries.stream_host_activity, HOST_ARRAYS_OF_WHOLE_MONTHS),
+)
+def test_increments_combined_on_read_give_the_same(spark, tiny_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(tables, "CHEAP_REWRITE_BYTES", 0)
+    assert_matches_sql(query(spark, tiny_dir), tiny_dir, sql)

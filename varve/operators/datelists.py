@@ -37,11 +37,16 @@ class DateLists:
 
     def prepend(self, lists: DataFrame, newer: DataFrame) -> DataFrame:
         """Put days that are newer than all listed ones in front; idle keys are carried along."""
-        return self._combine(lists, newer, "concat({new}, {old})")
+        return self._join(lists, newer, "concat({new}, {old})")
 
     def merge(self, lists: DataFrame, other: DataFrame) -> DataFrame:
         """Merge days of any age into their proper places. Doing it twice changes nothing."""
-        return self._combine(lists, other, "sort_array(array_union({new}, {old}), false)")
+        return self._join(lists, other, "sort_array(array_union({new}, {old}), false)")
+
+    def combine(self, lists: DataFrame) -> DataFrame:
+        """Merge the few lists that a key has from separate loads into one."""
+        days = f"array_distinct(flatten(collect_list({self.dates})))"
+        return lists.groupBy(*self.key).agg(F.expr(f"sort_array({days}, false) AS {self.dates}"))
 
     def active_days(self, lists: DataFrame) -> DataFrame:
         """Expand to one row per key and active ``day``, with the ``previous_day`` it was active."""
@@ -81,7 +86,7 @@ class DateLists:
             "datediff(start_date, previous_end) - 1 AS idle_days_before",
         )
 
-    def _combine(self, old: DataFrame, new: DataFrame, template: str) -> DataFrame:
+    def _join(self, old: DataFrame, new: DataFrame, template: str) -> DataFrame:
         sides = {side: f"coalesce({side}.{self.dates}, array())" for side in ("old", "new")}
         pairs = old.alias("old").join(new.alias("new"), list(self.key), "full")
         return pairs.selectExpr(*self.key, f"{template.format(**sides)} AS {self.dates}")

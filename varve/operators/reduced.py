@@ -51,13 +51,19 @@ class MonthlyArrays:
 
     def correct(self, stored: DataFrame, daily: DataFrame, through: date) -> DataFrame:
         """Return only the rows that ``daily`` touches, with its days overwritten."""
+
+        def corrected(array: str) -> str:
+            sides = f"coalesce(old.{array}, array()), new.{array}"
+            return f"zip_with({sides}, (held, given) -> coalesce(given, held, 0)) AS {array}"
+
+        row_key = [*self.key, self.month]
         corrections = self._pack(daily, through, idle="NULL")
-        return self._combine(stored, corrections, "right", "coalesce(given, held, 0)")
+        pairs = corrections.alias("new").join(stored.alias("old"), row_key, "left")
+        return pairs.selectExpr(*row_key, *map(corrected, self.arrays))
 
-    def add(self, stored: DataFrame, daily: DataFrame) -> DataFrame:
-        """Add daily increments to arrays that span their whole months."""
-        increments = self.build(daily)
-        return self._combine(stored, increments, "full", "coalesce(given, 0) + coalesce(held, 0)")
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Add up several rows of the same key and month."""
+        return self.total(rows, self.key)
 
     def total(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
         """Sum the arrays of each group and month slot by slot, without expanding them."""
@@ -94,12 +100,3 @@ class MonthlyArrays:
             .groupBy(*self.key, self.month)
             .agg(*(F.expr(packed(array, measure)) for array, measure in self.arrays.items()))
         )
-
-    def _combine(self, stored: DataFrame, packed: DataFrame, how: str, slot: str) -> DataFrame:
-        def combined(array: str) -> str:
-            sides = ", ".join(f"coalesce({side}.{array}, array())" for side in ("old", "new"))
-            return f"zip_with({sides}, (held, given) -> {slot}) AS {array}"
-
-        row_key = [*self.key, self.month]
-        pairs = stored.alias("old").join(packed.alias("new"), row_key, how)
-        return pairs.selectExpr(*row_key, *map(combined, self.arrays))

@@ -35,6 +35,7 @@ ARRAY_METRICS = TableSpec(
             uneven_arrays, group=["month_start", "metric_name"], arrays=USER_ARRAYS.arrays
         )
     },
+    combine=USER_ARRAYS.combine,
 )
 
 HOST_ACTIVITY = TableSpec(
@@ -49,6 +50,7 @@ HOST_ACTIVITY = TableSpec(
     partition_by="month",
     bucket_by=HOST_ARRAYS.key,
     audits={"array length": partial(uneven_arrays, group=["month"], arrays=HOST_ARRAYS.arrays)},
+    combine=HOST_ARRAYS.combine,
 )
 
 

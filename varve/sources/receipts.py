@@ -25,6 +25,10 @@ class Receipt:
         """Name the loads that any partition needs."""
         return {load for loads in self.loads.values() for load in loads}
 
+    def most_loads(self) -> int:
+        """Count the loads of the partition that has most."""
+        return max(map(len, self.loads.values()), default=0)
+
     def only(self, partitions: Container[str]) -> Receipt:
         """Narrow the receipt to some partitions."""
         loads = {name: loads for name, loads in self.loads.items() if name in partitions}

@@ -12,7 +12,7 @@ partition that it replaces. A table takes one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -39,6 +39,10 @@ Partition = int | date | None
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Partitions above this size collect increments, up to this number, before they are rewritten.
+CHEAP_REWRITE_BYTES = 2**30
+MAX_INCREMENTS = 24
+
 
 class LoadRejected(ValueError):
     """The rows break a rule of their table, which is left as it was."""
@@ -50,7 +54,8 @@ class TableSpec:
 
     ``key`` is its primary key and ``partition_by`` an integer or date column. It is bucketed on
     ``bucket_by`` always if it names a number of ``buckets``, and otherwise once it is large. Each
-    of the named ``audits`` returns what it finds wrong in a load.
+    of the named ``audits`` returns what it finds wrong in a load. A table that takes increments
+    says how to ``combine`` several rows of a key into one.
     """
 
     name: str
@@ -60,6 +65,7 @@ class TableSpec:
     bucket_by: tuple[str, ...] = ()
     buckets: int | None = None
     audits: Mapping[str, Audit] = field(default_factory=dict)
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
 
 class Warehouse:
@@ -100,7 +106,10 @@ class Table:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Read the given partitions, or all, as they are now; later loads will not show."""
-        return self._read(self._current(partitions))
+        stored = self._current(partitions)
+        if self.spec.combine and stored.most_loads() > 1:
+            return conform(self.spec.combine(self._scan(stored)), self.spec.schema)
+        return self._scan(stored)
 
     def read_latest(self) -> DataFrame:
         """Read the last completely loaded partition, which is found without a scan."""
@@ -154,10 +163,31 @@ class Table:
         grown = {name: receipt.loads.get(name, []) + new for name, new in staged.loads.items()}
         self._publish(receipt.followed_by(receipt.loads | grown, staged.buckets, notes))
 
+    def accumulate(
+        self, increments: DataFrame, partitions: Collection[Partition], notes: Notes | None = None
+    ) -> None:
+        """Combine increments, one per key, with the stored rows of the given partitions.
+
+        Large partitions are rewritten only now and then. In between the increments are appended,
+        and every read combines them, so that adding a few rows does not cost a rewrite of all.
+        """
+        stored, increments = self._current(partitions), conform(increments, self.spec.schema)
+        is_large = self._size(stored) > CHEAP_REWRITE_BYTES
+        if is_large and stored.most_loads() <= MAX_INCREMENTS:
+            self.append(increments, notes)
+        else:
+            rows = self._scan(stored).union(increments)
+            self.replace(self.spec.combine(rows) if stored.loads else rows, partitions, notes)
+
     def compact(self, partition: Partition = None) -> None:
         """Rewrite one partition that many small appends have built as a single load."""
         self.replace(self.read([partition]).hint("rebalance"), [partition])
 
+    def note(self, notes: Notes) -> None:
+        """Publish notes without changing any rows."""
+        receipt = self._receipts.latest()
+        self._publish(receipt.followed_by(receipt.loads, {}, notes))
+
     def reset(self) -> None:
         """Empty the table and forget its notes. Its files become unused but stay in place."""
         self._publish(Receipt(self._receipts.latest().number + 1))
@@ -201,7 +231,7 @@ class Table:
         audits = dict(self.spec.audits)
         if self.spec.key:
             audits["primary key"] = partial(key_violations, key=self.spec.key)
-        if audits and (findings := first_findings(self._read(staged), audits)):
+        if audits and (findings := first_findings(self._scan(staged), audits)):
             raise LoadRejected(f"{self.spec.name}: {'; '.join(findings)}")
 
     def _publish(self, receipt: Receipt) -> None:
@@ -211,7 +241,7 @@ class Table:
         receipt = self._receipts.latest()
         return receipt if partitions is None else receipt.only(_partition_names(partitions))
 
-    def _read(self, receipt: Receipt) -> DataFrame:
+    def _scan(self, receipt: Receipt) -> DataFrame:
         spec, folders = self.spec, self._folders(receipt)
         if not folders:
             return no_rows(self.spark, spec.schema)
@@ -227,7 +257,7 @@ class Table:
     def _buckets_after(self, origin: Receipt) -> int | None:
         if self.spec.buckets or not self.spec.bucket_by:
             return self.spec.buckets
-        return buckets_for(sum(folder.size() for folder in self._folders(origin)))
+        return buckets_for(self._size(origin))
 
     def _usable_buckets(self, receipt: Receipt) -> int | None:
         folders = self._folders(receipt)
@@ -236,6 +266,9 @@ class Table:
         [buckets] = receipt.buckets.values()
         return buckets if buckets_fit_tasks(self.spark, folders[0], buckets) else None
 
+    def _size(self, receipt: Receipt) -> int:
+        return sum(folder.size() for folder in self._folders(receipt))
+
     def _folders(self, receipt: Receipt) -> list[Folder]:
         column = self.spec.partition_by
         return [

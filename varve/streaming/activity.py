@@ -1,6 +1,6 @@
 """Date lists and bitmaps kept current from a stream of hits.
 
-Both merges are unions, so neither arrival order nor batch boundaries can change the result.
+Both are combined by union, so neither arrival order nor batch boundaries can change the result.
 """
 
 from datetime import date
@@ -11,14 +11,24 @@ from pyspark.sql import functions as F
 from varve.functions.bitmaps import BITMAP_DAYS
 from varve.plans.activity import model
 from varve.plans.hits import dated_hits
-from varve.sources.tables import TableSpec, Warehouse
+from varve.sources.tables import Table, TableSpec, Warehouse
 from varve.streaming.runner import Batch, StreamJob
 
+
+def _with_last_active(lists: DataFrame) -> DataFrame:
+    return lists.selectExpr("*", "dates_active[0] AS last_active")
+
+
+def _combine_bitmaps(rows: DataFrame) -> DataFrame:
+    bits = F.expr("bit_or(datelist_int) AS datelist_int")
+    return model.flag_devices(rows.groupBy(*model.DEVICE_LISTS.key).agg(bits))
+
+
 CURRENT_USER_DATES = TableSpec(
     name="current_user_dates",
     schema={"user_id": "string", "dates_active": "array<date>", "last_active": "date"},
     key=("user_id",),
-    bucket_by=("user_id",),
+    combine=lambda lists: _with_last_active(model.USER_LISTS.combine(lists)),
 )
 
 CURRENT_DEVICE_BITMAPS = TableSpec(
@@ -31,7 +41,7 @@ CURRENT_DEVICE_BITMAPS = TableSpec(
         "dim_is_weekly_active": "boolean",
     },
     key=model.DEVICE_LISTS.key,
-    bucket_by=model.DEVICE_LISTS.key,
+    combine=_combine_bitmaps,
 )
 
 
@@ -45,9 +55,7 @@ class UserDates(StreamJob):
 
     def apply(self, batch: Batch) -> None:
         table = self.warehouse.table(CURRENT_USER_DATES)
-        merged = model.USER_LISTS.merge(table.read(), table.align(model.user_lists(batch.rows)))
-        current = merged.selectExpr("*", "dates_active[0] AS last_active")
-        batch.replace(table, current, joined_with=table.partitions())
+        batch.accumulate(table, _with_last_active(model.user_lists(batch.rows)))
 
 
 class DeviceBitmaps(StreamJob):
@@ -68,16 +76,18 @@ class DeviceBitmaps(StreamJob):
 
     def apply(self, batch: Batch) -> None:
         table = self.warehouse.table(CURRENT_DEVICE_BITMAPS)
-        stored_as_of = date.fromisoformat(table.notes().get("as_of", str(self.as_of)))
-        if stored_as_of > self.as_of:
-            raise ValueError(f"the bitmaps stand at {stored_as_of} and cannot be turned back")
-        ageing = min((self.as_of - stored_as_of).days, BITMAP_DAYS)
-
-        key = list(model.DEVICE_LISTS.key)
+        self._age(table)
         bits = model.activity_bits(batch.rows, ["user_id", "device_id"], self.as_of)
-        stored = table.read().selectExpr(*key, f"shiftright(datelist_int, {ageing}) AS held")
-        merged = stored.join(model.with_browsers(bits, self.devices), key, "full").withColumn(
-            "datelist_int", F.expr("coalesce(held, 0) | coalesce(datelist_int, 0)")
-        )
-        current, notes = model.flag_devices(merged), {"as_of": str(self.as_of)}
-        batch.replace(table, current, notes=notes, joined_with=table.partitions())
+        batch.accumulate(table, model.flag_devices(model.with_browsers(bits, self.devices)))
+
+    def _age(self, table: Table) -> None:
+        """Shift the stored bits to this job's day, which is noted together with them."""
+        notes = {"as_of": str(self.as_of)}
+        if (noted := table.notes().get("as_of")) is None:
+            table.note(notes)
+        elif (days := (self.as_of - date.fromisoformat(noted)).days) < 0:
+            raise ValueError(f"the bitmaps stand at {noted} and cannot be turned back")
+        elif days > 0:
+            aged = F.shiftright("datelist_int", min(days, BITMAP_DAYS))
+            rows = model.flag_devices(table.read().withColumn("datelist_int", aged))
+            table.replace(rows, notes=notes)

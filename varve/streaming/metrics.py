@@ -67,7 +67,7 @@ class HostActivity(StreamJob):
                 F.expr("sum(count) AS hits"), F.expr("count_if(is_new) AS visitors")
             )
             # The arrays go first: were the batch repeated in between, its visitors are still new.
-            batch.replace(arrays, model.HOST_ARRAYS.add(arrays.read(months), increments), months)
+            batch.accumulate(arrays, model.HOST_ARRAYS.build(increments), months)
             new = visitors.where("is_new").selectExpr("*", "trunc(day, 'month') AS month")
             batch.append(seen, new)
 
@@ -99,8 +99,7 @@ class UserHitsWithCutoff(StreamJob):
         arrays = self.warehouse.table(model.ARRAY_METRICS)
         admitted = batch.rows.where(self.admitted)
         months = distinct_periods(admitted, "trunc(day, 'month')")
-        added = model.USER_ARRAYS.add(arrays.read(months), model.user_days(admitted))
-        batch.replace(arrays, added, months)
+        batch.accumulate(arrays, model.USER_ARRAYS.build(model.user_days(admitted)), months)
 
 
 class HostDayClose(StreamJob):

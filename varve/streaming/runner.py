@@ -1,13 +1,12 @@
 """Applying each micro-batch to stored tables exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from varve.sources.receipts import Notes
 from varve.sources.tables import Partition, Table, Warehouse
 
 
@@ -16,7 +15,8 @@ class Batch:
     """A micro-batch, and its writes.
 
     After a failure Spark delivers the last batch again. Every write publishes the batch's number
-    with the rows, and is skipped if the table has that number already.
+    with the rows, and is skipped if the table has that number already. Rows that this run replaced
+    in an earlier batch are cleared away, so a reader has one batch's time to finish with them.
     """
 
     stream: str
@@ -28,18 +28,19 @@ class Batch:
         if self._is_new_to(table):
             table.append(rows, {self._note: self.number})
 
-    def replace(
-        self,
-        table: Table,
-        rows: DataFrame,
-        partitions: Iterable[Partition] | None = None,
-        notes: Notes | None = None,
-        joined_with: Iterable[Partition] = (),
+    def replace(self, table: Table, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """Replace partitions of a table, once."""
+        if self._is_new_to(table):
+            table.remove_own_unused_loads()
+            table.replace(rows, partitions, {self._note: self.number})
+
+    def accumulate(
+        self, table: Table, increments: DataFrame, partitions: Collection[Partition] = (None,)
     ) -> None:
-        """Replace partitions of a table, once. What this run replaced earlier is cleared away."""
+        """Combine increments with a table's rows, once."""
         if self._is_new_to(table):
             table.remove_own_unused_loads()
-            table.replace(rows, partitions, {**(notes or {}), self._note: self.number}, joined_with)
+            table.accumulate(increments, partitions, {self._note: self.number})
 
     @property
     def _note(self) -> str:
