@@ -1,6 +1,7 @@
 """The session and the folders of sources that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -82,3 +83,25 @@ def empty_dir(tiny_dir, tmp_path_factory):
         file = f"{name}.parquet"
         duckdb.execute(f"COPY (FROM '{tiny_dir}/{file}' WHERE false) TO '{folder}/{file}'")
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def sample_results(request, spark, sample_dir):
+    return _run_selected_queries(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="session")
+def empty_results(request, spark, empty_dir):
+    return _run_selected_queries(request, spark, empty_dir)
+
+
+def _run_selected_queries(request, spark, source_dir):
+    """Run the ``query`` of every selected test that uses the fixture, side by side to save time.
+
+    Return a function that gives a query's DataFrame, or raises its error in the test concerned.
+    """
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        runs = {query: pool.submit(query, spark.newSession(), source_dir) for query in queries}
+    return lambda query: runs[query].result()

@@ -32,8 +32,8 @@ def devices(source):
     (queries.user_browser_activity_map, expected.BROWSER_ENTRIES),
     (queries.host_activity_calendar, expected.HOST_CALENDAR),
 )
-def test_query_matches_sql(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
+def test_query_matches_sql(sample_results, sample_dir, query, sql):
+    assert_matches_sql(sample_results(query), sample_dir, sql)
 
 
 def test_daily_loads_need_only_their_day_and_equal_the_backfill(hit_log, warehouse):

@@ -34,8 +34,8 @@ def credits(source):
     (queries.actor_class_before_release, expected.CLASS_BEFORE_RELEASE),
     (queries.actor_class_transitions, expected.CLASS_TRANSITIONS),
 )
-def test_query_matches_sql(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
+def test_query_matches_sql(sample_results, sample_dir, query, sql):
+    assert_matches_sql(sample_results(query), sample_dir, sql)
 
 
 def test_yearly_loads_need_only_their_year_and_equal_the_backfill(credits, warehouse):

@@ -14,8 +14,8 @@ from varve.plans.metrics.jobs import user_metrics_load
     (queries.web_tables_catch_up, expected.LOAD_LOG),
     (queries.web_tables_reconciliation, expected.AGREEING_USER_COUNTS),
 )
-def test_query_matches_sql(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
+def test_query_matches_sql(sample_results, sample_dir, query, sql):
+    assert_matches_sql(sample_results(query), sample_dir, sql)
 
 
 def test_a_run_that_dies_in_one_table_is_completed_and_logged_once(hit_log, source, warehouse):

@@ -17,8 +17,8 @@ def is_close(estimate, exact):
     (queries.daily_hits_quantiles, expected.DAILY_HIT_QUANTILES),
     (queries.user_device_identity_groups, expected.IDENTITY_GROUPS),
 )
-def test_query_matches_sql(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
+def test_query_matches_sql(sample_results, sample_dir, query, sql):
+    assert_matches_sql(sample_results(query), sample_dir, sql)
 
 
 def test_monthly_visitor_estimates_are_close_and_hits_exact(spark, sample_dir):

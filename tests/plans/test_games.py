@@ -17,8 +17,8 @@ from varve.plans.games import sql as expected
     (queries.player_seasons_from_facts, expected.SEASON_AVERAGES),
     (queries.team_season_summary, expected.TEAM_SEASONS),
 )
-def test_query_matches_sql(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
+def test_query_matches_sql(sample_results, sample_dir, query, sql):
+    assert_matches_sql(sample_results(query), sample_dir, sql)
 
 
 def test_the_rollup_starts_with_those_most_often_away_from_the_team(spark, sample_dir):

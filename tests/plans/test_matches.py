@@ -30,8 +30,8 @@ def lookups(source):
     (queries.playlist_map_summary, expected.PLAYLIST_MAP_TOTALS),
     (queries.top_map_per_medal, expected.TOP_MAPS_BY_MEDAL),
 )
-def test_query_matches_sql(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
+def test_query_matches_sql(sample_results, sample_dir, query, sql):
+    assert_matches_sql(sample_results(query), sample_dir, sql)
 
 
 def test_every_sort_layout_holds_the_whole_data_set(spark, sample_dir):

@@ -23,8 +23,8 @@ DECEMBER = date(2022, 12, 1)
     (queries.host_month_summary, expected.HOST_MONTHS),
     (queries.host_rolling_hits, expected.HOST_SERIES),
 )
-def test_query_matches_sql(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
+def test_query_matches_sql(sample_results, sample_dir, query, sql):
+    assert_matches_sql(sample_results(query), sample_dir, sql)
 
 
 def test_upserts_cross_a_month_end_repeat_and_skip_like_the_backfill(hit_log, warehouse):

@@ -27,8 +27,8 @@ def seasons(source):
     (queries.players_scd_backfill, expected.HISTORY),
     (queries.players_scd_incremental, expected.HISTORY_2001),
 )
-def test_query_matches_sql(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
+def test_query_matches_sql(sample_results, sample_dir, query, sql):
+    assert_matches_sql(sample_results(query), sample_dir, sql)
 
 
 def test_growth_is_delivered_with_nulls_first_and_then_descending(spark, sample_dir):

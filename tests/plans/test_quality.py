@@ -9,5 +9,5 @@ from varve.plans.quality import sql as expected
     (queries.late_hits_audit, expected.LATE_ARRIVALS),
     (queries.heavy_hitter_keys, expected.HEAVY_HITTERS),
 )
-def test_query_matches_sql(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
+def test_query_matches_sql(sample_results, sample_dir, query, sql):
+    assert_matches_sql(sample_results(query), sample_dir, sql)

@@ -12,7 +12,7 @@ from varve.plans.metrics.model import ARRAY_METRICS, HOST_ACTIVITY
 from varve.sources import tables
 from varve.sources.raw import stream_source
 from varve.streaming import activity, actors, games, landing, metrics
-from varve.streaming.runner import Batch, drain
+from varve.streaming.runner import Batch, run
 
 
 @pytest.fixture
@@ -20,16 +20,16 @@ def deliver(spark, source, tmp_path):
     """Add a file to the inbox and run jobs over it, if asked dying once in a table's load."""
     inbox = str(tmp_path / "inbox")
 
-    def run(jobs, name, rows, dying_at=None):
+    def add_and_run(jobs, name, rows, dying_at=None):
         source(name, rows).coalesce(1).write.mode("append").parquet(inbox)
         stream = stream_source(spark, inbox, name)
         if dying_at:
             failure = pytest.raises(StreamingQueryException, match="Stopped")
             with stop_before_publishing(dying_at), failure:
-                drain(stream, jobs)
-        drain(stream, jobs)
+                run(stream, jobs)
+        run(stream, jobs)
 
-    return run
+    return add_and_run
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, landing.BROADCAST_TIMES])

@@ -2,6 +2,7 @@ from tests.comparing import assert_matches_sql, matching_sql
 from varve.plans.activity.sql import DEVICE_BITMAPS
 from varve.plans.actors.sql import HISTORY_2022
 from varve.plans.games.sql import FACTS
+from varve.plans.metrics.model import ARRAY_METRICS
 from varve.plans.metrics.sql import HOST_ARRAYS_OF_WHOLE_MONTHS, USER_ARRAYS_WITHIN_GRACE
 from varve.sources import tables
 from varve.streaming import queries
@@ -18,9 +19,15 @@ from varve.streaming import sql as expected
     (queries.stream_game_facts, FACTS),
     (queries.stream_actors_scd, HISTORY_2022),
 )
-def test_a_replay_matches_sql_also_when_run_again(spark, sample_dir, tmp_path, query, sql):
+def test_a_replay_matches_sql(sample_results, sample_dir, query, sql):
+    assert_matches_sql(sample_results(query), sample_dir, sql)
+
+
+def test_a_replay_takes_several_batches_and_a_second_adds_none(spark, tiny_dir, warehouse):
     for _ in range(2):
-        assert_matches_sql(query(spark, sample_dir, table_dir=str(tmp_path)), sample_dir, sql)
+        rows = queries.stream_array_metrics_cutoff(spark, tiny_dir, table_dir=warehouse.folder.path)
+        assert_matches_sql(rows, tiny_dir, USER_ARRAYS_WITHIN_GRACE)
+        assert warehouse.table(ARRAY_METRICS).notes() == {"user_hits_batch": 2}
 
 
 @matching_sql(

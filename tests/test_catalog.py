@@ -15,11 +15,14 @@ FIXED_ROWS = {
 }
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_every_query_copes_with_empty_sources(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    assert not re.search("Cartesian|NestedLoop|Python", plan(result))
-    assert len(result.collect()) == FIXED_ROWS.get(name, 0)
+@pytest.mark.parametrize("query", QUERIES.values())
+def test_every_query_copes_with_empty_sources(empty_results, query):
+    assert len(empty_results(query).collect()) == FIXED_ROWS.get(query.__name__, 0)
+
+
+@pytest.mark.parametrize("query", QUERIES.values())
+def test_no_result_needs_a_cross_join_or_python_workers(sample_results, query):
+    assert not re.search("Cartesian|NestedLoop|Python", plan(sample_results(query)))
 
 
 def test_the_readme_names_every_query():

@@ -7,6 +7,7 @@ from tests.comparing import assert_matches_sql
 from varve.cli import main
 from varve.plans.activity.sql import DEVICE_LISTS, USER_FLAGS
 from varve.plans.actors.sql import HISTORY_2022
+from varve.plans.games.sql import FACTS
 
 
 @pytest.fixture
@@ -18,6 +19,16 @@ def result_of(spark, tmp_path):
     return run
 
 
+@pytest.fixture
+def inbox_of(tiny_dir, tmp_path_factory):
+    def fill(name):
+        inbox = tmp_path_factory.mktemp("inbox")
+        shutil.copy(Path(tiny_dir, f"{name}.parquet"), inbox)
+        return str(inbox)
+
+    return fill
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])
     assert "game_details_dedup             Keep one whole" in capsys.readouterr().out
@@ -37,14 +48,17 @@ def test_loaded_tables_can_be_asked_in_sql(result_of, tiny_dir, tmp_path):
     assert_matches_sql(result_of("sql", statement, *folders), tiny_dir, HISTORY_2022)
 
 
-def test_daily_loads_run_on_the_landed_log(result_of, tiny_dir, tmp_path):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    shutil.copy(Path(tiny_dir, "web_events.parquet"), inbox)
+def test_a_stream_command_feeds_its_table(result_of, inbox_of, tiny_dir, tmp_path):
+    tables = ["--tables", str(tmp_path / "tables")]
+    main(["stream-games", "--inbox", inbox_of("game_details"), "--sources", tiny_dir, *tables])
+    assert_matches_sql(result_of("sql", "TABLE fct_game_details", *tables), tiny_dir, FACTS)
+
+
+def test_daily_loads_run_on_the_landed_log(result_of, inbox_of, tiny_dir, tmp_path):
     tables = ["--tables", str(tmp_path / "tables")]
     from_log = ["--sources", tiny_dir, *tables, "--log", "landed_hits"]
 
-    main(["land-hits", "--inbox", str(inbox), *tables])
+    main(["stream-hits", "landing", "--inbox", inbox_of("web_events"), *tables])
     main(["load-web", *from_log, "--to", "2023-01-30"])
     main(["next-device-day", *from_log])
 

@@ -2,8 +2,9 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -19,13 +20,25 @@ from varve.plans.players import jobs as players
 from varve.session import build_session
 from varve.sources.raw import read_source, stream_source
 from varve.sources.tables import Warehouse
-from varve.streaming import landing
+from varve.streaming import landing, metrics
+from varve.streaming.activity import DeviceBitmaps, UserDates
+from varve.streaming.actors import ActorHistory
+from varve.streaming.games import GameFacts
+from varve.streaming.runner import StreamJob, run
 
 ROWS_SHOWN = 20
 
 # The logs within the warehouse that the daily loads can read instead of the raw source.
 HIT_LOGS = {spec.name: spec for spec in (landing.LANDED_HITS, landing.INGESTED_EVENTS)}
 
+HIT_STREAMS = {
+    "landing": [landing.HitLanding],
+    "user-dates": [UserDates],
+    "user-arrays": [metrics.UserHitsWithCutoff],
+    "host-arrays": [metrics.HostActivity],
+    "host-days": [metrics.HostDayClose, metrics.UntimelyVisits],
+}
+
 Arguments = argparse.Namespace
 
 
@@ -73,10 +86,27 @@ def next_device_day(arguments: Arguments) -> None:
     print(f"loaded {day}" if day else "the table is empty; nothing to continue from")
 
 
-def land_hits(arguments: Arguments) -> None:
-    """Land the hits of new Parquet files in the daily log, dropping redeliveries."""
-    stream = stream_source(build_session(), arguments.inbox, "web_events")
-    landing.HitLanding(_warehouse(arguments)).start(stream, arguments.every).awaitTermination()
+def stream_hits(arguments: Arguments) -> None:
+    """Feed new Parquet files of hits to one of the streaming jobs."""
+    warehouse = _warehouse(arguments)
+    _stream(arguments, "web_events", [job(warehouse) for job in HIT_STREAMS[arguments.job]])
+
+
+def stream_bitmaps(arguments: Arguments) -> None:
+    """Feed new Parquet files of hits to the device bitmaps as of a day."""
+    job = DeviceBitmaps(_warehouse(arguments), _source(arguments, "devices"), arguments.to)
+    _stream(arguments, "web_events", [job])
+
+
+def stream_games(arguments: Arguments) -> None:
+    """Feed new Parquet files of box score lines to the game fact table."""
+    job = GameFacts(_warehouse(arguments), _source(arguments, "games"))
+    _stream(arguments, "game_details", [job])
+
+
+def stream_actors(arguments: Arguments) -> None:
+    """Feed new Parquet files of film credits to the actors' history as of a year."""
+    _stream(arguments, "actor_films", [ActorHistory(_warehouse(arguments), arguments.to)])
 
 
 def ingest_csv(arguments: Arguments) -> None:
@@ -118,6 +148,10 @@ def _hits(arguments: Arguments) -> DataFrame:
     return dated_hits(_source(arguments, "web_events"))
 
 
+def _stream(arguments: Arguments, source: str, jobs: Sequence[StreamJob]) -> None:
+    run(stream_source(build_session(), arguments.inbox, source), jobs, arguments.every)
+
+
 def _deliver(rows: DataFrame, arguments: Arguments) -> None:
     if arguments.output:
         rows.write.parquet(arguments.output)
@@ -125,39 +159,51 @@ def _deliver(rows: DataFrame, arguments: Arguments) -> None:
         rows.show(ROWS_SHOWN)
 
 
+def _option(flag: str, description: str, **settings: Any) -> argparse.ArgumentParser:
+    holder = argparse.ArgumentParser(add_help=False)
+    holder.add_argument(flag, help=description, **settings)
+    return holder
+
+
 def _parser() -> argparse.ArgumentParser:
-    sources, tables, log, inbox, output = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
-    )
-    sources.add_argument("--sources", required=True, help="folder of the raw Parquet sources")
-    tables.add_argument("--tables", required=True, help="folder of the modelled tables")
-    log.add_argument("--log", choices=HIT_LOGS, help="read hits from this table, not the source")
-    inbox.add_argument("--inbox", required=True, help="folder in which new files arrive")
-    output.add_argument("--output", help="new Parquet folder for the result; else show its start")
+    sources = _option("--sources", "folder of the raw Parquet sources", required=True)
+    tables = _option("--tables", "folder of the modelled tables", required=True)
+    year = _option("--to", "a year", required=True, type=int)
+    day = _option("--to", "a day, as YYYY-MM-DD", required=True, type=date.fromisoformat)
+    log = _option("--log", "read hits from this table instead of the source", choices=HIT_LOGS)
+    inbox = _option("--inbox", "folder in which new files arrive", required=True)
+    every = _option("--every", "keep running at this interval, such as '10 minutes'")
+    output = _option("--output", "new Parquet folder for the result; without it, show its start")
+    options = {
+        load_actors: [sources, tables, year],
+        load_players: [sources, tables],
+        load_games: [sources, tables],
+        load_matches: [sources, tables],
+        load_web: [sources, tables, day, log],
+        next_device_day: [sources, tables, log],
+        stream_hits: [_option("job", "what to feed", choices=HIT_STREAMS), inbox, tables, every],
+        stream_bitmaps: [inbox, sources, tables, day, every],
+        stream_games: [inbox, sources, tables, every],
+        stream_actors: [inbox, tables, year, every],
+        ingest_csv: [inbox, tables],
+        queries: [],
+        query: [
+            _option("name", "one of the named queries", choices=catalog.QUERIES, metavar="name"),
+            sources,
+            output,
+        ],
+        sql: [
+            _option("statement", "a Spark SQL query"),
+            _option("--sources", "offer the sources of this folder as views"),
+            _option("--tables", "offer the tables of this folder as views"),
+            output,
+        ],
+    }
 
     parser = argparse.ArgumentParser(prog="varve", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    for command, parents in options.items():
         name, text = command.__name__.replace("_", "-"), command.__doc__
         added = commands.add_parser(name, parents=parents, help=text, description=text)
         added.set_defaults(command=command)
-        return added
-
-    add(load_actors, sources, tables).add_argument("--to", required=True, type=int, metavar="YEAR")
-    add(load_players, sources, tables)
-    add(load_games, sources, tables)
-    add(load_matches, sources, tables)
-    web = add(load_web, sources, tables, log)
-    web.add_argument("--to", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
-    add(next_device_day, sources, tables, log)
-    land = add(land_hits, inbox, tables)
-    land.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
-    add(ingest_csv, inbox, tables)
-    add(queries)
-    add(query, sources, output).add_argument("name", choices=catalog.QUERIES, metavar="NAME")
-    statement = add(sql, output)
-    statement.add_argument("statement")
-    statement.add_argument("--sources", help="folder of the raw Parquet sources")
-    statement.add_argument("--tables", help="folder of the modelled tables")
     return parser

@@ -73,7 +73,7 @@ class CumulativeDimension:
     def _carry(self, entries: DataFrame, last: int, periods: str) -> DataFrame:
         """Add up the active periods, then repeat each over ``periods`` until the next.
 
-        The window runs before the repetition, so the much larger result is never shuffled.
+        The window runs before the repetition, and so sees far fewer rows than the result has.
         """
         in_order = f"PARTITION BY {', '.join(self.key)} ORDER BY {self.period}"
         so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"

@@ -43,6 +43,7 @@ def growth_accounting(lists: DataFrame, shape: DateLists) -> DataFrame:
         "count_if(datediff(day, previous_day) = 1) AS retained",
     ]
     days = shape.active_days(lists).groupBy("day").agg(*map(F.expr, arrivals))
+    # These windows need no partitions: they see one row per day.
     by_day = "ORDER BY unix_date(day) RANGE BETWEEN"
     return days.selectExpr(
         "*",

@@ -44,9 +44,8 @@ def fits_broadcast(
     lookup: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES
 ) -> bool:
     """Measure the decoded rows, since a small compressed file can hide a large table."""
-    sizes = lookup.selectExpr("octet_length(to_json(struct(*))) AS bytes")
-    enough_to_tell = sizes.coalesce(1).limit(max_rows + 1)
-    row_count, byte_count = enough_to_tell.selectExpr("count(*)", "nvl(sum(bytes), 0)").first()
+    size = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
+    row_count, byte_count = lookup.selectExpr("count(*)", size).first()
     return row_count <= max_rows and byte_count <= max_bytes
 
 

@@ -16,9 +16,9 @@ MONTH_SLOTS = 31
 class MonthlyArrays:
     """How daily counts are packed into monthly arrays.
 
-    ``arrays`` maps each array column to the daily measure that it holds. *Daily* rows have the
-    non-null ``key``, a ``day`` and those measures. Slot i, from 1, is day i of the ``month`` and
-    is 0 on an idle day. Arrays end on the day ``through``, or with their month if that is earlier.
+    ``arrays`` maps each array column to the daily measure that it holds. *Daily* rows are one per
+    non-null ``key`` and ``day``, with those measures. Slot i, from 1, is day i of the ``month``,
+    and 0 on an idle day. Arrays end with their month, or on the day ``through`` if that is earlier.
     """
 
     key: tuple[str, ...]
@@ -85,12 +85,13 @@ class MonthlyArrays:
         )
 
     def _pack(self, daily: DataFrame, through: date, idle: str) -> DataFrame:
-        # One sum per slot keeps the aggregate in generated code, which a collected list would not.
+        # One aggregate per slot stays in generated code, which a collected list would not.
         length = f"dayofmonth(least(last_day({self.month}), {date_sql(through)}))"
 
         def packed(array: str, measure: str) -> str:
             slots = ", ".join(
-                f"sum(if(slot = {slot + 1}, {measure}, {idle}))" for slot in range(MONTH_SLOTS)
+                f"coalesce(max({measure}) FILTER (WHERE slot = {slot + 1}), {idle})"
+                for slot in range(MONTH_SLOTS)
             )
             return f"slice(array({slots}), 1, {length}) AS {array}"
 

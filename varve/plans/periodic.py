@@ -64,7 +64,8 @@ class CumulativeLoad:
         """Store the snapshots of all periods from ``first`` to ``last`` in one job."""
         period = self.dimension.period
         snapshots = self.dimension.snapshots(self.entries, last).where(f"{period} >= {first}")
-        self.table.replace(self.finish(snapshots), range(first, last + 1))
+        # Regrouping gives each period a few large files, and spreads one long history over tasks.
+        self.table.replace(self.finish(snapshots).hint("rebalance", period), range(first, last + 1))
 
     def restate(self, late_entries: DataFrame) -> None:
         """Rebuild the stored rows of the entities with late entries, which the source holds by now.

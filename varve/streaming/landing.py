@@ -12,7 +12,7 @@ from varve.sources.csv import UNSPLIT_LINE, csv_header, stream_csv
 from varve.sources.folders import Folder
 from varve.sources.raw import SCHEMAS
 from varve.sources.tables import TableSpec, Warehouse
-from varve.streaming.runner import Batch, StreamJob, drain
+from varve.streaming.runner import Batch, StreamJob, run
 
 # The times of a batch up to this many hits are broadcast, to thin the log out before the shuffle.
 BROADCAST_TIMES = 2_000_000
@@ -104,4 +104,4 @@ def ingest_csv(inbox: str, warehouse: Warehouse) -> None:
     if header := csv_header(spark, inbox):
         if missing := [name for name in _EVENTS if name not in header]:
             raise ValueError(f"the files in {inbox} lack the columns {missing}")
-        drain(stream_csv(spark, inbox, header), [CsvIngest(warehouse, Folder.at(spark, inbox))])
+        run(stream_csv(spark, inbox, header), [CsvIngest(warehouse, Folder.at(spark, inbox))])

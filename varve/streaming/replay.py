@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.sources.raw import read_source, stream_source
-from varve.streaming.runner import StreamJob, drain
+from varve.streaming.runner import StreamJob, run
 
 DELIVERIES = 3
 
@@ -32,10 +32,10 @@ def replay(
     inbox.create()
     stream = stream_source(warehouse.spark, inbox.path, source)
     if inbox.names():
-        drain(stream, jobs)
+        run(stream, jobs)
     for name in (name for name in waiting.names() if name.startswith("delivery=")):
         (waiting / name).move_to(inbox / name)
-        drain(stream, jobs)
+        run(stream, jobs)
 
 
 def _delivery(rows: DataFrame, deliveries: int) -> Column:

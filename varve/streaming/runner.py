@@ -84,13 +84,13 @@ class StreamJob(ABC):
         )
 
 
-def drain(stream: DataFrame, jobs: Sequence[StreamJob]) -> None:
-    """Run jobs side by side over all input that is there now, then stop them."""
+def run(stream: DataFrame, jobs: Sequence[StreamJob], every: str | None = None) -> None:
+    """Run jobs side by side until they end, as ``start`` describes. If one fails, all stop."""
     running: list[StreamingQuery] = []
     try:
-        running.extend(job.start(stream) for job in jobs)
-        for query in running:
-            query.awaitTermination()
+        running.extend(job.start(stream, every) for job in jobs)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in running:
             query.stop()
