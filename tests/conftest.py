@@ -87,21 +87,32 @@ def empty_dir(tiny_dir, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_results(request, spark, sample_dir):
-    return _run_selected_queries(request, spark, sample_dir)
+    return _run_selected_queries(request, lambda query: query(spark.newSession(), sample_dir))
 
 
 @pytest.fixture(scope="session")
 def empty_results(request, spark, empty_dir):
-    return _run_selected_queries(request, spark, empty_dir)
+    return _run_selected_queries(request, lambda query: query(spark.newSession(), empty_dir))
 
 
-def _run_selected_queries(request, spark, source_dir):
+@pytest.fixture(scope="session")
+def repeated_results(request, spark, tiny_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("repeated")
+
+    def run_twice(query):
+        session, table_dir = spark.newSession(), str(folder / query.__name__)
+        return [query(session, tiny_dir, table_dir=table_dir).collect() for _ in range(2)]
+
+    return _run_selected_queries(request, run_twice)
+
+
+def _run_selected_queries(request, run):
     """Run the ``query`` of every selected test that uses the fixture, side by side to save time.
 
-    Return a function that gives a query's DataFrame, or raises its error in the test concerned.
+    Return a function that gives a query's result, or raises its error in the test concerned.
     """
     tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
     queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
     with ThreadPoolExecutor(max_workers=6) as pool:
-        runs = {query: pool.submit(query, spark.newSession(), source_dir) for query in queries}
+        runs = {query: pool.submit(run, query) for query in queries}
     return lambda query: runs[query].result()

@@ -1,3 +1,4 @@
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -78,10 +79,11 @@ def test_a_day_closes_once_and_a_clock_far_ahead_closes_none(deliver, warehouse)
 
     within_grace = [hit(1, jan(1), days_late=1), hit(2, jan(1), days_late=1), hit(1, jan(4))]
     deliver(jobs, "web_events", within_grace, dying_at=metrics.CLOSED_HOST_DAYS)
-    deliver(jobs, "web_events", [hit(3, jan(1), days_late=3)])
+    deliver(jobs, "web_events", [hit(3, jan(1), days_late=3), hit(4, date(1969, 1, 1))])
 
     assert_rows(closed.read(), [("a.example", jan(1), 3, 2, jan(1))])
-    assert_rows(warehouse.table(metrics.UNTIMELY_VISITS).read().select("user_id"), [(9,), (3,)])
+    set_aside = warehouse.table(metrics.UNTIMELY_VISITS).read()
+    assert_rows(set_aside.select("user_id"), [(9,), (3,), (4,)])
 
 
 def test_bitmaps_age_when_the_stream_resumes_on_a_later_day(deliver, source, warehouse):

@@ -1,9 +1,10 @@
+import inspect
 import re
 from pathlib import Path
 
 import pytest
 
-from tests.comparing import plan
+from tests.comparing import assert_rows, plan
 from varve.catalog import QUERIES
 
 # Reports that have a fixed set of rows, whatever the sources hold.
@@ -14,6 +15,13 @@ FIXED_ROWS = {
     "web_tables_catch_up": 10,
 }
 
+# All queries that store tables, but for the one whose purpose is to move on with each run.
+REPEATABLE_LOADS = [
+    query
+    for name, query in QUERIES.items()
+    if "table_dir" in inspect.signature(query).parameters and name != "user_devices_next_day"
+]
+
 
 @pytest.mark.parametrize("query", QUERIES.values())
 def test_every_query_copes_with_empty_sources(empty_results, query):
@@ -25,6 +33,11 @@ def test_no_result_needs_a_cross_join_or_python_workers(sample_results, query):
     assert not re.search("Cartesian|NestedLoop|Python", plan(sample_results(query)))
 
 
+@pytest.mark.parametrize("query", REPEATABLE_LOADS)
+def test_a_second_run_on_the_same_tables_gives_the_same_rows(repeated_results, query):
+    assert_rows(*repeated_results(query))
+
+
 def test_the_readme_names_every_query():
     readme = (Path(__file__).parent.parent / "README.md").read_text()
     assert [name for name in QUERIES if f"`{name}`" not in readme] == []

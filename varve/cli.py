@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import Any
@@ -45,6 +46,8 @@ Arguments = argparse.Namespace
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("varve").setLevel(logging.INFO)
     arguments.command(arguments)
 
 

@@ -13,7 +13,10 @@ from varve.sources.raw import BOX_SCORE_MEASURES
 from varve.sources.tables import TableSpec
 
 LINE_KEY = ("game_id", "team_id", "player_id")
+
+# The fact table's key, and its columns as they are named in a line with a header.
 FACT_KEY = ("dim_game_date", "dim_team_id", "dim_player_id")
+DATED_KEY = ("game_date_est", "team_id", "player_id")
 
 # Forward, centre and guard; players on the bench have no position.
 START_POSITIONS = ("F", "C", "G")
@@ -45,18 +48,14 @@ REJECTED_FACTS = TableSpec(
     partition_by="dim_season",
 )
 
-_FACT_KEY_OF_LINE = (
-    "game_date_est AS dim_game_date",
-    "team_id AS dim_team_id",
-    "player_id AS dim_player_id",
-)
+_FACT_KEY_OF_LINE = [f"{source} AS {name}" for source, name in zip(DATED_KEY, FACT_KEY)]
 
 
 def dated_lines(details: DataFrame, games: DataFrame) -> DataFrame:
     """Keep one line per game, team and player, with the earliest header of its game.
 
-    Both sides are deduplicated before the join, so their copies never multiply. Lines of
-    unlisted games drop out.
+    Both sides are deduplicated before the join, so their copies neither multiply nor pile up in
+    one task. Lines of unlisted games drop out.
     """
     return join_lookup(keep_first(details, LINE_KEY), keep_first(games, ["game_id"]), ["game_id"])
 

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varve.operators.conform import Schema, ddl
 
+# A stream works off a backlog of files in batches of about this size, oldest files first.
+MAX_BATCH_BYTES = 256 * 2**30
+
 # The counting statistics of a box score line, in table order.
 BOX_SCORE_MEASURES = tuple(
     "fgm fga fg3m fg3a ftm fta oreb dreb reb ast stl blk turnovers pf pts plus_minus".split()
@@ -80,10 +83,11 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(SCHEMAS[name])).parquet(f"{source_dir}/{name}.parquet")
 
 
-def stream_source(spark: SparkSession, inbox: str, name: str, **options: str) -> DataFrame:
-    """Stream the Parquet files that appear below a folder, with the source's declared schema.
-
-    The options are those of Spark's file source, such as ``maxBytesPerTrigger``.
-    """
-    reader = spark.readStream.schema(ddl(SCHEMAS[name]))
-    return reader.options(recursiveFileLookup=True, **options).parquet(inbox)
+def stream_source(
+    spark: SparkSession, inbox: str, name: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
+) -> DataFrame:
+    """Stream the Parquet files that appear below a folder, with the source's declared schema."""
+    reader = spark.readStream.schema(ddl(SCHEMAS[name])).option("recursiveFileLookup", True)
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.parquet(inbox)

@@ -12,6 +12,7 @@ partition that it replaces. A table takes one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -34,6 +35,8 @@ from varve.sources.folders import Folder, OwnFolder
 from varve.sources.receipts import Notes, Receipt, Receipts
 from varve.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 Partition = int | date | None
 """A value of the partition column. An unpartitioned table has the null partition only."""
 
@@ -224,6 +227,7 @@ class Table:
             loads={name: [folder.name] for name in written},
             buckets={folder.name: buckets} if buckets else {},
         )
+        logger.info("%s: staged %s %s", spec.name, folder.name, written if column else "")
         self._audit(staged)
         return staged
 
@@ -236,6 +240,7 @@ class Table:
 
     def _publish(self, receipt: Receipt) -> None:
         self._receipts.publish(receipt)
+        logger.info("%s: published receipt %d %s", self.spec.name, receipt.number, receipt.notes)
 
     def _current(self, partitions: Iterable[Partition] | None) -> Receipt:
         receipt = self._receipts.latest()

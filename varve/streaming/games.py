@@ -38,7 +38,7 @@ class GameFacts(StreamJob):
         with cached(dated.selectExpr("*", "year(game_date_est) AS game_year")) as arrived:
             batch.append(received, arrived)
             nearby = received.read(distinct_periods(arrived, "game_year"))
-            rivals = with_matches(nearby, arrived, ["game_date_est", "team_id", "player_id"])
+            rivals = with_matches(nearby, arrived, model.DATED_KEY)
             lines = keep_first(rivals, model.LINE_KEY)
             with cached(model.candidate_facts(lines, model.violated_keys(rivals))) as candidates:
                 self._store(batch, candidates)

@@ -18,7 +18,8 @@ GRACE_DAYS = 1
 # A client's date may be this many days ahead of the collector's and still be believed.
 CLOCK_LEAD_DAYS = 1
 
-_IS_TIMELY = f"{DAYS_LATE} BETWEEN -{CLOCK_LEAD_DAYS} AND {GRACE_DAYS}"
+# A watermark starts at 1970, and would drop earlier days without a trace.
+_IS_TIMELY = f"{DAYS_LATE} BETWEEN -{CLOCK_LEAD_DAYS} AND {GRACE_DAYS} AND unix_date(day) >= 0"
 
 SEEN_VISITORS = TableSpec(
     name="host_visitors_seen",

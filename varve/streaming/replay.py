@@ -30,7 +30,8 @@ def replay(
         draft.move_to(waiting)
 
     inbox.create()
-    stream = stream_source(warehouse.spark, inbox.path, source)
+    # A delivery must stay one batch: its files are not in the order of arrival.
+    stream = stream_source(warehouse.spark, inbox.path, source, max_batch_bytes=None)
     if inbox.names():
         run(stream, jobs)
     for name in (name for name in waiting.names() if name.startswith("delivery=")):

@@ -11,6 +11,6 @@ SELECT user_id, list(DISTINCT day ORDER BY day DESC) AS dates_active, max(day) A
 FROM user_hits GROUP BY user_id"""
 
 CLOSED_HOST_DAYS = f"""{WITH_HITS},
-timely AS (FROM visits WHERE days_late BETWEEN -1 AND 1)
+timely AS (FROM visits WHERE days_late BETWEEN -1 AND 1 AND year(day) >= 1970)
 SELECT host, day, count(*) AS hits, count(DISTINCT user_id) AS unique_visitors
 FROM timely WHERE day < (SELECT max(day) - 2 FROM timely) GROUP BY host, day"""
