@@ -4,6 +4,7 @@ import pytest
 
 from tests.building import hit, jan
 from tests.comparing import assert_matches_sql, assert_rows, matching_sql, plan
+from tests.stopping import Stopped, stop_before_publishing
 from varve.plans.activity import jobs, model, queries
 from varve.plans.activity import sql as expected
 from varve.plans.hits import on_day, read_hits
@@ -54,12 +55,14 @@ def test_daily_loads_need_only_their_day_and_equal_the_backfill(hit_log, warehou
     assert_rows(users.table.read(), loaded)
 
 
-def test_the_next_day_carries_every_key_and_an_empty_table_stays_empty(hit_log, devices, warehouse):
+def test_the_next_day_follows_the_last_complete_one_with_every_key(hit_log, devices, warehouse):
     hits = hit_log(*(hit(7, jan(1), device=device) for device in (1, 2, 3, 404, None)))
     load = jobs.devices_load(hits, devices, warehouse)
     assert load.load_next() is None and load.table.partitions() == []
 
     load.rebuild()
+    with stop_before_publishing(model.USER_DEVICES_CUMULATED), pytest.raises(Stopped):
+        load.load_next()
 
     assert load.load_next() == jan(2)
     keys = [("1", "Chrome"), ("2", "Chrome"), ("2", "Edge")]

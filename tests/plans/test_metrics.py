@@ -4,7 +4,8 @@ import pytest
 
 from tests.building import hit, jan
 from tests.comparing import assert_matches_sql, assert_rows, matching_sql
-from varve.plans.hits import on_day
+from tests.stopping import Stopped, stop_before_publishing
+from varve.plans.hits import distinct_hits, on_day
 from varve.plans.metrics import jobs, model, queries
 from varve.plans.metrics import sql as expected
 
@@ -66,6 +67,17 @@ def test_an_empty_reload_still_clears_its_month(hit_log, warehouse):
     assert_rows(warehouse.table(model.ARRAY_METRICS).read().select("month_start"), [(DECEMBER,)])
 
 
+def test_a_stopped_reload_keeps_the_old_month_and_a_restart_completes_it(hit_log, warehouse):
+    hits = hit_log(hit(1, jan(1)), hit(1, jan(1), days_late=2))
+    jobs.user_metrics_load(hits, warehouse).backfill()
+    reload = jobs.user_metrics_load(distinct_hits(hits), warehouse)
+    with stop_before_publishing(model.ARRAY_METRICS), pytest.raises(Stopped):
+        reload.reload_month(jan(1))
+    assert_rows(reload.table.read().select("metric_array"), [([2],)])
+    reload.reload_month(jan(1))
+    assert_rows(reload.table.read().select("metric_array"), [([1],)])
+
+
 def test_a_repair_counts_a_visitor_once_and_can_be_repeated(hit_log, warehouse):
     on_time = [hit(1, jan(1)), hit(1, jan(2)), hit(1, jan(1), host="quiet")]
     late = [hit(1, jan(1)), hit(2, jan(1)), hit(2, jan(2), host="new"), hit(2, jan(3))]
@@ -77,3 +89,16 @@ def test_a_repair_counts_a_visitor_once_and_can_be_repeated(hit_log, warehouse):
             hosts.table.read().drop("month"),
             [("a.example", [3, 1], [2, 1]), ("quiet", [1, 0], [1, 0]), ("new", [0, 1], [0, 1])],
         )
+
+
+def test_a_month_whose_last_days_were_skipped_can_be_repaired(hit_log, warehouse):
+    on_time = [hit(1, jan(30)), hit(1, jan(30), host="quiet"), hit(1, jan(32))]
+    for day in (jan(30), jan(32)):
+        jobs.host_activity_load(hit_log(*on_time), warehouse).load(day)
+    late = hit(2, jan(31))
+    hosts = jobs.host_activity_load(hit_log(*on_time, late), warehouse)
+
+    hosts.repair(hit_log(late))
+
+    january = hosts.table.read([jan(1)]).select("host", "hit_array")
+    assert_rows(january, [("a.example", [0] * 29 + [1, 1]), ("quiet", [0] * 29 + [1, 0])])

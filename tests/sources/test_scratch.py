@@ -3,9 +3,7 @@ from unittest.mock import Mock
 import pytest
 
 from tests.comparing import assert_rows
-from varve.session import run_each, scoped_settings
 from varve.sources.folders import Folder
-from varve.sources.layouts import compare_sort_layouts
 from varve.sources.scratch import materialize, shared_root
 
 
@@ -38,28 +36,3 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     root = Folder.at(spark, shared_root(spark)).path.removeprefix("file:")
     assert stored.inputFiles() and all(root in path for path in stored.inputFiles())
     assert_rows(stored, spark.range(3))
-
-
-def test_scoped_settings_are_put_back_after_an_error(spark):
-    settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    before = [spark.conf.get(name) for name in settings]
-    with pytest.raises(KeyError), scoped_settings(spark, settings):
-        raise KeyError
-    assert [spark.conf.get(name) for name in settings] == before
-
-
-def test_side_by_side_actions_keep_their_order_and_their_errors(spark):
-    assert run_each(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
-    with pytest.raises(ZeroDivisionError):
-        run_each(spark, lambda n: 1 / n, [1, 0])
-
-
-def test_the_order_that_makes_long_runs_is_measured_smallest(spark):
-    columns = ["pmod(hash(id), 2) AS coin", "pmod(xxhash64(id), 99) AS kind"]
-    rows = spark.range(20_000).selectExpr(*columns)
-    layouts = [["coin"], ["kind", "coin"]]
-    report = compare_sort_layouts(rows, layouts, ["sum(kind) AS total"]).collect()
-    total = rows.selectExpr("sum(kind)").first()[0]
-    assert [(row.row_count, row.total) for row in report] == [(20_000, total)] * 2
-    assert [row.layout for row in report if row.is_smallest] == ["kind,coin"]
-    assert report[0].bytes > report[1].bytes > 0

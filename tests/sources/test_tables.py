@@ -58,11 +58,11 @@ def test_replacing_the_table_drops_the_partitions_that_get_no_rows(table, things
     assert table.partitions() == [11]
 
 
-def test_upsert_overwrites_by_key_and_append_adds(table, things):
-    table.upsert(things((2, 10, "blue"), (3, 10, "blue")), [10])
-    table.append(things((4, 10, None)))
-    expected = [(1, 10, "red"), (2, 10, "blue"), (3, 10, "blue"), (4, 10, None)]
-    assert_rows(table.read([10]), expected)
+def test_appending_keeps_the_stored_files(table, things):
+    files = set(table.read().inputFiles())
+    table.append(things((3, 10, None), (1, 11, None)))
+    assert files < set(table.read().inputFiles())
+    assert_rows(table.read([10, 11]).select("id", "year"), [(1, 10), (2, 10), (3, 10), (1, 11)])
 
 
 def test_each_note_keeps_its_latest_value(table, things):

@@ -8,6 +8,7 @@ from varve.cli import main
 from varve.plans.activity.sql import DEVICE_LISTS, USER_FLAGS
 from varve.plans.actors.sql import HISTORY_2022
 from varve.plans.games.sql import FACTS
+from varve.plans.matches.sql import WINNERS
 
 
 @pytest.fixture
@@ -48,6 +49,13 @@ def test_loaded_tables_can_be_asked_in_sql(result_of, tiny_dir, tmp_path):
     assert_matches_sql(result_of("sql", statement, *folders), tiny_dir, HISTORY_2022)
 
 
+def test_matches_can_be_stored_in_another_number_of_buckets(result_of, tiny_dir, tmp_path):
+    tables = ["--tables", str(tmp_path / "tables")]
+    main(["load-matches", "--sources", tiny_dir, *tables, "--buckets", "3"])
+    assert len(list((tmp_path / "tables" / "match_details").rglob("*.parquet"))) == 3
+    assert_matches_sql(result_of("sql", "TABLE match_winners", *tables), tiny_dir, WINNERS)
+
+
 def test_a_stream_command_feeds_its_table(result_of, inbox_of, tiny_dir, tmp_path):
     tables = ["--tables", str(tmp_path / "tables")]
     main(["stream-games", "--inbox", inbox_of("game_details"), "--sources", tiny_dir, *tables])

@@ -16,7 +16,7 @@ from varve.plans.daily import jobs as daily
 from varve.plans.games.jobs import load_facts
 from varve.plans.hits import dated_hits
 from varve.plans.matches import jobs as matches
-from varve.plans.matches.model import MATCH_TABLES, Matches
+from varve.plans.matches.model import MATCH_BUCKETS, MATCH_TABLES, Matches
 from varve.plans.players import jobs as players
 from varve.session import build_session
 from varve.sources.raw import read_source, stream_source
@@ -71,7 +71,7 @@ def load_matches(arguments: Arguments) -> None:
     """Store the match tables in buckets, with their joined rows and the winners of the rankings."""
     warehouse = _warehouse(arguments)
     raw = Matches(*(_source(arguments, spec.name) for spec in MATCH_TABLES))
-    matches.store_in_buckets(raw, warehouse)
+    matches.store_in_buckets(raw, warehouse, arguments.buckets)
     matches.load_lines_with_awards(warehouse)
     matches.load_winners(_source(arguments, "medals"), _source(arguments, "maps"), warehouse)
 
@@ -174,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     year = _option("--to", "a year", required=True, type=int)
     day = _option("--to", "a day, as YYYY-MM-DD", required=True, type=date.fromisoformat)
     log = _option("--log", "read hits from this table instead of the source", choices=HIT_LOGS)
+    buckets = _option("--buckets", "aim at some 100 MB in each", type=int, default=MATCH_BUCKETS)
     inbox = _option("--inbox", "folder in which new files arrive", required=True)
     every = _option("--every", "keep running at this interval, such as '10 minutes'")
     output = _option("--output", "new Parquet folder for the result; without it, show its start")
@@ -181,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
         load_actors: [sources, tables, year],
         load_players: [sources, tables],
         load_games: [sources, tables],
-        load_matches: [sources, tables],
+        load_matches: [sources, tables, buckets],
         load_web: [sources, tables, day, log],
         next_device_day: [sources, tables, log],
         stream_hits: [_option("job", "what to feed", choices=HIT_STREAMS), inbox, tables, every],

@@ -61,6 +61,13 @@ class MonthlyArrays:
         pairs = corrections.alias("new").join(stored.alias("old"), row_key, "left")
         return pairs.selectExpr(*row_key, *map(corrected, self.arrays))
 
+    def pad(self, stored: DataFrame, through: date) -> DataFrame:
+        """Add zeros to the arrays of months whose last days up to ``through`` were skipped."""
+        zeros, length = f"array_repeat(0L, {MONTH_SLOTS})", self._length(through)
+        return stored.withColumns(
+            {name: F.expr(f"slice(concat({name}, {zeros}), 1, {length})") for name in self.arrays}
+        )
+
     def combine(self, rows: DataFrame) -> DataFrame:
         """Add up several rows of the same key and month."""
         return self.total(rows, self.key)
@@ -84,16 +91,17 @@ class MonthlyArrays:
             *(f"slot.{array} AS {measure}" for array, measure in self.arrays.items()),
         )
 
+    def _length(self, through: date) -> str:
+        return f"dayofmonth(least(last_day({self.month}), {date_sql(through)}))"
+
     def _pack(self, daily: DataFrame, through: date, idle: str) -> DataFrame:
         # One aggregate per slot stays in generated code, which a collected list would not.
-        length = f"dayofmonth(least(last_day({self.month}), {date_sql(through)}))"
-
         def packed(array: str, measure: str) -> str:
             slots = ", ".join(
                 f"coalesce(max({measure}) FILTER (WHERE slot = {slot + 1}), {idle})"
                 for slot in range(MONTH_SLOTS)
             )
-            return f"slice(array({slots}), 1, {length}) AS {array}"
+            return f"slice(array({slots}), 1, {self._length(through)}) AS {array}"
 
         return (
             daily.where(f"day <= {date_sql(through)}")

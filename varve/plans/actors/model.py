@@ -64,7 +64,6 @@ ACTORS_HISTORY = TableSpec(
     },
     key=("actorid", "start_date", "current_year"),
     partition_by="current_year",
-    bucket_by=("actorid",),
     audits=_CLASS_AUDIT,
 )
 

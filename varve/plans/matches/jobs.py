@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from varve.plans.matches import model
 from varve.session import run_each, scoped_settings
-from varve.sources.tables import Warehouse
+from varve.sources.tables import TableSpec, Warehouse
 
 # Only the measured lookups are broadcast, and a join on match and player keeps the match buckets.
 BUCKET_JOIN = {
@@ -17,10 +18,16 @@ BUCKET_JOIN = {
 SHUFFLE_JOIN = {"spark.sql.sources.bucketing.enabled": "false"}
 
 
-def store_in_buckets(matches: model.Matches, warehouse: Warehouse) -> None:
+def store_in_buckets(
+    matches: model.Matches, warehouse: Warehouse, buckets: int = model.MATCH_BUCKETS
+) -> None:
     """Replace the three stored match tables, each bucketed by match."""
     rows = dict(zip(model.MATCH_TABLES, (matches.headers, matches.details, matches.medals_won)))
-    run_each(warehouse.spark, lambda spec: warehouse.table(spec).replace(rows[spec]), rows)
+
+    def store(spec: TableSpec) -> None:
+        warehouse.table(replace(spec, buckets=buckets)).replace(rows[spec])
+
+    run_each(warehouse.spark, store, rows)
 
 
 @contextmanager

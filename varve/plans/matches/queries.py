@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from varve.plans.matches import jobs, model
 from varve.sources.layouts import compare_sort_layouts
 from varve.sources.raw import read_source
+from varve.sources.scratch import scratch_folder
 from varve.sources.tables import Warehouse
 
 # Two orders by columns with many values, and three by columns with very few.
@@ -40,7 +41,8 @@ def match_analytics_report(
 def match_sort_layouts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the players' match totals under several sort orders, and report which is smallest."""
     totals = ["coalesce(sum(kills), 0) AS total_kills", "coalesce(sum(medals), 0) AS total_medals"]
-    return compare_sort_layouts(_matches(spark, source_dir).line_totals(), SORT_LAYOUTS, totals)
+    lines = _matches(spark, source_dir).line_totals()
+    return compare_sort_layouts(lines, SORT_LAYOUTS, scratch_folder(spark), totals)
 
 
 def medal_awards_enriched(spark: SparkSession, source_dir: str) -> DataFrame:

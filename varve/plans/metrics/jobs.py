@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.dates import date_sql, month_end, month_of
+from varve.operators.dedup import upsert
 from varve.operators.profiles import distinct_periods, period_range
 from varve.operators.reduced import MonthlyArrays
 from varve.plans.hits import on_day, through, visits
@@ -74,8 +75,10 @@ class MonthlyLoad:
         slots = [*self.shape.key, "day"]
         recounted = self.days_of(self.hits.where(f"day IN ({', '.join(map(date_sql, days))})"))
         touched = recounted.join(self.days_of(late_hits), slots, "left_semi")
-        months = {month_of(day) for day in days}
-        self.table.upsert(self.shape.correct(self.table.read(months), touched, latest), months)
+        months = sorted({month_of(day) for day in days})
+        stored = self.shape.pad(self.table.read(months).where(self.scope), latest)
+        rows = upsert(stored, self.shape.correct(stored, touched, latest), self.table.spec.key)
+        self.table.replace(self._with_others(rows, months), months)
 
     def totals(self, days: list[date]) -> DataFrame:
         """Give each ``load_day`` one row per key seen in its month so far, with its hit total."""

@@ -37,10 +37,11 @@ def players_cumulative_backfill(
 def players_season_replay(
     spark: SparkSession, source_dir: str, *, table_dir: str | None = None
 ) -> DataFrame:
-    """Empty the players table, refill it season by season, and report what each load did."""
-    warehouse = Warehouse(spark, table_dir)
+    """Empty the players table, refill it season by season across a stop, and describe each load."""
+    seasons, warehouse = _seasons(spark, source_dir), Warehouse(spark, table_dir)
     warehouse.table(model.PLAYERS).reset()
-    jobs.catch_up(_seasons(spark, source_dir), warehouse)
+    jobs.catch_up(seasons, warehouse, max_loads=1)
+    jobs.catch_up(seasons, warehouse)
     return jobs.stored_seasons_report(warehouse)
 
 

@@ -6,21 +6,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from varve.session import run_each
-from varve.sources.folders import data_files
-from varve.sources.scratch import checkpoint, scratch_folder
+from varve.sources.folders import Folder, data_files
+from varve.sources.scratch import checkpoint
 
 
 def compare_sort_layouts(
-    rows: DataFrame, layouts: Sequence[Sequence[str]], totals: Sequence[str] = ()
+    rows: DataFrame, layouts: Sequence[Sequence[str]], folder: Folder, totals: Sequence[str] = ()
 ) -> DataFrame:
-    """Write one Parquet copy per list of sort columns, and report its ``bytes``.
+    """Write a Parquet copy per list of sort columns into an empty folder; report its ``bytes``.
 
     All copies come from the same checkpointed partitions, so they have the same files with the
     same rows and differ in order alone. Each is read back for its ``row_count`` and the SQL
     aggregates in ``totals``, which shows that no layout is small because it lost something.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
     fixed = checkpoint(rows.hint("rebalance"))
 
     def write_copy(columns: Sequence[str]) -> tuple[DataFrame, int]:

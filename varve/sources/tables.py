@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from varve.operators.audits import Audit, first_findings, key_violations
 from varve.operators.conform import Schema, conform, ddl, no_rows
-from varve.operators.dedup import upsert
 from varve.sources.buckets import (
     buckets_fit_tasks,
     buckets_for,
@@ -154,11 +153,6 @@ class Table:
             loads = receipt.loads | cleared | loads
         self._publish(receipt.followed_by(loads, staged.buckets, notes))
 
-    def upsert(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Insert rows into the given partitions; on an equal key the incoming row wins."""
-        incoming = conform(rows, self.spec.schema)
-        self.replace(upsert(self.read(partitions), incoming, self.spec.key), partitions)
-
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows without rewriting any. The audits see only the added rows."""
         receipt = self._receipts.latest()
