@@ -4,7 +4,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from varve.sources.folders import Folder
-from varve.sources.scratch import materialize, shared_root
+from varve.sources.scratch import materialize, materialized, shared_root
 
 
 def session(master, shared=None):
@@ -36,3 +36,10 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     root = Folder.at(spark, shared_root(spark)).path.removeprefix("file:")
     assert stored.inputFiles() and all(root in path for path in stored.inputFiles())
     assert_rows(stored, spark.range(3))
+
+
+def test_rows_materialized_for_a_block_are_gone_after_it(spark):
+    with materialized(spark.range(3)) as stored:
+        files = [Folder.at(spark, path) for path in stored.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)

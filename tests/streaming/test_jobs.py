@@ -95,6 +95,19 @@ def test_bitmaps_age_when_the_stream_resumes_on_a_later_day(deliver, source, war
     assert table.read().first().activity_bitmap == "1101" + "0" * 28
 
 
+def test_a_job_can_keep_running_at_an_interval(spark, source, warehouse, tmp_path_factory):
+    inbox = str(tmp_path_factory.mktemp("inbox"))
+    stream = stream_source(spark, inbox, "web_events")
+    running = activity.UserDates(warehouse).start(stream, every="100 milliseconds")
+    try:
+        for day in (jan(1), jan(2)):
+            source("web_events", [hit(1, day)]).write.mode("append").parquet(inbox)
+            running.processAllAvailable()
+            assert warehouse.table(activity.CURRENT_USER_DATES).read().first().last_active == day
+    finally:
+        running.stop()
+
+
 def test_a_stream_clears_away_what_it_replaced_before_its_last_batch(deliver, warehouse):
     for day in (1, 2, 3):
         deliver([activity.UserDates(warehouse)], "web_events", [hit(1, jan(day))])

@@ -2,10 +2,12 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.sources.folders import Folder
+from varve.sources.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -24,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a fresh folder in the shared space. It is removed when the application ends."""
-    folder = Folder.at(spark, shared_root(spark)).new_subfolder("varve-")
+    folder = _new_folder(spark)
     folder.create()
     folder.remove_at_exit()
     return folder
@@ -39,9 +41,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Compute rows once into shared storage and read them back, which cuts their lineage."""
     spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").path
+    path = ((folder or scratch_folder(spark)) / "rows").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize rows for one block only, as a job that runs for months must."""
+    folder = _new_folder(rows.sparkSession)
+    try:
+        yield materialize(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    return Folder.at(spark, shared_root(spark)).new_subfolder("varve-")

@@ -6,8 +6,9 @@ from varve.operators.dedup import keep_first
 from varve.operators.joins import with_matches, without_matches
 from varve.operators.profiles import distinct_periods
 from varve.plans.games import model
-from varve.session import cached, run_each
+from varve.session import run_each, run_together
 from varve.sources.raw import SCHEMAS
+from varve.sources.scratch import materialized
 from varve.sources.tables import TableSpec, Warehouse
 from varve.streaming.runner import Batch, StreamJob
 
@@ -34,13 +35,18 @@ class GameFacts(StreamJob):
 
     def apply(self, batch: Batch) -> None:
         received = self.warehouse.table(RECEIVED_LINES)
-        dated = model.dated_lines(batch.rows, self.games)
-        with cached(dated.selectExpr("*", "year(game_date_est) AS game_year")) as arrived:
-            batch.append(received, arrived)
-            nearby = received.read(distinct_periods(arrived, "game_year"))
-            rivals = with_matches(nearby, arrived, model.DATED_KEY)
-            lines = keep_first(rivals, model.LINE_KEY)
-            with cached(model.candidate_facts(lines, model.violated_keys(rivals))) as candidates:
+        arrived = _with_year(model.dated_lines(batch.rows, self.games))
+        keys = model.dated_lines(batch.rows.select(*model.LINE_KEY), self.games)
+        # Spark knows the size of stored keys, and broadcasts a small batch's to the large tables.
+        with materialized(_with_year(keys)) as touched:
+            _, years = run_together(
+                self.warehouse.spark,
+                lambda: batch.append(received, arrived),
+                lambda: distinct_periods(touched, "game_year"),
+            )
+            rivals = with_matches(received.read(years), touched, model.DATED_KEY)
+            lines, violations = keep_first(rivals, model.LINE_KEY), model.violated_keys(rivals)
+            with materialized(model.candidate_facts(lines, violations)) as candidates:
                 self._store(batch, candidates)
 
     def _store(self, batch: Batch, candidates: DataFrame) -> None:
@@ -54,3 +60,7 @@ class GameFacts(StreamJob):
             batch.replace(table, untouched.unionByName(checked), seasons)
 
         run_each(self.warehouse.spark, swap_checked_keys, verdicts)
+
+
+def _with_year(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("*", "year(game_date_est) AS game_year")

@@ -9,6 +9,7 @@ from varve.plans.hits import DAYS_LATE, dated_hits, visits
 from varve.plans.metrics import model
 from varve.session import cached, run_together
 from varve.sources.raw import SCHEMAS
+from varve.sources.scratch import materialized
 from varve.sources.tables import TableSpec, Warehouse
 from varve.streaming.runner import Batch, StreamJob
 
@@ -63,7 +64,8 @@ class HostActivity(StreamJob):
         known = seen.read(months).where(f"day IN ({', '.join(map(date_sql, days))})")
         visitor = ["host", "day", "user_id"]
         matched = batch.rows.groupBy(*visitor).count().join(known, visitor, "left")
-        with cached(matched.selectExpr(*visitor, "count", "month IS NULL AS is_new")) as visitors:
+        marked = matched.selectExpr(*visitor, "count", "month IS NULL AS is_new")
+        with materialized(marked) as visitors:
             increments = visitors.groupBy("host", "day").agg(
                 F.expr("sum(count) AS hits"), F.expr("count_if(is_new) AS visitors")
             )
