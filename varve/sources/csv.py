@@ -47,7 +47,7 @@ def stream_csv(spark: SparkSession, path: str, header: Sequence[str]) -> DataFra
     """Stream the files below a folder as text columns, with each row's ``source_file``.
 
     A file with another header fails the stream. A line with the wrong number of fields is given
-    whole in ``unsplit_line``.
+    whole in ``unsplit_line``. Since fields may hold line breaks, one task reads a whole file.
     """
     schema = ddl(dict.fromkeys([*header, UNSPLIT_LINE], "string"))
     reader = spark.readStream.schema(schema).options(**_READING, maxBytesPerTrigger=MAX_BATCH_BYTES)
