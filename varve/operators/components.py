@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.joins import join_lookup
-from varve.sources.scratch import materialize
+from varve.sources.scratch import Store, materialize
+
+
+def component_roots(edges: DataFrame, store: Store = materialize) -> DataFrame:
+    """Reduce edges to one from each node to the least node of its component, which has none."""
+    edges = store(edges)
+    while not _is_star_forest(edges):
+        edges = store(_small_star(_large_star(edges)))
+    return edges
 
 
 def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
@@ -22,10 +30,8 @@ def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
     linked = pairs.where(f"{link} IS NOT NULL")
     anchors = linked.groupBy(link).agg(F.expr(f"min({member}) AS low"), F.expr("count(*) AS size"))
     spokes = join_lookup(linked, anchors.where("size > 1"), [link])
-    edges = materialize(spokes.selectExpr(f"{member} AS high", "low").where("high != low"))
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    roots = edges.withColumnRenamed("high", member)
+    edges = spokes.selectExpr(f"{member} AS high", "low").where("high != low")
+    roots = component_roots(edges).withColumnRenamed("high", member)
     members = pairs.select(member).distinct().join(roots, member, "left")
     return members.selectExpr(member, f"coalesce(low, {member}) AS group_id")
 

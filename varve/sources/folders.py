@@ -60,12 +60,12 @@ class Folder:
         finally:
             stream.close()
 
-    def write_new_text(self, name: str, text: str) -> None:
-        """Write a small text file that appears whole or not at all, and replaces nothing."""
+    def write_new_file(self, name: str, content: bytes) -> None:
+        """Write a small file that appears whole or not at all, and replaces nothing."""
         draft = self / f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._to_path(draft.path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self / name)

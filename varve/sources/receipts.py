@@ -64,7 +64,7 @@ class Receipts:
     def publish(self, receipt: Receipt) -> None:
         """Add a receipt. It fails if another writer has taken its number in the meantime."""
         text = json.dumps(asdict(receipt), indent=1, sort_keys=True)
-        self._folder.write_new_text(_file_name(receipt.number), text)
+        self._folder.write_new_file(_file_name(receipt.number), text.encode())
         self._last_seen = receipt.number
 
     def _exists(self, number: int) -> bool:

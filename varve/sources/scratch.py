@@ -2,8 +2,8 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,9 @@ from varve.sources.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+"""A function that computes rows once into shared storage and reads them back."""
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the cluster's shared folder. Only a local session may go without naming one."""
@@ -59,5 +62,12 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def temporary_tables() -> Iterator[Store]:
+    """Give a function that materializes rows until the block ends, for jobs of many steps."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(materialized(rows))
+
+
 def _new_folder(spark: SparkSession) -> OwnFolder:
     return Folder.at(spark, shared_root(spark)).new_subfolder("varve-")
