@@ -135,12 +135,13 @@ class ChatFormatter:
         head = F.concat(F.lit(template.opening), role, F.lit(template.separator))
         formatted = F.concat("head", text, F.lit(template.closing))
 
-        in_order = Window.partitionBy("conv_id", "section").orderBy("place", *_turn_order())
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        section = Window.partitionBy("conv_id", "section")
+        place = F.coalesce("place", F.row_number().over(section.orderBy(*_turn_order())) - 1)
+        so_far = section.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         tokens, chars = self.count_tokens(F.col("formatted")), F.length("formatted")
         tokens_through, chars_through = F.sum(tokens).over(so_far), F.sum(chars).over(so_far)
         measured = F.struct(
-            F.coalesce("place", F.row_number().over(in_order) - 1).alias("place"),
+            "place",
             "role",
             "formatted",
             (tokens_through - tokens).alias("tokens_before"),
@@ -151,7 +152,7 @@ class ChatFormatter:
         )
         return (
             turns.selectExpr("conversation.conv_id", "section", "place", "turn", "role", "text")
-            .repartition("conv_id", "section")
+            .withColumn("place", place)
             .withColumn("head", head)
             .withColumn("formatted", formatted)
             .select("conv_id", "section", measured.alias("turn"))
