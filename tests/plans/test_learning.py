@@ -89,3 +89,9 @@ def test_fewer_patterns_than_segments_each_get_their_own(frame):
     users = frame("user_id string, datelist_int bigint", [("a", 1), ("b", 1), ("c", 2**31)])
     segment = {row.user_id: row.segment for row in segments.assign_segments(users).collect()}
     assert segment["a"] == segment["b"] != segment["c"]
+
+
+def test_both_models_learn_from_weeks_of_any_age(hit_log, warehouse):
+    hits = hit_log(*(hit(1, jan(day), host="old") for day in range(-400, -340)), hit(2, CUTOFF))
+    assert predict_returns(user_lists(hits), warehouse).first().probability != pytest.approx(0.5)
+    assert forecast.forecast_week(hits, CUTOFF).first().forecast_hits != pytest.approx(1 / 7)

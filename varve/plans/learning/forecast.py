@@ -4,7 +4,7 @@ The regression runs on square roots. That evens out the noise between small and
 the squared prediction lies near the median, which is what minimises the absolute error.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.dates import date_sql
-from varve.plans.hits import visits
+from varve.plans.hits import through, visits
 from varve.sources.scratch import materialize
 from varve.sources.tables import TableSpec
 
 WEEK = 7
 HISTORY_DAYS = 4 * WEEK
-TRAINING_WEEKS = 4
 
 HOST_FORECASTS = TableSpec(
     name="host_hit_forecasts",
@@ -38,8 +37,8 @@ HOST_FORECASTS = TableSpec(
 def forecast_week(hits: DataFrame, as_of: date) -> DataFrame:
     """Forecast the seven days after ``as_of`` for each host with a visit in the last four weeks.
 
-    The actual hits and those of a week earlier stand beside each forecast, for comparison. Without
-    an earlier week to learn from, the forecast is the host's mean of the last week.
+    The model learns from every earlier week; without one, the forecast is the host's mean of the
+    last week. The actual hits and those of a week earlier stand beside it, for comparison.
     """
     examples = _examples(materialize(_series(hits, as_of)))
     past, coming = examples.where("weeks_back > 0"), examples.where("weeks_back = 0")
@@ -58,30 +57,36 @@ def forecast_week(hits: DataFrame, as_of: date) -> DataFrame:
 
 
 def _series(hits: DataFrame, as_of: date) -> DataFrame:
-    """Give each host one array of daily hits that ends a week after ``as_of``."""
-    first, last = 1 - HISTORY_DAYS - TRAINING_WEEKS * WEEK, WEEK
-    origin = date_sql(as_of)
+    """Give each host an array of its daily hits around every weekly origin up to ``as_of``.
+
+    The origins come from the days that occur, so a hit from a wrong clock adds only five rows.
+    """
+    first, last = 1 - HISTORY_DAYS, WEEK
     counts = (
-        visits(hits)
-        .where(f"day BETWEEN date_add({origin}, {first}) AND date_add({origin}, {last})")
-        .groupBy("host", F.expr(f"datediff(day, {origin}) AS offset"))
+        visits(through(hits, as_of + timedelta(days=last)))
+        .groupBy("host", F.expr(f"datediff(day, {date_sql(as_of)}) AS offset"))
         .count()
     )
-    by_offset = F.expr("map_from_entries(collect_list(struct(offset, count))) AS by_offset")
+    furthest = f"int(({last} - offset) DIV {WEEK})"
+    origins = f"sequence(greatest({furthest} - {HISTORY_DAYS // WEEK}, 0), {furthest})"
+    by_offset = f"map_from_entries(collect_list(struct(offset + weeks_back * {WEEK}, count)))"
     days = ", ".join(f"coalesce(by_offset[{offset}], 0)" for offset in range(first, last + 1))
-    return counts.groupBy("host").agg(by_offset).selectExpr("host", f"array({days}) AS series")
+    return (
+        counts.selectExpr("*", f"explode({origins}) AS weeks_back")
+        .groupBy("host", "weeks_back")
+        .agg(F.expr(f"{by_offset} AS by_offset"))
+        .selectExpr("host", "weeks_back", f"array({days}) AS series")
+    )
 
 
 def _examples(series: DataFrame) -> DataFrame:
-    """Cut each series at weekly origins into a history and the days that followed it."""
-    start = f"({TRAINING_WEEKS} - weeks_back) * {WEEK}"
+    """Cut each series at its origin into a history and the days that followed it."""
     origins = (
-        series.selectExpr("*", f"explode(sequence(0, {TRAINING_WEEKS})) AS weeks_back")
-        .selectExpr(
+        series.selectExpr(
             "host",
             "weeks_back",
-            f"slice(series, {start} + 1, {HISTORY_DAYS}) AS history",
-            f"slice(series, {start} + {HISTORY_DAYS + 1}, {WEEK}) AS outcome",
+            f"slice(series, 1, {HISTORY_DAYS}) AS history",
+            f"slice(series, {HISTORY_DAYS + 1}, {WEEK}) AS outcome",
         )
         .where("array_max(history) > 0")
         .selectExpr(

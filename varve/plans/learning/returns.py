@@ -1,7 +1,6 @@
 """How likely a recently active user is to come back within a week."""
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
@@ -14,7 +13,6 @@ from varve.session import cached
 from varve.sources.tables import Warehouse
 
 RETURN_DAYS = 7
-TRAINING_WEEKS = 4
 
 # All that the model sees of a user, in small whole numbers, and the features made of them.
 _PROFILE = ("active_days", "active_days_of_week", "days_since_last", "days_since_first")
@@ -28,15 +26,15 @@ _FEATURES = (
 )
 
 
-def profiles(user_lists: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+def profiles(user_lists: DataFrame, cutoffs: str) -> DataFrame:
     """Profile the users active in the 32 days up to each cutoff, and note whether they returned.
 
-    Only ``returned`` looks past the cutoff.
+    ``cutoffs`` is SQL for an array of dates. Only ``returned`` looks past the cutoff.
     """
     came_back = f"exists(dates_active, day -> datediff(day, cutoff) BETWEEN 1 AND {RETURN_DAYS})"
     tenure = f"least(datediff(cutoff, array_min(dates_active)), {bitmaps.BITMAP_DAYS})"
     return (
-        user_lists.selectExpr("*", f"explode(array({', '.join(map(date_sql, cutoffs))})) AS cutoff")
+        user_lists.selectExpr("*", f"explode({cutoffs}) AS cutoff")
         .withColumn("bits", bitmaps.dates_to_bits("dates_active", "cutoff"))
         .where("bits != 0")
         .withColumns(
@@ -52,13 +50,13 @@ def profiles(user_lists: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
 
 
 def train(user_lists: DataFrame, as_of: date) -> GeneralizedLinearRegressionModel:
-    """Fit a logistic regression on the past weeks whose outcome is known by ``as_of``.
+    """Fit a logistic regression on all past weeks whose outcome is known by ``as_of``.
 
     Users with equal profiles become one weighted example of their return rate, so the passes of
     the fit cost the same for any number of users. One user of each outcome is added as a weak
     prior. It keeps the fit defined when there is no history, or when all users did the same.
     """
-    cutoffs = [as_of - timedelta(days=RETURN_DAYS * (week + 1)) for week in range(TRAINING_WEEKS)]
+    cutoffs = _weekly_cutoffs(as_of)
     observed = profiles(user_lists, cutoffs).selectExpr(*_PROFILE, "int(returned) AS label")
     prior = user_lists.sparkSession.sql("SELECT 1, 1, 0, 0, explode(array(0, 1))")
     by_profile = observed.union(prior).groupBy(*_PROFILE)
@@ -80,9 +78,18 @@ def save(model: GeneralizedLinearRegressionModel, warehouse: Warehouse, as_of: d
 def score(user_lists: DataFrame, model_path: str, as_of: date) -> DataFrame:
     """Give each recently active user the saved model's ``probability`` of coming back."""
     model = GeneralizedLinearRegressionModel.load(model_path)
-    scored = model.transform(_with_features(profiles(user_lists, [as_of])))
+    scored = model.transform(_with_features(profiles(user_lists, f"array({date_sql(as_of)})")))
     return scored.selectExpr("user_id", "active_days", "returned", "probability")
 
 
+def _weekly_cutoffs(as_of: date) -> str:
+    """List in SQL the days, whole weeks before ``as_of``, whose profile an active day may be in."""
+    origin, reach = date_sql(as_of), bitmaps.BITMAP_DAYS // RETURN_DAYS
+    active = f"transform(dates_active, day -> int(datediff({origin}, day) DIV {RETURN_DAYS}))"
+    weeks = f"flatten(transform(array_distinct({active}), week -> sequence(week - {reach}, week)))"
+    past = f"filter(array_distinct({weeks}), week -> week > 0)"
+    return f"transform({past}, week -> date_sub({origin}, week * {RETURN_DAYS}))"
+
+
 def _with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")))

@@ -29,8 +29,8 @@ def assign_segments(users: DataFrame, segments: int = SEGMENTS, seed: int = 0) -
             return users.selectExpr("*", "0 AS segment")
         means = KMeans(
             k=min(segments, distinct),
-            # Among few patterns, parallel seeding may draw fewer than k centres, and then fails.
-            initMode="k-means||" if distinct > 10 * segments else "random",
+            # A step may add just one centre, and the fit fails if the seeding ends with too few.
+            initSteps=segments,
             weightCol="count",
             predictionCol="segment",
             seed=seed,
