@@ -1,15 +1,18 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
 from collections import Counter
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from varve.session import scoped_settings
 from varve.sources.raw import SCHEMAS
 
 
@@ -38,20 +41,22 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
     )
 
 
-def run_sql(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run a statement in DuckDB over a folder of sources; return its column names and rows."""
+def run_sql(source_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """Run a statement in DuckDB over a folder of sources; return its typed columns and its rows."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
             path = Path(source_dir, f"{name}.parquet")
             database.execute(f"CREATE VIEW {name} AS FROM '{path}'")
-        result = database.execute(sql)
-        return [column[0] for column in result.description], result.fetchall()
+        result = database.execute(sql).to_arrow_table()
+    schema = from_arrow_schema(result.schema, prefer_timestamp_ntz=True)
+    columns = [(field.name, field.dataType.simpleString()) for field in schema]
+    return columns, list(zip(*(column.to_pylist() for column in result.columns)))
 
 
 def assert_matches_sql(actual: DataFrame, source_dir: str, sql: str) -> None:
-    """Require the columns and rows that DuckDB computes from the same sources."""
+    """Require the columns, types and rows that DuckDB computes from the same sources."""
     columns, rows = run_sql(source_dir, sql)
-    assert actual.columns == columns
+    assert actual.dtypes == columns, f"{actual.dtypes} instead of {columns}"
     assert_rows(actual, rows)
 
 
@@ -65,3 +70,32 @@ def plan(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         rows.explain()
     return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+def scans_buckets_without_shuffle(text):
+    """Tell whether the plan has bucketed scans, and no exchange above any of them."""
+    above, found = [], []
+    for line in text.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(level, node) for level, node in above if level < depth]
+        if "SelectedBucketsCount" in line:
+            found.append(not any("Exchange" in node for _, node in above))
+        above.append((depth, line))
+    return bool(found) and all(found)
+
+
+@contextmanager
+def plans_of_writes(session: SparkSession) -> Iterator[list[str]]:
+    """Note the plan of all that is written inside the block, with no automatic broadcasts."""
+    plans, frame_type = [], type(session.range(0))
+    write = frame_type.write.fget
+
+    def note_and_write(rows: DataFrame):
+        plans.append(plan(rows))
+        return write(rows)
+
+    with (
+        scoped_settings(session, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch.object(frame_type, "write", property(note_and_write)),
+    ):
+        yield plans

@@ -24,6 +24,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            # The tests run many tiny jobs, on which the JVM's optimizing compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "2g",
             # No result may depend on the zone, so the tests use one far from UTC that has DST.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         }

@@ -1,7 +1,8 @@
 import pytest
 
 from tests.building import credit
-from tests.comparing import assert_matches_sql, assert_rows, matching_sql, plan
+from tests.comparing import assert_matches_sql, assert_rows, matching_sql, plan, plans_of_writes
+from tests.stopping import Stopped, stop_before_publishing
 from varve.plans.actors import jobs, model, queries
 from varve.plans.actors import sql as expected
 from varve.plans.periodic import MissingPeriod
@@ -31,6 +32,7 @@ def credits(source):
     (queries.actors_cumulative_restatement, expected.LATEST_SNAPSHOT),
     (queries.actors_scd_reconciliation, expected.SOUND_HISTORY_COUNTS),
     (queries.actor_dimension_catch_up, expected.STORED_YEARS),
+    (queries.actor_dimension_rollback, expected.FATES_AFTER_ROLLBACK),
     (queries.actor_class_before_release, expected.CLASS_BEFORE_RELEASE),
     (queries.actor_class_transitions, expected.CLASS_TRANSITIONS),
 )
@@ -111,3 +113,29 @@ def test_restating_snapshots_rewrites_only_the_years_from_the_late_credit_on(cre
     assert actors.table.read([1970]).inputFiles() == first_year
     rebuilt = model.DIMENSION.snapshots(actors.entries, 1972)
     assert_rows(actors.table.read(), rebuilt.select(*model.ACTORS.schema))
+
+
+def test_restating_drops_other_actors_before_anything_is_aggregated(spark, credits, warehouse):
+    jobs.catch_up(credits, warehouse, 1972)
+    with plans_of_writes(spark) as plans:
+        jobs.restate(credits, credits.where("actorid = 'b'"), warehouse)
+    rebuilds = [text for text in plans if "LeftSemi" in text]
+    assert len(rebuilds) == 2
+    assert all(text.rindex("Aggregate") < text.index("LeftSemi") for text in rebuilds)
+
+
+def test_a_stopped_rollback_is_completed_and_the_next_load_follows(credits, warehouse):
+    actors, history = warehouse.table(model.ACTORS), warehouse.table(model.ACTORS_HISTORY)
+    jobs.catch_up(credits, warehouse, 1972)
+    with pytest.raises(MissingPeriod, match="1970"):
+        jobs.roll_back(warehouse, 1971)
+    jobs.actors_load(credits, warehouse).backfill(1970, 1972)
+    untouched = actors.read([1970, 1971]).inputFiles()
+
+    with stop_before_publishing(model.ACTORS), pytest.raises(Stopped):
+        jobs.roll_back(warehouse, 1971)
+    assert jobs.roll_back(warehouse, 1971).where("change = 'withdrawn'").count() == 2
+
+    assert actors.read().inputFiles() == untouched and history.partitions() == [1971]
+    jobs.catch_up(credits, warehouse, 1972)
+    assert_rows(history.read([1972]), model.history(credits, 1972))

@@ -12,6 +12,7 @@ from varve.plans.metrics.jobs import user_metrics_load
 
 @matching_sql(
     (queries.web_tables_catch_up, expected.LOAD_LOG),
+    (queries.web_tables_reload, expected.RELOAD_GAINS),
     (queries.web_tables_reconciliation, expected.AGREEING_USER_COUNTS),
 )
 def test_query_matches_sql(sample_results, sample_dir, query, sql):
@@ -43,6 +44,23 @@ def test_a_run_that_dies_in_one_table_is_completed_and_logged_once(hit_log, sour
     )
 
 
+def test_a_stopped_reload_is_completed_and_needs_only_its_own_days(hit_log, source, warehouse):
+    devices = source("devices", [])
+    loaded = hit_log(hit(1, jan(30)), hit(1, jan(31)), hit(1, jan(32)))
+    jobs.backfill(jobs.daily_loads(loaded, devices, warehouse), jan(30), jan(32))
+    corrected = hit_log(hit(9, jan(30)), hit(2, jan(31)), hit(1, jan(32)))
+    users, arrays, *_ = loads = jobs.daily_loads(corrected, devices, warehouse)
+
+    with stop_before_publishing(USERS_CUMULATED), pytest.raises(Stopped):
+        jobs.reload_from(loads, jan(31))
+    jobs.reload_from(loads, jan(31))
+
+    lists = users.table.read_latest().drop("date")
+    assert_rows(lists, [("1", [jan(32), jan(30)]), ("2", [jan(31)])])
+    slots = [("1", [0] * 29 + [1, 0]), ("2", [0] * 30 + [1]), ("1", [1])]
+    assert_rows(arrays.table.read().select("user_id", "metric_array"), slots)
+
+
 def test_reconciling_shows_which_table_missed_a_user(hit_log, warehouse):
     users_load(hit_log(hit(1, jan(1)), hit(2, jan(1))), warehouse).load(jan(2))
     user_metrics_load(hit_log(hit(1, jan(1)), hit(1, jan(2))), warehouse).load(jan(2))

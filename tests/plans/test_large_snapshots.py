@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from tests.building import jan
-from tests.comparing import assert_matches_sql, plan
+from tests.comparing import assert_matches_sql, plan, scans_buckets_without_shuffle
 from varve.plans.activity.jobs import devices_load, users_load
 from varve.plans.activity.sql import DEVICE_LISTS, USER_LISTS
 from varve.plans.actors.jobs import actors_load
@@ -41,18 +41,6 @@ def host_arrays(read, warehouse):
     return host_activity_load(dated_hits(read("web_events")), warehouse)
 
 
-def scans_buckets_without_shuffle(text):
-    """Tell whether the plan has bucketed scans, and no exchange above any of them."""
-    above, found = [], []
-    for line in text.splitlines():
-        depth = len(line) - len(line.lstrip(" :+-"))
-        above = [(level, node) for level, node in above if level < depth]
-        if "SelectedBucketsCount" in line:
-            found.append(not any("Exchange" in node for _, node in above))
-        above.append((depth, line))
-    return bool(found) and all(found)
-
-
 @pytest.mark.parametrize(
     "set_up, periods, sql",
     [

@@ -1,6 +1,13 @@
 import pytest
 
-from tests.comparing import assert_matches_sql, assert_rows, matching_sql, plan, run_sql
+from tests.comparing import (
+    assert_matches_sql,
+    assert_rows,
+    matching_sql,
+    plan,
+    plans_of_writes,
+    run_sql,
+)
 from varve.plans.matches import jobs, model, queries
 from varve.plans.matches import sql as expected
 from varve.sources import buckets
@@ -45,7 +52,7 @@ def test_every_sort_layout_holds_the_whole_data_set(spark, sample_dir):
 
 def test_medals_do_not_weigh_on_kills_and_ties_go_to_the_least_id(matches, lookups):
     assert_rows(
-        model.winners(matches, *lookups),
+        model.winners(model.lines_with_sprees(matches, lookups[0]), lookups[1]),
         [
             ("top_player", "steady", None, 6.0),
             ("top_playlist", "duel", None, 1.0),
@@ -61,14 +68,28 @@ def test_stored_tables_join_by_bucket_until_a_bucket_is_too_large(
     for _ in range(2):
         jobs.store_in_buckets(matches, warehouse)
 
-    with jobs.stored_matches(warehouse) as stored:
-        text = plan(stored.lines_with_awards())
-        assert "Exchange" not in text
-        assert text.count("16 out of 16") == 3
-        assert plan(model.named_awards(stored, *lookups)).count("BroadcastHashJoin") == 2
-        assert_rows(stored.lines_with_awards(), matches.lines_with_awards())
+    with jobs.joined_matches(warehouse, model.Matches.lines_with_awards) as joined:
+        assert "Exchange" not in plan(joined)
+        assert plan(joined).count("16 out of 16") == 3
+        assert_rows(joined, matches.lines_with_awards())
+    with jobs.joined_matches(warehouse, lambda each: model.named_awards(each, *lookups)) as named:
+        assert plan(named).count("BroadcastHashJoin") == 2
+
+    with plans_of_writes(warehouse.spark) as plans:
+        jobs.load_winners(*lookups, warehouse)
+    assert [text.count("FileScan") for text in plans] == [3]
 
     monkeypatch.setattr(buckets, "MAX_BUCKET_BYTES", 1)
-    with jobs.stored_matches(warehouse) as stored:
-        assert "Bucketed: true" not in plan(stored.lines_with_awards())
-        assert_rows(stored.lines_with_awards(), matches.lines_with_awards())
+    with jobs.joined_matches(warehouse, model.Matches.lines_with_awards) as joined:
+        assert "Bucketed: true" not in plan(joined)
+        assert_rows(joined, matches.lines_with_awards())
+
+
+def test_a_hot_match_leaves_the_others_on_the_bucket_join(matches, warehouse, monkeypatch):
+    monkeypatch.setattr(jobs, "HOT_MATCH_ROWS", 4)
+    jobs.store_in_buckets(matches, warehouse)
+    with jobs.joined_matches(warehouse, model.Matches.lines_with_awards) as joined:
+        shuffles = [line for line in plan(joined).splitlines() if "hashpartitioning" in line]
+        assert plan(joined).count("16 out of 16") == 3
+        assert len(shuffles) == 2 and all("player_id" in line for line in shuffles)
+        assert_rows(joined, matches.lines_with_awards())

@@ -102,3 +102,27 @@ def test_a_month_whose_last_days_were_skipped_can_be_repaired(hit_log, warehouse
 
     january = hosts.table.read([jan(1)]).select("host", "hit_array")
     assert_rows(january, [("a.example", [0] * 29 + [1, 1]), ("quiet", [0] * 29 + [1, 0])])
+
+
+def test_a_load_across_a_month_end_fills_the_skipped_days(hit_log, warehouse):
+    hits = hit_log(hit(1, jan(30)), hit(1, jan(32)))
+    for load in (jobs.user_metrics_load(hits, warehouse), jobs.host_activity_load(hits, warehouse)):
+        load.load(jan(30))
+        load.load(jan(32))
+        assert sorted(row[-1] for row in load.table.read().collect()) == [[0] * 29 + [1, 0], [1]]
+
+
+def test_each_metric_keeps_its_own_progress(hit_log, warehouse):
+    hits = hit_log(*(hit(1, jan(day)) for day in range(1, 8)))
+    site_hits, hosts, both = (
+        jobs.user_metrics_load(hits, warehouse, metrics)
+        for metrics in (["site_hits"], ["hosts_visited"], list(model.USER_METRICS))
+    )
+    site_hits.backfill(jan(6))
+    hosts.load(jan(2))
+    site_hits.load(jan(3))
+    both.load(jan(4))
+    site_hits.backfill(jan(1))
+    arrays = both.table.read().select("metric_name", "metric_array")
+    assert_rows(arrays, [("site_hits", [1] * 6), ("hosts_visited", [1, 1, 0, 1])])
+    assert (site_hits.latest(), both.latest()) == (jan(6), jan(4))

@@ -2,12 +2,13 @@ from dataclasses import replace
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import jan
-from tests.comparing import assert_rows, plan
+from tests.comparing import assert_rows, plan, plans_of_writes, scans_buckets_without_shuffle
 from tests.stopping import Stopped, stop_before_publishing
 from varve.operators.audits import domain_violations
-from varve.sources import buckets
+from varve.sources import buckets, tables
 from varve.sources.tables import LoadRejected, Table, TableSpec, Warehouse
 
 SPEC = TableSpec(
@@ -71,12 +72,40 @@ def test_each_note_keeps_its_latest_value(table, things):
     assert table.notes() == {"step": "append", "first": True}
 
 
-def test_compacting_keeps_the_rows_in_fewer_files(table, things):
-    table.append(things((3, 10, None)))
-    before = table.read()
-    table.compact(10)
-    assert len(table.read([10]).inputFiles()) == 1
-    assert_rows(table.read(), before)
+def test_many_appends_leave_few_folders(table, things, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_APPENDS", 2)
+    for number in range(3, 8):
+        table.append(things((number, 10, None)))
+        assert len({path.rpartition("/")[0] for path in table.read([10]).inputFiles()}) <= 2
+    assert_rows(table.read([10]).select("id"), [(number,) for number in range(1, 8)])
+
+
+def test_an_upsert_rewrites_one_shard_and_shuffles_nothing_stored(spark, warehouse, monkeypatch):
+    spec = TableSpec(
+        name="tallies",
+        schema={"id": "bigint", "year": "int", "n": "bigint"},
+        key=("id", "year"),
+        partition_by="year",
+        shard_by=("id",),
+        combine=lambda rows: rows.groupBy("id", "year").agg(F.sum("n").alias("n")),
+    )
+    rows = spark.range(99).selectExpr("id", "id % 2 AS year", "1 AS n")
+    table = warehouse.table(spec)
+    table.replace(rows)
+    table.upsert(rows)
+    files = set(table.read().inputFiles())
+
+    with plans_of_writes(spark) as plans:
+        table.upsert(rows.where("id = 7"))
+
+    assert len(files - set(table.read().inputFiles())) == 1 and len(files) == 16
+    assert scans_buckets_without_shuffle(plans[-1])
+    assert spark.read.parquet(*table.read().inputFiles()).count() == 99
+
+    monkeypatch.setattr(tables, "buckets_for", lambda size: 16)
+    table.upsert(rows.where("id = 7"))
+    assert len(table.shards_of(rows)) == 16
+    assert_rows(table.read(), rows.selectExpr("id", "year", "if(id = 7, 4, 2)"))
 
 
 @pytest.mark.parametrize(

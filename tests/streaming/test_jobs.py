@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -5,14 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.building import credit, hit, jan, line
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plans_of_writes
 from tests.stopping import stop_before_publishing
-from varve.plans.actors.model import ACTORS_HISTORY
+from varve.plans.actors.model import ACTORS_HISTORY, history
 from varve.plans.games.model import GAME_FACTS, REJECTED_FACTS
 from varve.plans.metrics.model import ARRAY_METRICS, HOST_ACTIVITY
-from varve.sources import tables
 from varve.sources.raw import stream_source
-from varve.streaming import activity, actors, games, landing, metrics
+from varve.streaming import activity, actors, games, host_days, landing, metrics
 from varve.streaming.runner import Batch, run
 
 
@@ -33,9 +33,7 @@ def deliver(spark, source, tmp_path):
     return add_and_run
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, landing.BROADCAST_TIMES])
-def test_a_redelivery_lands_once_however_late(deliver, warehouse, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(landing, "BROADCAST_TIMES", broadcast_limit)
+def test_a_redelivery_lands_once_however_late(deliver, warehouse):
     jobs = [landing.HitLanding(warehouse)]
     first = [hit(None, jan(1), url=None)] * 2 + [hit(1, None)]
     deliver(jobs, "web_events", first, dying_at=landing.LANDED_HITS)
@@ -47,6 +45,17 @@ def test_a_redelivery_lands_once_however_late(deliver, warehouse, monkeypatch, b
     assert warehouse.table(landing.UNDATED_HITS).read().count() == 1
 
 
+def test_a_batch_meets_only_digests_of_the_landed_hits_of_its_times(spark, source, warehouse):
+    job = landing.HitLanding(warehouse)
+    job.apply(Batch(job.name, 0, source("web_events", [hit(1, jan(1)), hit(1, jan(2))])))
+    with plans_of_writes(spark) as plans:
+        job.apply(Batch(job.name, 1, source("web_events", [hit(1, jan(2)), hit(2, jan(2))])))
+    [landed_side] = [text.rpartition("Exchange")[2] for text in plans if "FileScan" in text]
+    assert re.search(r"Project \[struct\(.*\) AS digest#\d+\]", landed_side)
+    assert "(1 paths)" in landed_side and "GreaterThanOrEqual(event_time" in landed_side
+    assert warehouse.table(landing.LANDED_HITS).read().count() == 3
+
+
 def test_lost_progress_is_noticed_instead_of_skipping_batches(source, warehouse):
     table, rows = warehouse.table(metrics.LATE_HITS), source("web_events", [hit(1, jan(1))])
     Batch("stream", 5, rows).append(table, rows)
@@ -72,27 +81,45 @@ def test_hits_after_the_grace_are_set_aside_and_a_repeat_adds_nothing(deliver, w
 
 
 def test_a_day_closes_once_and_a_clock_far_ahead_closes_none(deliver, warehouse):
-    jobs = [metrics.HostDayClose(warehouse), metrics.UntimelyVisits(warehouse)]
-    closed = warehouse.table(metrics.CLOSED_HOST_DAYS)
+    jobs, closed = [host_days.HostDayClose(warehouse)], warehouse.table(host_days.CLOSED_HOST_DAYS)
     deliver(jobs, "web_events", [hit(1, jan(1)), hit(9, jan(40), days_late=-39)])
     assert closed.read().isEmpty()
 
     within_grace = [hit(1, jan(1), days_late=1), hit(2, jan(1), days_late=1), hit(1, jan(4))]
-    deliver(jobs, "web_events", within_grace, dying_at=metrics.CLOSED_HOST_DAYS)
+    deliver(jobs, "web_events", within_grace, dying_at=host_days.CLOSED_HOST_DAYS)
     deliver(jobs, "web_events", [hit(3, jan(1), days_late=3), hit(4, date(1969, 1, 1))])
 
-    assert_rows(closed.read(), [("a.example", jan(1), 3, 2, jan(1))])
-    set_aside = warehouse.table(metrics.UNTIMELY_VISITS).read()
+    assert_rows(closed.read(), [("a.example", jan(1), 3, 2, 0, 0, jan(1))])
+    set_aside = warehouse.table(host_days.UNTIMELY_VISITS).read()
     assert_rows(set_aside.select("user_id"), [(9,), (3,), (4,)])
 
 
-def test_bitmaps_age_when_the_stream_resumes_on_a_later_day(deliver, source, warehouse):
+def test_a_delayed_file_is_set_aside_and_settled_once(deliver, warehouse):
+    jobs, closed = [host_days.HostDayClose(warehouse)], warehouse.table(host_days.CLOSED_HOST_DAYS)
+    deliver(jobs, "web_events", [hit(1, jan(1)), hit(1, jan(10))])
+    deliver(jobs, "web_events", [hit(1, jan(1)), hit(2, jan(1)), hit(3, jan(10), days_late=5)])
+    still_open = warehouse.table(host_days.ADMITTED_VISITORS).read([jan(10)])
+    counts = [rows.first().hits for rows in (closed.read(), still_open)]
+    assert [*counts, warehouse.table(host_days.UNTIMELY_VISITS).read().count()] == [1, 1, 3]
+
+    for _ in range(2):
+        host_days.settle_set_aside_visits(warehouse)
+    assert_rows(closed.read().drop("host", "month"), [(jan(1), 3, 2, 2, 1)])
+
+    deliver(jobs, "web_events", [hit(1, jan(13)), hit(2, jan(1))])
+    host_days.settle_set_aside_visits(warehouse)
+    assert_rows(closed.read().drop("host", "month"), [(jan(1), 4, 2, 3, 1), (jan(10), 2, 2, 1, 1)])
+
+
+def test_bitmaps_age_and_take_in_waiting_hits_on_a_later_day(deliver, source, warehouse):
     devices = source("devices", [(Decimal(5), "Chrome")])
-    for day in (1, 3, 4):
-        job = activity.DeviceBitmaps(warehouse, devices, jan(day))
-        deliver([job], "web_events", [hit(1, jan(day), device=5)])
     table = warehouse.table(activity.CURRENT_DEVICE_BITMAPS)
-    assert table.read().first().activity_bitmap == "1101" + "0" * 28
+    for as_of, days, bits in ((1, (1, 2, 6), "1"), (4, (4,), "1011")):
+        job = activity.DeviceBitmaps(warehouse, devices, jan(as_of))
+        deliver([job], "web_events", [hit(1, jan(day), device=5) for day in days])
+        assert table.read().first().activity_bitmap == bits.ljust(32, "0")
+    activity.DeviceBitmaps(warehouse, devices, jan(6)).resume()
+    assert_rows(table.read().select("activity_bitmap"), [("101011".ljust(32, "0"),)])
 
 
 def test_a_job_can_keep_running_at_an_interval(spark, source, warehouse, tmp_path_factory):
@@ -114,16 +141,23 @@ def test_a_stream_clears_away_what_it_replaced_before_its_last_batch(deliver, wa
     assert len(warehouse.table(activity.CURRENT_USER_DATES).unused_loads()) == 1
 
 
-def test_a_large_table_stays_current_without_a_rewrite_per_batch(deliver, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "CHEAP_REWRITE_BYTES", 0)
-    monkeypatch.setattr(tables, "MAX_INCREMENTS", 2)
-    table, days, loads = warehouse.table(activity.CURRENT_USER_DATES), set(), []
-    for day in map(jan, (5, 1, 5, 9)):
+def test_the_files_hold_one_current_row_per_key_after_each_batch(spark, deliver, warehouse):
+    table, days = warehouse.table(activity.CURRENT_USER_DATES), set()
+    for day in map(jan, (5, 1, 5)):
         deliver([activity.UserDates(warehouse)], "web_events", [hit(1, day)])
         days.add(day)
-        assert_rows(table.read(), [("1", sorted(days, reverse=True), max(days))])
-        loads.append(len({path.rpartition("/")[0] for path in table.read().inputFiles()}))
-    assert loads == [1, 2, 3, 1]
+        in_files = spark.read.parquet(*table.read().inputFiles())
+        assert_rows(in_files, [("1", sorted(days, reverse=True), max(days))])
+
+
+def test_a_corrected_line_rewrites_only_the_shard_of_its_date(deliver, source, warehouse):
+    jobs = [games.GameFacts(warehouse, source("games", [(n, jan(n), 2022) for n in range(40)]))]
+    deliver(jobs, "game_details", [line(n, player=1, pts=9) for n in range(40)])
+    facts = warehouse.table(GAME_FACTS)
+    files = set(facts.read().inputFiles())
+    deliver(jobs, "game_details", [line(5, player=1, pts=7)])
+    assert len(files) == 8 and len(files - set(facts.read([2022]).inputFiles())) == 1
+    assert facts.read().where("m_pts = 7").first().dim_game_date == jan(5)
 
 
 def test_a_fact_is_corrected_and_then_withdrawn_across_seasons(deliver, source, warehouse):
@@ -149,3 +183,11 @@ def test_a_credit_for_a_gap_joins_the_intervals_around_it(deliver, warehouse):
 
     intervals = warehouse.table(ACTORS_HISTORY).read().select("actorid", "start_date", "end_date")
     assert_rows(intervals, [("a", 2000, 2002), ("b", 2002, 2002)])
+
+
+def test_a_new_year_keeps_the_actors_without_a_new_credit(deliver, source, warehouse):
+    credits = [credit("a", "f1", 2001, 9), credit("b", "f1", 2001, 5), credit("a", "f2", 2002, 9)]
+    deliver([actors.ActorHistory(warehouse, 2001)], "actor_films", credits[:2])
+    deliver([actors.ActorHistory(warehouse, 2002)], "actor_films", credits[2:])
+    expected = history(source("actor_films", credits), 2002)
+    assert_rows(warehouse.table(ACTORS_HISTORY).read([2002]), expected)

@@ -4,9 +4,11 @@ from varve.plans.actors.sql import HISTORY_2022
 from varve.plans.games.sql import FACTS
 from varve.plans.metrics.model import ARRAY_METRICS
 from varve.plans.metrics.sql import HOST_ARRAYS_OF_WHOLE_MONTHS, USER_ARRAYS_WITHIN_GRACE
-from varve.sources import tables
+from varve.sources.raw import source_bytes
 from varve.streaming import queries
 from varve.streaming import sql as expected
+from varve.streaming.host_days import CLOSED_HOST_DAYS, HostDayClose
+from varve.streaming.replay import replay
 
 
 @matching_sql(
@@ -16,6 +18,7 @@ from varve.streaming import sql as expected
     (queries.stream_host_activity, HOST_ARRAYS_OF_WHOLE_MONTHS),
     (queries.stream_array_metrics_cutoff, USER_ARRAYS_WITHIN_GRACE),
     (queries.stream_host_day_close, expected.CLOSED_HOST_DAYS),
+    (queries.set_aside_visits_repair, expected.SETTLED_HOST_DAYS),
     (queries.stream_game_facts, FACTS),
     (queries.stream_actors_scd, HISTORY_2022),
 )
@@ -30,10 +33,10 @@ def test_a_replay_takes_several_batches_and_a_second_adds_none(spark, tiny_dir,
         assert warehouse.table(ARRAY_METRICS).notes() == {"user_hits_batch": 2}
 
 
-@matching_sql(
-    (queries.stream_device_bitmaps, DEVICE_BITMAPS),
-    (queries.stream_host_activity, HOST_ARRAYS_OF_WHOLE_MONTHS),
-)
-def test_increments_combined_on_read_give_the_same(spark, tiny_dir, monkeypatch, query, sql):
-    monkeypatch.setattr(tables, "CHEAP_REWRITE_BYTES", 0)
-    assert_matches_sql(query(spark, tiny_dir), tiny_dir, sql)
+def test_smaller_batches_close_the_same_days(spark, tiny_dir, warehouse):
+    batch_bytes = source_bytes(spark, tiny_dir, "web_events") // 2
+    replay(tiny_dir, "web_events", [HostDayClose(warehouse)], batch_bytes)
+    closed = warehouse.table(CLOSED_HOST_DAYS)
+    assert closed.notes()["host_day_close_batch"] >= 4
+    rows = closed.read().select("host", "day", "hits", "unique_visitors")
+    assert_matches_sql(rows, tiny_dir, expected.CLOSED_HOST_DAYS)

@@ -13,6 +13,7 @@ FIXED_ROWS = {
     "match_sort_layouts": 5,
     "source_period_bounds": 4,
     "web_tables_catch_up": 10,
+    "web_tables_reload": 35,
 }
 
 # All queries that store tables, but for the one whose purpose is to move on with each run.

@@ -6,20 +6,36 @@ import pytest
 from tests.comparing import assert_matches_sql
 from varve.cli import main
 from varve.plans.activity.sql import DEVICE_LISTS, USER_FLAGS
-from varve.plans.actors.sql import HISTORY_2022
+from varve.plans.actors.sql import FATES_AFTER_ROLLBACK, HISTORY_2022
 from varve.plans.games.sql import FACTS
+from varve.plans.hitlog.sql import SESSIONS
 from varve.plans.matches.sql import WINNERS
+from varve.plans.metrics.sql import HOST_ARRAYS_OF_JANUARY, RELOADED_USER_ARRAYS
+from varve.sources.raw import read_source
+from varve.streaming.sql import DISTINCT_HITS, SETTLED_HOST_DAYS
 
 
 @pytest.fixture
-def result_of(spark, tmp_path):
+def result_of(spark, tmp_path_factory):
     def run(*arguments):
-        main([*arguments, "--output", str(tmp_path / "result")])
-        return spark.read.parquet(str(tmp_path / "result"))
+        output = str(tmp_path_factory.mktemp("result") / "rows")
+        main([*arguments, "--output", output])
+        return spark.read.parquet(output)
 
     return run
 
 
+@pytest.fixture
+def sources_with_only(spark, tiny_dir, tmp_path):
+    def copy(name, condition):
+        folder, rows = tmp_path / "partial", read_source(spark, tiny_dir, name)
+        rows.where(condition).write.parquet(f"{folder}/{name}.parquet")
+        shutil.copy(Path(tiny_dir, "devices.parquet"), folder)
+        return str(folder)
+
+    return copy
+
+
 @pytest.fixture
 def inbox_of(tiny_dir, tmp_path_factory):
     def fill(name):
@@ -72,3 +88,56 @@ def test_daily_loads_run_on_the_landed_log(result_of, inbox_of, tiny_dir, tmp_pa
 
     statement = "SELECT * FROM user_devices_cumulated WHERE date = '2023-01-31'"
     assert_matches_sql(result_of("sql", statement, *tables), tiny_dir, DEVICE_LISTS)
+
+
+def test_a_named_query_takes_its_period(result_of, tiny_dir):
+    command = ["query", "actors_scd_backfill", "--sources", tiny_dir, "--set"]
+    assert_matches_sql(result_of(*command, "year=2022"), tiny_dir, HISTORY_2022)
+    with pytest.raises(SystemExit, match="season"):
+        main([*command, "season=2022"])
+
+
+def test_actors_are_restated_and_rolled_back(result_of, sources_with_only, tiny_dir, tmp_path):
+    tables, late = ["--tables", str(tmp_path / "tables")], "hash(filmid) % 5 = 0"
+    incomplete = sources_with_only("actor_films", f"NOT {late}")
+    main(["backfill-actors", "--sources", incomplete, *tables, "--to", "2022"])
+    main(["restate-actors", "--sources", tiny_dir, *tables, "--late", late])
+    fates = result_of("roll-back-actors", *tables, "--to", "2021")
+    assert_matches_sql(fates, tiny_dir, FATES_AFTER_ROLLBACK)
+
+
+def test_web_tables_are_repaired_and_reloaded(result_of, sources_with_only, tiny_dir, tmp_path):
+    tables, day = ["--tables", str(tmp_path / "tables")], "CAST(event_time AS date)"
+    on_time = f"CAST(received_at AS date) <= {day} AND {day} != '2023-01-31'"
+    incomplete = sources_with_only("web_events", on_time)
+    main(["load-web", "--sources", incomplete, *tables, "--to", "2023-01-31"])
+
+    main(["repair-web", "--sources", tiny_dir, *tables, "--since", "2023-01-01"])
+    main(["reload-web", "--sources", tiny_dir, *tables, "--since", "2023-01-31"])
+    main(["reload-month", "--sources", tiny_dir, *tables, "--day", "2023-01-09"])
+
+    hosts = result_of("sql", "TABLE host_activity_reduced", *tables)
+    assert_matches_sql(hosts.where("month = '2023-01-01'"), tiny_dir, HOST_ARRAYS_OF_JANUARY)
+    january = "month_start = DATE '2023-01-01'"
+    users = result_of("sql", "TABLE array_metrics", *tables).where(january)
+    assert_matches_sql(users, tiny_dir, f"FROM ({RELOADED_USER_ARRAYS}) WHERE {january}")
+
+
+def test_set_aside_visits_are_settled(result_of, inbox_of, tiny_dir, tmp_path):
+    tables = ["--tables", str(tmp_path / "tables")]
+    inbox = ["--inbox", inbox_of("web_events"), "--batch-bytes", "1"]
+    main(["stream-hits", "host-days", *inbox, *tables])
+    main(["repair-host-days", *tables])
+    settled = result_of("sql", "TABLE closed_host_days", *tables).drop("month")
+    assert_matches_sql(settled, tiny_dir, SETTLED_HOST_DAYS)
+
+
+def test_the_landed_log_is_compacted_and_gives_sessions(result_of, tiny_dir, tmp_path):
+    tables = ["--tables", str(tmp_path)]
+    result_of("query", "stream_hits_landing", "--sources", tiny_dir, f"--set=table_dir={tmp_path}")
+    report = result_of("compact-log", "landed_hits", *tables).collect()
+    assert max(day.files_before for day in report) > max(day.files_after for day in report) == 1
+    assert_matches_sql(result_of("sql", "TABLE landed_hits", *tables), tiny_dir, DISTINCT_HITS)
+
+    main(["load-sessions", "--sources", tiny_dir, *tables, "--log", "landed_hits"])
+    assert_matches_sql(result_of("sql", "TABLE fct_sessions", *tables), tiny_dir, SESSIONS)

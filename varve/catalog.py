@@ -2,6 +2,8 @@
 
 import inspect
 from collections.abc import Callable
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,8 @@ from varve.plans.daily.jobs import LOAD_LOG
 from varve.plans.engagement import queries as engagement
 from varve.plans.games import model as games_model
 from varve.plans.games import queries as games
+from varve.plans.hitlog import compaction, sessions
+from varve.plans.hitlog import queries as hitlog
 from varve.plans.learning import queries as learning
 from varve.plans.matches import model as matches_model
 from varve.plans.matches import queries as matches
@@ -22,11 +26,12 @@ from varve.plans.metrics import queries as metrics
 from varve.plans.players import model as players_model
 from varve.plans.players import queries as players
 from varve.plans.quality import queries as quality
+from varve.plans.reports import queries as reports
 from varve.sources.folders import Folder
 from varve.sources.raw import SCHEMAS, read_source
 from varve.sources.tables import Warehouse
 from varve.streaming import activity as activity_streams
-from varve.streaming import landing
+from varve.streaming import host_days, landing
 from varve.streaming import metrics as metrics_streams
 from varve.streaming import queries as streams
 
@@ -38,6 +43,8 @@ _QUERY_MODULES = (
     activity,
     metrics,
     daily,
+    hitlog,
+    reports,
     engagement,
     quality,
     learning,
@@ -56,8 +63,10 @@ TABLES = (
     actors_model.ACTORS,
     actors_model.ACTORS_HISTORY,
     players_model.PLAYERS,
+    players_model.PLAYERS_HISTORY,
     games_model.GAME_FACTS,
     games_model.REJECTED_FACTS,
+    games_model.TEAMS,
     matches_model.LINES_WITH_AWARDS,
     matches_model.WINNERS,
     activity_model.USERS_CUMULATED,
@@ -67,18 +76,30 @@ TABLES = (
     metrics_model.ARRAY_METRICS,
     metrics_model.HOST_ACTIVITY,
     LOAD_LOG,
+    sessions.SESSION_FACTS,
+    compaction.HIT_LOG,
     landing.LANDED_HITS,
     landing.UNDATED_HITS,
     landing.INGESTED_EVENTS,
     landing.REJECTED_LINES,
     activity_streams.CURRENT_USER_DATES,
     activity_streams.CURRENT_DEVICE_BITMAPS,
-    metrics_streams.CLOSED_HOST_DAYS,
     metrics_streams.LATE_HITS,
-    metrics_streams.UNTIMELY_VISITS,
+    host_days.CLOSED_HOST_DAYS,
+    host_days.UNTIMELY_VISITS,
 )
 
 
+def query_parameters(name: str) -> dict[str, Callable[[str], Any]]:
+    """List the keyword parameters of a named query, each with how to read it from text."""
+    readers = {date: date.fromisoformat, int: int}
+    return {
+        parameter.name: readers.get(parameter.annotation, str)
+        for parameter in inspect.signature(QUERIES[name]).parameters.values()
+        if parameter.kind is parameter.KEYWORD_ONLY
+    }
+
+
 def register_sources(spark: SparkSession, source_dir: str) -> None:
     """Make each source that the folder holds a temporary view of its name."""
     present = Folder.at(spark, source_dir).names()

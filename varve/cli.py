@@ -10,18 +10,25 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from varve import catalog
+from varve.functions.dates import date_sql
 from varve.plans.activity.jobs import devices_load
 from varve.plans.actors import jobs as actors
+from varve.plans.actors.model import FIRST_YEAR
 from varve.plans.daily import jobs as daily
 from varve.plans.games.jobs import load_facts
-from varve.plans.hits import dated_hits
+from varve.plans.games.model import TEAMS
+from varve.plans.hitlog import compaction, sessions
+from varve.plans.hits import IS_LATE, dated_hits, distinct_hits
 from varve.plans.matches import jobs as matches
 from varve.plans.matches.model import MATCH_BUCKETS, MATCH_TABLES, Matches
+from varve.plans.metrics.jobs import user_metrics_load
 from varve.plans.players import jobs as players
+from varve.plans.reports.jobs import Reports
 from varve.session import build_session
-from varve.sources.raw import read_source, stream_source
+from varve.sources.buckets import buckets_for
+from varve.sources.raw import BATCH_BYTES, read_source, source_bytes, stream_source
 from varve.sources.tables import Warehouse
-from varve.streaming import landing, metrics
+from varve.streaming import host_days, landing, metrics
 from varve.streaming.activity import DeviceBitmaps, UserDates
 from varve.streaming.actors import ActorHistory
 from varve.streaming.games import GameFacts
@@ -30,14 +37,16 @@ from varve.streaming.runner import StreamJob, run
 ROWS_SHOWN = 20
 
 # The logs within the warehouse that the daily loads can read instead of the raw source.
-HIT_LOGS = {spec.name: spec for spec in (landing.LANDED_HITS, landing.INGESTED_EVENTS)}
+HIT_LOGS = {
+    spec.name: spec for spec in (landing.LANDED_HITS, landing.INGESTED_EVENTS, compaction.HIT_LOG)
+}
 
 HIT_STREAMS = {
-    "landing": [landing.HitLanding],
-    "user-dates": [UserDates],
-    "user-arrays": [metrics.UserHitsWithCutoff],
-    "host-arrays": [metrics.HostActivity],
-    "host-days": [metrics.HostDayClose, metrics.UntimelyVisits],
+    "landing": landing.HitLanding,
+    "user-dates": UserDates,
+    "user-arrays": metrics.UserHitsWithCutoff,
+    "host-arrays": metrics.HostActivity,
+    "host-days": host_days.HostDayClose,
 }
 
 Arguments = argparse.Namespace
@@ -56,22 +65,44 @@ def load_actors(arguments: Arguments) -> None:
     actors.catch_up(_source(arguments, "actor_films"), _warehouse(arguments), arguments.to)
 
 
+def backfill_actors(arguments: Arguments) -> None:
+    """Store every yearly actors snapshot up to a year, and the history that they give."""
+    warehouse = _warehouse(arguments)
+    snapshots = actors.actors_load(_source(arguments, "actor_films"), warehouse)
+    snapshots.backfill(FIRST_YEAR, arguments.to)
+    actors.rebuild_history(warehouse, arguments.to)
+
+
+def restate_actors(arguments: Arguments) -> None:
+    """Correct the stored snapshots and the latest history for credits that came late."""
+    credits = _source(arguments, "actor_films")
+    actors.restate(credits, credits.where(arguments.late), _warehouse(arguments))
+
+
+def roll_back_actors(arguments: Arguments) -> None:
+    """Undo the loads after a year, rebuilding its history from the stored snapshots alone."""
+    _deliver(actors.roll_back(_warehouse(arguments), arguments.to), arguments)
+
+
 def load_players(arguments: Arguments) -> None:
     """Bring the players table up to the last season of its source."""
     players.catch_up(_source(arguments, "player_seasons"), _warehouse(arguments))
 
 
 def load_games(arguments: Arguments) -> None:
-    """Rebuild the game fact table and its quarantine."""
-    details, games = _source(arguments, "game_details"), _source(arguments, "games")
-    load_facts(details, games, _warehouse(arguments))
+    """Rebuild the game fact table and its quarantine, and store the teams."""
+    warehouse = _warehouse(arguments)
+    load_facts(_source(arguments, "game_details"), _source(arguments, "games"), warehouse)
+    warehouse.table(TEAMS).replace(_source(arguments, "teams"))
 
 
 def load_matches(arguments: Arguments) -> None:
     """Store the match tables in buckets, with their joined rows and the winners of the rankings."""
     warehouse = _warehouse(arguments)
     raw = Matches(*(_source(arguments, spec.name) for spec in MATCH_TABLES))
-    matches.store_in_buckets(raw, warehouse, arguments.buckets)
+    size = max(source_bytes(warehouse.spark, arguments.sources, spec.name) for spec in MATCH_TABLES)
+    buckets = arguments.buckets or buckets_for(size) or MATCH_BUCKETS
+    matches.store_in_buckets(raw, warehouse, buckets)
     matches.load_lines_with_awards(warehouse)
     matches.load_winners(_source(arguments, "medals"), _source(arguments, "maps"), warehouse)
 
@@ -82,6 +113,40 @@ def load_web(arguments: Arguments) -> None:
     daily.catch_up(_hits(arguments), devices, _warehouse(arguments), arguments.to)
 
 
+def reload_web(arguments: Arguments) -> None:
+    """Reload the five daily web tables from a past day on."""
+    daily.reload_from(_daily_loads(arguments), arguments.since)
+
+
+def repair_web(arguments: Arguments) -> None:
+    """Take the late hits received since a day into the monthly arrays and latest date lists."""
+    late = _hits(arguments).where(f"{IS_LATE} AND received_at >= {date_sql(arguments.since)}")
+    daily.repair(_daily_loads(arguments), late)
+
+
+def reload_month(arguments: Arguments) -> None:
+    """Reload the month of a day in the users' hit arrays, without redelivered hits."""
+    arrays = user_metrics_load(distinct_hits(_hits(arguments)), _warehouse(arguments))
+    arrays.reload_month(arguments.day)
+
+
+def load_sessions(arguments: Arguments) -> None:
+    """Rebuild the fact table of browsing sessions."""
+    sessions.load_sessions(_hits(arguments), _warehouse(arguments))
+
+
+def compact_log(arguments: Arguments) -> None:
+    """Merge the small files of a hit log day by day, changing no row."""
+    log = _warehouse(arguments).table(HIT_LOGS[arguments.log])
+    _deliver(compaction.compact(log, arguments.file_bytes), arguments)
+
+
+def reports(arguments: Arguments) -> None:
+    """Write the reports of a loaded day and season, from the stored tables alone."""
+    of_warehouse = Reports(_warehouse(arguments), arguments.player)
+    of_warehouse.write(arguments.output, arguments.day, arguments.season)
+
+
 def next_device_day(arguments: Arguments) -> None:
     """Advance the device table by one day from its latest snapshot."""
     devices = _source(arguments, "devices")
@@ -91,25 +156,29 @@ def next_device_day(arguments: Arguments) -> None:
 
 def stream_hits(arguments: Arguments) -> None:
     """Feed new Parquet files of hits to one of the streaming jobs."""
-    warehouse = _warehouse(arguments)
-    _stream(arguments, "web_events", [job(warehouse) for job in HIT_STREAMS[arguments.job]])
+    _stream(arguments, "web_events", HIT_STREAMS[arguments.job](_warehouse(arguments)))
+
+
+def repair_host_days(arguments: Arguments) -> None:
+    """Add the visits that the host-days stream set aside to the days that it has closed."""
+    host_days.settle_set_aside_visits(_warehouse(arguments))
 
 
 def stream_bitmaps(arguments: Arguments) -> None:
     """Feed new Parquet files of hits to the device bitmaps as of a day."""
     job = DeviceBitmaps(_warehouse(arguments), _source(arguments, "devices"), arguments.to)
-    _stream(arguments, "web_events", [job])
+    _stream(arguments, "web_events", job)
 
 
 def stream_games(arguments: Arguments) -> None:
     """Feed new Parquet files of box score lines to the game fact table."""
     job = GameFacts(_warehouse(arguments), _source(arguments, "games"))
-    _stream(arguments, "game_details", [job])
+    _stream(arguments, "game_details", job)
 
 
 def stream_actors(arguments: Arguments) -> None:
     """Feed new Parquet files of film credits to the actors' history as of a year."""
-    _stream(arguments, "actor_films", [ActorHistory(_warehouse(arguments), arguments.to)])
+    _stream(arguments, "actor_films", ActorHistory(_warehouse(arguments), arguments.to))
 
 
 def ingest_csv(arguments: Arguments) -> None:
@@ -118,14 +187,22 @@ def ingest_csv(arguments: Arguments) -> None:
 
 
 def queries(arguments: Arguments) -> None:
-    """List the named queries."""
+    """List the named queries and their parameters."""
     for name, function in catalog.QUERIES.items():
         print(f"{name:30} {inspect.getdoc(function).splitlines()[0]}")
+        if parameters := catalog.query_parameters(name):
+            print(f"{'':30} Takes {', '.join(parameters)}.")
 
 
 def query(arguments: Arguments) -> None:
     """Run a named query over a folder of sources."""
-    _deliver(catalog.QUERIES[arguments.name](build_session(), arguments.sources), arguments)
+    readers = catalog.query_parameters(arguments.name)
+    given = dict(setting.partition("=")[::2] for setting in arguments.set)
+    if unknown := sorted(given.keys() - readers.keys()):
+        raise SystemExit(f"{arguments.name} takes {list(readers)}, not {unknown}")
+    values = {name: readers[name](text) for name, text in given.items()}
+    rows = catalog.QUERIES[arguments.name](build_session(), arguments.sources, **values)
+    _deliver(rows, arguments)
 
 
 def sql(arguments: Arguments) -> None:
@@ -151,8 +228,13 @@ def _hits(arguments: Arguments) -> DataFrame:
     return dated_hits(_source(arguments, "web_events"))
 
 
-def _stream(arguments: Arguments, source: str, jobs: Sequence[StreamJob]) -> None:
-    run(stream_source(build_session(), arguments.inbox, source), jobs, arguments.every)
+def _daily_loads(arguments: Arguments) -> list[daily.DailyLoad]:
+    return daily.daily_loads(_hits(arguments), _source(arguments, "devices"), _warehouse(arguments))
+
+
+def _stream(arguments: Arguments, source: str, job: StreamJob) -> None:
+    stream = stream_source(build_session(), arguments.inbox, source, arguments.batch_bytes)
+    run(stream, [job], arguments.every)
 
 
 def _deliver(rows: DataFrame, arguments: Arguments) -> None:
@@ -174,26 +256,58 @@ def _parser() -> argparse.ArgumentParser:
     year = _option("--to", "a year", required=True, type=int)
     day = _option("--to", "a day, as YYYY-MM-DD", required=True, type=date.fromisoformat)
     log = _option("--log", "read hits from this table instead of the source", choices=HIT_LOGS)
-    buckets = _option("--buckets", "aim at some 100 MB in each", type=int, default=MATCH_BUCKETS)
+    with_arrival = [name for name, spec in HIT_LOGS.items() if "received_at" in spec.schema]
+    arrivals = _option("--log", "read hits from this table instead", choices=with_arrival)
+    one_day = _option("--day", "as YYYY-MM-DD", required=True, type=date.fromisoformat)
+    since = _option("--since", "a day, as YYYY-MM-DD", required=True, type=date.fromisoformat)
+    late = _option("--late", "SQL condition that the late credits meet", required=True)
+    buckets = _option("--buckets", "by default chosen from the sources' size", type=int)
     inbox = _option("--inbox", "folder in which new files arrive", required=True)
-    every = _option("--every", "keep running at this interval, such as '10 minutes'")
+    streaming = [
+        inbox,
+        tables,
+        _option("--every", "keep running at this interval, such as '10 minutes'"),
+        _option("--batch-bytes", "most input for one batch", type=int, default=BATCH_BYTES),
+    ]
     output = _option("--output", "new Parquet folder for the result; without it, show its start")
     options = {
         load_actors: [sources, tables, year],
+        backfill_actors: [sources, tables, year],
+        restate_actors: [sources, tables, late],
+        roll_back_actors: [tables, year, output],
         load_players: [sources, tables],
         load_games: [sources, tables],
         load_matches: [sources, tables, buckets],
         load_web: [sources, tables, day, log],
+        reload_web: [sources, tables, since, log],
+        repair_web: [sources, tables, since, arrivals],
+        reload_month: [sources, tables, one_day, log],
         next_device_day: [sources, tables, log],
-        stream_hits: [_option("job", "what to feed", choices=HIT_STREAMS), inbox, tables, every],
-        stream_bitmaps: [inbox, sources, tables, day, every],
-        stream_games: [inbox, sources, tables, every],
-        stream_actors: [inbox, tables, year, every],
+        load_sessions: [sources, tables, log],
+        compact_log: [
+            _option("log", "the table to compact", choices=HIT_LOGS),
+            tables,
+            _option("--file-bytes", "target size", type=int, default=compaction.TARGET_FILE_BYTES),
+            output,
+        ],
+        reports: [
+            tables,
+            one_day,
+            _option("--season", "a loaded season", required=True, type=int),
+            _option("--player", "report on the player of this name only"),
+            _option("--output", "folder that gets a new subfolder for each report", required=True),
+        ],
+        stream_hits: [_option("job", "what to feed", choices=HIT_STREAMS), *streaming],
+        repair_host_days: [tables],
+        stream_bitmaps: [*streaming, sources, day],
+        stream_games: [*streaming, sources],
+        stream_actors: [*streaming, year],
         ingest_csv: [inbox, tables],
         queries: [],
         query: [
             _option("name", "one of the named queries", choices=catalog.QUERIES, metavar="name"),
             sources,
+            _option("--set", "a parameter, as NAME=VALUE", action="append", default=[]),
             output,
         ],
         sql: [

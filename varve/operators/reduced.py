@@ -68,6 +68,13 @@ class MonthlyArrays:
             {name: F.expr(f"slice(concat({name}, {zeros}), 1, {length})") for name in self.arrays}
         )
 
+    def clear_from(self, stored: DataFrame, first: date) -> DataFrame:
+        """Set the slots of ``first`` and all later days to 0."""
+        kept = f"(held, slot) -> if(date_add({self.month}, slot) < {date_sql(first)}, held, 0)"
+        return stored.withColumns(
+            {name: F.expr(f"transform({name}, {kept})") for name in self.arrays}
+        )
+
     def combine(self, rows: DataFrame) -> DataFrame:
         """Add up several rows of the same key and month."""
         return self.total(rows, self.key)

@@ -11,7 +11,7 @@ from varve.functions.dates import ONE_DAY, date_sql, days_between
 from varve.operators.datelists import DateLists
 from varve.operators.profiles import period_range
 from varve.plans.activity import model
-from varve.plans.hits import on_day, through
+from varve.plans.hits import between, on_day, through
 from varve.plans.periodic import BACKFILLED_THROUGH, previous_snapshot, stored_snapshot
 from varve.sources.tables import Table, Warehouse
 
@@ -29,6 +29,11 @@ class DateListLoad:
         """Find the last complete snapshot."""
         return self.table.latest()
 
+    def backfilled_through(self) -> date | None:
+        """Find the last day that came from a backfill."""
+        noted = self.table.notes().get(BACKFILLED_THROUGH)
+        return date.fromisoformat(noted) if noted else None
+
     def load(self, day: date) -> None:
         """Store a day's snapshot, derived from the stored one before and that day's hits."""
         if (previous := previous_snapshot(self.table, day)) is None:
@@ -58,6 +63,20 @@ class DateListLoad:
         snapshots = self.shape.snapshots(self.lists_of(through(self.hits, last)), first, last)
         self.table.replace(snapshots, days_between(first, last), {BACKFILLED_THROUGH: str(last)})
 
+    def reload_from(self, first: date) -> None:
+        """Derive the stored snapshots from ``first`` on afresh, from the one before, in one job."""
+        if not (days := [day for day in self.table.partitions() if day >= first]):
+            return
+        if (previous := previous_snapshot(self.table, days[0])) is None:
+            lists = self.lists_of(through(self.hits, days[-1]))
+        else:
+            newer = self.lists_of(between(self.hits, days[0], days[-1]))
+            lists = self.shape.prepend(previous, self.table.align(newer, [days[0] - ONE_DAY]))
+        snapshots = self.shape.snapshots(lists, days[0], days[-1])
+        self.table.replace(
+            snapshots, days_between(days[0], days[-1]), joined_with=[days[0] - ONE_DAY]
+        )
+
     def repair(self, late_hits: DataFrame, day: date) -> DataFrame:
         """Merge late hits into a stored snapshot, and return it with each key's ``added_dates``."""
         before = stored_snapshot(self.table, day)

@@ -110,6 +110,13 @@ def user_flags(hits: DataFrame, as_of: date, since: date) -> DataFrame:
     return _with_flags(encoded, ["monthly", "weekly", "daily"]).drop("datelist_int")
 
 
+def snapshot_flags(snapshot: DataFrame, days: int) -> DataFrame:
+    """Give the same flags from a stored snapshot of user lists, by its latest ``days``."""
+    bits = bitmaps.dates_to_bits(USER_LISTS.dates, "`date`", days).alias("datelist_int")
+    flagged = _with_flags(snapshot.select("user_id", bits), ["monthly", "weekly", "daily"])
+    return flagged.drop("datelist_int")
+
+
 def _with_flags(encoded: DataFrame, spans: Sequence[str]) -> DataFrame:
     flags = {f"dim_is_{span}_active": bitmaps.is_active("datelist_int", span) for span in spans}
     return encoded.withColumns({"activity_bitmap": bitmaps.bit_string("datelist_int"), **flags})

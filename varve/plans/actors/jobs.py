@@ -4,20 +4,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from varve.operators.joins import join_small_lookup
 from varve.plans.actors import model
 from varve.plans.periodic import (
     CumulativeLoad,
+    MissingPeriod,
     missing_loads,
     period_counts,
     previous_snapshot,
     stored_snapshot,
 )
+from varve.sources.scratch import materialize
 from varve.sources.tables import Table, Warehouse
 
 
 def actors_load(credits: DataFrame, warehouse: Warehouse) -> CumulativeLoad:
     """Set up the loading of the actors table from film credits."""
-    return CumulativeLoad(warehouse.table(model.ACTORS), model.DIMENSION, model.entries(credits))
+    return CumulativeLoad(warehouse.table(model.ACTORS), model.DIMENSION, credits, model.entries)
 
 
 @dataclass(frozen=True)
@@ -41,8 +44,11 @@ class HistoryLoad:
             self.table.replace(model.HISTORY.merge(previous, snapshot, year), [year])
 
     def backfill(self, year: int) -> None:
-        """Build a generation from the yearly snapshots that all credits so far give."""
-        self.table.replace(model.history(self.credits, year), [year])
+        """Build a generation from the stored yearly snapshots, or if any lacks from the credits."""
+        if _missing_years(self.actors, year):
+            self.table.replace(model.history(self.credits, year), [year])
+        else:
+            self.table.replace(_history_of_snapshots(self.actors, year), [year])
 
     def restate(self, late_credits: DataFrame, year: int) -> DataFrame:
         """Rebuild a generation's rows for the actors with late credits, and return what changed.
@@ -50,12 +56,11 @@ class HistoryLoad:
         The late credits must be among this load's credits by now.
         """
         before = stored_snapshot(self.table, year)
-        self.table.replace(model.restated_history(before, self.credits, late_credits, year), [year])
-        actors = late_credits.select("actorid").distinct()
-        after = self.table.read([year])
-        return model.HISTORY.difference(
-            before.join(actors, "actorid", "left_semi"), after.join(actors, "actorid", "left_semi")
-        )
+        actors = materialize(late_credits.select("actorid").distinct())
+        self.table.replace(model.restated_history(before, self.credits, actors, year), [year])
+        generations = before, self.table.read([year])
+        theirs = (join_small_lookup(rows, actors, ["actorid"], "left_semi") for rows in generations)
+        return model.HISTORY.difference(*theirs)
 
 
 def history_load(credits: DataFrame, warehouse: Warehouse) -> HistoryLoad:
@@ -76,6 +81,33 @@ def catch_up(
         load.load(year)
 
 
+def rebuild_history(warehouse: Warehouse, year: int) -> None:
+    """Build a generation of the history from the stored actors snapshots alone."""
+    generation = _history_of_snapshots(warehouse.table(model.ACTORS), year)
+    warehouse.table(model.ACTORS_HISTORY).replace(generation, [year])
+
+
+def roll_back(warehouse: Warehouse, year: int) -> DataFrame:
+    """Undo the loads after a year, and return the fate of each row of the latest history.
+
+    The later generations go last, so a run that was stopped is completed by starting it again.
+    """
+    actors, history = map(warehouse.table, (model.ACTORS, model.ACTORS_HISTORY))
+    old = history.read_latest()
+    rebuild_history(warehouse, year)
+    for table in (actors, history):
+        table.drop([later for later in table.partitions() if later > year])
+    return model.interval_fates(old, history.read([year]))
+
+
+def restate(credits: DataFrame, late_credits: DataFrame, warehouse: Warehouse) -> None:
+    """Correct the stored snapshots and the latest history for the actors with late credits."""
+    actors_load(credits, warehouse).restate(model.entries(late_credits))
+    history = history_load(credits, warehouse)
+    if (year := history.latest()) is not None:
+        history.restate(late_credits, year)
+
+
 def stored_years_report(warehouse: Warehouse) -> DataFrame:
     """Describe what both tables hold for each year."""
     actors = period_counts(
@@ -91,3 +123,13 @@ def stored_years_report(warehouse: Warehouse) -> DataFrame:
         "count_if(start_date = current_year) AS opened_rows",
     )
     return actors.join(history, "current_year", "full").fillna(0)
+
+
+def _missing_years(actors: Table, year: int) -> list[int]:
+    return sorted(set(range(model.FIRST_YEAR, year + 1)) - set(actors.partitions()))
+
+
+def _history_of_snapshots(actors: Table, year: int) -> DataFrame:
+    if missing := _missing_years(actors, year):
+        raise MissingPeriod(f"{actors.spec.name} has no complete load for {missing[0]}")
+    return model.HISTORY.backfill(actors.read(range(model.FIRST_YEAR, year + 1)), year)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from varve.functions.tiers import TIERS, tier
 from varve.operators.audits import domain_violations
 from varve.operators.cumulative import CumulativeDimension, collect_items
+from varve.operators.joins import join_small_lookup
 from varve.operators.scd import Type2History
 from varve.sources.tables import TableSpec
 
@@ -64,6 +65,7 @@ ACTORS_HISTORY = TableSpec(
     },
     key=("actorid", "start_date", "current_year"),
     partition_by="current_year",
+    shard_by=("actorid",),
     audits=_CLASS_AUDIT,
 )
 
@@ -99,12 +101,28 @@ def history(credits: DataFrame, year: int) -> DataFrame:
 
 
 def restated_history(
-    stored: DataFrame, credits: DataFrame, new_credits: DataFrame, year: int
+    stored: DataFrame, credits: DataFrame, actors: DataFrame, year: int
 ) -> DataFrame:
-    """Swap the stored rows of the actors with new credits for those that all their credits give."""
-    actors = new_credits.select("actorid").distinct()
-    states = DIMENSION.turning_points(entries(credits).join(actors, "actorid", "left_semi"), year)
-    return stored.join(actors, "actorid", "left_anti").unionByName(HISTORY.backfill(states, year))
+    """Swap the stored rows of some actors for those that all their credits give.
+
+    The list of actors is measured, so it should be stored. Other actors' credits are dropped before
+    anything is aggregated.
+    """
+    theirs = join_small_lookup(credits, actors, ["actorid"], "left_semi")
+    others = join_small_lookup(stored, actors, ["actorid"], "left_anti")
+    return others.unionByName(history(theirs, year))
+
+
+def interval_fates(old: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Say of each row of a history whether an earlier generation keeps, shortens or lacks it."""
+    identity = ["actorid", "quality_class", "is_active", "start_date"]
+    before = old.selectExpr(*identity, "end_date AS old_end_date")
+    return before.join(rebuilt.select(*identity, "end_date"), identity, "left").selectExpr(
+        "*",
+        """CASE WHEN end_date IS NULL THEN 'withdrawn'
+                WHEN end_date < old_end_date THEN 'shortened'
+                ELSE 'kept' END AS change""",
+    )
 
 
 def class_before_release(credits: DataFrame, intervals: DataFrame) -> DataFrame:

@@ -104,9 +104,28 @@ def actors_cumulative_restatement(
 def actors_scd_reconciliation(
     spark: SparkSession, source_dir: str, *, year: int = LATEST_YEAR, table_dir: str | None = None
 ) -> DataFrame:
-    """Check year by year that an incrementally merged history agrees with the yearly snapshots."""
-    merged = actors_scd_incremental(spark, source_dir, year=year, table_dir=table_dir)
-    return model.HISTORY.reconcile(merged, model.yearly_states(_credits(spark, source_dir), year))
+    """Check year by year that an incrementally merged history agrees with the stored snapshots."""
+    credits, warehouse = _credits(spark, source_dir), Warehouse(spark, table_dir)
+    actors, history = jobs.actors_load(credits, warehouse), jobs.history_load(credits, warehouse)
+    history.backfill(year - 1)
+    actors.backfill(model.FIRST_YEAR, year)
+    history.load(year)
+    return model.HISTORY.reconcile(history.table.read([year]), actors.table.read())
+
+
+def actor_dimension_rollback(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    loaded_year: int = LATEST_YEAR,
+    year: int = LATEST_YEAR - 1,
+    table_dir: str | None = None,
+) -> DataFrame:
+    """Load both actor tables, roll them back to an earlier year, and report each row's fate."""
+    credits, warehouse = _credits(spark, source_dir), Warehouse(spark, table_dir)
+    jobs.history_load(credits, warehouse).backfill(loaded_year)
+    jobs.actors_load(credits, warehouse).backfill(model.FIRST_YEAR, loaded_year)
+    return jobs.roll_back(warehouse, year)
 
 
 def actor_dimension_catch_up(

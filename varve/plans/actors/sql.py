@@ -74,6 +74,12 @@ SELECT 'delete' AS change, * FROM (FROM earlier EXCEPT FROM later)
 UNION ALL
 SELECT 'insert', * FROM (FROM later EXCEPT FROM earlier)"""
 
+FATES_AFTER_ROLLBACK = f"""
+SELECT actorid, quality_class, is_active, start_date, h.end_date AS old_end_date,
+       if(start_date < 2022, least(h.end_date, 2021), NULL) AS end_date,
+       if(start_date = 2022, 'withdrawn', if(h.end_date = 2022, 'shortened', 'kept')) AS change
+FROM ({HISTORY_2022}) h"""
+
 SOUND_HISTORY_COUNTS = f"""
 SELECT current_year, count(*) AS snapshot_rows, count(*) AS confirmed,
        0::BIGINT AS contradicted, 0::BIGINT AS uncovered, 0::BIGINT AS overlapping

@@ -1,4 +1,4 @@
-"""Catching up the daily web tables, and the log of their loads."""
+"""Catching up, reloading and repairing the daily web tables, and the log of their loads."""
 
 from datetime import date
 from functools import reduce
@@ -11,7 +11,7 @@ from varve.plans.activity.jobs import DateListLoad, devices_load, hosts_load, us
 from varve.plans.activity.model import USER_LISTS, USERS_CUMULATED
 from varve.plans.metrics.jobs import MonthlyLoad, host_activity_load, user_metrics_load
 from varve.plans.metrics.model import ARRAY_METRICS, USER_ARRAYS
-from varve.plans.periodic import BACKFILLED_THROUGH, missing_loads
+from varve.plans.periodic import missing_loads
 from varve.session import run_each
 from varve.sources.tables import Table, TableSpec, Warehouse
 
@@ -24,6 +24,52 @@ LOAD_LOG = TableSpec(
 )
 
 
+def daily_loads(hits: DataFrame, devices: DataFrame, warehouse: Warehouse) -> list[DailyLoad]:
+    """Set up the loading of all five web tables."""
+    return [
+        users_load(hits, warehouse),
+        user_metrics_load(hits, warehouse),
+        devices_load(hits, devices, warehouse),
+        hosts_load(hits, warehouse),
+        host_activity_load(hits, warehouse),
+    ]
+
+
+def backfill(loads: list[DailyLoad], first: date, last: date) -> None:
+    """Fill each table through ``last`` in one job, with daily snapshots from ``first`` on."""
+
+    def fill(load: DailyLoad) -> None:
+        load.backfill(*((first, last) if isinstance(load, DateListLoad) else (last,)))
+
+    run_each(loads[0].table.spark, fill, loads)
+
+
+def reload_from(loads: list[DailyLoad], first: date) -> None:
+    """Reload every table from a past day on, which carries corrections into all later snapshots.
+
+    Each table changes in a single step, and a second reload gives the same rows. A run that was
+    stopped is therefore completed by simply starting it again.
+    """
+    run_each(loads[0].table.spark, lambda load: load.reload_from(first), loads)
+
+
+def repair(loads: list[DailyLoad], late_hits: DataFrame) -> None:
+    """Take late hits into the monthly arrays and the latest date lists, reloading nothing else."""
+
+    def take_in(load: DailyLoad) -> None:
+        if isinstance(load, MonthlyLoad):
+            load.repair(late_hits)
+        elif latest := load.latest():
+            load.repair(late_hits, latest)
+
+    run_each(loads[0].table.spark, take_in, loads)
+
+
+def describe(loads: list[DailyLoad], days: list[date]) -> DataFrame:
+    """Say what each table holds now for each of the days, in the columns of the load log."""
+    return reduce(DataFrame.union, (_log_entries(load, days) for load in loads))
+
+
 def catch_up(
     hits: DataFrame,
     devices: DataFrame,
@@ -36,13 +82,7 @@ def catch_up(
     Each table goes on after its own last complete day, and an empty one is backfilled. A run that
     is stopped, or that ends after ``max_loads`` loads, is resumed by the next.
     """
-    loads = [
-        users_load(hits, warehouse),
-        user_metrics_load(hits, warehouse),
-        devices_load(hits, devices, warehouse),
-        hosts_load(hits, warehouse),
-        host_activity_load(hits, warehouse),
-    ]
+    loads = daily_loads(hits, devices, warehouse)
     missing = missing_loads(loads, target_day)[:max_loads]
 
     def load_missing_days(load: DailyLoad) -> None:
@@ -82,7 +122,7 @@ def _update_log(log: Table, loads: list[DailyLoad]) -> None:
 def _unlogged_days(load: DailyLoad, logged_through: str | None) -> list[date]:
     if (latest := load.latest()) is None:
         return []
-    covered = max(load.table.notes()[BACKFILLED_THROUGH], logged_through or "")
+    covered = max(str(load.backfilled_through()), logged_through or "")
     return days_between(date.fromisoformat(covered) + ONE_DAY, latest)
 
 

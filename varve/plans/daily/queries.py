@@ -1,13 +1,13 @@
-"""The daily catch-up, run end to end from a folder of sources."""
+"""The jobs on all five web tables, each run end to end from a folder of sources."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.functions.dates import ONE_DAY
+from varve.functions.dates import ONE_DAY, days_between
 from varve.plans.activity.jobs import users_load
 from varve.plans.daily import jobs
-from varve.plans.hits import LATEST_DAY, read_hits
+from varve.plans.hits import IS_LATE, LATEST_DAY, read_hits
 from varve.plans.metrics.jobs import user_metrics_load
 from varve.session import run_each
 from varve.sources.raw import read_source
@@ -31,6 +31,29 @@ def web_tables_catch_up(
     return warehouse.table(jobs.LOAD_LOG).read()
 
 
+def web_tables_reload(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    start: date = LATEST_DAY - 6 * ONE_DAY,
+    day: date = LATEST_DAY,
+    table_dir: str | None = None,
+) -> DataFrame:
+    """Reload web tables that lack the late hits from a past day on, and say what each day gains."""
+    hits, devices = read_hits(spark, source_dir), read_source(spark, source_dir, "devices")
+    warehouse, days = Warehouse(spark, table_dir), days_between(start, day)
+    on_time = jobs.daily_loads(hits.where(f"NOT {IS_LATE}"), devices, warehouse)
+    jobs.backfill(on_time, start - ONE_DAY, day)
+
+    loads = jobs.daily_loads(hits, devices, warehouse)
+    before = jobs.describe(loads, days).toDF("table_name", "day", "keys_before", "total_before")
+    jobs.reload_from(loads, start)
+    after = jobs.describe(loads, days).toDF("table_name", "day", "keys_after", "total_after")
+    return before.join(after, ["table_name", "day"]).select(
+        "table_name", "day", "keys_before", "keys_after", "total_before", "total_after"
+    )
+
+
 def web_tables_reconciliation(
     spark: SparkSession, source_dir: str, *, day: date = LATEST_DAY, table_dir: str | None = None
 ) -> DataFrame:

@@ -2,27 +2,38 @@
 
 from varve.plans.hits_sql import WITH_HITS
 
+# What each table counts among some hits, as pairs of key and day, and from which day on.
+_COUNTED = {
+    "users_cumulated": ("DISTINCT user_id, day FROM user_hits", "-infinity"),
+    "hosts_cumulated": ("DISTINCT host, day FROM host_hits", "-infinity"),
+    "user_devices_cumulated": (
+        "DISTINCT [user_id, device_id, browser_type], day FROM device_hits",
+        "-infinity",
+    ),
+    "array_metrics": ("user_id, day FROM user_hits", "2023-01-01"),
+    "host_activity_reduced": ("host, day FROM visits", "2023-01-01"),
+}
 
-def _entries(table: str, counted: str, first_day: str = "-infinity") -> str:
-    return f"""
+
+def _entries(last_days: int, hit_filter: str = "true") -> str:
+    return " UNION ALL ".join(
+        f"""
     SELECT '{table}' AS table_name, load_day, count(DISTINCT id) AS row_count, count(id) AS total
-    FROM (VALUES (DATE '2023-01-30'), (DATE '2023-01-31')) loads(load_day)
-    LEFT JOIN ({counted}) counted(id, day) ON day BETWEEN DATE '{first_day}' AND load_day
+    FROM (SELECT DATE '2023-01-31' - range::INT AS load_day FROM range({last_days}))
+    LEFT JOIN (SELECT {counted} WHERE {hit_filter}) counted(id, day)
+           ON day BETWEEN DATE '{first_day}' AND load_day
     GROUP BY load_day"""
+        for table, (counted, first_day) in _COUNTED.items()
+    )
+
 
+LOAD_LOG = WITH_HITS + _entries(2)
 
-LOAD_LOG = WITH_HITS + " UNION ALL ".join(
-    [
-        _entries("users_cumulated", "SELECT DISTINCT user_id, day FROM user_hits"),
-        _entries("hosts_cumulated", "SELECT DISTINCT host, day FROM host_hits"),
-        _entries(
-            "user_devices_cumulated",
-            "SELECT DISTINCT [user_id, device_id, browser_type], day FROM device_hits",
-        ),
-        _entries("array_metrics", "SELECT user_id, day FROM user_hits", "2023-01-01"),
-        _entries("host_activity_reduced", "SELECT host, day FROM visits", "2023-01-01"),
-    ]
-)
+RELOAD_GAINS = f"""{WITH_HITS}
+SELECT table_name, load_day AS day, old.row_count AS keys_before, new.row_count AS keys_after,
+       old.total AS total_before, new.total AS total_after
+FROM ({_entries(7, "days_late <= 0")}) old
+JOIN ({_entries(7, "days_late <= 0 OR age < 7")}) new USING (table_name, load_day)"""
 
 AGREEING_USER_COUNTS = f"""{WITH_HITS}
 SELECT day, count(DISTINCT user_id) AS users_in_both,

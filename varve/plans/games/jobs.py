@@ -1,33 +1,18 @@
 """The load of the game fact table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from varve.operators.joins import fits_broadcast
 from varve.plans.games import model
 from varve.session import run_together
-from varve.sources.scratch import materialize
+from varve.sources.scratch import materialized
 from varve.sources.tables import Warehouse
 
 
 def load_facts(details: DataFrame, games: DataFrame, warehouse: Warehouse) -> None:
-    """Rebuild the fact table, and its quarantine of the facts that the primary key rejects.
-
-    The offending keys are stored first. Spark then knows their size and can broadcast them, which
-    spares the wide facts a second shuffle. While they are few, only the lines of their players are
-    searched for the quarantine.
-    """
-    violations = materialize(model.fact_key_violations(details, games))
-    offenders = violations.selectExpr("dim_team_id AS team_id", "dim_player_id AS player_id")
-    suspects = details
-    if fits_broadcast(offenders):
-        suspects = details.join(F.broadcast(offenders), offenders.columns, "left_semi")
-
-    def checked(lines: DataFrame) -> DataFrame:
-        return model.candidate_facts(model.dated_lines(lines, games), violations)
-
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.table(model.GAME_FACTS).replace(model.accepted(checked(details))),
-        lambda: warehouse.table(model.REJECTED_FACTS).replace(model.rejected(checked(suspects))),
-    )
+    """Rebuild the fact table and its quarantine of rejected facts, from one pass over the lines."""
+    with materialized(model.checked_facts(details, games)) as candidates:
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.table(model.GAME_FACTS).replace(model.accepted(candidates)),
+            lambda: warehouse.table(model.REJECTED_FACTS).replace(model.rejected(candidates)),
+        )

@@ -9,7 +9,7 @@ from varve.operators.audits import key_violations
 from varve.operators.dedup import keep_first
 from varve.operators.joins import join_lookup, join_small_lookup
 from varve.plans.players.model import POINTS_THRESHOLDS
-from varve.sources.raw import BOX_SCORE_MEASURES
+from varve.sources.raw import BOX_SCORE_MEASURES, SCHEMAS
 from varve.sources.tables import TableSpec
 
 LINE_KEY = ("game_id", "team_id", "player_id")
@@ -40,14 +40,18 @@ GAME_FACTS = TableSpec(
     },
     key=FACT_KEY,
     partition_by="dim_season",
+    shard_by=("dim_game_date",),
 )
 
 REJECTED_FACTS = TableSpec(
     name="fct_game_details_quarantine",
     schema={"problem": "string", "game_id": "bigint", **GAME_FACTS.schema},
     partition_by="dim_season",
+    shard_by=("dim_game_date",),
 )
 
+TEAMS = TableSpec("teams", SCHEMAS["teams"])
+
 _FACT_KEY_OF_LINE = [f"{source} AS {name}" for source, name in zip(DATED_KEY, FACT_KEY)]
 
 
@@ -60,21 +64,19 @@ def dated_lines(details: DataFrame, games: DataFrame) -> DataFrame:
     return join_lookup(keep_first(details, LINE_KEY), keep_first(games, ["game_id"]), ["game_id"])
 
 
-def violated_keys(lines: DataFrame) -> DataFrame:
-    """List the null and repeated fact keys of dated lines; copies of a line repeat no key."""
-    return _key_violations(lines.select("game_date_est", *LINE_KEY).distinct())
-
-
 def fact_key_violations(details: DataFrame, games: DataFrame) -> DataFrame:
     """List the null and repeated fact keys of the raw sources, reading only their key columns."""
     dates = games.select("game_id", "game_date_est")
-    return _key_violations(dated_lines(details.select(*LINE_KEY), dates))
+    lines = dated_lines(details.select(*LINE_KEY), dates)
+    return key_violations(lines.selectExpr(*_FACT_KEY_OF_LINE), FACT_KEY)
 
 
-def candidate_facts(lines: DataFrame, violations: DataFrame) -> DataFrame:
+def candidate_facts(lines: DataFrame) -> DataFrame:
     """Type dated lines as facts, with their ``game_id`` and the ``problem`` of their key, if any.
 
-    No fact of a repeated key is preferred: all of them get the problem.
+    No fact of a repeated key is preferred: all of them get the problem. The lines must be distinct
+    by now, so a key's rows are the games of one player on one date. Undated lines are rejected
+    anyway, and are spread by their game.
     """
     derived = {f"dim_{flag}": mentions("comment", code) for flag, code in ABSENCE_CODES.items()}
     derived["m_minutes"] = clock_minutes("`min`")
@@ -86,13 +88,15 @@ def candidate_facts(lines: DataFrame, violations: DataFrame) -> DataFrame:
         *derived,
         *(f"{measure} AS m_{measure}" for measure in BOX_SCORE_MEASURES),
     )
-    checked = join_lookup(facts, violations.drop("row_count"), FACT_KEY, "left")
-    return checked.withColumn("problem", F.expr("if(dim_game_date IS NULL, 'null_key', problem)"))
+    same_key = f"PARTITION BY {', '.join(FACT_KEY)}, if(dim_game_date IS NULL, game_id, NULL)"
+    problem = f"""CASE WHEN dim_game_date IS NULL THEN 'null_key'
+                       WHEN count(*) OVER ({same_key}) > 1 THEN 'duplicate_key' END"""
+    return facts.withColumn("problem", F.expr(problem))
 
 
 def checked_facts(details: DataFrame, games: DataFrame) -> DataFrame:
     """Give all candidate facts of the raw sources."""
-    return candidate_facts(dated_lines(details, games), fact_key_violations(details, games))
+    return candidate_facts(dated_lines(details, games))
 
 
 def accepted(candidates: DataFrame) -> DataFrame:
@@ -147,7 +151,3 @@ def team_seasons(facts: DataFrame, teams: DataFrame) -> DataFrame:
     nicknames = teams.groupBy("team_id").agg(F.expr("min(nickname) AS nickname"))
     named = join_small_lookup(by_season.agg(*map(F.expr, figures)), nicknames, ["team_id"])
     return named.selectExpr("team_id", "season", "nickname", "* EXCEPT (team_id, season, nickname)")
-
-
-def _key_violations(distinct_lines: DataFrame) -> DataFrame:
-    return key_violations(distinct_lines.selectExpr(*_FACT_KEY_OF_LINE), FACT_KEY)

@@ -38,6 +38,11 @@ def through(hits: DataFrame, day: date) -> DataFrame:
     return hits.where(f"day <= {date_sql(day)}")
 
 
+def between(hits: DataFrame, first: date, last: date) -> DataFrame:
+    """Keep the hits of a range of days, both ends included."""
+    return hits.where(f"day BETWEEN {date_sql(first)} AND {date_sql(last)}")
+
+
 def on_day(hits: DataFrame, day: date) -> DataFrame:
     """Keep the hits of one day."""
     return hits.where(f"day = {date_sql(day)}")

@@ -1,21 +1,30 @@
 """Storing the match tables in buckets, and the jobs that join them bucket by bucket."""
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from varve.plans.matches import model
 from varve.session import run_each, scoped_settings
 from varve.sources.tables import TableSpec, Warehouse
 
+logger = logging.getLogger(__name__)
+
+# A match with more rows than this is hot. The hottest are stored apart; any others stay in their
+# buckets, where there are by then so many of their size that they even out.
+HOT_MATCH_ROWS = 1_000_000
+MAX_HOT_MATCHES = 10_000
+
 # Only the measured lookups are broadcast, and a join on match and player keeps the match buckets.
 BUCKET_JOIN = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
-SHUFFLE_JOIN = {"spark.sql.sources.bucketing.enabled": "false"}
 
 
 def store_in_buckets(
@@ -23,33 +32,54 @@ def store_in_buckets(
 ) -> None:
     """Replace the three stored match tables, each bucketed by match."""
     rows = dict(zip(model.MATCH_TABLES, (matches.headers, matches.details, matches.medals_won)))
+    is_hot = F.col("match_id").isin(_hot_matches(matches))
+    partition = F.when(is_hot, model.HOT).otherwise(model.ORDINARY)
 
     def store(spec: TableSpec) -> None:
-        warehouse.table(replace(spec, buckets=buckets)).replace(rows[spec])
+        table = warehouse.table(replace(spec, buckets=buckets))
+        table.replace(rows[spec].withColumn("is_hot", partition))
 
     run_each(warehouse.spark, store, rows)
 
 
 @contextmanager
-def stored_matches(warehouse: Warehouse) -> Iterator[model.Matches]:
-    """Read the stored tables, so that actions inside the block join them without a shuffle.
+def joined_matches(
+    warehouse: Warehouse, join: Callable[[model.Matches], DataFrame]
+) -> Iterator[DataFrame]:
+    """Join the stored tables so that, for actions inside the block, only hot matches are shuffled.
 
-    If a bucket has outgrown one task, from a hot match or sheer volume, the joins shuffle instead.
-    Spark can then spread them over the whole cluster.
+    Their few headers are broadcast, and their rows spread by player. If the tables have outgrown
+    their number of buckets, all matches are shuffled, as a task per bucket would be worse.
     """
     tables = [warehouse.table(spec) for spec in model.MATCH_TABLES]
-    by_bucket = all(table.reads_by_bucket() for table in tables)
-    with scoped_settings(warehouse.spark, BUCKET_JOIN if by_bucket else SHUFFLE_JOIN):
-        yield model.Matches(*(table.read() for table in tables))
+    by_bucket = all(table.reads_by_bucket([model.ORDINARY]) for table in tables)
+    logger.info("joining matches %s", "by bucket" if by_bucket else "by a shuffle; add buckets")
+
+    def read(partition: int, by_bucket: bool) -> list[DataFrame]:
+        return [table.read([partition], by_bucket=by_bucket).drop("is_hot") for table in tables]
+
+    with scoped_settings(warehouse.spark, BUCKET_JOIN if by_bucket else {}):
+        rows = join(model.Matches(*read(model.ORDINARY, by_bucket)))
+        if model.HOT in tables[0].partitions():
+            logger.info("joining the hot matches by a shuffle")
+            headers, *others = read(model.HOT, by_bucket=False)
+            rows = rows.unionByName(join(model.Matches(F.broadcast(headers), *others)))
+        yield rows
 
 
 def load_lines_with_awards(warehouse: Warehouse) -> None:
     """Store the join of the three stored match tables."""
-    with stored_matches(warehouse) as matches:
-        warehouse.table(model.LINES_WITH_AWARDS).replace(matches.lines_with_awards())
+    with joined_matches(warehouse, model.Matches.lines_with_awards) as rows:
+        warehouse.table(model.LINES_WITH_AWARDS).replace(rows)
 
 
 def load_winners(medals: DataFrame, maps: DataFrame, warehouse: Warehouse) -> None:
     """Store the answers to the four ranking questions, taken from the stored match tables."""
-    with stored_matches(warehouse) as matches:
-        warehouse.table(model.WINNERS).replace(model.winners(matches, medals, maps))
+    with joined_matches(warehouse, partial(model.lines_with_sprees, medals=medals)) as lines:
+        warehouse.table(model.WINNERS).replace(model.winners(lines, maps))
+
+
+def _hot_matches(matches: model.Matches) -> list[str]:
+    ids = matches.details.select("match_id").union(matches.medals_won.select("match_id"))
+    hot = ids.groupBy("match_id").count().where(f"count > {HOT_MATCH_ROWS}")
+    return [row.match_id for row in hot.orderBy(F.desc("count"), "match_id").take(MAX_HOT_MATCHES)]

@@ -6,7 +6,6 @@ its own grain.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +19,17 @@ LINE_KEY = ["match_id", "player_id"]
 MATCH_BUCKETS = 16
 SPREE_MEDAL = "Killing Spree"
 
-# The three tables that grow with the matches, in the order of the fields of Matches.
+# The three tables that grow with the matches, in the order of the fields of Matches. Hot matches,
+# which would swell a bucket, have a partition of their own.
+ORDINARY, HOT = 0, 1
 MATCH_TABLES = tuple(
-    TableSpec(name, SCHEMAS[name], bucket_by=("match_id",), buckets=MATCH_BUCKETS)
+    TableSpec(
+        name=name,
+        schema={**SCHEMAS[name], "is_hot": "int"},
+        partition_by="is_hot",
+        bucket_by=("match_id",),
+        buckets=MATCH_BUCKETS,
+    )
     for name in ("match_headers", "match_details", "medals_matches_players")
 )
 
@@ -99,17 +106,31 @@ def named_awards(matches: Matches, medals: DataFrame, maps: DataFrame) -> DataFr
     )
 
 
-def winners(matches: Matches, medals: DataFrame, maps: DataFrame) -> DataFrame:
-    """Name the best player by mean kills, the top playlist and map, and the top spree map."""
-    played = matches.headers.join(matches.details.select("match_id").distinct(), "match_id")
-    sprees = with_medal_names(matches.awards(), medals).where(F.col("medal_name") == SPREE_MEDAL)
-    questions = [
-        _candidates("top_player", matches.lines(), "player_id", "avg(kills)"),
-        _candidates("top_playlist", played, "playlist_id", "count(*)"),
-        _candidates("top_map", played, "map_id", "count(*)"),
-        _candidates("top_killing_spree_map", sprees, "map_id", "sum(medal_count)"),
-    ]
-    best = keep_first(reduce(DataFrame.union, questions), ["question"], ["value DESC", "winner_id"])
+def lines_with_sprees(matches: Matches, medals: DataFrame) -> DataFrame:
+    """Give each line once, with its number of ``sprees``, which is null if it has none."""
+    named = with_medal_names(matches.medals_won, medals).where(F.col("medal_name") == SPREE_MEDAL)
+    sprees = named.groupBy(*LINE_KEY).agg(F.expr("sum(medal_count) AS sprees"))
+    return matches.lines().join(sprees, LINE_KEY, "left")
+
+
+def winners(lines: DataFrame, maps: DataFrame) -> DataFrame:
+    """Name the best player by mean kills, the top playlist and map, and the top spree map.
+
+    All four come from one pass over the lines with their sprees, summed by player and by match.
+    """
+    player, match = ["player_id"], ["match_id", "playlist_id", "map_id"]
+    summed = lines.groupingSets([player, match], *player, *match).agg(
+        F.expr("avg(kills) AS mean_kills"), F.expr("sum(sprees) AS sprees")
+    )
+    scores = summed.selectExpr(
+        """stack(4, 'top_player', player_id, NULL, mean_kills,
+                    'top_playlist', playlist_id, NULL, 1D,
+                    'top_map', map_id, map_id, 1D,
+                    'top_killing_spree_map', map_id, map_id, double(sprees))
+           AS (question, winner_id, map_id, score)"""
+    ).where("winner_id IS NOT NULL AND score IS NOT NULL")
+    totals = scores.groupBy("question", "winner_id", "map_id").agg(F.expr("sum(score) AS value"))
+    best = keep_first(totals, ["question"], ["value DESC", "winner_id"])
     return with_map_names(best, maps).selectExpr(
         "question", "winner_id", "map_name AS winner_name", "value"
     )
@@ -117,29 +138,30 @@ def winners(matches: Matches, medals: DataFrame, maps: DataFrame) -> DataFrame:
 
 def player_profiles(matches: Matches) -> DataFrame:
     """Give each player's matches, mean kills, medals and most played map."""
+    awards = matches.medals_won.groupBy(*LINE_KEY).agg(
+        F.expr("sum(medal_count) AS won"), F.expr("collect_list(medal_id) AS types")
+    )
+    lines = matches.lines().join(awards, LINE_KEY, "left")
+    # A line is repeated for each of its medal types, and counts only with the first.
+    once = "FILTER (WHERE zeroifnull(place) = 0)"
     per_map = (
-        matches.lines()
+        lines.selectExpr("*", "posexplode_outer(types) AS (place, medal_id)")
         .groupBy("player_id", "map_id")
-        .agg(*map(F.expr, ["count(*) AS lines", "sum(kills) AS kills", "count(kills) AS scored"]))
+        .agg(
+            F.expr(f"count(*) {once} AS lines"),
+            F.expr(f"sum(kills) {once} AS kills"),
+            F.expr(f"count(kills) {once} AS scored"),
+            F.expr(f"sum(won) {once} AS won"),
+            F.expr("collect_set(medal_id) AS types"),
+        )
     )
-    play = per_map.groupBy("player_id").agg(
+    return per_map.groupBy("player_id").agg(
         F.expr("sum(lines) AS match_count"),
         F.expr("try_divide(sum(kills), sum(scored)) AS avg_kills"),
+        F.expr("zeroifnull(sum(won)) AS total_medals"),
+        F.expr("bigint(size(array_distinct(flatten(collect_list(types))))) AS medal_types"),
         F.expr("min_by(map_id, (-lines, map_id)) FILTER (WHERE map_id IS NOT NULL) AS top_map_id"),
     )
-    honours = (
-        matches.awards()
-        .groupBy("player_id")
-        .agg(F.expr("sum(medal_count) AS won"), F.expr("count(DISTINCT medal_id) AS types"))
-    )
-    return play.join(honours, "player_id", "left").selectExpr(
-        "player_id",
-        "match_count",
-        "avg_kills",
-        "coalesce(won, 0) AS total_medals",
-        "coalesce(types, 0) AS medal_types",
-        "top_map_id",
-    )
 
 
 def playlist_map_totals(matches: Matches, maps: DataFrame) -> DataFrame:
@@ -174,17 +196,3 @@ def top_maps_by_medal(matches: Matches, medals: DataFrame, maps: DataFrame) -> D
     return with_map_names(best, maps).selectExpr(
         "medal_name", "map_id", "map_name", "awards", "all_awards"
     )
-
-
-def _candidates(question: str, rows: DataFrame, contender: str, measure: str) -> DataFrame:
-    return (
-        rows.groupBy(contender)
-        .agg(F.expr(f"CAST({measure} AS double) AS value"))
-        .where(f"{contender} IS NOT NULL AND value IS NOT NULL")
-        .selectExpr(
-            f"'{question}' AS question",
-            f"{contender} AS winner_id",
-            "map_id" if contender == "map_id" else "CAST(NULL AS string) AS map_id",
-            "value",
-        )
-    )

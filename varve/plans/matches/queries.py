@@ -19,21 +19,29 @@ SORT_LAYOUTS = (
 
 
 def match_bucketed_join(
-    spark: SparkSession, source_dir: str, *, table_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    buckets: int = model.MATCH_BUCKETS,
+    table_dir: str | None = None,
 ) -> DataFrame:
     """Store the three large match tables in buckets by match, and deliver their joined rows."""
     warehouse = Warehouse(spark, table_dir)
-    jobs.store_in_buckets(_matches(spark, source_dir), warehouse)
+    jobs.store_in_buckets(_matches(spark, source_dir), warehouse, buckets)
     jobs.load_lines_with_awards(warehouse)
     return warehouse.table(model.LINES_WITH_AWARDS).read()
 
 
 def match_analytics_report(
-    spark: SparkSession, source_dir: str, *, table_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    buckets: int = model.MATCH_BUCKETS,
+    table_dir: str | None = None,
 ) -> DataFrame:
     """Name the best player, the most played playlist and map, and the top Killing Spree map."""
     warehouse = Warehouse(spark, table_dir)
-    jobs.store_in_buckets(_matches(spark, source_dir), warehouse)
+    jobs.store_in_buckets(_matches(spark, source_dir), warehouse, buckets)
     jobs.load_winners(*_medals_and_maps(spark, source_dir), warehouse)
     return warehouse.table(model.WINNERS).read()
 

@@ -1,18 +1,20 @@
 """Daily upserts, backfills and repairs of the monthly array tables."""
 
+from __future__ import annotations
+
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.dates import date_sql, month_end, month_of
+from varve.functions.dates import date_sql, days_between, month_end, month_of
 from varve.operators.dedup import upsert
 from varve.operators.profiles import distinct_periods, period_range
 from varve.operators.reduced import MonthlyArrays
-from varve.plans.hits import on_day, through, visits
+from varve.plans.hits import between, on_day, through, visits
 from varve.plans.metrics import model
 from varve.plans.periodic import BACKFILLED_THROUGH, LOADED_THROUGH
 from varve.sources.tables import Table, Warehouse
@@ -22,63 +24,79 @@ from varve.sources.tables import Table, Warehouse
 class MonthlyLoad:
     """The loading of one monthly array table.
 
-    ``hits`` are those that the table counts, and ``days_of`` turns any of them into daily rows.
-    Stored rows outside the SQL condition ``scope``, such as other metrics, are left as they are.
+    ``hits`` are those that the table counts, and ``count`` turns any of them into daily rows. If
+    the table holds several metrics, the load touches only its own ``metrics``, each of which has
+    its own progress.
     """
 
     table: Table
     shape: MonthlyArrays
     hits: DataFrame
-    days_of: Callable[[DataFrame], DataFrame]
-    scope: str = "true"
+    count: Callable[..., DataFrame]
+    metrics: tuple[str, ...] = ()
+
+    @property
+    def scope(self) -> str:
+        """The SQL condition that the stored rows of this load meet."""
+        return f"metric_name IN ({', '.join(map(repr, self.metrics))})" if self.metrics else "true"
 
     def latest(self) -> date | None:
-        """Find the last loaded day, which is published together with the rows."""
-        noted = self.table.notes().get(LOADED_THROUGH)
-        return date.fromisoformat(noted) if noted else None
+        """Find the last day that all metrics have, which is published together with the rows."""
+        return self._noted(LOADED_THROUGH)
+
+    def backfilled_through(self) -> date | None:
+        """Find the last day that came from a backfill."""
+        return self._noted(BACKFILLED_THROUGH)
 
     def load(self, day: date) -> None:
-        """Upsert one day, derived from its stored month and that day's hits."""
-        if (latest := self.latest()) is None:
-            self.backfill(day)
-            return
-        month, last = month_of(day), max(latest, day)
-        stored = self.table.read([month]).where(self.scope)
-        rows = self.shape.load_day(stored, self.days_of(on_day(self.hits, day)), day, last)
-        notes = {LOADED_THROUGH: str(last)}
-        self.table.replace(self._with_others(rows, [month]), [month], notes, joined_with=[month])
+        """Upsert one day, derived from its stored month and that day's hits.
+
+        Skipped days are 0, also those at the end of the month that the table stood in before. A
+        metric that was never loaded is backfilled.
+        """
+        for latest, load in self._by_progress().items():
+            if latest is None:
+                load.backfill(day)
+            else:
+                load._upsert_day(day, latest)
 
     def backfill(self, last: date | None = None) -> None:
-        """Build all months through a day in one job, by default through the last counted hit."""
-        last = last or period_range(self.hits, "day")[1]
-        if last is not None:
-            rows = self.shape.build(self.days_of(self.hits), last)
-            notes = {LOADED_THROUGH: str(last), BACKFILLED_THROUGH: str(last)}
-            self.table.replace(self._with_others(rows), notes=notes)
+        """Build all months through a day in one job, by default through the last counted hit.
+
+        A metric that is loaded beyond that day is rebuilt as far, so no array ever gets shorter.
+        """
+        if (last := last or period_range(self.hits, "day")[1]) is None:
+            return
+        for latest, load in self._by_progress().items():
+            end = max(last, latest or last)
+            notes = load._notes(LOADED_THROUGH, end) | load._notes(BACKFILLED_THROUGH, end)
+            rows = self.shape.build(load._days_of(self.hits), end)
+            self.table.replace(load._with_others(rows), notes=notes)
 
     def reload_month(self, day: date) -> None:
         """Swap the rows of a day's month for those that the hits give now, even for none."""
         month = month_of(day)
-        if (latest := self.latest()) is not None:
-            bounds = f"day BETWEEN {date_sql(month)} AND {date_sql(month_end(month))}"
-            rows = self.shape.build(self.days_of(self.hits.where(bounds)), latest)
-            self.table.replace(self._with_others(rows, [month]), [month])
+        for latest, load in self._loaded().items():
+            days = load._days_of(between(self.hits, month, month_end(month)))
+            self.table.replace(load._with_others(self.shape.build(days, latest), [month]), [month])
+
+    def reload_from(self, first: date) -> None:
+        """Count the loaded days from ``first`` on afresh; earlier slots stay as they are."""
+        for latest, load in self._loaded().items():
+            if months := sorted({month_of(day) for day in days_between(first, latest)}):
+                stored = self.shape.pad(self.table.read(months).where(load.scope), latest)
+                fresh = self.shape.build(load._days_of(between(self.hits, first, latest)), latest)
+                rows = self.shape.combine(self.shape.clear_from(stored, first).unionByName(fresh))
+                self.table.replace(load._with_others(rows, months), months)
 
     def repair(self, late_hits: DataFrame) -> None:
         """Count the loaded slots that have late hits afresh; they must be in the log by now.
 
         Distinct counts cannot be added to, and a recount also makes a second repair harmless.
         """
-        latest = self.latest()
-        if latest is None or not (days := distinct_periods(through(late_hits, latest), "day")):
-            return
-        slots = [*self.shape.key, "day"]
-        recounted = self.days_of(self.hits.where(f"day IN ({', '.join(map(date_sql, days))})"))
-        touched = recounted.join(self.days_of(late_hits), slots, "left_semi")
-        months = sorted({month_of(day) for day in days})
-        stored = self.shape.pad(self.table.read(months).where(self.scope), latest)
-        rows = upsert(stored, self.shape.correct(stored, touched, latest), self.table.spec.key)
-        self.table.replace(self._with_others(rows, months), months)
+        for latest, load in self._loaded().items():
+            if days := distinct_periods(through(late_hits, latest), "day"):
+                load._recount(late_hits, days, latest)
 
     def totals(self, days: list[date]) -> DataFrame:
         """Give each ``load_day`` one row per key seen in its month so far, with its hit total."""
@@ -93,6 +111,49 @@ class MonthlyLoad:
             .where("total > 0")
         )
 
+    def _upsert_day(self, day: date, latest: date) -> None:
+        month, last = month_of(day), max(latest, day)
+        stored, months = self.table.read([month]).where(self.scope), [month]
+        rows = self.shape.load_day(stored, self._days_of(on_day(self.hits, day)), day, last)
+        if latest < month_end(latest) < day:
+            unfinished = self.table.read([month_of(latest)]).where(self.scope)
+            rows = rows.unionByName(self.shape.pad(unfinished, last))
+            months.append(month_of(latest))
+        notes = self._notes(LOADED_THROUGH, last)
+        self.table.replace(self._with_others(rows, months), months, notes, joined_with=[month])
+
+    def _recount(self, late_hits: DataFrame, days: list[date], latest: date) -> None:
+        recounted = self._days_of(self.hits.where(f"day IN ({', '.join(map(date_sql, days))})"))
+        touched = recounted.join(self._days_of(late_hits), [*self.shape.key, "day"], "left_semi")
+        months = sorted({month_of(day) for day in days})
+        stored = self.table.read(months).where(self.scope)
+        rows = upsert(stored, self.shape.correct(stored, touched, latest), self.table.spec.key)
+        self.table.replace(self._with_others(rows, months), months)
+
+    def _days_of(self, hits: DataFrame) -> DataFrame:
+        return self.count(hits, self.metrics) if self.metrics else self.count(hits)
+
+    def _by_progress(self) -> dict[date | None, MonthlyLoad]:
+        """Split the load into those of the metrics that stand at the same day."""
+        metrics = defaultdict(tuple)
+        for metric in self.metrics:
+            metrics[replace(self, metrics=(metric,)).latest()] += (metric,)
+        loads = {latest: replace(self, metrics=names) for latest, names in metrics.items()}
+        return loads or {self.latest(): self}
+
+    def _loaded(self) -> dict[date, MonthlyLoad]:
+        return {latest: load for latest, load in self._by_progress().items() if latest}
+
+    def _note_names(self, note: str) -> list[str]:
+        return [f"{metric}_{note}" for metric in self.metrics] or [note]
+
+    def _notes(self, note: str, day: date) -> dict[str, str]:
+        return dict.fromkeys(self._note_names(note), str(day))
+
+    def _noted(self, note: str) -> date | None:
+        days = list(map(self.table.notes().get, self._note_names(note)))
+        return date.fromisoformat(min(days)) if all(days) else None
+
     def _with_others(self, rows: DataFrame, months: list[date] | None = None) -> DataFrame:
         return self.table.read(months).where(f"NOT ({self.scope})").unionByName(rows)
 
@@ -101,15 +162,10 @@ def user_metrics_load(
     hits: DataFrame, warehouse: Warehouse, metrics: Sequence[str] = ("site_hits",)
 ) -> MonthlyLoad:
     """Set up the loading of users' monthly arrays for some of the user metrics."""
-    if unknown := set(metrics) - set(model.USER_METRICS):
-        raise ValueError(f"unknown metrics: {sorted(unknown)}")
-    return MonthlyLoad(
-        warehouse.table(model.ARRAY_METRICS),
-        model.USER_ARRAYS,
-        hits.where("user_id IS NOT NULL"),
-        partial(model.user_days, metrics=metrics),
-        scope=f"metric_name IN ({', '.join(map(repr, metrics))})",
-    )
+    if not metrics or not set(metrics) <= set(model.USER_METRICS):
+        raise ValueError(f"choose metrics among {list(model.USER_METRICS)}, not {list(metrics)}")
+    table, counted = warehouse.table(model.ARRAY_METRICS), hits.where("user_id IS NOT NULL")
+    return MonthlyLoad(table, model.USER_ARRAYS, counted, model.user_days, tuple(metrics))
 
 
 def host_activity_load(hits: DataFrame, warehouse: Warehouse) -> MonthlyLoad:

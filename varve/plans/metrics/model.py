@@ -30,6 +30,7 @@ ARRAY_METRICS = TableSpec(
     key=("user_id", "month_start", "metric_name"),
     partition_by="month_start",
     bucket_by=USER_ARRAYS.key,
+    shard_by=USER_ARRAYS.key,
     audits={
         "array length": partial(
             uneven_arrays, group=["month_start", "metric_name"], arrays=USER_ARRAYS.arrays
@@ -49,6 +50,7 @@ HOST_ACTIVITY = TableSpec(
     key=("host", "month"),
     partition_by="month",
     bucket_by=HOST_ARRAYS.key,
+    shard_by=HOST_ARRAYS.key,
     audits={"array length": partial(uneven_arrays, group=["month"], arrays=HOST_ARRAYS.arrays)},
     combine=HOST_ARRAYS.combine,
 )

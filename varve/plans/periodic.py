@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from varve.functions.dates import ONE_DAY
 from varve.operators.cumulative import CumulativeDimension
+from varve.operators.joins import join_small_lookup
 from varve.operators.profiles import period_range
+from varve.sources.scratch import materialized
 from varve.sources.tables import Table
 
 Period = int | date
@@ -38,13 +40,23 @@ class PeriodicLoad(Protocol):
 
 @dataclass(frozen=True)
 class CumulativeLoad:
-    """The loading of a cumulative dimension; ``finish`` adds the columns derived from a row."""
+    """The loading of a cumulative dimension.
+
+    ``entries_of`` turns rows of the ``source``, which has the dimension's key, into entries.
+    ``finish`` adds the columns derived from a snapshot's row.
+    """
 
     table: Table
     dimension: CumulativeDimension
-    entries: DataFrame
+    source: DataFrame
+    entries_of: Callable[[DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame] = lambda snapshot: snapshot
 
+    @property
+    def entries(self) -> DataFrame:
+        """The entries of the whole source."""
+        return self.entries_of(self.source)
+
     def latest(self) -> int | None:
         """Find the last complete snapshot."""
         return self.table.latest()
@@ -76,11 +88,11 @@ class CumulativeLoad:
         earliest, _ = period_range(late_entries, period)
         if earliest is None or not (stale := [p for p in self.table.partitions() if p >= earliest]):
             return
-        entities = late_entries.select(*key).distinct()
-        fresh = self.dimension.snapshots(self.entries.join(entities, key, "left_semi"), stale[-1])
-        rebuilt = self.finish(fresh.where(F.col(period).isin(stale)))
-        others = self.table.read(stale).join(entities, key, "left_anti")
-        self.table.replace(others.unionByName(rebuilt.select(*others.columns)), stale)
+        with materialized(late_entries.select(*key).distinct()) as entities:
+            theirs = self.entries_of(join_small_lookup(self.source, entities, key, "left_semi"))
+            fresh = self.dimension.snapshots(theirs, stale[-1]).where(F.col(period).isin(stale))
+            others = join_small_lookup(self.table.read(stale), entities, key, "left_anti")
+            self.table.replace(others.unionByName(self.finish(fresh).select(others.columns)), stale)
 
 
 def stored_snapshot(table: Table, period: Period) -> DataFrame:

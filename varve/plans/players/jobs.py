@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.profiles import period_range
-from varve.plans.periodic import CumulativeLoad, missing_loads, period_counts
+from varve.plans.periodic import (
+    CumulativeLoad,
+    missing_loads,
+    period_counts,
+    previous_snapshot,
+    stored_snapshot,
+)
 from varve.plans.players import model
 from varve.sources.tables import Warehouse
 
@@ -12,7 +18,7 @@ from varve.sources.tables import Warehouse
 def players_load(seasons: DataFrame, warehouse: Warehouse) -> CumulativeLoad:
     """Set up the loading of the players table from season rows."""
     table = warehouse.table(model.PLAYERS)
-    return CumulativeLoad(table, model.DIMENSION, model.entries(seasons), model.with_idle_years)
+    return CumulativeLoad(table, model.DIMENSION, seasons, model.entries, model.with_idle_years)
 
 
 def backfill(seasons: DataFrame, warehouse: Warehouse, at_least_through: int | None = None) -> None:
@@ -36,6 +42,17 @@ def catch_up(seasons: DataFrame, warehouse: Warehouse, max_loads: int | None = N
         players.load(season)
 
 
+def load_history(seasons: DataFrame, warehouse: Warehouse, season: int) -> None:
+    """Merge a season's stored snapshot into the stored history; the first is built from scratch."""
+    history = warehouse.table(model.PLAYERS_HISTORY)
+    if (previous := previous_snapshot(history, season)) is None:
+        history.replace(model.history(seasons, season), [season])
+    else:
+        snapshot = stored_snapshot(warehouse.table(model.PLAYERS), season)
+        states = snapshot.selectExpr("*", "years_since_last_season = 0 AS is_active")
+        history.replace(model.HISTORY.merge(previous, states, season), [season])
+
+
 def look_up(warehouse: Warehouse, season: int, player_name: str | None = None) -> DataFrame:
     """Read the table as it stood in a season, for one player or all; no other season is opened."""
     snapshot = warehouse.table(model.PLAYERS).read([season])

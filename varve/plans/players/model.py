@@ -46,6 +46,21 @@ PLAYERS = TableSpec(
     audits={"scoring class": partial(domain_violations, column="scoring_class", allowed=TIERS)},
 )
 
+PLAYERS_HISTORY = TableSpec(
+    name="players_history_scd",
+    schema={
+        "player_name": "string",
+        "scoring_class": "string",
+        "is_active": "boolean",
+        "start_season": "int",
+        "end_season": "int",
+        "current_season": "int",
+    },
+    key=("player_name", "start_season", "current_season"),
+    partition_by="current_season",
+    audits=PLAYERS.audits,
+)
+
 
 def entries(seasons: DataFrame) -> DataFrame:
     """Shape season rows into the entries that the cumulative dimension adds up."""

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from varve.operators.profiles import period_range
 from varve.plans.players import jobs, model
 from varve.sources.raw import read_source
-from varve.sources.scratch import materialize
 from varve.sources.tables import Warehouse
 
 LATEST_SEASON = 2001
@@ -88,12 +87,18 @@ def players_scd_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def players_scd_incremental(
-    spark: SparkSession, source_dir: str, *, season: int = LATEST_SEASON
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    season: int = LATEST_SEASON,
+    table_dir: str | None = None,
 ) -> DataFrame:
-    """Merge a season's players snapshot into the type-2 history as of the season before."""
-    seasons = _seasons(spark, source_dir)
-    snapshot = model.DIMENSION.snapshot(model.entries(seasons), season)
-    return model.HISTORY.merge(materialize(model.history(seasons, season - 1)), snapshot, season)
+    """Merge a season's stored players snapshot into the stored history of the season before."""
+    seasons, warehouse = _seasons(spark, source_dir), Warehouse(spark, table_dir)
+    jobs.load_history(seasons, warehouse, season - 1)
+    jobs.players_load(seasons, warehouse).load(season)
+    jobs.load_history(seasons, warehouse, season)
+    return warehouse.table(model.PLAYERS_HISTORY).read([season])
 
 
 def _seasons(spark: SparkSession, source_dir: str) -> DataFrame:

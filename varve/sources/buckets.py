@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.operators.conform import Schema, ddl
@@ -32,14 +32,19 @@ def buckets_for(size: int) -> int | None:
     return min(2 ** (size // TARGET_BUCKET_BYTES).bit_length(), MAX_BUCKETS)
 
 
+def bucket_number(columns: Sequence[str], buckets: int) -> Column:
+    """Return the bucket that Spark puts a row into."""
+    return F.pmod(F.hash(*columns), F.lit(buckets))
+
+
 def spread_over_buckets(rows: DataFrame, columns: Sequence[str], buckets: int) -> DataFrame:
     """Bring each bucket's rows together for writing. A large bucket is shared among tasks."""
-    numbered = rows.selectExpr("*", f"pmod(hash({', '.join(columns)}), {buckets}) AS _bucket")
+    numbered = rows.withColumn("_bucket", bucket_number(columns, buckets))
     return numbered.hint("rebalance", "_bucket").drop("_bucket")
 
 
 def write_buckets(
-    rows: DataFrame, path: str, columns: Sequence[str], buckets: int, partition_by: str | None
+    rows: DataFrame, path: str, columns: Sequence[str], buckets: int, partition_by: list[str]
 ) -> None:
     """Write sorted buckets to a new folder: from each task, a file per bucket that it holds."""
     writer = rows.write.bucketBy(buckets, *columns).sortBy(*columns)
@@ -51,15 +56,33 @@ def read_buckets(
     spark: SparkSession, folder: Folder, schema: Schema, columns: Sequence[str], buckets: int
 ) -> DataFrame:
     """Read a folder so that Spark knows its buckets."""
-    location = folder.path.replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_name(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({ddl(schema)}) USING parquet "
-            f"CLUSTERED BY ({', '.join(columns)}) INTO {buckets} BUCKETS LOCATION '{location}'"
+            f"CLUSTERED BY ({', '.join(columns)}) INTO {buckets} BUCKETS {_location(folder)}"
         )
         return spark.table(name)
 
 
+@contextmanager
+def buckets_of_folders(
+    spark: SparkSession,
+    folders: Sequence[Folder],
+    schema: Schema,
+    columns: Sequence[str],
+    buckets: int,
+) -> Iterator[DataFrame]:
+    """Read equally bucketed folders as one within the block; ``folder`` numbers them from 0."""
+    places = (f"PARTITION (folder = {n}) {_location(folder)}" for n, folder in enumerate(folders))
+    with _catalog_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({ddl(schema)}) USING parquet PARTITIONED BY (folder int) "
+            f"CLUSTERED BY ({', '.join(columns)}) INTO {buckets} BUCKETS {_location(folders[0])}"
+        )
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(places)}")
+        yield spark.table(name)
+
+
 def buckets_fit_tasks(spark: SparkSession, folder: Folder, buckets: int) -> bool:
     """Tell whether every bucket of a folder is small enough to be read by a single task."""
     if folder.size() <= min(TARGET_BUCKET_BYTES, MAX_BUCKET_BYTES):
@@ -70,6 +93,11 @@ def buckets_fit_tasks(spark: SparkSession, folder: Folder, buckets: int) -> bool
     return largest <= min(max(TARGET_BUCKET_BYTES, MAX_BUCKET_SKEW * mean), MAX_BUCKET_BYTES)
 
 
+def _location(folder: Folder) -> str:
+    path = folder.path.replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{path}'"
+
+
 @contextmanager
 def _catalog_name(spark: SparkSession) -> Iterator[str]:
     name = f"varve_{uuid.uuid4().hex}"

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.operators.conform import ddl
-from varve.sources.raw import MAX_BATCH_BYTES
+from varve.sources.raw import BATCH_BYTES
 
 UNSPLIT_LINE = "unsplit_line"
 
@@ -50,5 +50,5 @@ def stream_csv(spark: SparkSession, path: str, header: Sequence[str]) -> DataFra
     whole in ``unsplit_line``. Since fields may hold line breaks, one task reads a whole file.
     """
     schema = ddl(dict.fromkeys([*header, UNSPLIT_LINE], "string"))
-    reader = spark.readStream.schema(schema).options(**_READING, maxBytesPerTrigger=MAX_BATCH_BYTES)
+    reader = spark.readStream.schema(schema).options(**_READING, maxBytesPerTrigger=BATCH_BYTES)
     return reader.csv(path).selectExpr("*", "_metadata.file_path AS source_file")

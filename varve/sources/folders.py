@@ -85,6 +85,9 @@ class Folder:
 class OwnFolder(Folder):
     """A uniquely named folder of this run. It is the only kind that the library can remove."""
 
+    def __truediv__(self, name: str) -> OwnFolder:
+        return OwnFolder(f"{self.path}/{name}", self._files, self._to_path)
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._files.delete(self._to_path(self.path), True)
@@ -94,7 +97,7 @@ class OwnFolder(Folder):
         self._files.deleteOnExit(self._to_path(self.path))
 
 
-def data_files(spark: SparkSession, path: str) -> DataFrame:
-    """List the ``path`` and ``length`` of the Parquet files below a folder, reading no data."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+def data_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """List the ``path`` and ``length`` of the Parquet files below folders, reading no data."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load([*paths])
     return files.select("path", "length")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.operators.conform import Schema, ddl
+from varve.sources.folders import Folder
 
-# A stream works off a backlog of files in batches of about this size, oldest files first.
-MAX_BATCH_BYTES = 256 * 2**30
+# Unless told otherwise, a stream works off a backlog in batches of 256 GiB, oldest files first.
+BATCH_BYTES = 256 * 2**30
 
 # The counting statistics of a box score line, in table order.
 BOX_SCORE_MEASURES = tuple(
@@ -84,10 +85,13 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def stream_source(
-    spark: SparkSession, inbox: str, name: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
+    spark: SparkSession, inbox: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream the Parquet files that appear below a folder, with the source's declared schema."""
     reader = spark.readStream.schema(ddl(SCHEMAS[name])).option("recursiveFileLookup", True)
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(inbox)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
+
+
+def source_bytes(spark: SparkSession, source_dir: str, name: str) -> int:
+    """Return the stored size of a source."""
+    return Folder.at(spark, f"{source_dir}/{name}.parquet").size()

@@ -14,24 +14,34 @@ Notes = Mapping[str, Any]
 
 @dataclass(frozen=True)
 class Receipt:
-    """The names of each partition's ``loads``, and the number of ``buckets`` of bucketed ones."""
+    """The names of each part's ``loads``, and the number of ``buckets`` of bucketed loads.
+
+    A part is a partition or, if the table has ``shards``, a shard of one: ``<partition>/<shard>``.
+    """
 
     number: int = 0
     loads: dict[str, list[str]] = field(default_factory=dict)
     buckets: dict[str, int] = field(default_factory=dict)
     notes: Notes = field(default_factory=dict)
+    shards: int = 0
 
     def loads_in_use(self) -> set[str]:
-        """Name the loads that any partition needs."""
+        """Name the loads that any part needs."""
         return {load for loads in self.loads.values() for load in loads}
 
-    def most_loads(self) -> int:
-        """Count the loads of the partition that has most."""
-        return max(map(len, self.loads.values()), default=0)
+    def only(
+        self, partitions: Container[str] | None, shards: Container[str] | None = None
+    ) -> Receipt:
+        """Narrow the receipt to some partitions and shards; None stands for all."""
+
+        def is_wanted(part: str) -> bool:
+            names = zip(part.partition("/")[::2], (partitions, shards))
+            return all(wanted is None or name in wanted for name, wanted in names)
+
+        return self.with_loads({part: self.loads[part] for part in filter(is_wanted, self.loads)})
 
-    def only(self, partitions: Container[str]) -> Receipt:
-        """Narrow the receipt to some partitions."""
-        loads = {name: loads for name, loads in self.loads.items() if name in partitions}
+    def with_loads(self, loads: dict[str, list[str]]) -> Receipt:
+        """Describe other loads of the same table."""
         in_use = Receipt(loads=loads).loads_in_use()
         buckets = {load: count for load, count in self.buckets.items() if load in in_use}
         return replace(self, loads=loads, buckets=buckets)
@@ -40,8 +50,8 @@ class Receipt:
         self, loads: dict[str, list[str]], buckets: dict[str, int], notes: Notes | None
     ) -> Receipt:
         """Make the next receipt, with other loads and with further buckets and notes."""
-        all_notes = {**self.notes, **(notes or {})}
-        return Receipt(self.number + 1, loads, self.buckets | buckets, all_notes).only(loads)
+        further = {"buckets": self.buckets | buckets, "notes": {**self.notes, **(notes or {})}}
+        return replace(self, number=self.number + 1, **further).with_loads(loads)
 
 
 class Receipts:

@@ -8,29 +8,35 @@ when a small receipt, which lists the current folders of each partition, is publ
 
 A load that stops halfway or fails an audit is therefore never read, and a job may safely read the
 partition that it replaces. A table takes one writer at a time.
+
+A table that a stream feeds is also split by a hash of some columns, into folders ``shard=0``,
+``shard=1`` and so on, so that a small batch rewrites little. A read is always a plain Parquet scan.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.operators.audits import Audit, first_findings, key_violations
 from varve.operators.conform import Schema, conform, ddl, no_rows
 from varve.sources.buckets import (
+    bucket_number,
     buckets_fit_tasks,
     buckets_for,
+    buckets_of_folders,
     read_buckets,
     spread_over_buckets,
     write_buckets,
 )
-from varve.sources.folders import Folder, OwnFolder
+from varve.sources.folders import Folder, OwnFolder, data_files
 from varve.sources.receipts import Notes, Receipt, Receipts
 from varve.sources.scratch import scratch_folder
 
@@ -41,9 +47,11 @@ Partition = int | date | None
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Partitions above this size collect increments, up to this number, before they are rewritten.
-CHEAP_REWRITE_BYTES = 2**30
-MAX_INCREMENTS = 24
+SHARD = "shard"
+MIN_SHARDS = 8
+
+# Once appends have given a part more folders than this, the newer and smaller ones are merged.
+MAX_APPENDS = 16
 
 
 class LoadRejected(ValueError):
@@ -55,9 +63,10 @@ class TableSpec:
     """The declaration of a table.
 
     ``key`` is its primary key and ``partition_by`` an integer or date column. It is bucketed on
-    ``bucket_by`` always if it names a number of ``buckets``, and otherwise once it is large. Each
-    of the named ``audits`` returns what it finds wrong in a load. A table that takes increments
-    says how to ``combine`` several rows of a key into one.
+    ``bucket_by`` always if it names a number of ``buckets``, and otherwise once it is large.
+    Without buckets, each file is in the order of ``sort_by``. Each of the named ``audits`` returns
+    what it finds wrong in a load. A stream shards the table on ``shard_by``. One that takes upserts
+    says how to ``combine`` the rows of a key into one.
     """
 
     name: str
@@ -66,6 +75,8 @@ class TableSpec:
     partition_by: str | None = None
     bucket_by: tuple[str, ...] = ()
     buckets: int | None = None
+    sort_by: tuple[str, ...] = ()
+    shard_by: tuple[str, ...] = ()
     audits: Mapping[str, Audit] = field(default_factory=dict)
     combine: Callable[[DataFrame], DataFrame] | None = None
 
@@ -92,10 +103,11 @@ class Table:
         self.spec = spec
         self._receipts = Receipts(folder / "_receipts")
         self._own_loads: dict[str, OwnFolder] = {}
+        self._own_parts: set[tuple[str, str]] = set()
 
     def partitions(self) -> list[Partition]:
         """List the completely loaded partitions in order, null first. Some may have no rows."""
-        values = map(self._partition_value, self._receipts.latest().loads)
+        values = set(map(self._partition_of, self._receipts.latest().loads))
         return sorted(values, key=lambda value: (value is not None, value))
 
     def latest(self) -> Partition:
@@ -106,12 +118,20 @@ class Table:
         """Return the latest value of every note."""
         return self._receipts.latest().notes
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """Read the given partitions, or all, as they are now; later loads will not show."""
-        stored = self._current(partitions)
-        if self.spec.combine and stored.most_loads() > 1:
-            return conform(self.spec.combine(self._scan(stored)), self.spec.schema)
-        return self._scan(stored)
+    def read(
+        self,
+        partitions: Iterable[Partition] | None = None,
+        shards: Collection[int] | None = None,
+        by_bucket: bool = True,
+    ) -> DataFrame:
+        """Read the given partitions and shards, or all, as they are now; later loads won't show."""
+        stored = self._current(partitions, shards)
+        return self._scan(stored if by_bucket else replace(stored, buckets={}))
+
+    def files(self) -> DataFrame:
+        """List the ``path`` and ``length`` of the files that make up the table."""
+        folders = self._folders(self._receipts.latest())
+        return data_files(self.spark, *(folder.path for folder in folders))
 
     def read_latest(self) -> DataFrame:
         """Read the last completely loaded partition, which is found without a scan."""
@@ -136,55 +156,82 @@ class Table:
         partitions: Iterable[Partition] | None = None,
         notes: Notes | None = None,
         joined_with: Iterable[Partition] = (),
+        shards: Collection[int] | None = None,
+        audits: Mapping[str, Audit] | None = None,
     ) -> None:
-        """Make the rows the whole content of the given partitions, or of the whole table.
+        """Make the rows the whole content of the given partitions and shards, or of all.
 
         ``joined_with`` names the stored partitions that the rows come from, by a join on the
         table's ``bucket_by``. Once those are large, the rows are written in buckets. From then on
-        neither such a join nor its write and key audit shuffles the stored rows.
+        neither such a join nor its write and key audit shuffles the stored rows. The load must
+        pass the given ``audits`` besides the table's own.
         """
-        receipt = self._receipts.latest()
-        staged = self._stage(rows, receipt.only(_partition_names(joined_with)))
-        loads = staged.loads
-        if partitions is not None:
-            cleared = {name: [] for name in _partition_names(partitions)}
-            if strays := sorted(loads.keys() - cleared.keys()):
-                raise LoadRejected(f"{self.spec.name}: rows outside the load, in {strays}")
-            loads = receipt.loads | cleared | loads
-        self._publish(receipt.followed_by(loads, staged.buckets, notes))
+        receipt, names = self._receipts.latest(), _names(partitions)
+        staged = self._write(rows, receipt.only(_names(joined_with)))
+        self._audit(staged, audits)
+        if strays := sorted(staged.loads.keys() - staged.only(names, _names(shards)).loads.keys()):
+            raise LoadRejected(f"{self.spec.name}: rows outside the load, in {strays}")
+        outdated = receipt.only(names, _names(shards)).loads
+        kept = {part: loads for part, loads in receipt.loads.items() if part not in outdated}
+        cleared = {name: [] for name in names or ()}
+        self._publish(receipt.followed_by(kept | cleared | staged.loads, staged.buckets, notes))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add rows without rewriting any. The audits see only the added rows."""
+        """Add rows. The audits see only the added ones."""
         receipt = self._receipts.latest()
-        staged = self._stage(rows, receipt.only([]))
-        grown = {name: receipt.loads.get(name, []) + new for name, new in staged.loads.items()}
-        self._publish(receipt.followed_by(receipt.loads | grown, staged.buckets, notes))
+        staged = self._write(rows, receipt.only([]))
+        self._audit(staged)
+        grown = _extended(receipt, staged)
+        self._publish(receipt.followed_by(receipt.loads | grown.loads, staged.buckets, notes))
+        if crowded := [part for part, loads in grown.loads.items() if len(loads) > MAX_APPENDS]:
+            self._merge_newest_loads(crowded)
 
-    def accumulate(
-        self, increments: DataFrame, partitions: Collection[Partition], notes: Notes | None = None
-    ) -> None:
-        """Combine increments, one per key, with the stored rows of the given partitions.
+    def upsert(self, increments: DataFrame, notes: Notes | None = None) -> None:
+        """Combine increments with the stored rows of their keys, rewriting only their shards.
 
-        Large partitions are rewritten only now and then. In between the increments are appended,
-        and every read combines them, so that adding a few rows does not cost a rewrite of all.
+        The increments are written in the table's shards first. Each shard's old and new files are
+        then read by one task, so nothing that is stored is shuffled.
         """
-        stored, increments = self._current(partitions), conform(increments, self.spec.schema)
-        is_large = self._size(stored) > CHEAP_REWRITE_BYTES
-        if is_large and stored.most_loads() <= MAX_INCREMENTS:
-            self.append(increments, notes)
-        else:
-            rows = self._scan(stored).union(increments)
-            self.replace(self.spec.combine(rows) if stored.loads else rows, partitions, notes)
-
-    def compact(self, partition: Partition = None) -> None:
-        """Rewrite one partition that many small appends have built as a single load."""
-        self.replace(self.read([partition]).hint("rebalance"), [partition])
+        self.fit_shards()
+        receipt = self._receipts.latest()
+        staged = arrived = self._write(increments, receipt.only([]))
+        if arrived.loads:
+            with self._by_shard(_extended(receipt, arrived)) as rows:
+                staged = self._write(self.spec.combine(rows), receipt.only([]), is_spread=True)
+            self._audit(staged)
+        self._own_loads.pop(next(iter(arrived.buckets))).remove()
+        self._publish(receipt.followed_by(receipt.loads | staged.loads, {}, notes))
+
+    def fit_shards(self) -> None:
+        """Split the table into shards, and again into more whenever it has outgrown them."""
+        receipt = self._receipts.latest()
+        filled = [part for part, loads in receipt.loads.items() if loads]
+        newest = sorted(filled, key=lambda part: receipt.loads[part][-1])[-MIN_SHARDS:]
+        size = self._size(receipt.with_loads({part: receipt.loads[part] for part in newest}))
+        shards = buckets_for(size * max(receipt.shards, 1) // max(len(newest), 1)) or MIN_SHARDS
+        if shards > receipt.shards:
+            finer = replace(receipt, shards=shards)
+            loads = self._write(self._scan(receipt), finer.only([])).loads if filled else {}
+            cleared = {name: [] for name in _names(self.partitions())}
+            self._publish(finer.followed_by(cleared | loads, {}, None))
+
+    def shards_of(self, rows: DataFrame) -> list[int]:
+        """List the shards to which rows with the table's ``shard_by`` columns belong."""
+        shard = bucket_number(self.spec.shard_by, self._receipts.latest().shards)
+        return [number for [number] in rows.select(shard).distinct().collect()]
 
     def note(self, notes: Notes) -> None:
         """Publish notes without changing any rows."""
         receipt = self._receipts.latest()
         self._publish(receipt.followed_by(receipt.loads, {}, notes))
 
+    def drop(self, partitions: Collection[Partition]) -> None:
+        """Take partitions out of the table. Their files become unused but stay in place."""
+        receipt = self._receipts.latest()
+        remaining = receipt.only(_names(set(self.partitions()) - set(partitions)))
+        if remaining.loads != receipt.loads:
+            self._publish(receipt.followed_by(remaining.loads, {}, None))
+
     def reset(self) -> None:
         """Empty the table and forget its notes. Its files become unused but stay in place."""
         self._publish(Receipt(self._receipts.latest().number + 1))
@@ -196,49 +243,81 @@ class Table:
         return [(self.folder / load).path for load in loads if load not in in_use]
 
     def remove_own_unused_loads(self) -> None:
-        """Remove the unused loads that this very object wrote; all others are left alone."""
-        for load in self._own_loads.keys() - self._receipts.latest().loads_in_use():
+        """Remove what is unused of the loads that this very object wrote; others are left alone."""
+        receipt = self._receipts.latest()
+        for load in self._own_loads.keys() - receipt.loads_in_use():
             self._own_loads.pop(load).remove()
-
-    def _stage(self, rows: DataFrame, origin: Receipt) -> Receipt:
-        """Write and audit a load that derives from ``origin``, and describe that load alone."""
-        spec, column = self.spec, self.spec.partition_by
+        for load, part in list(self._own_parts):
+            if load not in receipt.loads.get(part, ()):
+                self._own_parts.remove((load, part))
+                if load in self._own_loads:
+                    self._part_folder(self._own_loads[load], part).remove()
+
+    def _write(self, rows: DataFrame, origin: Receipt, is_spread: bool = False) -> Receipt:
+        """Write a load that derives from ``origin``, and describe that load alone."""
+        spec, shards = self.spec, origin.shards
         folder = self.folder.new_subfolder(f"load={origin.number + 1:06d}-")
         self._own_loads[folder.name] = folder
-        rows = conform(rows, spec.schema)
-        buckets = self._buckets_after(origin)
+        rows, levels = conform(rows, spec.schema), [spec.partition_by] if spec.partition_by else []
+        if shards:
+            rows = rows.withColumn(SHARD, bucket_number(spec.shard_by, shards))
+            columns, buckets, levels = spec.shard_by, shards, [*levels, SHARD]
+        else:
+            columns, buckets = spec.bucket_by, self._buckets_after(origin)
         if buckets is None:
-            rows.write.parquet(folder.path, partitionBy=column)
+            rows = rows.sortWithinPartitions(*levels, *spec.sort_by) if spec.sort_by else rows
+            rows.write.parquet(folder.path, partitionBy=levels)
         else:
-            if buckets != self._usable_buckets(origin):
-                rows = spread_over_buckets(rows, spec.bucket_by, buckets)
-            write_buckets(rows, folder.path, spec.bucket_by, buckets, column)
-
-        written = [NULL_PARTITION]
-        if column:
-            written = [name.partition("=")[2] for name in folder.names() if "=" in name]
-        staged = Receipt(
-            loads={name: [folder.name] for name in written},
+            if not is_spread and buckets != self._usable_buckets(origin):
+                rows = spread_over_buckets(rows, columns, buckets)
+            write_buckets(rows, folder.path, columns, buckets, levels)
+
+        parts = _values_in(folder) if spec.partition_by else [NULL_PARTITION]
+        if shards:
+            parts = [f"{p}/{s}" for p in parts for s in _values_in(self._part_folder(folder, p))]
+        self._own_parts |= {(folder.name, part) for part in parts}
+        logger.info("%s: staged %s with %d parts", spec.name, folder.name, len(parts))
+        return Receipt(
+            loads={part: [folder.name] for part in parts},
             buckets={folder.name: buckets} if buckets else {},
+            shards=shards,
         )
-        logger.info("%s: staged %s %s", spec.name, folder.name, written if column else "")
-        self._audit(staged)
-        return staged
 
-    def _audit(self, staged: Receipt) -> None:
-        audits = dict(self.spec.audits)
+    def _audit(self, staged: Receipt, further: Mapping[str, Audit] | None = None) -> None:
+        audits = {**self.spec.audits, **(further or {})}
         if self.spec.key:
             audits["primary key"] = partial(key_violations, key=self.spec.key)
-        if audits and (findings := first_findings(self._scan(staged), audits)):
-            raise LoadRejected(f"{self.spec.name}: {'; '.join(findings)}")
+        if not audits:
+            return
+        by_shard = self.spec.combine and staged.shards and staged.loads
+        with self._by_shard(staged) if by_shard else nullcontext(self._scan(staged)) as rows:
+            if findings := first_findings(rows, audits):
+                raise LoadRejected(f"{self.spec.name}: {'; '.join(findings)}")
+
+    def _merge_newest_loads(self, parts: list[str]) -> None:
+        """Merge each part's last two loads, or all from the first that the later ones outweigh.
+
+        Large old folders are thus left alone until as much again has been added after them.
+        """
+        receipt, older, newest = self._receipts.latest(), {}, {}
+        for part in parts:
+            loads = receipt.loads[part]
+            sizes = [self._part_folder(self.folder / load, part).size() for load in loads]
+            first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -2)
+            older[part], newest[part] = loads[:first], loads[first:]
+        rows = self._scan(receipt.with_loads(newest))
+        together = rows.hint("rebalance", *filter(None, [self.spec.partition_by]))
+        merged = _extended(receipt.with_loads(older), self._write(together, receipt.only([])))
+        self._publish(receipt.followed_by(receipt.loads | older | merged.loads, {}, None))
 
     def _publish(self, receipt: Receipt) -> None:
         self._receipts.publish(receipt)
         logger.info("%s: published receipt %d %s", self.spec.name, receipt.number, receipt.notes)
 
-    def _current(self, partitions: Iterable[Partition] | None) -> Receipt:
-        receipt = self._receipts.latest()
-        return receipt if partitions is None else receipt.only(_partition_names(partitions))
+    def _current(
+        self, partitions: Iterable[Partition] | None, shards: Collection[int] | None = None
+    ) -> Receipt:
+        return self._receipts.latest().only(_names(partitions), _names(shards))
 
     def _scan(self, receipt: Receipt) -> DataFrame:
         spec, folders = self.spec, self._folders(receipt)
@@ -246,13 +325,24 @@ class Table:
             return no_rows(self.spark, spec.schema)
         if buckets := self._usable_buckets(receipt):
             rows = read_buckets(self.spark, folders[0], spec.schema, spec.bucket_by, buckets)
-            if spec.partition_by:
-                value = self._partition_value(folders[0].name.partition("=")[2])
-                rows = conform(rows.withColumn(spec.partition_by, F.lit(value)), spec.schema)
-            return rows
+            return self._with_partition(rows, receipt, F.lit(0))
         reader = self.spark.read.schema(ddl(spec.schema)).option("basePath", self.folder.path)
         return reader.parquet(*(folder.path for folder in folders)).selectExpr(*spec.schema)
 
+    @contextmanager
+    def _by_shard(self, receipt: Receipt) -> Iterator[DataFrame]:
+        layout = self.spec.schema, self.spec.shard_by, receipt.shards
+        with buckets_of_folders(self.spark, self._folders(receipt), *layout) as rows:
+            yield self._with_partition(rows, receipt, F.col("folder"))
+
+    def _with_partition(self, rows: DataFrame, receipt: Receipt, folder: Column) -> DataFrame:
+        """Fill in the partition column, which the files lack, from the number of their folder."""
+        if column := self.spec.partition_by:
+            names = (part.partition("/")[0] for part, loads in receipt.loads.items() for _ in loads)
+            name = F.split(F.lit(",".join(names)), ",")[folder]
+            rows = rows.withColumn(column, F.nullif(name, F.lit(NULL_PARTITION)))
+        return conform(rows, self.spec.schema)
+
     def _buckets_after(self, origin: Receipt) -> int | None:
         if self.spec.buckets or not self.spec.bucket_by:
             return self.spec.buckets
@@ -260,7 +350,7 @@ class Table:
 
     def _usable_buckets(self, receipt: Receipt) -> int | None:
         folders = self._folders(receipt)
-        if len(folders) != 1 or not receipt.buckets:
+        if len(folders) != 1 or not receipt.buckets or receipt.shards:
             return None
         [buckets] = receipt.buckets.values()
         return buckets if buckets_fit_tasks(self.spark, folders[0], buckets) else None
@@ -269,19 +359,36 @@ class Table:
         return sum(folder.size() for folder in self._folders(receipt))
 
     def _folders(self, receipt: Receipt) -> list[Folder]:
-        column = self.spec.partition_by
         return [
-            self.folder / (f"{load}/{column}={name}" if column else load)
-            for name, loads in receipt.loads.items()
+            self._part_folder(self.folder / load, part)
+            for part, loads in receipt.loads.items()
             for load in loads
         ]
 
-    def _partition_value(self, name: str) -> Partition:
-        if name == NULL_PARTITION:
+    def _part_folder[Load: Folder](self, load: Load, part: str) -> Load:
+        partition, _, shard = part.partition("/")
+        if self.spec.partition_by:
+            load = load / f"{self.spec.partition_by}={partition}"
+        return load / f"{SHARD}={shard}" if shard else load
+
+    def _partition_of(self, part: str) -> Partition:
+        if (name := part.partition("/")[0]) == NULL_PARTITION:
             return None
         is_date = self.spec.schema[self.spec.partition_by] == "date"
         return date.fromisoformat(name) if is_date else int(name)
 
 
-def _partition_names(partitions: Iterable[Partition]) -> set[str]:
-    return {NULL_PARTITION if value is None else str(value) for value in partitions}
+def _names(values: Iterable[Partition] | None) -> set[str] | None:
+    if values is None:
+        return None
+    return {NULL_PARTITION if value is None else str(value) for value in values}
+
+
+def _values_in(folder: Folder) -> list[str]:
+    return [name.partition("=")[2] for name in folder.names() if "=" in name]
+
+
+def _extended(stored: Receipt, staged: Receipt) -> Receipt:
+    """Describe the parts of a staged load, each with its stored loads and then the new one."""
+    loads = {part: stored.loads.get(part, []) + new for part, new in staged.loads.items()}
+    return stored.with_loads(loads)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.bitmaps import BITMAP_DAYS
+from varve.functions.dates import date_sql
 from varve.plans.activity import model
-from varve.plans.hits import dated_hits
-from varve.sources.tables import Table, TableSpec, Warehouse
+from varve.plans.hits import dated_hits, identified
+from varve.sources.tables import TableSpec, Warehouse
 from varve.streaming.runner import Batch, StreamJob
 
 
@@ -28,6 +29,7 @@ CURRENT_USER_DATES = TableSpec(
     name="current_user_dates",
     schema={"user_id": "string", "dates_active": "array<date>", "last_active": "date"},
     key=("user_id",),
+    shard_by=("user_id",),
     combine=lambda lists: _with_last_active(model.USER_LISTS.combine(lists)),
 )
 
@@ -41,9 +43,18 @@ CURRENT_DEVICE_BITMAPS = TableSpec(
         "dim_is_weekly_active": "boolean",
     },
     key=model.DEVICE_LISTS.key,
+    shard_by=model.DEVICE_LISTS.key,
     combine=_combine_bitmaps,
 )
 
+DEVICE_DAYS_AHEAD = TableSpec(
+    name="device_days_ahead",
+    schema={"user_id": "string", "device_id": "string", "day": "date"},
+    partition_by="day",
+)
+
+_DEVICE_KEY = ("user_id", "device_id")
+
 
 class UserDates(StreamJob):
     """Keep each user's list of active days current; no hit is too late."""
@@ -54,14 +65,15 @@ class UserDates(StreamJob):
         return dated_hits(stream).selectExpr("user_id", "day")
 
     def apply(self, batch: Batch) -> None:
-        table = self.warehouse.table(CURRENT_USER_DATES)
-        batch.accumulate(table, _with_last_active(model.user_lists(batch.rows)))
+        lists = _with_last_active(model.user_lists(batch.rows))
+        batch.upsert(self.table(CURRENT_USER_DATES), lists)
 
 
 class DeviceBitmaps(StreamJob):
     """Keep the bitmap of each user, device and browser current as of a day.
 
-    Hits after that day are ignored. Resuming with a later day ages the stored bits.
+    Hits after that day wait in a table of their own. Resuming with a later day ages the stored
+    bits and takes in the waiting hits up to that day.
     """
 
     name = "device_bitmaps"
@@ -74,20 +86,27 @@ class DeviceBitmaps(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return dated_hits(stream).selectExpr("user_id", "device_id", "day")
 
-    def apply(self, batch: Batch) -> None:
-        table = self.warehouse.table(CURRENT_DEVICE_BITMAPS)
-        self._age(table)
-        bits = model.activity_bits(batch.rows, ["user_id", "device_id"], self.as_of)
-        batch.accumulate(table, model.flag_devices(model.with_browsers(bits, self.devices)))
-
-    def _age(self, table: Table) -> None:
-        """Shift the stored bits to this job's day, which is noted together with them."""
+    def resume(self) -> None:
+        """Move the stored bits to this job's day, which is noted together with them."""
+        table, ahead = map(self.table, (CURRENT_DEVICE_BITMAPS, DEVICE_DAYS_AHEAD))
+        due = [day for day in ahead.partitions() if day <= self.as_of]
         notes = {"as_of": str(self.as_of)}
         if (noted := table.notes().get("as_of")) is None:
             table.note(notes)
         elif (days := (self.as_of - date.fromisoformat(noted)).days) < 0:
             raise ValueError(f"the bitmaps stand at {noted} and cannot be turned back")
         elif days > 0:
-            aged = F.shiftright("datelist_int", min(days, BITMAP_DAYS))
-            rows = model.flag_devices(table.read().withColumn("datelist_int", aged))
-            table.replace(rows, notes=notes)
+            shifted = F.shiftright("datelist_int", min(days, BITMAP_DAYS))
+            aged = table.read().withColumn("datelist_int", shifted)
+            table.replace(_combine_bitmaps(aged.union(self._bitmaps(ahead.read(due)))), notes=notes)
+        ahead.drop(due)
+
+    def apply(self, batch: Batch) -> None:
+        later = identified(batch.rows.where(f"day > {date_sql(self.as_of)}"), *_DEVICE_KEY)
+        # The waiting hits go first: were the job resumed in between on a later day, none is lost.
+        batch.append(self.table(DEVICE_DAYS_AHEAD), later.distinct())
+        batch.upsert(self.table(CURRENT_DEVICE_BITMAPS), self._bitmaps(batch.rows))
+
+    def _bitmaps(self, hits: DataFrame) -> DataFrame:
+        bits = model.activity_bits(hits, _DEVICE_KEY, self.as_of)
+        return model.flag_devices(model.with_browsers(bits, self.devices))

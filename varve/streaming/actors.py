@@ -2,17 +2,18 @@
 
 from varve.plans.actors import model
 from varve.sources.raw import SCHEMAS
+from varve.sources.scratch import materialized
 from varve.sources.tables import TableSpec, Warehouse
 from varve.streaming.runner import Batch, StreamJob
 
-RECEIVED_CREDITS = TableSpec("received_credits", SCHEMAS["actor_films"])
+RECEIVED_CREDITS = TableSpec("received_credits", SCHEMAS["actor_films"], shard_by=("actorid",))
 
 
 class ActorHistory(StreamJob):
     """Rebuild the history of the actors in each batch from all credits received for them.
 
     A credit of any year can split, join or prolong intervals, so an actor's rows are swapped as a
-    whole. Those of other actors are carried over.
+    whole. Only the shards of those actors are read and rewritten.
     """
 
     name = "actor_history"
@@ -21,9 +22,21 @@ class ActorHistory(StreamJob):
         super().__init__(warehouse)
         self.year = year
 
+    def resume(self) -> None:
+        """Build this job's generation from all received credits, if the stream fed another."""
+        credits, history = map(self.table, (RECEIVED_CREDITS, model.ACTORS_HISTORY))
+        notes = {"streamed_year": self.year}
+        if not credits.partitions():
+            history.note(notes)
+        elif history.notes().get("streamed_year") != self.year:
+            history.replace(model.history(credits.read(), self.year), [self.year], notes)
+
     def apply(self, batch: Batch) -> None:
-        credits, history = map(self.warehouse.table, (RECEIVED_CREDITS, model.ACTORS_HISTORY))
+        credits, history = map(self.table, (RECEIVED_CREDITS, model.ACTORS_HISTORY))
         batch.append(credits, batch.rows)
-        stored = history.read([self.year])
-        restated = model.restated_history(stored, credits.read(), batch.rows, self.year)
-        batch.replace(history, restated, [self.year])
+        with materialized(batch.rows.select("actorid").distinct()) as actors:
+            received = credits.read(shards=credits.shards_of(actors))
+            shards = history.shards_of(actors)
+            stored = history.read([self.year], shards)
+            restated = model.restated_history(stored, received, actors, self.year)
+            batch.replace(history, restated, shards, [self.year])

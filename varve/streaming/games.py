@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame
 
 from varve.operators.dedup import keep_first
 from varve.operators.joins import with_matches, without_matches
-from varve.operators.profiles import distinct_periods
 from varve.plans.games import model
-from varve.session import run_each, run_together
+from varve.session import run_each
 from varve.sources.raw import SCHEMAS
 from varve.sources.scratch import materialized
 from varve.sources.tables import TableSpec, Warehouse
 from varve.streaming.runner import Batch, StreamJob
 
-# Lines that share a fact key share a date, and so lie in the same year whatever their season.
+# Lines that share a fact key share a date, and so lie in the same shard whatever their season.
 RECEIVED_LINES = TableSpec(
     name="received_game_lines",
-    schema={**SCHEMAS["games"], **SCHEMAS["game_details"], "game_year": "int"},
-    partition_by="game_year",
+    schema={**SCHEMAS["games"], **SCHEMAS["game_details"]},
+    shard_by=("game_date_est",),
 )
 
 
@@ -24,7 +23,7 @@ class GameFacts(StreamJob):
     """Decide afresh on every fact key that a batch touches, from all lines received for it.
 
     A correction can thus replace a fact, and a second game on the same key withdraws it to the
-    quarantine. Only the seasons concerned are rewritten.
+    quarantine. Only the shards of the batch's game dates are read and rewritten.
     """
 
     name = "game_facts"
@@ -34,33 +33,23 @@ class GameFacts(StreamJob):
         self.games = games
 
     def apply(self, batch: Batch) -> None:
-        received = self.warehouse.table(RECEIVED_LINES)
-        arrived = _with_year(model.dated_lines(batch.rows, self.games))
-        keys = model.dated_lines(batch.rows.select(*model.LINE_KEY), self.games)
-        # Spark knows the size of stored keys, and broadcasts a small batch's to the large tables.
-        with materialized(_with_year(keys)) as touched:
-            _, years = run_together(
-                self.warehouse.spark,
-                lambda: batch.append(received, arrived),
-                lambda: distinct_periods(touched, "game_year"),
-            )
-            rivals = with_matches(received.read(years), touched, model.DATED_KEY)
-            lines, violations = keep_first(rivals, model.LINE_KEY), model.violated_keys(rivals)
-            with materialized(model.candidate_facts(lines, violations)) as candidates:
+        received = self.table(RECEIVED_LINES)
+        # Spark knows the size of stored rows, and broadcasts a small batch's keys to large tables.
+        with materialized(model.dated_lines(batch.rows, self.games)) as arrived:
+            batch.append(received, arrived)
+            of_dates = received.read(shards=received.shards_of(arrived))
+            rivals = keep_first(with_matches(of_dates, arrived, model.DATED_KEY), model.LINE_KEY)
+            with materialized(model.candidate_facts(rivals)) as candidates:
                 self._store(batch, candidates)
 
     def _store(self, batch: Batch, candidates: DataFrame) -> None:
-        seasons = distinct_periods(candidates, "dim_season")
         verdicts = {model.GAME_FACTS: model.accepted, model.REJECTED_FACTS: model.rejected}
 
         def swap_checked_keys(spec: TableSpec) -> None:
-            table = self.warehouse.table(spec)
-            untouched = without_matches(table.read(seasons), candidates, model.FACT_KEY)
+            table = self.table(spec)
+            shards = table.shards_of(candidates)
+            untouched = without_matches(table.read(shards=shards), candidates, model.FACT_KEY)
             checked = verdicts[spec](candidates).selectExpr(*spec.schema)
-            batch.replace(table, untouched.unionByName(checked), seasons)
+            batch.replace(table, untouched.unionByName(checked), shards)
 
         run_each(self.warehouse.spark, swap_checked_keys, verdicts)
-
-
-def _with_year(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("*", "year(game_date_est) AS game_year")

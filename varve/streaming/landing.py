@@ -1,8 +1,10 @@
 """Getting hits into a log that is stored by day, from a stream or from CSV files."""
 
+from datetime import datetime, time, timedelta
 from hashlib import sha256
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.conform import parse_text
@@ -14,8 +16,9 @@ from varve.sources.raw import SCHEMAS
 from varve.sources.tables import TableSpec, Warehouse
 from varve.streaming.runner import Batch, StreamJob, run
 
-# The times of a batch up to this many hits are broadcast, to thin the log out before the shuffle.
-BROADCAST_TIMES = 2_000_000
+# A batch's times are rounded to slices of this many minutes, and covered by so many ranges.
+SLICE_MINUTES = 10
+MAX_TIME_RANGES = 32
 
 _EVENTS = SCHEMAS["web_events"]
 _EVENT_DATE = "CAST(event_time AS date) AS event_date"
@@ -24,6 +27,7 @@ LANDED_HITS = TableSpec(
     name="landed_hits",
     schema={**{name: _EVENTS[name] for name in HIT_IDENTITY}, "event_date": "date"},
     partition_by="event_date",
+    sort_by=("event_time",),
 )
 UNDATED_HITS = TableSpec("landed_hits_quarantine", _EVENTS)
 
@@ -39,8 +43,9 @@ REJECTED_LINES = TableSpec(
 class HitLanding(StreamJob):
     """Append each hit to the log once, however late it is delivered again.
 
-    The log itself is the memory: a batch is checked against the stored days that it touches. A
-    watermark would forget old hits, and state without one would grow forever.
+    The log itself is the memory: a batch is checked against the stored hits of its own times. A
+    watermark would forget old hits, and state without one would grow forever. The log's files are
+    sorted by time, so the scan skips the others, and only a short digest of each hit is shuffled.
     """
 
     name = "hit_landing"
@@ -56,20 +61,41 @@ class HitLanding(StreamJob):
     def _land(self, batch: Batch) -> None:
         log = self.warehouse.table(LANDED_HITS)
         dated = batch.rows.where("event_time IS NOT NULL").selectExpr(*HIT_IDENTITY, _EVENT_DATE)
-        hits_per_day = dict(dated.groupBy("event_date").count().collect())
-        landed = log.read(hits_per_day)
-        if sum(hits_per_day.values()) <= BROADCAST_TIMES:
-            landed = landed.join(F.broadcast(dated.select("event_time")), "event_time", "left_semi")
-        new = (
-            dated.selectExpr("*", "false AS is_landed")
-            .unionByName(landed.selectExpr("*", "true AS is_landed"))
-            .groupBy(*LANDED_HITS.schema)
-            .agg(F.expr("bool_or(is_landed) AS is_landed"))
-            .where("NOT is_landed")
-        )
+        slices = _time_slices(dated)
+        landed = log.read({start.date() for start in slices}).where(_covering(slices))
+        arrived = dated.withColumn("digest", _digest()).dropDuplicates(["digest"])
+        new = arrived.join(landed.select(_digest()), "digest", "left_anti")
         batch.append(log, new.hint("rebalance", "event_date"))
 
 
+def _digest() -> Column:
+    """Identify a hit by its exact time and 128 bits of hash, in which null is a value too."""
+    values = [part for name in HIT_IDENTITY for part in (F.isnull(name), F.col(name))]
+    halves = (F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low"))
+    return F.struct("event_time", *halves).alias("digest")
+
+
+def _time_slices(hits: DataFrame) -> list[datetime]:
+    """Fetch the start of every slice that has a hit, in order. The calendar bounds their number."""
+    minute = f"(hour(event_time) * 60 + minute(event_time)) DIV {SLICE_MINUTES} * {SLICE_MINUTES}"
+    slices = hits.selectExpr("event_date", minute).distinct().collect()
+    return sorted(datetime.combine(day, time(*divmod(minute, 60))) for day, minute in slices)
+
+
+def _covering(slices: list[datetime]) -> str:
+    """Cover the slices by a few ranges, which leave out the widest gaps between them."""
+    if not slices:
+        return "false"
+    by_gap = sorted(range(1, len(slices)), key=lambda n: slices[n - 1] - slices[n])
+    cuts = [0, *sorted(by_gap[: MAX_TIME_RANGES - 1]), len(slices)]
+    length = timedelta(minutes=SLICE_MINUTES, microseconds=-1)
+    return " OR ".join(
+        f"event_time BETWEEN TIMESTAMP_NTZ '{slices[first]}' "
+        f"AND TIMESTAMP_NTZ '{slices[end - 1] + length}'"
+        for first, end in pairwise(cuts)
+    )
+
+
 class CsvIngest(StreamJob):
     """Type hits that come as text, store those that fit, and quarantine the rest with a reason."""
 

@@ -1,48 +1,28 @@
-"""Daily counts and monthly arrays kept current from a stream of hits."""
+"""Monthly arrays kept current from a stream of hits."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.dates import date_sql, month_of
+from varve.operators.joins import join_small_lookup
 from varve.operators.profiles import distinct_periods
 from varve.plans.hits import DAYS_LATE, dated_hits, visits
 from varve.plans.metrics import model
-from varve.session import cached, run_together
+from varve.session import run_together
 from varve.sources.raw import SCHEMAS
-from varve.sources.scratch import materialized
+from varve.sources.scratch import temporary_tables
 from varve.sources.tables import TableSpec, Warehouse
 from varve.streaming.runner import Batch, StreamJob
 
 # A day still takes hits that are received this many days after it.
 GRACE_DAYS = 1
 
-# A client's date may be this many days ahead of the collector's and still be believed.
-CLOCK_LEAD_DAYS = 1
-
-# A watermark starts at 1970, and would drop earlier days without a trace.
-_IS_TIMELY = f"{DAYS_LATE} BETWEEN -{CLOCK_LEAD_DAYS} AND {GRACE_DAYS} AND unix_date(day) >= 0"
-
 SEEN_VISITORS = TableSpec(
     name="host_visitors_seen",
-    schema={"host": "string", "day": "date", "user_id": "decimal(20,0)", "month": "date"},
-    partition_by="month",
-)
-
-CLOSED_HOST_DAYS = TableSpec(
-    name="closed_host_days",
-    schema={
-        "host": "string",
-        "day": "date",
-        "hits": "bigint",
-        "unique_visitors": "bigint",
-        "month": "date",
-    },
-    key=("host", "day"),
-    partition_by="month",
+    schema={"host": "string", "day": "date", "user_id": "decimal(20,0)"},
+    partition_by="day",
 )
 
 LATE_HITS = TableSpec("late_hits", SCHEMAS["web_events"])
-UNTIMELY_VISITS = TableSpec("untimely_visits", SCHEMAS["web_events"])
 
 
 class HostActivity(StreamJob):
@@ -57,22 +37,19 @@ class HostActivity(StreamJob):
         return visits(dated_hits(stream)).selectExpr("host", "day", "user_id")
 
     def apply(self, batch: Batch) -> None:
-        arrays, seen = map(self.warehouse.table, (model.HOST_ACTIVITY, SEEN_VISITORS))
-        if not (days := distinct_periods(batch.rows, "day")):
-            return
-        months = {month_of(day) for day in days}
-        known = seen.read(months).where(f"day IN ({', '.join(map(date_sql, days))})")
-        visitor = ["host", "day", "user_id"]
-        matched = batch.rows.groupBy(*visitor).count().join(known, visitor, "left")
-        marked = matched.selectExpr(*visitor, "count", "month IS NULL AS is_new")
-        with materialized(marked) as visitors:
-            increments = visitors.groupBy("host", "day").agg(
-                F.expr("sum(count) AS hits"), F.expr("count_if(is_new) AS visitors")
+        arrays, seen = map(self.table, (model.HOST_ACTIVITY, SEEN_VISITORS))
+        visitor = list(SEEN_VISITORS.schema)
+        with temporary_tables() as store:
+            counted = store(batch.rows.groupBy(*visitor).count())
+            of_days = seen.read(distinct_periods(counted, "day"))
+            known = join_small_lookup(of_days, counted.select(*visitor), visitor, "left_semi")
+            marked = store(counted.join(known.selectExpr("*", "true AS known"), visitor, "left"))
+            increments = marked.groupBy("host", "day").agg(
+                F.expr("sum(count) AS hits"), F.expr("count_if(known IS NULL) AS visitors")
             )
             # The arrays go first: were the batch repeated in between, its visitors are still new.
-            batch.accumulate(arrays, model.HOST_ARRAYS.build(increments), months)
-            new = visitors.where("is_new").selectExpr("*", "trunc(day, 'month') AS month")
-            batch.append(seen, new)
+            batch.upsert(arrays, model.HOST_ARRAYS.build(increments))
+            batch.append(seen, marked.where("known IS NULL").hint("rebalance", "day"))
 
 
 class UserHitsWithCutoff(StreamJob):
@@ -92,57 +69,9 @@ class UserHitsWithCutoff(StreamJob):
 
     def apply(self, batch: Batch) -> None:
         late = batch.rows.where(f"NOT {self.admitted}")
+        increments = model.USER_ARRAYS.build(model.user_days(batch.rows.where(self.admitted)))
         run_together(
             self.warehouse.spark,
-            lambda: batch.append(self.warehouse.table(LATE_HITS), late),
-            lambda: self._count(batch),
-        )
-
-    def _count(self, batch: Batch) -> None:
-        arrays = self.warehouse.table(model.ARRAY_METRICS)
-        admitted = batch.rows.where(self.admitted)
-        months = distinct_periods(admitted, "trunc(day, 'month')")
-        batch.accumulate(arrays, model.USER_ARRAYS.build(model.user_days(admitted)), months)
-
-
-class HostDayClose(StreamJob):
-    """Append each host's hits and exact visitors of a day once, when event time has passed it.
-
-    Spark holds state only for the days that are still open. Visits that come after the grace, or
-    from a clock that runs far ahead, are kept out: one hit from the future would otherwise close
-    every day before it. :class:`UntimelyVisits` stores them. The watermark then drops nothing, as
-    long as batches follow the order of the days on which their hits were received.
-    """
-
-    name = "host_day_close"
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        # Watermarks need instants. Midnight UTC keeps days apart in any session time zone.
-        timely = visits(dated_hits(stream)).where(_IS_TIMELY)
-        return (
-            timely.selectExpr("host", "user_id", "timestamp_seconds(unix_date(day) * 86400L) AS at")
-            .withWatermark("at", f"{GRACE_DAYS + CLOCK_LEAD_DAYS} days")
-            .groupBy(F.window("at", "1 day"), "host", "user_id")
-            .count()
-            .groupBy("window", "host")
-            .agg(F.expr("sum(count) AS hits"), F.expr("count(*) AS unique_visitors"))
-            .selectExpr("*", "date_from_unix_date(unix_seconds(window.start) DIV 86400) AS day")
+            lambda: batch.append(self.table(LATE_HITS), late),
+            lambda: batch.upsert(self.table(model.ARRAY_METRICS), increments),
         )
-
-    def apply(self, batch: Batch) -> None:
-        # State is saved as the rows are computed, so even a repeated batch must compute them.
-        with cached(batch.rows.selectExpr("*", "trunc(day, 'month') AS month")) as closed:
-            if closed.count():
-                batch.append(self.warehouse.table(CLOSED_HOST_DAYS), closed)
-
-
-class UntimelyVisits(StreamJob):
-    """Store the visits that :class:`HostDayClose` keeps out, for a later repair."""
-
-    name = "untimely_visits"
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return visits(dated_hits(stream)).where(f"NOT ({_IS_TIMELY})")
-
-    def apply(self, batch: Batch) -> None:
-        batch.append(self.warehouse.table(UNTIMELY_VISITS), batch.rows)

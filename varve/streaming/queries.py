@@ -11,7 +11,7 @@ from varve.plans.hits import LATEST_DAY
 from varve.plans.metrics.model import ARRAY_METRICS, HOST_ACTIVITY
 from varve.sources.raw import read_source
 from varve.sources.tables import Warehouse
-from varve.streaming import activity, actors, games, landing, metrics
+from varve.streaming import activity, actors, games, host_days, landing, metrics
 from varve.streaming.replay import replay
 
 
@@ -65,9 +65,19 @@ def stream_host_day_close(
 ) -> DataFrame:
     """Emit each host's hits and visitors of a day once, when the stream has moved past that day."""
     warehouse = Warehouse(spark, table_dir)
-    jobs = [metrics.HostDayClose(warehouse), metrics.UntimelyVisits(warehouse)]
-    replay(source_dir, "web_events", jobs)
-    return warehouse.table(metrics.CLOSED_HOST_DAYS).read().drop("month")
+    replay(source_dir, "web_events", [host_days.HostDayClose(warehouse)])
+    closed = warehouse.table(host_days.CLOSED_HOST_DAYS).read()
+    return closed.select("host", "day", "hits", "unique_visitors")
+
+
+def set_aside_visits_repair(
+    spark: SparkSession, source_dir: str, *, table_dir: str | None = None
+) -> DataFrame:
+    """Close the hosts' days from a stream, then add the visits that it set aside for them."""
+    warehouse = Warehouse(spark, table_dir)
+    replay(source_dir, "web_events", [host_days.HostDayClose(warehouse)])
+    host_days.settle_set_aside_visits(warehouse)
+    return warehouse.table(host_days.CLOSED_HOST_DAYS).read().drop("month")
 
 
 def stream_game_facts(

@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.sources.raw import read_source, stream_source
+from varve.sources.raw import BATCH_BYTES, read_source, source_bytes, stream_source
 from varve.streaming.runner import StreamJob, run
 
-DELIVERIES = 3
+MIN_DELIVERIES = 3
 
 
 def replay(
-    source_dir: str, source: str, jobs: Sequence[StreamJob], deliveries: int = DELIVERIES
+    source_dir: str, source: str, jobs: Sequence[StreamJob], batch_bytes: int = BATCH_BYTES
 ) -> None:
-    """Hand a source's rows, unchanged, to jobs of one warehouse in several deliveries.
+    """Hand a source's rows, unchanged, to jobs of one warehouse in deliveries of half a batch.
 
     The jobs stop after each delivery and resume from their saved progress for the next. A replay
     that is run again delivers only what is still waiting.
@@ -24,14 +24,15 @@ def replay(
     waiting, inbox = folder / "waiting", folder / "inbox"
     if not waiting.exists():
         rows = read_source(warehouse.spark, source_dir, source)
+        half_batches = 2 * source_bytes(warehouse.spark, source_dir, source) // batch_bytes + 1
+        deliveries = max(half_batches, MIN_DELIVERIES)
         draft = folder.new_subfolder("draft-")
         split = rows.withColumn("delivery", _delivery(rows, deliveries))
         split.write.partitionBy("delivery").parquet(draft.path)
         draft.move_to(waiting)
 
     inbox.create()
-    # A delivery must stay one batch: its files are not in the order of arrival.
-    stream = stream_source(warehouse.spark, inbox.path, source, max_batch_bytes=None)
+    stream = stream_source(warehouse.spark, inbox.path, source, batch_bytes)
     if inbox.names():
         run(stream, jobs)
     for name in (name for name in waiting.names() if name.startswith("delivery=")):
@@ -47,5 +48,5 @@ def _delivery(rows: DataFrame, deliveries: int) -> Column:
         shares = [count / deliveries for count in range(1, deliveries + 1)]
         per_day = rows.groupBy(F.expr(f"{arrival} AS day")).count()
         last_days = per_day.select(F.percentile("day", shares, F.col("count"))).first()[0] or [0]
-        number = " + ".join(f"int({arrival} > {day})" for day in last_days)
+        number = f"size(filter(array({', '.join(map(str, set(last_days)))}), d -> d < {arrival}))"
     return F.expr(f"lpad({number}, 6, '0')")

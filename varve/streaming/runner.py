@@ -1,13 +1,15 @@
 """Applying each micro-batch to stored tables exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from varve.sources.tables import Partition, Table, Warehouse
+from varve.sources.receipts import Notes
+from varve.sources.tables import Partition, Table, TableSpec, Warehouse
 
 
 @dataclass(frozen=True)
@@ -23,24 +25,28 @@ class Batch:
     number: int
     rows: DataFrame
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows to a table, once."""
-        if self._is_new_to(table):
-            table.append(rows, {self._note: self.number})
+        self._once(table, partial(table.append, rows), notes)
+
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        shards: Collection[int],
+        partitions: Collection[Partition] | None = None,
+    ) -> None:
+        """Replace shards of a table, in the given partitions or in all, once."""
+        self._once(table, partial(table.replace, rows, partitions, shards=shards))
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Replace partitions of a table, once."""
-        if self._is_new_to(table):
-            table.remove_own_unused_loads()
-            table.replace(rows, partitions, {self._note: self.number})
+    def upsert(self, table: Table, increments: DataFrame) -> None:
+        """Combine increments with the stored rows of their keys, once."""
+        self._once(table, partial(table.upsert, increments))
 
-    def accumulate(
-        self, table: Table, increments: DataFrame, partitions: Collection[Partition] = (None,)
-    ) -> None:
-        """Combine increments with a table's rows, once."""
+    def _once(self, table: Table, write: Callable[..., None], notes: Notes | None = None) -> None:
         if self._is_new_to(table):
             table.remove_own_unused_loads()
-            table.accumulate(increments, partitions, {self._note: self.number})
+            write(notes={**(notes or {}), self._note: self.number})
 
     @property
     def _note(self) -> str:
@@ -64,6 +70,16 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
+    def table(self, spec: TableSpec) -> Table:
+        """Open one of the job's tables, with as many shards as its size calls for by now."""
+        table = self.warehouse.table(spec)
+        if spec.shard_by:
+            table.fit_shards()
+        return table
+
+    def resume(self) -> None:
+        """Bring the tables in line with the job's settings, before any new input is read."""
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Transform the stream itself. Only filters and projections made here reach the scan."""
         return stream
@@ -74,6 +90,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: at an interval, or until all present input is done."""
+        self.resume()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)

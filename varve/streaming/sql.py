@@ -11,6 +11,13 @@ SELECT user_id, list(DISTINCT day ORDER BY day DESC) AS dates_active, max(day) A
 FROM user_hits GROUP BY user_id"""
 
 CLOSED_HOST_DAYS = f"""{WITH_HITS},
-timely AS (FROM visits WHERE days_late BETWEEN -1 AND 1 AND year(day) >= 1970)
+timely AS (FROM visits WHERE days_late BETWEEN -1 AND 1)
 SELECT host, day, count(*) AS hits, count(DISTINCT user_id) AS unique_visitors
 FROM timely WHERE day < (SELECT max(day) - 2 FROM timely) GROUP BY host, day"""
+
+SETTLED_HOST_DAYS = f"""{WITH_HITS},
+marked AS (SELECT *, days_late BETWEEN -1 AND 1 AS is_timely FROM visits)
+SELECT host, day, count(*) AS hits, count(DISTINCT user_id) AS unique_visitors,
+       count(*) FILTER (NOT is_timely) AS added_hits,
+       unique_visitors - count(DISTINCT user_id) FILTER (is_timely) AS added_visitors
+FROM marked WHERE day < (SELECT max(day) - 2 FROM marked WHERE is_timely) GROUP BY host, day"""
