@@ -1,5 +1,6 @@
 """Operators that turn a raw corpus into training data for language models.
 
-Each module holds one operator, as functions of DataFrames. They read only the columns that they
-name, so further columns may be called anything, and they take a null text for an empty one.
+All of them take a null text for an empty one, process a very long text whole, and give no rows for
+a table without rows. Further columns may have any name: they are passed through where an operator
+returns the documents themselves, and ignored elsewhere.
 """

@@ -80,7 +80,8 @@ class ChatFormatter:
     conversation than that, however long it is.
 
     Turns are ordered by ``turn``, null last, then by role and text; repeated rows are turns too. A
-    null role or text is empty, and the rows without a ``conv_id`` are one conversation.
+    null role or text is empty, and the rows without a ``conv_id`` are one conversation. No turns
+    give no windows, and other columns are ignored.
     """
 
     template: Template = Template()

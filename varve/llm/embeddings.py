@@ -43,7 +43,8 @@ class EmbeddingDedup:
 
     A vector links with nothing if it or its label is null, if it is zero or empty, or if it holds a
     null or non-finite component. Nor does it link with one of another length. Every row is a vector
-    of its own, whether or not its id is null or repeated.
+    of its own, whether or not its id is null or repeated. An empty table gives no rows, and other
+    columns are ignored.
     """
 
     threshold: float = 0.93

@@ -26,7 +26,7 @@ def fingerprint(text: Column | str = "text", size: int = SIGNATURE_SIZE) -> Colu
     """Return the ``size`` smallest hashes of the phrases of a whole text, as ascending integers.
 
     It depends on the text's code points alone, so equal texts have equal fingerprints. That of a
-    null or empty text is empty.
+    null or empty text is empty, and that of a very long one no larger than any other.
     """
     return fingerprints([text], size)[0]
 

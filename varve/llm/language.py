@@ -74,7 +74,7 @@ class LanguageModel:
         gives it as half-open ranges of code points. ``lang`` is the language with the most letters,
         on a tie the first by name. ``score`` is its share of the letters times its probability
         there. A text that is null or has no letter is ``und`` with score 0, as are all texts if
-        nothing was learned.
+        nothing was learned. Long texts are read whole, and an empty table gives no rows.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
 

@@ -38,7 +38,8 @@ class Mixture:
     texts. Documents are ranked by random odds divided by inclusion odds, and the sample, whose size
     is fixed in words, is the start of that ranking that comes nearest to the target. It misses it
     by at most half a document. Draws depend only on ``seed`` and ``doc_id``, null being one more
-    id, so reruns agree and repeated rows are drawn or left together.
+    id, so reruns agree and repeated rows are drawn or left together. A null or empty text has no
+    words, and an empty table gives an empty mix. ``apply`` keeps all other columns.
     """
 
     weight: Column

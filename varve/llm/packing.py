@@ -49,7 +49,8 @@ class Packer:
 
         A document is its tokens and then ``end_id``, which is all there is to a null or empty text.
         Only one that exceeds the capacity is cut, so that all its pieces but the first are full.
-        ``ids`` holds little-endian unsigned 32-bit numbers. Every row counts, repeated or not.
+        ``ids`` holds little-endian unsigned 32-bit numbers. Every row counts, even with a null or
+        repeated id. An empty table gives no pieces, and other columns are ignored.
         """
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         return map_texts(

@@ -16,7 +16,8 @@ def assign_shards(
 
     Documents line up by ``key`` and then ``doc_id``, nulls first, and the line is cut at equal
     shares of its bytes. A document's size is its text's UTF-8 bytes plus 1, so 1 if the text is
-    null. Slots count each shard's rows from 0; a repeated row has a slot of its own.
+    null. Slots count each shard's rows from 0; a repeated row has a slot of its own. An empty
+    table gives no rows, and other columns are ignored.
 
     Documents with the same key are a group. A cut passes through a group only if that is larger
     than the largest document, so no shard is further than that document from an equal share.

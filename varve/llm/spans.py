@@ -37,7 +37,8 @@ class SpanDedup:
     Spans are equal if their words are, whatever their case and the white space between them.
 
     "Earlier" goes by ``doc_id``, null last, and then by position. Rows with the same id are equally
-    early, so they take nothing from each other. Null, empty and short texts stay as they are.
+    early, so they take nothing from each other. Null, empty and short texts stay as they are, long
+    ones are searched whole, and an empty table stays empty. ``apply`` keeps all other columns.
     """
 
     sentences: int = 3

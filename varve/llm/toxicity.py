@@ -1,4 +1,4 @@
-"""Toxicity by a chain of linear classifiers, each of which also sees the verdicts before it.
+"""Toxicity by a chain of linear classifiers, each of which also sees the scores before it.
 
 Chains are from Read et al., "Classifier Chains for Multi-label Classification" (2011). A link is
 trained on out-of-fold probabilities of the earlier links, which err as they will on new texts.
@@ -24,7 +24,7 @@ STEM_LENGTHS = (4, 5, 7)
 
 # In a longer text, a feature counts by its occurrences in this many words. A stray word does not
 # condemn a book.
-REFERENCE_WORDS = 400
+TYPICAL_WORDS = 400
 
 # A link uses features whose G statistic exceeds this; chance gets that far once in 10,000 times.
 MIN_EVIDENCE = 15.0
@@ -43,7 +43,8 @@ class ToxicityChain:
     def probabilities(self, text: Column | str = "text") -> Column:
         """Score a whole text, as a struct with each category's probability; no shuffle is needed.
 
-        A text that is null or has no words has nothing to object to, and scores 0 throughout.
+        A text that is null or has no words has nothing to object to, and scores 0 throughout. A
+        very long one is judged by how dense its features are. No other column plays a part.
         """
         fields = ", ".join(f"`{category}`: double" for category in self.categories)
         return apply_to_texts(self._predict, text, f"struct<{fields}>")
@@ -178,7 +179,7 @@ def _matrix_entries(sample: pa.RecordBatch, vocabulary: np.ndarray) -> Columns:
 
 def _feature_rows(words: Words, vocabulary: np.ndarray) -> SparseRows:
     text, feature, count = _count_features(words, vocabulary)
-    value = np.log1p(count * REFERENCE_WORDS / np.maximum(words.counts[text], REFERENCE_WORDS))
+    value = np.log1p(count * TYPICAL_WORDS / np.maximum(words.counts[text], TYPICAL_WORDS))
     column = np.searchsorted(vocabulary, feature)
     return SparseRows(text, column, value, len(words.counts), len(vocabulary))
 
