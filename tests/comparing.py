@@ -47,7 +47,7 @@ def run_sql(source_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tupl
         for name in SCHEMAS:
             path = Path(source_dir, f"{name}.parquet")
             database.execute(f"CREATE VIEW {name} AS FROM '{path}'")
-        result = database.execute(sql).to_arrow_table()
+        result = database.sql(sql).to_arrow_table()
     schema = from_arrow_schema(result.schema, prefer_timestamp_ntz=True)
     columns = [(field.name, field.dataType.simpleString()) for field in schema]
     return columns, list(zip(*(column.to_pylist() for column in result.columns)))

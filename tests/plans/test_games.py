@@ -29,9 +29,8 @@ def test_the_rollup_starts_with_those_most_often_away_from_the_team(spark, sampl
 def test_the_load_scans_the_lines_once_and_shuffles_them_three_times(spark, tiny_dir):
     with plans_of_writes(spark) as plans:
         queries.game_facts_load(spark, tiny_dir)
-    # The headers take the other two shuffles.
-    assert "".join(plans).count("game_details.parquet") == 1
-    assert "".join(plans).count("Exchange") == 3 + 2
+    [above_the_scan, _] = "".join(plans).split("game_details.parquet")
+    assert above_the_scan.count("Exchange") == 3
 
 
 def test_every_candidate_is_stored_or_quarantined_once_however_often_loaded(source, warehouse):

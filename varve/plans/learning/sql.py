@@ -3,7 +3,7 @@
 from varve.plans.hits_sql import WITH_HITS
 
 RETURN_OUTCOMES = f"""{WITH_HITS}
-SELECT user_id, count(DISTINCT day) FILTER (age BETWEEN 7 AND 38) AS active_days,
+SELECT user_id, (count(DISTINCT day) FILTER (age BETWEEN 7 AND 38))::INT AS active_days,
        bool_or(age BETWEEN 0 AND 6) AS returned
 FROM user_hits GROUP BY user_id HAVING active_days > 0"""
 
