@@ -4,10 +4,12 @@ The method is from Christiani, Pagh and Sivertsen, "Scalable and Robust Set Simi
 A set's tokens are the places and values of its MinHash sketch. A bucket samples ``1 / threshold``
 places on average, and splits into a bucket for each token that sets share there. A pair at the
 threshold therefore expects to stay together in one of them, while less similar pairs die out.
+
+Spark does the first splits, and goes on with those buckets that are too large for a task. Tasks do
+the rest of the recursion, and compare all sketches within the small buckets at its end.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import count
@@ -17,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.links import Pairs, is_sampled, least_reachable
+from varve.llm.links import SAMPLED_MEMBERS, Pairs, is_sampled, least_reachable
 from varve.llm.shingles import SKETCH_TOKENS, SKETCH_TYPE
 from varve.llm.tasks import Columns, map_batches, map_groups, run_bounds
 from varve.llm.words import expand, scramble
-from varve.operators.joins import join_lookup
+from varve.operators.joins import join_small_lookup
 from varve.sources.scratch import Store
 
 # Paths grow by this many tokens between two shuffles.
@@ -30,6 +32,9 @@ LEVELS_PER_PASS = 3
 # The first runs are enough for buckets this deep. More follow only if one went deeper.
 PLANNED_DEPTH = 12
 
+# Buckets are measured on a sample in which one that just fits a task has this many members.
+SAMPLED_PER_TASK = 64
+
 # If this share of a large bucket's pairs look similar, splitting would only copy it.
 DENSE_SHARE = 0.25
 
@@ -44,9 +49,10 @@ class ChosenPaths:
     threshold: float
     recall: float
     small_bucket: int
+    task_bucket: int
 
     def candidate_edges(self, nodes: DataFrame, store: Store) -> DataFrame:
-        """Return edges (``high``, ``low``) that connect the nodes whose ``sketch`` is similar."""
+        """Return stored edges (``high``, ``low``) between the nodes whose ``sketch`` is similar."""
         sketches = nodes.select("node", "sketch")
         edges, runs_done, depth = [], 0, PLANNED_DEPTH
         # The chance that a pair at the threshold agrees in so many tokens and is still missed.
@@ -54,76 +60,113 @@ class ChosenPaths:
         while missed.sum() > 1 - self.recall:
             per_run = 1 - self._survival(depth)
             runs = next(n for n in count(1) if missed @ per_run**n <= 1 - self.recall)
-            found, depth = self._run(sketches, range(runs_done, runs_done + runs), store)
-            edges += found
-            runs_done += runs
+            edges.append(store(self._run(sketches, range(runs_done, runs_done + runs), store)))
+            [depth] = edges[-1].selectExpr(f"ifnull(max(depth), {LEVELS_PER_PASS})").first()
             missed = missed * (1 - self._survival(depth)) ** runs
-        return reduce(DataFrame.unionByName, edges).where("high != low").distinct()
+            runs_done += runs
+        return reduce(DataFrame.union, edges).where("high != low").drop("depth")
 
-    def _run(self, sketches: DataFrame, runs: range, store: Store) -> tuple[list[DataFrame], int]:
-        """Do several runs side by side. Return their edges and the depth of the deepest bucket."""
-        edges, small, depth = [], [], 0
+    def _run(self, sketches: DataFrame, runs: range, store: Store) -> DataFrame:
+        """Do several runs side by side. Return their edges, with the ``depth`` of the search."""
+        edges, fitting = [], []
         roots = scramble(np.array(runs, np.uint64) + 1).view(np.int64)
         growing = sketches.withColumn("paths", F.lit(roots))
-        while True:
-            depth += LEVELS_PER_PASS
-            paths = map_batches(growing, self._extend, "path bigint, node bigint")
-            buckets = paths.groupBy("path").agg(
-                F.expr("count(*) AS size"), F.expr("min(node) AS low")
-            )
-            members = store(join_lookup(paths, buckets.where("size > 1"), ["path"]))
-            small.append(members.where(f"size <= {self.small_bucket}").select("path", "node"))
-            large = members.where(f"size > {self.small_bucket}")
-            if large.isEmpty():
+        for depth in count(LEVELS_PER_PASS, LEVELS_PER_PASS):
+            members = self._split(growing).withColumn("depth", F.lit(depth))
+            oversized = store(self._oversized(growing))
+            if oversized.isEmpty():
+                fitting.append(members)
                 break
+            fitting.append(join_small_lookup(members, oversized, ["path"], "left_anti"))
+            large = store(join_small_lookup(members, oversized, ["path"]))
             sampled = large.where(is_sampled("size")).select("path", "node").join(sketches, "node")
             dense = store(map_groups(sampled, "path", self._dense_paths, "path bigint"))
-            edges.append(large.join(dense, "path", "left_semi").selectExpr("node AS high", "low"))
+            to_anchor = "greatest(node, anchor) AS high", "least(node, anchor) AS low", "depth"
+            edges.append(large.join(dense, "path", "left_semi").selectExpr(*to_anchor))
             sparse = large.join(dense, "path", "left_anti")
             if sparse.isEmpty():
                 break
             open_paths = sparse.groupBy("node").agg(F.expr("collect_list(path) AS paths"))
-            growing = open_paths.join(sketches, "node")
-
-        compared = reduce(DataFrame.unionByName, small).join(sketches, "node")
-        edges.append(map_groups(compared, "path", self._spanning_edges, "high bigint, low bigint"))
-        return edges, depth
-
-    def _extend(self, nodes: pa.RecordBatch) -> Columns:
-        """Lengthen paths. The path alone decides the places, so its whole bucket samples alike."""
-        sketches = _sketches(nodes)
-        owners, _ = expand(nodes["paths"].value_lengths().to_numpy())
-        paths = nodes["paths"].flatten().to_numpy().view(np.uint64)
-        for _ in range(LEVELS_PER_PASS):
-            parent, branch = expand((1 / self.threshold + paths / 2.0**64).astype(np.int64))
-            owners, branches = owners[parent], scramble(paths[parent] + branch.view(np.uint64))
-            paths = scramble(branches + sketches[owners, branches % SKETCH_TOKENS])
-        return {"path": paths.view(np.int64), "node": nodes["node"].take(owners)}
-
-    def _similar_pairs(self, buckets: pa.RecordBatch) -> Iterator[Pairs]:
+            growing = store(open_paths.join(sketches, "node"))
+
+        # Most nodes are alone in their buckets, and are dropped before their sketches are fetched.
+        size = "count(*) OVER (PARTITION BY path) AS size"
+        in_company = reduce(DataFrame.union, fitting).selectExpr("*", size).where("size > 1")
+        searched = in_company.drop("size").join(sketches, "node")
+        found = map_groups(searched, "path", self._search, "high bigint, low bigint, depth int")
+        return reduce(DataFrame.union, edges, found)
+
+    def _split(self, growing: DataFrame) -> DataFrame:
+        """Lengthen each node's ``paths``, and give a row for each bucket that it gets into."""
+
+        def lengthen(nodes: pa.RecordBatch) -> Columns:
+            rows, _ = expand(nodes["paths"].value_lengths().to_numpy())
+            sketches, paths = _sketches(nodes), nodes["paths"].flatten().to_numpy()
+            for _ in range(LEVELS_PER_PASS):
+                rows, paths = self._branch(sketches, rows, paths)
+            return {"path": paths, "node": nodes["node"].take(rows)}
+
+        return map_batches(growing, lengthen, "path bigint, node bigint")
+
+    def _oversized(self, growing: DataFrame) -> DataFrame:
+        """Estimate which of the next buckets will be too large for a task."""
+        one_in = max(1, self.task_bucket // SAMPLED_PER_TASK)
+        return (
+            self._split(growing.where(f"pmod(hash(node), {one_in}) = 0"))
+            .groupBy("path")
+            .agg(F.expr(f"count(*) * {one_in} AS size"), F.expr("min(node) AS anchor"))
+            .where(f"size > {self.task_bucket}")
+        )
+
+    def _search(self, buckets: pa.RecordBatch) -> Columns:
+        """Split buckets until each is small or dense, and tie each node to the least it reaches."""
+        nodes, numbers = np.unique(buckets["node"].to_numpy(), return_inverse=True)
+        sketches, lots = _sketches(buckets), scramble(nodes.view(np.uint64))[numbers]
+        rows, paths, pairs = np.arange(len(buckets)), buckets["path"].to_numpy(), []
+        for depth in count(buckets["depth"].to_numpy().max()):
+            in_order = np.lexsort([lots[rows], paths])
+            rows, paths = rows[in_order], paths[in_order]
+            sizes = np.diff(run_bounds(paths))
+            bucket, place = expand(sizes)
+            is_small = (sizes <= self.small_bucket)[bucket]
+            compared = np.flatnonzero(is_small | (place < SAMPLED_MEMBERS))
+            similar = self._similar_pairs(sketches[rows[compared]], paths[compared])
+            is_dense = _are_dense(paths[compared], similar)[bucket]
+            crowd = np.flatnonzero(is_dense & ~is_small)
+            pairs.append(rows[compared[np.stack(similar)]])
+            pairs.append(rows[np.stack([crowd, crowd - place[crowd]])])
+            if not (goes_on := ~is_small & ~is_dense).any():
+                break
+            rows, paths = self._branch(sketches, rows[goes_on], paths[goes_on])
+        least = least_reachable(nodes, *numbers[np.hstack(pairs)])
+        return {"high": nodes, "low": least, "depth": np.full(len(nodes), depth)}
+
+    def _branch(
+        self, sketches: np.ndarray, rows: np.ndarray, paths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Go one level down. The path alone decides the places, so its bucket samples alike."""
+        paths = paths.view(np.uint64)
+        parent, branch = expand((1 / self.threshold + paths / 2.0**64).astype(np.int64))
+        branches = scramble(paths[parent] + branch.view(np.uint64))
+        tokens = sketches[rows[parent], branches % SKETCH_TOKENS]
+        return rows[parent], scramble(branches + tokens).view(np.int64)
+
+    def _similar_pairs(self, sketches: np.ndarray, paths: np.ndarray) -> Pairs:
         """Compare all sketches within each bucket: neighbours, then next but one, and so on."""
-        sketches, paths = _sketches(buckets), buckets["path"].to_numpy()
-        ends = np.searchsorted(paths, paths, "right")
-        left = np.arange(len(paths))
+        ends, left = np.searchsorted(paths, paths, "right"), np.arange(len(paths))
+        lefts, rights = [], []
         for distance in count(1):
             left = left[left + distance < ends[left]]
             agreeing = np.count_nonzero(sketches[left] == sketches[left + distance], axis=1)
-            similar = left[agreeing >= self._min_agreeing]
-            yield similar, similar + distance
+            lefts.append(left[agreeing >= self._min_agreeing])
+            rights.append(lefts[-1] + distance)
             if not len(left):
-                return
-
-    def _spanning_edges(self, buckets: pa.RecordBatch) -> Columns:
-        nodes, numbers = np.unique(buckets["node"].to_numpy(), return_inverse=True)
-        left, right = (numbers[np.concatenate(side)] for side in zip(*self._similar_pairs(buckets)))
-        return {"high": nodes, "low": least_reachable(nodes, left, right)}
+                return np.concatenate(lefts), np.concatenate(rights)
 
-    def _dense_paths(self, buckets: pa.RecordBatch) -> Columns:
-        paths = buckets["path"].to_numpy()
-        bounds = run_bounds(paths)
-        lefts = np.concatenate([left for left, _ in self._similar_pairs(buckets)])
-        similar, sizes = np.histogram(lefts, bounds)[0], np.diff(bounds)
-        return {"path": paths[bounds[:-1]][similar > DENSE_SHARE * sizes * (sizes - 1) / 2]}
+    def _dense_paths(self, samples: pa.RecordBatch) -> Columns:
+        paths = samples["path"].to_numpy()
+        is_dense = _are_dense(paths, self._similar_pairs(_sketches(samples), paths))
+        return {"path": paths[run_bounds(paths)[:-1]][is_dense]}
 
     @cached_property
     def _agreement(self) -> np.ndarray:
@@ -146,5 +189,12 @@ class ChosenPaths:
         return survival * (agreeing >= self._min_agreeing)
 
 
+def _are_dense(paths: np.ndarray, similar: Pairs) -> np.ndarray:
+    """Judge each bucket by the similar pairs among those of its members that were compared."""
+    bounds = run_bounds(paths)
+    sizes = np.diff(bounds)
+    return np.histogram(similar[0], bounds)[0] > DENSE_SHARE * sizes * (sizes - 1) / 2
+
+
 def _sketches(rows: pa.RecordBatch) -> np.ndarray:
     return np.frombuffer(b"".join(rows["sketch"].to_pylist()), SKETCH_TYPE).reshape(len(rows), -1)

@@ -19,7 +19,6 @@ from varve.llm.tasks import (
     run_bounds,
     text_or_empty,
 )
-from varve.operators.components import component_roots
 from varve.sources.scratch import Store, temporary_tables
 
 # A block of the exact comparison holds at most about this much text.
@@ -30,19 +29,22 @@ BLOCK_BYTES = 2**20
 class JaccardJoin:
     """Link documents whose sets of ``shingle_words``-grams have a similarity of ``threshold``.
 
-    Chosen paths split the sets until buckets have at most ``small_bucket``, and are repeated until
-    a pair at the threshold is found with probability ``recall``. The documents that they connect
-    are then compared exactly, in blocks of up to ``block_documents``, so no link is false.
+    Chosen paths split the sets until buckets have at most ``small_bucket``, by shuffles as long as
+    they exceed ``task_bucket``. They are repeated until a pair at the threshold is found with
+    probability ``recall``. The documents that they connect are then compared exactly, in blocks of
+    up to ``block_documents``, so no link is false.
 
     Words lie between white space, and their case is ignored. A text with fewer words is a single
     shingle, so null, empty and blank texts are copies of each other. Every row is a document of its
-    own, whether or not its id is null or repeated.
+    own, whether or not its id is null or repeated. Long texts are compared whole, and an empty
+    table gives no rows. ``keep_first`` keeps all other columns.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     recall: float = 0.99
     small_bucket: int = 256
+    task_bucket: int = 4096
     block_documents: int = 512
 
     def __post_init__(self) -> None:
@@ -65,12 +67,12 @@ class JaccardJoin:
         return kept.dropDuplicates(["identity"]).select("document.*")
 
     def _classes(self, docs: DataFrame) -> DataFrame:
-        search = ChosenPaths(self.threshold, self.recall, self.small_bucket)
+        search = ChosenPaths(self.threshold, self.recall, self.small_bucket, self.task_bucket)
         sketches = apply_to_texts(self._sketches, "text", "binary").alias("sketch")
         with temporary_tables() as store:
             items = store(docs.select(_identity(), sketches).select("identity.*", "sketch"))
             nodes = store(links.collapse_copies(items))
-            stars = component_roots(search.candidate_edges(nodes, store), store)
+            stars = links.star_edges(search.candidate_edges(nodes, store), store)
             members = self._with_cliques(store(self._members(docs, nodes, stars)), store)
             compared = links.compare_groups(members, self._compare, store)
             found = compared.unionByName(links.clique_links(members))
@@ -140,4 +142,5 @@ class JaccardJoin:
 def _identity() -> Column:
     """Identify a document by id and text, in a struct, by which null ids join like any others."""
     fields = F.col("doc_id").alias("id"), links.digest("text").alias("digest")
-    return F.struct(*fields).alias("identity")
+    as_stored = "struct<id: bigint, digest: struct<high: bigint, low: bigint>>"
+    return F.struct(*fields).cast(as_stored).alias("identity")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.tasks import Columns, map_groups, run_bounds
+from varve.llm.tasks import Batches, Columns, map_batches, map_groups, run_bounds
 from varve.operators.components import component_roots
 from varve.operators.joins import join_lookup, join_small_lookup
 from varve.sources.scratch import Store, materialize
@@ -31,6 +31,8 @@ Compare = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Pairs]
 # So many members stand for a large group when its centre or density is estimated.
 SAMPLED_MEMBERS = 32
 
+EDGES_PER_TASK = 1_000_000
+
 _BOTH_SIDES, _LEFT, _RIGHT = 0, 1, 2
 
 
@@ -110,9 +112,9 @@ def classes(items: DataFrame, nodes: DataFrame, found: DataFrame, store: Store)
 
     The result is stored for the rest of the application, and needs none of its inputs any more.
     """
-    found = store(found.groupBy("node", "root").agg(F.expr("sum(links) AS links")))
+    found = store(found)
     edges = found.where("root < node").selectExpr("node AS high", "root AS low")
-    roots = component_roots(edges, store).selectExpr("high AS node", "low AS root", "0L AS links")
+    roots = star_edges(edges, store).selectExpr("high AS node", "low AS root", "0L AS links")
     totals = (
         found.unionByName(roots)
         .groupBy("node")
@@ -137,6 +139,31 @@ def classes(items: DataFrame, nodes: DataFrame, found: DataFrame, store: Store)
     )
 
 
+def star_edges(edges: DataFrame, store: Store) -> DataFrame:
+    """Tie each ``high`` node of stored edges to ``low``, the least node of its component.
+
+    Tasks first do that for their own edges, which leaves few passes to do among them.
+    """
+
+    def gathered(batches: Batches) -> Batches:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            if sum(map(len, waiting)) >= EDGES_PER_TASK:
+                yield pa.concat_batches(waiting)
+                waiting.clear()
+            waiting.append(batch)
+        if waiting:
+            yield pa.concat_batches(waiting)
+
+    def contract(batch: pa.RecordBatch) -> Columns:
+        nodes, ends = np.unique([batch[end] for end in ("high", "low")], return_inverse=True)
+        return {"high": nodes, "low": least_reachable(nodes, *ends)}
+
+    shares = edges.coalesce(edges.count() // EDGES_PER_TASK + 1)
+    contracted = map_batches(shares, contract, "high bigint, low bigint", gathered)
+    return component_roots(contracted.where("high != low"), store)
+
+
 def least_reachable(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Give each position the least label that a chain of the pairs leads to."""
     by_label = np.argsort(labels)
