@@ -136,8 +136,8 @@ def _telling_features(sample: DataFrame, categories: int, folds: int, limit: int
     present = map_texts(sample, _features_present, "feature bigint, marks array<int>, fold int")
     rated = present.groupBy("feature").agg(*tallies).withColumns(statistics)
     best = rated.select("feature", *statistics, F.greatest(*statistics).alias("best"))
-    top = best.orderBy(F.desc("best"), "feature").limit(limit)
-    return top.where(f"best > {MIN_EVIDENCE}").toArrow().sort_by("feature")
+    telling = best.where(f"best > {MIN_EVIDENCE}")
+    return telling.orderBy(F.desc("best"), "feature").limit(limit).toArrow().sort_by("feature")
 
 
 def _g_statistic(marked: str, unmarked: str, all_marked: int, all_unmarked: int) -> Column:
