@@ -73,6 +73,8 @@ def map_batches(
     def apply(batches: Batches) -> Batches:
         for columns in map(kernel, regroup(batches)):
             yield pa.record_batch([pa.array(columns[f.name], f.type) for f in fields], fields)
+        # The worker lives on, and may sit idle beside others for the rest of the application.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 
