@@ -20,6 +20,12 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and batches repeat the same plans. Their generated code is reused only if it stays in
+    # the cache, and if each start of a stream does not get a class loader of its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A few dozen folders of shards are listed sooner than a job for listing them is started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 CONCURRENT_ACTIONS = 8
