@@ -1,11 +1,13 @@
 """The game fact table kept current from a stream of box score lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from varve.operators.dedup import keep_first
 from varve.operators.joins import with_matches, without_matches
 from varve.plans.games import model
-from varve.session import run_each
+from varve.session import run_together
 from varve.sources.raw import SCHEMAS
 from varve.sources.scratch import materialized
 from varve.sources.tables import TableSpec, Warehouse
@@ -36,20 +38,21 @@ class GameFacts(StreamJob):
         received = self.table(RECEIVED_LINES)
         # Spark knows the size of stored rows, and broadcasts a small batch's keys to large tables.
         with materialized(model.dated_lines(batch.rows, self.games)) as arrived:
-            batch.append(received, arrived)
             of_dates = received.read(shards=received.shards_of(arrived))
-            rivals = keep_first(with_matches(of_dates, arrived, model.DATED_KEY), model.LINE_KEY)
-            with materialized(model.candidate_facts(rivals)) as candidates:
-                self._store(batch, candidates)
-
-    def _store(self, batch: Batch, candidates: DataFrame) -> None:
-        verdicts = {model.GAME_FACTS: model.accepted, model.REJECTED_FACTS: model.rejected}
-
-        def swap_checked_keys(spec: TableSpec) -> None:
-            table = self.table(spec)
-            shards = table.shards_of(candidates)
-            untouched = without_matches(table.read(shards=shards), candidates, model.FACT_KEY)
-            checked = verdicts[spec](candidates).selectExpr(*spec.schema)
-            batch.replace(table, untouched.unionByName(checked), shards)
-
-        run_each(self.warehouse.spark, swap_checked_keys, verdicts)
+            rivals = with_matches(of_dates, arrived, model.DATED_KEY).unionByName(arrived)
+            lines = keep_first(rivals, model.LINE_KEY)
+            with materialized(model.candidate_facts(lines)) as candidates:
+                swap = partial(self._swap_keys, batch, candidates)
+                run_together(
+                    self.warehouse.spark,
+                    lambda: batch.append(received, arrived),
+                    lambda: swap(model.GAME_FACTS, model.accepted(candidates)),
+                    lambda: swap(model.REJECTED_FACTS, model.rejected(candidates)),
+                )
+
+    def _swap_keys(self, batch: Batch, keys: DataFrame, spec: TableSpec, rows: DataFrame) -> None:
+        """Put the rows in place of whatever the table holds under the given fact keys."""
+        table = self.table(spec)
+        shards = table.shards_of(keys)
+        untouched = without_matches(table.read(shards=shards), keys, model.FACT_KEY)
+        batch.replace(table, untouched.unionByName(rows.selectExpr(*spec.schema)), shards)
