@@ -23,8 +23,9 @@ from varve.sources.scratch import Store, temporary_tables
 STEP_WIDTH = 4
 
 # Tables get enough projections for a vector to meet about this many unrelated ones in each.
-STRANGERS = 32
-MIN_PROJECTIONS = 6
+# Fuller buckets need fewer tables, and every table shuffles all vectors once more.
+STRANGERS = 512
+MIN_PROJECTIONS = 3
 
 # The centres of so many of the fullest buckets serve to spare comparisons; they cost no link.
 CENTRES = 256
