@@ -1,24 +1,42 @@
 import random
+import re
+from itertools import accumulate, combinations, pairwise
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import DOCUMENT, ask, prose, with_clashes
 from varve.llm import queries
-from varve.llm.spans import SpanDedup
+from varve.llm.spans import CLAUSE_WORDS, SpanDedup
+from varve.llm.words import Words, between_spaces, scramble
+
+
+def parts_clauses(before, after):
+    hashes = Words([before, after], between_spaces()).hashes
+    return hashes[0] != hashes[1] and scramble(hashes[:1] - hashes[1:])[0] % CLAUSE_WORDS == 0
+
+
+def all_spans(bounds, dedup):
+    for (first, start), (last, end) in combinations(enumerate(bounds), 2):
+        several = last - first >= dedup.sentences and end - start >= dedup.words
+        if several or end - start >= dedup.passage_words:
+            yield start, end
 
 
 def brute_force(docs, dedup):
-    """Try every run of sentences of every document, in order."""
+    """Try every run of sentences, and of a run-on sentence's clauses, of every document."""
     seen, cleaned = set(), []
     for doc_id, sentences in docs:
-        removed = set()
-        for start in range(len(sentences)):
-            for end in range(start + 1, len(sentences) + 1):
-                span = tuple("".join(sentences[start:end]).lower().split())
-                several = end - start >= dedup.sentences and len(span) >= dedup.words
-                if several or len(span) >= dedup.passage_words:
-                    removed |= set(range(start, end)) if span in seen else set()
-                    seen.add(span)
-        cleaned.append((doc_id, "".join(s for at, s in enumerate(sentences) if at not in removed)))
+        words = re.findall(r"\S+\s*", "".join(sentences))
+        bounds = [0, *accumulate(len(sentence.split()) for sentence in sentences)]
+        spans, removed = set(all_spans(bounds, dedup)), set()
+        for start, end in pairwise(bounds):
+            if end - start > dedup.passage_words:
+                cuts = [n for n in range(start + 1, end) if parts_clauses(words[n - 1], words[n])]
+                spans |= set(all_spans([start, *cuts, end], dedup))
+        for start, end in sorted(spans):
+            span = tuple("".join(words[start:end]).lower().split())
+            removed |= set(range(start, end)) if span in seen else set()
+            seen.add(span)
+        cleaned.append((doc_id, "".join(w for at, w in enumerate(words) if at not in removed)))
     return cleaned
 
 
@@ -37,6 +55,19 @@ def test_random_corpora_match_brute_force(frame):
     assert_rows(found, brute_force(docs, dedup))
 
 
+def test_passages_are_found_inside_texts_without_punctuation(frame):
+    passages = [prose(f"passage {n}", 51 + n) for n in range(50)]
+    texts = [f"{prose(n, 40)} {passages[n % 50]} {prose(f'after {n}', 40)}" for n in range(150)]
+    texts += [prose(f"clean {n}", 500) for n in range(20)] + ["again " * 200]
+    kept = dict(SpanDedup().apply(frame(DOCUMENT, enumerate(texts))).collect())
+    for n, text in enumerate(texts):
+        if 50 <= n < 150:
+            assert kept[n].startswith(prose(n, 40)) and kept[n].endswith(prose(f"after {n}", 40))
+            assert len(kept[n].split()) < 80 + SpanDedup().words
+        else:
+            assert kept[n] == text
+
+
 def test_a_passage_stays_in_its_first_document_only_and_odd_rows_pass(frame):
     passage, short = prose("passage", 51) + ".", "Yes. No. Maybe so."
     book = "".join(f"{prose(n, 9)}. " for n in range(20_000))

@@ -7,19 +7,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.tasks import Columns, map_texts, text_or_empty
-from varve.llm.words import RangeHashes, Words, between_spaces
+from varve.llm.tasks import Columns, map_texts, run_bounds, text_or_empty
+from varve.llm.words import RangeHashes, Words, between_spaces, expand, scramble
 from varve.operators.joins import join_lookup
 
 # A word ends a sentence if it ends with one of these marks, perhaps followed by one of the closers.
 SENTENCE_MARKS = ".!?…。！？؟।"
 CLOSERS = "\"')]»”’"
 
-# No span lies strictly inside another, so in order of their starts their ends never fall.
+# The clauses of a run-on sentence have this many words on average.
+CLAUSE_WORDS = 3
+
+# Starts and ends are sorted apart. There is a gap wherever as many spans have ended as started.
 _MERGED_SPANS = """zip_with(
-    filter(spans, (span, i) -> i = 0 OR span.start > spans[i - 1].end),
-    filter(spans, (span, i) -> i = size(spans) - 1 OR spans[i + 1].start > span.end),
-    (opening, closing) -> struct(opening.start, closing.end))"""
+    filter(starts, (start, i) -> i = 0 OR start > ends[i - 1]),
+    filter(ends, (stop, i) -> i = size(ends) - 1 OR starts[i + 1] > stop),
+    (start, stop) -> named_struct('start', start, 'end', stop))"""
 
 _REMAINING_TEXT = """array_join(zip_with(
     array_prepend(removed.end, 0),
@@ -36,6 +39,10 @@ class SpanDedup:
     few its sentences. Sentences end with their line or with a closing mark before white space.
     Spans are equal if their words are, whatever their case and the white space between them.
 
+    A run-on sentence, one of more than ``passage_words``, could hide a whole passage, as in a
+    transcript without punctuation. It is therefore also cut into clauses, at places that only the
+    words on either side decide, and these form spans among themselves just as sentences do.
+
     "Earlier" goes by ``doc_id``, null last, and then by position. Rows with the same id are equally
     early, so they take nothing from each other. Null, empty and short texts stay as they are, long
     ones are searched whole, and an empty table stays empty. ``apply`` keeps all other columns.
@@ -87,14 +94,15 @@ class SpanDedup:
             join_lookup(spans, repeated, ["span"])
             .where("is_echo OR NOT id <=> first_id")
             .groupBy(F.struct("id", "check").alias("identity"))
-            .agg(F.expr("sort_array(collect_set(struct(start, end))) AS spans"))
+            .agg(F.expr("collect_set(struct(start, end)) AS spans"))
+            .withColumns({"starts": F.sort_array("spans.start"), "ends": F.sort_array("spans.end")})
             .selectExpr("identity", f"{_MERGED_SPANS} AS removed")
         )
 
     def _spans(self, texts: pa.RecordBatch) -> Columns:
         """Hash the spans of each text. An echo is one that the same text has had before."""
         words = Words(texts["text"].to_pylist(), between_spaces())
-        starts, ends = self._shortest_spans(words)
+        starts, ends = self._word_ranges(words)
         hashes, text = RangeHashes(words.hashes).of(starts, ends), words.text_of[starts]
         is_echo = np.ones(len(hashes), bool)
         is_echo[np.unique(hashes + text.astype(np.uint64), return_index=True)[1]] = False
@@ -113,12 +121,24 @@ class SpanDedup:
             "is_echo": is_echo,
         }
 
-    def _shortest_spans(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Return, as ranges of words, the shortest span from and that up to every sentence.
+    def _word_ranges(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Return the spans of sentences and those of clauses, each once and in order."""
+        bounds = _sentence_bounds(words)
+        sentence_of, _ = expand(np.diff(bounds))
+        runs_on = (np.diff(bounds) > self.passage_words)[sentence_of]
+        of_sentences = self._shortest_spans(bounds, words.text_of)
+        of_clauses = self._shortest_spans(_clause_bounds(words, bounds, runs_on), sentence_of)
+        starts, ends = np.hstack([of_sentences, of_clauses])
+        radix = len(sentence_of) + 1
+        coded = np.sort(starts * radix + ends)
+        return np.divmod(coded[run_bounds(coded)[:-1]], radix)
+
+    def _shortest_spans(self, bounds: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        """Return the starts and ends of the shortest span from, and that up to, every bound.
 
         Together they cover each sentence of any longer span, so no others need to be compared.
+        The words of a span all have the same ``owner``.
         """
-        bounds = _sentence_bounds(words)
         at = np.arange(len(bounds))
         enough = np.maximum(at + self.sentences, np.searchsorted(bounds, bounds + self.words))
         forward = np.minimum(enough, np.searchsorted(bounds, bounds + self.passage_words))
@@ -128,9 +148,7 @@ class SpanDedup:
         has_other = (backward >= 0) & (forward[backward] != at)
         starts = bounds[np.concatenate([at[has_forward], backward[has_other]])]
         ends = bounds[np.concatenate([forward[has_forward], at[has_other]])]
-        in_one_text = np.flatnonzero(words.text_of[starts] == words.text_of[ends - 1])
-        in_order = in_one_text[np.argsort(starts[in_one_text], kind="stable")]
-        return starts[in_order], ends[in_order]
+        return np.stack([starts, ends])[:, owner[starts] == owner[ends - 1]]
 
 
 def _sentence_bounds(words: Words) -> np.ndarray:
@@ -142,6 +160,16 @@ def _sentence_bounds(words: Words) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def _clause_bounds(words: Words, sentence_bounds: np.ndarray, runs_on: np.ndarray) -> np.ndarray:
+    """Add bounds before some of the words marked ``runs_on``, never between two equal words."""
+    is_bound = np.zeros(len(runs_on) + 1, bool)
+    at = np.flatnonzero(runs_on)
+    before, after = words.hashes[at - 1], words.hashes[at]
+    is_bound[at] = (before != after) & (scramble(before - after) % CLAUSE_WORDS == 0)
+    is_bound[sentence_bounds] = True
+    return np.flatnonzero(is_bound)
+
+
 def _utf8_offsets(characters: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """Turn positions among code points into bytes. From each limit on, UTF-8 takes one more."""
     wider = (np.flatnonzero(characters >= limit) for limit in (0x80, 0x800, 0x10000))
