@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.tasks import Columns, map_texts, ship_library
+from varve.llm.tasks import Columns, batches_of, map_texts, ship_library
 from varve.llm.tokens import worker_tokenizer
 from varve.llm.words import expand
 from varve.sources.scratch import materialize
@@ -70,7 +70,7 @@ class Packer:
         distinct = pieces.select(F.struct("*").alias("item")).groupBy("item").count()
         numbered = distinct.selectExpr("item", "explode(sequence(1, count)) AS copy")
         lot = "xxhash64(item, copy) AS lot"
-        lots = materialize(numbered.selectExpr("item", "item.length", lot))
+        lots = _store_pieces(numbered.selectExpr("item", "item.length", lot))
 
         waiting, count, settled = lots.selectExpr("*", "lot AS sequence_id"), lots.count(), []
         is_loose = F.expr(f"gap > 0 AND filled < {self.capacity}")
@@ -87,7 +87,7 @@ class Packer:
     def sequences(self, pieces: DataFrame) -> DataFrame:
         """Pack the pieces of ``cut`` and return each sequence's ``ids`` and ``pieces`` in order."""
         identity = "struct(doc_id, piece, xxhash64(ids) AS digest) AS identity"
-        stored = materialize(pieces.selectExpr(identity, "length", "ids"))
+        stored = _store_pieces(pieces.selectExpr(identity, "length", "ids"))
         contents = stored.select("identity", "ids").dropDuplicates(["identity"])
         parts = "array_sort(collect_list(struct(offset, identity.doc_id, identity.piece, ids)))"
         return (
@@ -167,6 +167,12 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     return bound
 
 
+def _store_pieces(pieces: DataFrame) -> DataFrame:
+    """Compute pieces once, without texts waiting in memory beside the tokenizer's one block."""
+    with batches_of(pieces.sparkSession, _TOKENIZER_BLOCK_BYTES * 3 // 4):
+        return materialize(pieces)
+
+
 def _fill(bins: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the tokens in each bin, and each piece's offset within its bin."""
     filled = np.bincount(bins, lengths).astype(np.int64)

@@ -2,6 +2,7 @@
 
 import io
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from varve.session import scoped_settings
 from varve.sources.scratch import scratch_folder
 
 # A kernel needs some 40 bytes for each byte of text. Blocks of this size stay in the CPU's caches.
@@ -116,6 +118,11 @@ def map_groups(
     return map_batches(in_order, kernel, schema, whole_groups)
 
 
+def batches_of(spark: SparkSession, batch_bytes: int) -> AbstractContextManager[None]:
+    """Let the actions of a block send smaller batches, which the JVM and a worker both hold."""
+    return scoped_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes)})
+
+
 def run_bounds(keys: np.ndarray) -> np.ndarray:
     """Return where each run of equal keys starts, and at last where the final one ends."""
     return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [len(keys) > 0]]))

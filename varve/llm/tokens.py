@@ -108,15 +108,17 @@ def _cuts_between_words(tokenizer: Tokenizer) -> bool:
 
 
 def _word_cuts(content: np.ndarray) -> np.ndarray:
-    blanks = np.flatnonzero(_is_among(_BLANKS).take(content[2:])) + 2
+    blanks = np.flatnonzero(_is_among(content[2:], _BLANKS)) + 2
     last_two_bytes = content[blanks - 2].astype(np.uint16) << 8 | content[blanks - 1]
-    marks = np.flatnonzero(_is_among(_MARKS).take(content[1:])) + 1
-    follows_word = _is_among((string.ascii_letters + string.digits).encode())[content[marks - 1]]
+    marks = np.flatnonzero(_is_among(content[1:], _MARKS)) + 1
+    follows_word = _is_among(content[marks - 1], (string.ascii_letters + string.digits).encode())
     return np.concatenate([blanks[~_may_end_white_space()[last_two_bytes]], marks[follows_word]])
 
 
-def _is_among(characters: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(characters))
+def _is_among(content: np.ndarray, characters: bytes) -> np.ndarray:
+    """Look bytes up as bytes; indexing a NumPy table would first widen each to eight."""
+    table = bytes(byte in characters for byte in range(256))
+    return np.frombuffer(content.tobytes().translate(table), bool)
 
 
 @cache
