@@ -22,12 +22,13 @@ def all_spans(bounds, dedup):
 
 
 def brute_force(docs, dedup):
-    """Try every run of sentences, and of a run-on sentence's clauses, of every document."""
+    """Try every passage, and every run of sentences or of a run-on sentence's clauses."""
     seen, cleaned = set(), []
     for doc_id, sentences in docs:
         words = re.findall(r"\S+\s*", "".join(sentences))
         bounds = [0, *accumulate(len(sentence.split()) for sentence in sentences)]
         spans, removed = set(all_spans(bounds, dedup)), set()
+        spans |= {(n - dedup.passage_words, n) for n in range(dedup.passage_words, len(words) + 1)}
         for start, end in pairwise(bounds):
             if end - start > dedup.passage_words:
                 cuts = [n for n in range(start + 1, end) if parts_clauses(words[n - 1], words[n])]
@@ -68,6 +69,25 @@ def test_passages_are_found_inside_texts_without_punctuation(frame):
             assert kept[n] == text
 
 
+def test_passages_that_start_and_end_inside_sentences_go_to_the_word(frame):
+    def punctuated(seed, *lengths):
+        return ". ".join(prose(f"{seed} {n}", length) for n, length in enumerate(lengths))
+
+    shapes = [(3, 47, 3), (15, 6, 16, 16), (24, 8, 8, 8, 24), (25, 25), (25, 24), (9,) * 40]
+    rows, expected = [], []
+    for n, shape in enumerate(shapes * 10):
+        passage = punctuated(f"passage {n}", *shape)
+        for doc_id in range(3 * n, 3 * n + 3):
+            before, after = punctuated(doc_id, 12, 1 + n % 20), punctuated(f"after {doc_id}", 5, 9)
+            rows.append((doc_id, f"{before} {passage} {after}."))
+            goes = doc_id > 3 * n and sum(shape) >= SpanDedup().passage_words
+            expected.append((doc_id, f"{before} {after}.") if goes else rows[-1])
+    echo = punctuated("echo", 26, 27)
+    rows.append((1000, f"First {echo} once. Then {echo} twice."))
+    expected.append((1000, f"First {echo} once. Then twice."))
+    assert_rows(SpanDedup().apply(frame(DOCUMENT, rows).repartition(3)), expected)
+
+
 def test_a_passage_stays_in_its_first_document_only_and_odd_rows_pass(frame):
     passage, short = prose("passage", 51) + ".", "Yes. No. Maybe so."
     book = "".join(f"{prose(n, 9)}. " for n in range(20_000))

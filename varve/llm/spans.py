@@ -1,4 +1,4 @@
-"""Removing repeated passages, found as runs of sentences that stand earlier in the corpus too."""
+"""Removing repeated passages, the runs of sentences or words that stand earlier in the corpus."""
 
 from dataclasses import dataclass
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from varve.llm.tasks import Columns, map_texts, run_bounds, text_or_empty
 from varve.llm.words import RangeHashes, Words, between_spaces, expand, scramble
 from varve.operators.joins import join_lookup
+from varve.session import scoped_settings
+from varve.sources.scratch import materialize
 
 # A word ends a sentence if it ends with one of these marks, perhaps followed by one of the closers.
 SENTENCE_MARKS = ".!?…。！？؟।"
@@ -18,6 +20,8 @@ CLOSERS = "\"')]»”’"
 # The clauses of a run-on sentence have this many words on average.
 CLAUSE_WORDS = 3
 
+_SPANS = "span bigint, wording bigint, id bigint, check int, start int, end int, is_echo boolean"
+
 # Starts and ends are sorted apart. There is a gap wherever as many spans have ended as started.
 _MERGED_SPANS = """zip_with(
     filter(starts, (start, i) -> i = 0 OR start > ends[i - 1]),
@@ -32,17 +36,22 @@ _REMAINING_TEXT = """array_join(zip_with(
 
 @dataclass(frozen=True)
 class SpanDedup:
-    """Remove each sentence that lies in a span that occurs earlier, in this or another document.
+    """Remove each word that lies in a span that occurs earlier, in this or another document.
 
     A span is a run of at least ``sentences`` sentences with at least ``words`` words, so that a few
-    short sentences that recur by chance are left alone, or any run of ``passage_words``, however
-    few its sentences. Sentences end with their line or with a closing mark before white space.
-    Spans are equal if their words are, whatever their case and the white space between them.
+    short sentences that recur by chance are left alone, or a passage: any ``passage_words`` words
+    in a row, wherever they start and end. Sentences end with their line or with a closing mark
+    before white space. Spans are equal if their words are, whatever their case and the white space
+    between them. Within one run of a single word, passages are no repeats of each other.
 
-    A run-on sentence, one of more than ``passage_words``, could hide a whole passage, as in a
+    A run-on sentence, one of more than ``passage_words``, could hide shorter spans, as in a
     transcript without punctuation. It is therefore also cut into clauses, at places that only the
     words on either side decide, and these form spans among themselves just as sentences do.
 
+    Shuffling every passage would take a row for each word. Instead each passage picks an anchor, by
+    its own words alone, and neighbours with the same anchor travel as one stretch. Equal passages
+    have equal anchors, so they are compared one by one only where an anchor's stretches differ.
+
     "Earlier" goes by ``doc_id``, null last, and then by position. Rows with the same id are equally
     early, so they take nothing from each other. Null, empty and short texts stay as they are, long
     ones are searched whole, and an empty table stays empty. ``apply`` keeps all other columns.
@@ -64,10 +73,10 @@ class SpanDedup:
         return self._cleaned(docs).where("NOT lost_all").select("document.*")
 
     def _cleaned(self, docs: DataFrame) -> DataFrame:
-        """Shuffle the texts once, to meet their cuts. A text's checksum tells equal ids apart."""
+        """Shuffle the texts to meet their cuts. A text's checksum tells equal ids apart."""
         identity = F.struct(F.col("doc_id").cast("long").alias("id"), F.hash("text").alias("check"))
         rows = docs.select(identity.alias("identity"), F.struct("*").alias("document"))
-        cuts = self._repeats(rows.select("identity.*", "document.text"))
+        cuts = self._repeats(rows.select("identity", "document.text"))
         remaining = F.expr(f"if(removed IS NULL, document.text, {_REMAINING_TEXT})")
         # Exploding makes Spark encode a text once, not once more for every part that remains.
         utf8 = F.explode(F.array(text_or_empty("document.text").cast("binary")))
@@ -82,44 +91,64 @@ class SpanDedup:
         )
 
     def _repeats(self, texts: DataFrame) -> DataFrame:
-        """Find the ranges to remove. A frequent span is reduced by ``min``, never gathered."""
-        schema = "span bigint, id bigint, check int, start int, end int, is_echo boolean"
-        spans = map_texts(texts, self._spans, schema)
-        repeated = (
-            spans.groupBy("span")
-            .agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS occurrences"))
-            .where("occurrences > 1")
-        )
+        """Find the ranges to remove: spans and stretches, then the passages of disputed ones."""
+        identity = F.struct("id", "check").alias("identity")
+        found = _store_repeated(map_texts(texts.select("identity.*", "text"), self._spans, _SPANS))
+        anchors = F.collect_set("span").alias("anchors")
+        disputed = found.where("is_disputed").groupBy(identity).agg(anchors)
+        reread = join_lookup(texts, disputed, ["identity"]).select("identity.*", "text", "anchors")
         return (
-            join_lookup(spans, repeated, ["span"])
-            .where("is_echo OR NOT id <=> first_id")
-            .groupBy(F.struct("id", "check").alias("identity"))
+            found.where("NOT is_disputed")
+            .unionByName(_store_repeated(map_texts(reread, self._passages, _SPANS)))
+            .groupBy(identity)
             .agg(F.expr("collect_set(struct(start, end)) AS spans"))
             .withColumns({"starts": F.sort_array("spans.start"), "ends": F.sort_array("spans.end")})
             .selectExpr("identity", f"{_MERGED_SPANS} AS removed")
         )
 
     def _spans(self, texts: pa.RecordBatch) -> Columns:
-        """Hash the spans of each text. An echo is one that the same text has had before."""
+        """Hash the spans of each text. A stretch goes by its anchor, and has a ``wording`` too."""
         words = Words(texts["text"].to_pylist(), between_spaces())
+        ranges = RangeHashes(words.hashes)
         starts, ends = self._word_ranges(words)
-        hashes, text = RangeHashes(words.hashes).of(starts, ends), words.text_of[starts]
-        is_echo = np.ones(len(hashes), bool)
-        is_echo[np.unique(hashes + text.astype(np.uint64), return_index=True)[1]] = False
-
-        # A span takes along the white space after it, and at the start of a text that before it.
-        text_start, text_end = words.text_starts[text], words.text_starts[text + 1] - 1
-        start = np.where(starts == words.first[text], text_start, words.starts[starts])
-        end = np.minimum(np.append(words.starts, len(words.original))[ends], text_end)
-        origin, start, end = _utf8_offsets(words.original, np.stack([text_start, start, end]))
-        return {
-            "span": hashes.view(np.int64),
-            "id": texts["id"].take(text),
-            "check": texts["check"].take(text),
-            "start": start - origin,
-            "end": end - origin,
-            "is_echo": is_echo,
-        }
+        hashes = ranges.of(starts, ends)
+        is_echo = _echoes(hashes, words.text_of[starts], starts)
+        of_sentences = (starts, ends, hashes, np.zeros_like(hashes), is_echo)
+
+        starts, ends, anchors = self._stretches(words, ranges)
+        is_echo = _echoes(anchors, words.text_of[starts], _run_of(words)[starts])
+        of_stretches = (starts, ends, anchors, ranges.of(starts, ends), is_echo)
+        return _span_rows(texts, words, *map(np.concatenate, zip(of_sentences, of_stretches)))
+
+    def _passages(self, texts: pa.RecordBatch) -> Columns:
+        """Hash every passage of the stretches that have one of the given ``anchors``."""
+        words = Words(texts["text"].to_pylist(), between_spaces())
+        ranges = RangeHashes(words.hashes)
+        starts, ends, anchors = self._stretches(words, ranges)
+        is_disputed = np.isin(anchors.view(np.int64), texts["anchors"].flatten().to_numpy())
+        stretch, offset = expand((ends - starts - self.passage_words + 1) * is_disputed)
+        starts = starts[stretch] + offset
+        ends = starts + self.passage_words
+        hashes = ranges.of(starts, ends)
+        is_echo = _echoes(hashes, words.text_of[starts], _run_of(words)[starts])
+        return _span_rows(texts, words, starts, ends, hashes, np.zeros_like(hashes), is_echo)
+
+    def _stretches(self, words: Words, ranges: RangeHashes) -> tuple[np.ndarray, ...]:
+        """Return the start, end and anchor of each run of passages that share their anchor.
+
+        As in winnowing, a passage's anchor is the first of its phrases with the least hash. Their
+        length, a quarter of the passage, bears on the cost only.
+        """
+        phrase_words = max(1, self.passage_words // 4)
+        at = np.arange(len(words.hashes) - phrase_words + 1)
+        # Inverted, so that an anchor is never taken for a span of the same words.
+        phrases = ~ranges.of(at, at + phrase_words)
+        least = _least_of_windows(phrases, self.passage_words - phrase_words + 1)
+        first_text, last_text = words.text_of[: len(least)], words.text_of[self.passage_words - 1 :]
+        passages = np.flatnonzero(first_text == last_text)
+        bounds = run_bounds(least[passages])
+        first, last = passages[bounds[:-1]], passages[bounds[1:] - 1]
+        return first, last + self.passage_words, phrases[least[first]]
 
     def _word_ranges(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Return the spans of sentences and those of clauses, each once and in order."""
@@ -151,6 +180,78 @@ class SpanDedup:
         return np.stack([starts, ends])[:, owner[starts] == owner[ends - 1]]
 
 
+def _store_repeated(spans: DataFrame) -> DataFrame:
+    """Keep the spans that stand earlier too, and as disputed all that have several wordings.
+
+    A frequent span is reduced by ``min``, never gathered. The shuffle files are given up as soon as
+    the result is stored, to make room for those of the next step.
+    """
+    repeated = (
+        spans.groupBy("span")
+        .agg(
+            F.expr("min(id) AS first_id"),
+            F.expr("count(*) AS occurrences"),
+            F.expr("min(wording) != max(wording) AS is_disputed"),
+        )
+        .where("occurrences > 1")
+    )
+    found = (
+        join_lookup(spans.drop("wording"), repeated, ["span"])
+        .where("is_disputed OR is_echo OR NOT id <=> first_id")
+        .select("span", "id", "check", "start", "end", "is_disputed")
+    )
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with scoped_settings(spans.sparkSession, cleanup):
+        return materialize(found)
+
+
+def _span_rows(
+    texts: pa.RecordBatch,
+    words: Words,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    hashes: np.ndarray,
+    wordings: np.ndarray,
+    is_echo: np.ndarray,
+) -> Columns:
+    """Describe ranges of words by their text and their bytes in it."""
+    text = words.text_of[starts]
+    # A span takes along the white space after it, and at the start of a text that before it.
+    text_start, text_end = words.text_starts[text], words.text_starts[text + 1] - 1
+    start = np.where(starts == words.first[text], text_start, words.starts[starts])
+    end = np.minimum(np.append(words.starts, len(words.original))[ends], text_end)
+    origin, start, end = _utf8_offsets(words.original, np.stack([text_start, start, end]))
+    return {
+        "span": hashes.view(np.int64),
+        "wording": wordings.view(np.int64),
+        "id": texts["id"].take(text),
+        "check": texts["check"].take(text),
+        "start": start - origin,
+        "end": end - origin,
+        "is_echo": is_echo,
+    }
+
+
+def _echoes(hashes: np.ndarray, text: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Mark the hashes that the same text has had before, in another place."""
+    keys = hashes + text.astype(np.uint64)
+    _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+    return places != places[first[which]]
+
+
+def _run_of(words: Words) -> np.ndarray:
+    """Return for each word the number of its run of equal words."""
+    return np.cumsum(words.hashes != np.roll(words.hashes, 1))
+
+
+def _least_of_windows(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Return where each window of ``width`` hashes first has its least, by their upper halves."""
+    least, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+    while step := min(covered, width - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return (least & 0xFFFFFFFF).astype(np.int64)
+
+
 def _sentence_bounds(words: Words) -> np.ndarray:
     """Return the first word of every sentence, and at last the number of words."""
     last = words.ends - 1
