@@ -37,8 +37,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeated ones included, its place in a sequence."""
-    return queries.pack(docs)
+    """Give every piece of every row, repeated ones included, its tokens and place in a sequence.
+
+    A sequence is the ``ids`` of its pieces in the order of ``offset``; no text is needed any more.
+    """
+    return queries.pack_tokens(docs)
 
 
 STAGES = [
@@ -51,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder and return the packed pieces."""
+    """Apply all stages to the ``documents`` of a folder and return the packed pieces of tokens."""
     docs = queries.read_table(spark, sf_dir, "documents")
     with temporary_tables() as store:
         for _, stage in STAGES[:-1]:

@@ -1,11 +1,15 @@
 """The insult in these tests is made up."""
 
-from collections import Counter
+import os
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import prose, with_clashes
+from varve.llm import queries
 from varve.sources.scratch import materialize
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -55,6 +59,25 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder_
     assert Counter(row.doc_id for row in results["packing"] if row.piece == 0) == ids("source_mix")
 
 
+def test_the_result_alone_gives_the_sequences_of_the_cleaned_texts(spark, folder_of):
+    passage = prose("passage", 60) + "."
+    cleaned = {n: prose(n, 100 + 20 * n) + "." for n in range(1, 13)} | {0: passage}
+    rows = [(n, f"{passage} {text}" if n else text, None, "a", None) for n, text in cleaned.items()]
+    pieces = corpus_pipeline.run(spark, folder_of(rows, [])).collect()
+
+    sequences, tokens = defaultdict(list), defaultdict(dict)
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == len(sequences[piece.sequence_id])
+        ids = np.frombuffer(piece.ids, "<u4").tolist()
+        sequences[piece.sequence_id] += ids
+        assert tokens[piece.doc_id].setdefault(piece.start, ids) == ids
+    assert max(map(len, sequences.values())) <= queries.SEQUENCE_TOKENS
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
+    for n, text in cleaned.items():
+        found = [token for _, ids in sorted(tokens[n].items()) for token in ids]
+        assert found == [*tokenizer.encode(text).ids, queries.END_OF_DOCUMENT_ID]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, folder_of):
     packed = corpus_pipeline.run(spark, folder_of([], []))
     assert packed.isEmpty() and "sequence_id" in packed.columns

@@ -84,15 +84,18 @@ class Packer:
         placed = reduce(DataFrame.unionByName, settled, waiting)
         return placed.select("item.*", "sequence_id", "offset", "gap")
 
-    def sequences(self, pieces: DataFrame) -> DataFrame:
-        """Pack the pieces of ``cut`` and return each sequence's ``ids`` and ``pieces`` in order."""
+    def place_with_ids(self, pieces: DataFrame) -> DataFrame:
+        """Place the pieces of ``cut`` and keep their ``ids``, which are shuffled only once."""
         identity = "struct(doc_id, piece, xxhash64(ids) AS digest) AS identity"
-        stored = _store_pieces(pieces.selectExpr(identity, "length", "ids"))
+        stored = _store_pieces(pieces.selectExpr("*", identity))
         contents = stored.select("identity", "ids").dropDuplicates(["identity"])
-        parts = "array_sort(collect_list(struct(offset, identity.doc_id, identity.piece, ids)))"
+        return self.place(stored.drop("ids")).join(contents, "identity").drop("identity")
+
+    def sequences(self, pieces: DataFrame) -> DataFrame:
+        """Pack the pieces of ``cut`` and return each sequence's ``ids`` and ``pieces`` in order."""
+        parts = "array_sort(collect_list(struct(offset, doc_id, piece, ids)))"
         return (
-            self.place(stored.drop("ids"))
-            .join(contents, "identity")
+            self.place_with_ids(pieces.select("doc_id", "piece", "length", "ids"))
             .groupBy("sequence_id")
             .agg(F.expr(f"{parts} AS parts"))
             .selectExpr(

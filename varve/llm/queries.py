@@ -49,12 +49,21 @@ def source_mixture() -> Mixture:
     return Mixture(repeating_weights(SOURCE_WEIGHTS), MIX_VOLUME, MAX_COPIES)
 
 
-def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Say where each piece of each document goes. The folder defaults to ``$TOKENIZER_DIR``."""
+def cut_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenize documents into pieces with checksums. The folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    packer = Packer(SEQUENCE_TOKENS)
-    pieces = packer.cut(docs, str(tokenizer_file), END_OF_DOCUMENT_ID)
-    return packer.place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = Packer(SEQUENCE_TOKENS).cut(docs, str(tokenizer_file), END_OF_DOCUMENT_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Say where each piece of each document goes."""
+    return Packer(SEQUENCE_TOKENS).place(cut_pieces(docs, tokenizer_dir).drop("ids"))
+
+
+def pack_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Say where each piece of each document goes, and give its token ``ids``."""
+    return Packer(SEQUENCE_TOKENS).place_with_ids(cut_pieces(docs, tokenizer_dir))
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
