@@ -2,6 +2,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import hit, jan
 from tests.comparing import assert_rows
@@ -32,6 +33,29 @@ def test_any_text_survives_and_files_are_ingested_once(source, warehouse, tmp_pa
     assert_rows(stored.read().drop("event_date"), first.union(second))
 
 
+def test_a_large_task_writes_files_that_fit_the_reading_tasks(spark, source, warehouse, tmp_path):
+    # Made up for the test: many short addresses, then 80 MB of long ones with line breaks.
+    url = F.expr(r"concat(id, '\n', repeat('😀', if(id < 40000, 1, 10000)))")
+    template = source("web_events", [hit(1, jan(1))])
+    numbered = spark.range(42_000, numPartitions=1).crossJoin(F.broadcast(template))
+    events = numbered.withColumn("url", url).drop("id")
+    inbox = tmp_path / "inbox"
+
+    write_csv(events, str(inbox))
+    ingest_csv(str(inbox), warehouse)
+
+    assert max(file.stat().st_size for file in inbox.glob("*.csv")) < 33 * 2**20
+    stored = warehouse.table(INGESTED_EVENTS).read().drop("event_date")
+    assert_rows(stored.selectExpr("xxhash64(*)"), events.selectExpr("xxhash64(*)"))
+
+
+def test_one_long_line_does_not_make_the_files_tiny(spark, tmp_path):
+    rows = spark.range(4100, numPartitions=1)
+    urls = rows.selectExpr("repeat('x', if(id < 4099, 1, 1000000)) AS url")
+    write_csv(urls, str(tmp_path / "inbox"))
+    assert len(list(tmp_path.glob("inbox/*.csv"))) == 1
+
+
 def test_inboxes_may_differ_in_column_order_and_extra_columns(source, warehouse, tmp_path):
     events = source("web_events", [hit(1, jan(1), device=2)])
     layouts = {"old": events.columns, "new": ["'x' AS campaign", *sorted(events.columns)]}

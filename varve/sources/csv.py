@@ -4,12 +4,22 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from varve.operators.conform import ddl
 from varve.sources.raw import BATCH_BYTES
 
 UNSPLIT_LINE = "unsplit_line"
 
+# Spark cannot split a file whose fields may hold line breaks, so files are kept to about this size.
+TARGET_FILE_BYTES = 32 * 2**20
+
+# The length of lines is measured over runs of so many neighbours.
+_RUN_LINES = 4096
+
+# Numbers and times are short but slow to format, so each is taken to have this length.
+_VALUE_BYTES = 24
+
 # A header line, quotes doubled within quoted fields, and no blanks trimmed.
 _DIALECT = {
     "header": True,
@@ -31,9 +41,30 @@ _READING = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder of CSV files, with timestamps to the microsecond."""
+    """Write rows to a new folder of CSV files, with timestamps to the microsecond.
+
+    The files stay small however many rows a task holds. To size them, the rows are computed twice.
+    """
     writer = rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
-    writer.csv(path)
+    writer.option("maxRecordsPerFile", _lines_per_file(rows)).csv(path)
+
+
+def _lines_per_file(rows: DataFrame) -> int:
+    """Count the lines that fill a file in the run that has the most text.
+
+    By the longest line alone all files could turn out tiny, and by the mean a stretch of long lines
+    would make a huge one. A task's last, shorter run counts as a full one if it fits into a file.
+    """
+    texts = [f"`{name}`" for name, data_type in rows.dtypes if data_type in ("string", "binary")]
+    rest = len(rows.columns) + _VALUE_BYTES * (len(rows.columns) - len(texts))
+    lines = rows.select(
+        F.expr(f"monotonically_increasing_id() DIV {_RUN_LINES} AS run"),
+        (F.octet_length(F.concat_ws("", *texts)) + rest).alias("bytes"),
+    )
+    runs = lines.groupBy("run").agg(F.expr("count(*) AS lines"), F.expr("sum(bytes) AS bytes"))
+    counted = f"if(bytes > {TARGET_FILE_BYTES}, lines, {_RUN_LINES})"
+    [fitting] = runs.selectExpr(f"min({counted} * {TARGET_FILE_BYTES} DIV bytes)").first()
+    return fitting or 1
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
