@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 from unittest.mock import patch
 
 import duckdb
@@ -88,10 +89,12 @@ def scans_buckets_without_shuffle(text):
 def plans_of_writes(session: SparkSession) -> Iterator[list[str]]:
     """Note the plan of all that is written inside the block, with no automatic broadcasts."""
     plans, frame_type = [], type(session.range(0))
-    write = frame_type.write.fget
+    write, one_at_a_time = frame_type.write.fget, Lock()
 
     def note_and_write(rows: DataFrame):
-        plans.append(plan(rows))
+        # Plans are read from standard output, which writes that run side by side share.
+        with one_at_a_time:
+            plans.append(plan(rows))
         return write(rows)
 
     with (

@@ -1,13 +1,39 @@
 import pytest
 
 from tests.building import hit, jan
-from tests.comparing import assert_matches_sql, assert_rows, matching_sql
+from tests.comparing import assert_matches_sql, assert_rows, matching_sql, plans_of_writes
 from tests.stopping import Stopped, stop_before_publishing
 from varve.plans.activity.jobs import users_load
 from varve.plans.activity.model import HOSTS_CUMULATED, USERS_CUMULATED
 from varve.plans.daily import jobs, queries
 from varve.plans.daily import sql as expected
+from varve.plans.hits import dated_hits
 from varve.plans.metrics.jobs import user_metrics_load
+from varve.session import run_each
+from varve.sources.tables import Warehouse
+
+
+@pytest.fixture
+def odd_sources(spark, source, tmp_path):
+    """A stored hit log and its devices, made up with nulls, repeats, empty text and an idle day."""
+    events = [
+        hit(7, jan(-40), device=1),
+        hit(1, jan(30), device=1),
+        *[hit(1, jan(31), device=1)] * 2,
+        hit(None, jan(31), host="b.example", device=1),
+        hit(2, jan(31), host=None, device=2, days_late=2),
+        hit(3, jan(33), host=""),
+        hit(10**20 - 1, jan(33), device=9, days_late=1),
+        hit(4, jan(34), device=1),
+        hit(5, None, device=1),
+    ]
+    source("web_events", events).write.parquet(path := str(tmp_path / "log"))
+    devices = [(1, "Chrome"), (1, "Chrome"), (1, ""), (2, None), (None, "Safari")]
+    return dated_hits(spark.read.parquet(path)), source("devices", devices)
+
+
+def scans_of_log(plans):
+    return sum("FileScan" in line and "event_time" in line for line in "".join(plans).splitlines())
 
 
 @matching_sql(
@@ -44,6 +70,38 @@ def test_a_run_that_dies_in_one_table_is_completed_and_logged_once(hit_log, sour
     )
 
 
+def test_all_missing_days_of_all_tables_take_one_scan_of_the_log(spark, odd_sources, warehouse):
+    jobs.catch_up(*odd_sources, warehouse, jan(29))
+    with plans_of_writes(spark) as plans:
+        for _ in range(2):
+            jobs.catch_up(*odd_sources, warehouse, jan(31))
+    assert scans_of_log(plans) == 1
+
+
+def test_uneven_and_empty_tables_catch_up_to_what_a_backfill_gives(spark, odd_sources, warehouse):
+    users, arrays, devices, _, host_arrays = loads = jobs.daily_loads(*odd_sources, warehouse)
+    jobs.backfill([arrays, devices, host_arrays], jan(30), jan(30))
+    users.load(jan(31))
+
+    jobs.catch_up(*odd_sources, warehouse, jan(33))
+
+    at_once = jobs.daily_loads(*odd_sources, Warehouse(spark))
+    run_each(spark, lambda load: load.load(jan(33)), at_once)
+    for load, backfilled in zip(loads, at_once):
+        assert_rows(load.table.read(backfilled.table.partitions()), backfilled.table.read())
+
+
+def test_a_log_stored_by_day_is_read_in_place(spark, odd_sources, warehouse, tmp_path):
+    hits, devices = odd_sources
+    path = str(tmp_path / "by_day")
+    hits.withColumnRenamed("day", "event_date").write.parquet(path, partitionBy="event_date")
+    jobs.catch_up(hits, devices, warehouse, jan(30))
+    with plans_of_writes(spark) as plans:
+        jobs.catch_up(dated_hits(spark.read.parquet(path)), devices, warehouse, jan(31))
+    assert sum("PartitionFilters: [isnotnull(event_date" in text for text in plans) == 5
+    assert warehouse.table(USERS_CUMULATED).read([jan(31)]).count() == 3
+
+
 def test_a_stopped_reload_is_completed_and_needs_only_its_own_days(hit_log, source, warehouse):
     devices = source("devices", [])
     loaded = hit_log(hit(1, jan(30)), hit(1, jan(31)), hit(1, jan(32)))

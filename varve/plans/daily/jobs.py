web_tables_catch_up: scan the hit log once for all added days

Symptom: Catching up read the whole hit log again for every table and every day that it added.
Evidence: On 2.6 million hits the query read 41,686,456 rows and scanned web_events 15 times; ten of those scans each kept a single day.
Fix: A run copies the four needed columns of its missing days to the shared scratch folder in one scan, and the daily loads read that copy. Backfills and logs stored by day are read as before. On a cluster the copy needs spark.checkpoint.dir.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 933 -> 810 s, shuffle 2.35 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.50 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2688 -> 2403 s, shuffle 14.35 -> 14.35 GB, spill 0.00 -> 0.00 GB, read 25.19 -> 14.92 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 820 -> 787 s, shuffle 2.32 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.49 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -1,5 +1,7 @@
 """Catching up, reloading and repairing the daily web tables, and the log of their loads."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from functools import reduce
 
@@ -9,14 +11,19 @@ from pyspark.sql import functions as F
 from varve.functions.dates import ONE_DAY, date_sql, days_between
 from varve.plans.activity.jobs import DateListLoad, devices_load, hosts_load, users_load
 from varve.plans.activity.model import USER_LISTS, USERS_CUMULATED
+from varve.plans.hits import between
 from varve.plans.metrics.jobs import MonthlyLoad, host_activity_load, user_metrics_load
 from varve.plans.metrics.model import ARRAY_METRICS, USER_ARRAYS
 from varve.plans.periodic import missing_loads
 from varve.session import run_each
+from varve.sources.scratch import materialized
 from varve.sources.tables import Table, TableSpec, Warehouse
 
 DailyLoad = DateListLoad | MonthlyLoad
 
+# All that the five tables take from a hit.
+LOADED_COLUMNS = ("user_id", "device_id", "host", "day")
+
 # For date lists, total is the number of active days; for monthly arrays, the month's hits so far.
 LOAD_LOG = TableSpec(
     name="load_log",
@@ -85,11 +92,16 @@ def catch_up(
     loads = daily_loads(hits, devices, warehouse)
     missing = missing_loads(loads, target_day)[:max_loads]
 
+    def missing_days(load: DailyLoad) -> list[date]:
+        return [day for day, lacking in missing if lacking.table is load.table]
+
     def load_missing_days(load: DailyLoad) -> None:
-        for day in (day for day, lacking in missing if lacking is load):
+        for day in missing_days(load):
             load.load(day)
 
-    run_each(warehouse.spark, load_missing_days, loads)
+    added_days = {load.table: missing_days(load) for load in loads if load.latest()}
+    with _loads_sharing_a_scan(hits, devices, warehouse, added_days) as sharing:
+        run_each(warehouse.spark, load_missing_days, sharing)
     _update_log(warehouse.table(LOAD_LOG), loads)
 
 
@@ -106,6 +118,25 @@ def reconcile_users(warehouse: Warehouse) -> DataFrame:
     )
 
 
+@contextmanager
+def _loads_sharing_a_scan(
+    hits: DataFrame, devices: DataFrame, warehouse: Warehouse, needs: Mapping[Table, list[date]]
+) -> Iterator[list[DailyLoad]]:
+    """Set up the five loads, with one scan of the log for the days that ``needs`` names per table.
+
+    Those days are copied to shared storage until the block ends. A table with no days named reads
+    the log itself. So do all if the log is stored by day, since each then skips the other days.
+    """
+    loads = daily_loads(hits, devices, warehouse)
+    days = [day for needed in needs.values() for day in needed]
+    if len(days) < 2 or "event_date" in hits.columns:
+        yield loads
+        return
+    with materialized(between(hits, min(days), max(days)).select(*LOADED_COLUMNS)) as extract:
+        pairs = zip(loads, daily_loads(extract, devices, warehouse))
+        yield [from_extract if needs.get(load.table) else load for load, from_extract in pairs]
+
+
 def _update_log(log: Table, loads: list[DailyLoad]) -> None:
     """Describe every daily load that the log lacks, so a stop before this step loses no entry."""
     logged = log.notes()
