@@ -7,7 +7,7 @@ from varve.plans.activity.jobs import users_load
 from varve.plans.activity.model import HOSTS_CUMULATED, USERS_CUMULATED
 from varve.plans.daily import jobs, queries
 from varve.plans.daily import sql as expected
-from varve.plans.hits import dated_hits
+from varve.plans.hits import IS_LATE, dated_hits
 from varve.plans.metrics.jobs import user_metrics_load
 from varve.session import run_each
 from varve.sources.tables import Warehouse
@@ -119,6 +119,32 @@ def test_a_stopped_reload_is_completed_and_needs_only_its_own_days(hit_log, sour
     assert_rows(arrays.table.read().select("user_id", "metric_array"), slots)
 
 
+def test_reloading_adds_one_scan_of_the_log_to_the_five_backfills(spark, tiny_dir):
+    with plans_of_writes(spark) as plans:
+        queries.web_tables_reload(spark, tiny_dir)
+    assert scans_of_log(plans) == 5 + 1
+
+
+@pytest.mark.parametrize("first", [jan(30), jan(31)], ids=["first snapshot", "later snapshot"])
+def test_reloading_all_late_days_gives_what_a_backfill_gives(spark, odd_sources, warehouse, first):
+    hits, devices = odd_sources
+    loads = jobs.daily_loads(hits.where(f"NOT {IS_LATE}"), devices, warehouse)
+    jobs.backfill(loads, jan(30), jan(33))
+
+    jobs.reload(hits, devices, warehouse, first)
+
+    at_once = jobs.daily_loads(hits, devices, Warehouse(spark))
+    jobs.backfill(at_once, jan(30), jan(33))
+    for load, backfilled in zip(loads, at_once):
+        assert_rows(load.table.read(), backfilled.table.read())
+
+
+def test_reloading_tables_that_were_never_loaded_writes_nothing(spark, odd_sources, warehouse):
+    with plans_of_writes(spark) as plans:
+        jobs.reload(*odd_sources, warehouse, jan(31))
+    assert plans == []
+
+
 def test_reconciling_shows_which_table_missed_a_user(hit_log, warehouse):
     users_load(hit_log(hit(1, jan(1)), hit(2, jan(1))), warehouse).load(jan(2))
     user_metrics_load(hit_log(hit(1, jan(1)), hit(1, jan(2))), warehouse).load(jan(2))

@@ -115,7 +115,8 @@ def load_web(arguments: Arguments) -> None:
 
 def reload_web(arguments: Arguments) -> None:
     """Reload the five daily web tables from a past day on."""
-    daily.reload_from(_daily_loads(arguments), arguments.since)
+    devices = _source(arguments, "devices")
+    daily.reload(_hits(arguments), devices, _warehouse(arguments), arguments.since)
 
 
 def repair_web(arguments: Arguments) -> None:

@@ -51,6 +51,18 @@ def backfill(loads: list[DailyLoad], first: date, last: date) -> None:
     run_each(loads[0].table.spark, fill, loads)
 
 
+def reload(hits: DataFrame, devices: DataFrame, warehouse: Warehouse, first: date) -> None:
+    """Reload the five web tables from a past day on, with one scan of the log for those days."""
+    loads = daily_loads(hits, devices, warehouse)
+    reloaded_days = {
+        load.table: days_between(first, load.latest())
+        for load in loads
+        if _holds_days_before(load, first)
+    }
+    with _loads_sharing_a_scan(hits, devices, warehouse, reloaded_days) as sharing:
+        reload_from(sharing, first)
+
+
 def reload_from(loads: list[DailyLoad], first: date) -> None:
     """Reload every table from a past day on, which carries corrections into all later snapshots.
 
@@ -137,6 +149,13 @@ def _loads_sharing_a_scan(
         yield [from_extract if needs.get(load.table) else load for load, from_extract in pairs]
 
 
+def _holds_days_before(load: DailyLoad, day: date) -> bool:
+    """Tell whether a reload can build on stored days; else date lists go back to the whole log."""
+    if isinstance(load, MonthlyLoad):
+        return load.latest() is not None
+    return any(stored < day for stored in load.table.partitions())
+
+
 def _update_log(log: Table, loads: list[DailyLoad]) -> None:
     """Describe every daily load that the log lacks, so a stop before this step loses no entry."""
     logged = log.notes()

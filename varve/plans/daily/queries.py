@@ -47,7 +47,7 @@ def web_tables_reload(
 
     loads = jobs.daily_loads(hits, devices, warehouse)
     before = jobs.describe(loads, days).toDF("table_name", "day", "keys_before", "total_before")
-    jobs.reload_from(loads, start)
+    jobs.reload(hits, devices, warehouse, start)
     after = jobs.describe(loads, days).toDF("table_name", "day", "keys_after", "total_after")
     return before.join(after, ["table_name", "day"]).select(
         "table_name", "day", "keys_before", "keys_after", "total_before", "total_after"
