@@ -1,5 +1,5 @@
 import re
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -12,6 +12,7 @@ from varve.plans.actors.model import ACTORS_HISTORY, history
 from varve.plans.games.model import GAME_FACTS, REJECTED_FACTS
 from varve.plans.metrics.model import ARRAY_METRICS, HOST_ACTIVITY
 from varve.sources.raw import stream_source
+from varve.sources.scratch import checkpoint
 from varve.streaming import activity, actors, games, host_days, landing, metrics
 from varve.streaming.runner import Batch, run
 
@@ -56,6 +57,48 @@ def test_a_batch_meets_only_digests_of_the_landed_hits_of_its_times(spark, sourc
     assert warehouse.table(landing.LANDED_HITS).read().count() == 3
 
 
+def test_landing_reads_a_batch_twice(spark, source, warehouse, tmp_path):
+    hits, inbox = [hit(1, jan(1)), hit(2, jan(2)), hit(3, None)], str(tmp_path / "inbox")
+    source("web_events", hits).write.parquet(inbox)
+    query = landing.HitLanding(warehouse).start(stream_source(spark, inbox, "web_events"))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * len(hits)
+
+
+def test_a_batch_that_only_the_quarantine_has_still_meets_the_log(deliver, warehouse):
+    jobs = [landing.HitLanding(warehouse)]
+    deliver(jobs, "web_events", [hit(1, jan(1))])
+    later = [hit(1, jan(1)), hit(2, jan(1)), hit(3, None)]
+    deliver(jobs, "web_events", later, dying_at=landing.LANDED_HITS)
+    assert_rows(warehouse.table(landing.LANDED_HITS).read().select("user_id"), [(1,), (2,)])
+    assert_rows(warehouse.table(landing.UNDATED_HITS).read().select("user_id"), [(3,)])
+
+
+def test_odd_times_land_once_and_every_undated_copy_is_kept(source, warehouse):
+    # Made up for the test: the calendar's ends, a slice's ends, and an hour that DST skips.
+    times = [
+        datetime.min,
+        datetime(1969, 12, 31, 23, 59, 59, 999999),
+        datetime(1970, 1, 1),
+        datetime(2023, 3, 12, 2, 35),
+        datetime.max,
+    ]
+    dated = [{**hit(None, jan(1), host=None), "event_time": time} for time in times]
+    undated, job = [hit(None, None, url=None)] * 2, landing.HitLanding(warehouse)
+    for number, rows in enumerate([undated, dated * 2, [], dated + undated]):
+        job.apply(Batch(job.name, number, source("web_events", rows)))
+    assert_rows(warehouse.table(landing.LANDED_HITS).read().select("event_time"), zip(times))
+    assert_rows(warehouse.table(landing.UNDATED_HITS).read(), source("web_events", undated * 2))
+
+
+def test_hits_whose_time_is_declared_not_null_land_once(source, warehouse):
+    job, hits = landing.HitLanding(warehouse), source("web_events", [hit(1, None)])
+    timed = hits.selectExpr("* EXCEPT (event_time)", "TIMESTAMP_NTZ '2023-01-01' AS event_time")
+    for number in range(2):
+        job.apply(Batch(job.name, number, checkpoint(timed)))
+    assert warehouse.table(landing.LANDED_HITS).read().count() == 1
+
+
 def test_lost_progress_is_noticed_instead_of_skipping_batches(source, warehouse):
     table, rows = warehouse.table(metrics.LATE_HITS), source("web_events", [hit(1, jan(1))])
     Batch("stream", 5, rows).append(table, rows)

@@ -1,10 +1,10 @@
 """Getting hits into a log that is stored by day, from a stream or from CSV files."""
 
-from datetime import datetime, time, timedelta
+from datetime import datetime, timedelta
 from hashlib import sha256
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from varve.operators.conform import parse_text
@@ -13,6 +13,7 @@ from varve.session import cached, run_together
 from varve.sources.csv import UNSPLIT_LINE, csv_header, stream_csv
 from varve.sources.folders import Folder
 from varve.sources.raw import SCHEMAS
+from varve.sources.scratch import checkpoint
 from varve.sources.tables import TableSpec, Warehouse
 from varve.streaming.runner import Batch, StreamJob, run
 
@@ -23,6 +24,12 @@ MAX_TIME_RANGES = 32
 _EVENTS = SCHEMAS["web_events"]
 _EVENT_DATE = "CAST(event_time AS date) AS event_date"
 
+# The start of a hit's slice in minutes since 1970, or null for a hit without a time.
+_SLICE_START = (
+    "unix_date(CAST(event_time AS date)) * 1440L + (hour(event_time) * 60 + minute(event_time)) "
+    f"DIV {SLICE_MINUTES} * {SLICE_MINUTES} AS slice_start"
+)
+
 LANDED_HITS = TableSpec(
     name="landed_hits",
     schema={**{name: _EVENTS[name] for name in HIT_IDENTITY}, "event_date": "date"},
@@ -51,17 +58,21 @@ class HitLanding(StreamJob):
     name = "hit_landing"
 
     def apply(self, batch: Batch) -> None:
-        quarantine = self.warehouse.table(UNDATED_HITS)
+        quarantine, times = self.warehouse.table(UNDATED_HITS), Observation()
+        # Each pass over a batch reads all its columns, so one pass finds both its slices and its
+        # undated hits. It cannot be the quarantine's own write, which a repeated batch may skip.
+        sliced = batch.rows.selectExpr(*_EVENTS, _SLICE_START)
+        observed = sliced.observe(times, F.expr("collect_set(slice_start) AS starts"))
+        undated = checkpoint(observed.where("slice_start IS NULL"))
         run_together(
             self.warehouse.spark,
-            lambda: batch.append(quarantine, batch.rows.where("event_time IS NULL")),
-            lambda: self._land(batch),
+            lambda: batch.append(quarantine, undated),
+            lambda: self._land(batch, _time_slices(times)),
         )
 
-    def _land(self, batch: Batch) -> None:
+    def _land(self, batch: Batch, slices: list[datetime]) -> None:
         log = self.warehouse.table(LANDED_HITS)
         dated = batch.rows.where("event_time IS NOT NULL").selectExpr(*HIT_IDENTITY, _EVENT_DATE)
-        slices = _time_slices(dated)
         landed = log.read({start.date() for start in slices}).where(_covering(slices))
         arrived = dated.withColumn("digest", _digest()).dropDuplicates(["digest"])
         new = arrived.join(landed.select(_digest()), "digest", "left_anti")
@@ -75,11 +86,9 @@ def _digest() -> Column:
     return F.struct("event_time", *halves).alias("digest")
 
 
-def _time_slices(hits: DataFrame) -> list[datetime]:
+def _time_slices(times: Observation) -> list[datetime]:
     """Fetch the start of every slice that has a hit, in order. The calendar bounds their number."""
-    minute = f"(hour(event_time) * 60 + minute(event_time)) DIV {SLICE_MINUTES} * {SLICE_MINUTES}"
-    slices = hits.selectExpr("event_date", minute).distinct().collect()
-    return sorted(datetime.combine(day, time(*divmod(minute, 60))) for day, minute in slices)
+    return sorted(datetime(1970, 1, 1) + timedelta(minutes=start) for start in times.get["starts"])
 
 
 def _covering(slices: list[datetime]) -> str:
