@@ -1,7 +1,7 @@
 import pytest
 
 from tests.building import hit, jan
-from tests.comparing import assert_matches_sql, assert_rows, matching_sql, plans_of_writes
+from tests.comparing import assert_matches_sql, assert_rows, matching_sql, plan, plans_of_writes
 from tests.stopping import Stopped, stop_before_publishing
 from varve.plans.activity.jobs import users_load
 from varve.plans.activity.model import HOSTS_CUMULATED, USERS_CUMULATED
@@ -145,6 +145,23 @@ def test_reloading_tables_that_were_never_loaded_writes_nothing(spark, odd_sourc
     assert plans == []
 
 
+def test_all_tables_are_described_with_one_shuffle(odd_sources, warehouse):
+    loads = jobs.daily_loads(*odd_sources, warehouse)
+    jobs.backfill(loads[:-1], jan(31), jan(31))
+    entries = jobs.describe(loads, [jan(31)])
+    assert_rows(
+        entries.drop("load_day"),
+        [
+            ("users_cumulated", 3, 4),
+            ("user_devices_cumulated", 4, 6),
+            ("hosts_cumulated", 2, 4),
+            ("array_metrics", 2, 4),
+            ("host_activity_reduced", 0, 0),
+        ],
+    )
+    assert plan(entries).count("Exchange") == 1
+
+
 def test_reconciling_shows_which_table_missed_a_user(hit_log, warehouse):
     users_load(hit_log(hit(1, jan(1)), hit(2, jan(1))), warehouse).load(jan(2))
     user_metrics_load(hit_log(hit(1, jan(1)), hit(1, jan(2))), warehouse).load(jan(2))

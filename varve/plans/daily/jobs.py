@@ -86,7 +86,7 @@ def repair(loads: list[DailyLoad], late_hits: DataFrame) -> None:
 
 def describe(loads: list[DailyLoad], days: list[date]) -> DataFrame:
     """Say what each table holds now for each of the days, in the columns of the load log."""
-    return reduce(DataFrame.union, (_log_entries(load, days) for load in loads))
+    return _log_entries([_key_totals(load, days) for load in loads])
 
 
 def catch_up(
@@ -159,14 +159,14 @@ def _holds_days_before(load: DailyLoad, day: date) -> bool:
 def _update_log(log: Table, loads: list[DailyLoad]) -> None:
     """Describe every daily load that the log lacks, so a stop before this step loses no entry."""
     logged = log.notes()
-    entries, now_logged = [], {}
+    totals, now_logged = [], {}
     for load in loads:
         name = load.table.spec.name
         if days := _unlogged_days(load, logged.get(name)):
-            entries.append(_log_entries(load, days))
+            totals.append(_key_totals(load, days))
             now_logged[name] = str(days[-1])
-    if entries:
-        log.append(reduce(DataFrame.union, entries), now_logged)
+    if totals:
+        log.append(_log_entries(totals), now_logged)
 
 
 def _unlogged_days(load: DailyLoad, logged_through: str | None) -> list[date]:
@@ -176,14 +176,18 @@ def _unlogged_days(load: DailyLoad, logged_through: str | None) -> list[date]:
     return days_between(date.fromisoformat(covered) + ONE_DAY, latest)
 
 
-def _log_entries(load: DailyLoad, days: list[date]) -> DataFrame:
+def _key_totals(load: DailyLoad, days: list[date]) -> DataFrame:
     # A row without a total for each day gives an entry even to a load that stored nothing.
     calendar = load.table.spark.sql(
         f"SELECT explode(array({', '.join(map(date_sql, days))})) AS load_day, NULL AS total"
     )
+    return load.totals(days).union(calendar).withColumn("table_name", F.lit(load.table.spec.name))
+
+
+def _log_entries(totals: list[DataFrame]) -> DataFrame:
+    """Sum up the key totals of several tables in one aggregation."""
     return (
-        load.totals(days)
-        .union(calendar)
-        .groupBy(F.expr(f"'{load.table.spec.name}' AS table_name"), "load_day")
+        reduce(DataFrame.union, totals)
+        .groupBy("table_name", "load_day")
         .agg(F.expr("count(total) AS row_count"), F.expr("coalesce(sum(total), 0) AS total"))
     )
